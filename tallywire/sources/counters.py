@@ -57,7 +57,7 @@ class Counter:
             gates=tuple(
                 Gate(item.sequence_no, tuple(item.allowed.split(",")))
                 for item in row.subcategories or ()
-                if item and None not in item and UNRESTRICTED not in item.allowed
+                if item and None not in tuple(item) and UNRESTRICTED not in item.allowed
             ),
         )
 
