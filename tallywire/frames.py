@@ -33,6 +33,14 @@ def extend_once(rows: DataFrame, /, **computed: str) -> DataFrame:
     return fan_out(rows, [computed])
 
 
+def where_once(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter by a condition over many computed columns, behind the same barrier as :func:`extend_once`.
+
+    The optimizer would otherwise also restate the condition for every combination of their aliases.
+    """
+    return extend_once(rows, _passes=condition).where("_passes").drop("_passes")
+
+
 def fan_out(rows: DataFrame, variants: Iterable[Mapping[str, str]]) -> DataFrame:
     """One copy of each row per variant, with the variant's columns added."""
     return rows.selectExpr("*", f"inline(array({', '.join(record(**variant) for variant in variants)}))")

@@ -21,7 +21,7 @@ class Part(Enum):
         self._template = template
         self._merge_function = merge_function
 
-    def column(self, prefix: str = "") -> str:
+    def column(self, prefix: str) -> str:
         """The name of the column that holds this part."""
         return prefix + self.name.lower()
 
@@ -29,7 +29,7 @@ class Part(Enum):
         """Aggregate: this part of the values."""
         return self._template.format(value)
 
-    def merged(self, prefix: str = "") -> str:
+    def merged(self, prefix: str) -> str:
         """Aggregate: this part of several partial results."""
         return f"{self._merge_function}({self.column(prefix)})"
 
@@ -58,25 +58,15 @@ class Aggregation(Enum):
         """Aggregate: the rule applied to values. Null without any."""
         return self._result([part.of(value) for part in self.parts])
 
-    def merged(self, prefix: str = "") -> str:
+    def merged(self, prefix: str) -> str:
         """Aggregate: the rule applied to all values behind several partial results."""
         return self._result([part.merged(prefix) for part in self.parts])
 
-    def finished(self) -> str:
+    def finished(self, prefix: str) -> str:
         """The rule's result for the partial result in one row."""
-        return self._result([part.column() for part in self.parts])
+        return self._result([part.column(prefix) for part in self.parts])
 
     def _result(self, parts: list[str]) -> str:
         if self is Aggregation.COUNT:
             return f"IF({parts[0]} > 0, CAST({parts[0]} AS DOUBLE), NULL)"
         return parts[0] if len(parts) == 1 else f"try_divide({parts[0]}, {parts[1]})"
-
-
-def partial_result(value: str) -> dict[str, str]:
-    """Aggregates by column name: a partial result of the values that serves every rule."""
-    return {part.column(): part.of(value) for part in Part}
-
-
-def merged_result() -> dict[str, str]:
-    """Aggregates by column name: several :func:`partial_result` rows merged into one."""
-    return {part.column(): part.merged() for part in Part}

@@ -13,11 +13,11 @@ from collections.abc import Callable
 from tallywire.functions.formula_syntax import Attribute, Call, Constant, Formula, Operand
 from tallywire.functions.numbers import NO_NUMBER, finite, number
 from tallywire.functions.sql import literal
+from tallywire.functions.text import NO_TEXT
 
 # Gives the expression for an operand (text for an attribute, else a double), or None if rows lack it.
 type Bindings = Callable[[Operand], str | None]
 
-_NO_TEXT = "CAST(NULL AS STRING)"
 _COMPARISONS = {">": ">", ">=": ">=", "<": "<", "<=": "<=", "=": "=", "==": "=", "!=": "<>"}
 _TEXT_COMPARISONS = {"EQUALS": "=", "NOT_EQUALS": "<>"}
 _HEX_WORD = literal(r"^0*[0-9A-Fa-f]{1,16}\z")
@@ -52,7 +52,7 @@ class _Translation:
             case Constant() | Attribute(numeric=False):
                 return NO_NUMBER
             case Attribute():
-                return number(self._bindings(formula) or _NO_TEXT)
+                return number(self._bindings(formula) or NO_TEXT)
             case Call("+" | "-" | "*" | "/" | "^"):
                 return finite(self._arithmetic(formula))
             case Call("NVL" | "IF"):
@@ -66,14 +66,14 @@ class _Translation:
             case Constant(str(value)):
                 return literal(value)
             case Attribute(numeric=False):
-                return self._bindings(formula) or _NO_TEXT
+                return self._bindings(formula) or NO_TEXT
             case Call("DECTOHEX", (value,)):
                 return f"hex(try_cast({self.number(value)} AS BIGINT))"
             case Call("LEFT" | "RIGHT" as side, (text, length)):
                 return f"{side}({self.text(text)}, try_cast({self.number(length)} AS INT))"
-            case Call("NVL" | "IF", (*_, first, second)) if {self.text(first), self.text(second)} != {_NO_TEXT}:
+            case Call("NVL" | "IF", (*_, first, second)) if {self.text(first), self.text(second)} != {NO_TEXT}:
                 return self._choice(formula, self.text)
-        return _NO_TEXT
+        return NO_TEXT
 
     def _arithmetic(self, formula: Formula) -> str:
         """An overflow survives sums, products and numerators, so a chain of them is checked only once."""
@@ -91,7 +91,7 @@ class _Translation:
             test, then, otherwise = call.operands
             return f"get(array({translate(otherwise)}, {translate(then)}), {self._truth(test)})"
         value, default = call.operands
-        if self.text(value) == _NO_TEXT and translate == self.number:
+        if self.text(value) == NO_TEXT and translate == self.number:
             return f"coalesce({translate(value)}, {translate(default)})"
         missing = f"{self.number(value)} IS NULL AND {self.text(value)} IS NULL"
         return f"IF({missing}, {translate(default)}, {translate(value)})"

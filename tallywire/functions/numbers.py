@@ -46,6 +46,11 @@ def rounded_result(value: str) -> str:
     return rounded(f"({value}) * IF(abs({value}) < 1e9, {literal(1 + _ARITHMETIC_NOISE)}, 1)")
 
 
+def percent_change(value: str, baseline: str) -> str:
+    """The change against a baseline in percent. Any move away from a baseline of zero counts as 100."""
+    return f"IF({baseline} = 0, 100 * int({value} <> 0), 100 * ({value} - {baseline}) / {baseline})"
+
+
 def displayed(value: str) -> str:
     """The value as a report cell: four decimals, or a dash."""
     return f"IF({value} IS NULL, {literal(DASH)}, format_string('%.{DECIMALS}f', {value}))"

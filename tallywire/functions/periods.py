@@ -8,7 +8,7 @@ from enum import Enum
 
 from tallywire.functions.sql import all_of, choose, literal
 
-SLOT_KEY_FORMAT = "yyyyMMddHHmm"
+_A_MONDAY = datetime(2001, 1, 1)
 
 
 class Period(Enum):
@@ -39,6 +39,16 @@ class Period(Enum):
         """The start of the period that holds ``time``. Weeks start on Monday."""
         return slot_start(time, self.seconds) if self.seconds else f"date_trunc('{self.name}', {time})"
 
+    def around(self, time: datetime) -> tuple[datetime, datetime]:
+        """The start and the end of the period that holds a given time."""
+        if self is Period.YEAR:
+            return datetime(time.year, 1, 1), datetime(time.year + 1, 1, 1)
+        if self is Period.MONTH:
+            return datetime(time.year, time.month, 1), datetime(time.year + time.month // 12, time.month % 12 + 1, 1)
+        length = timedelta(seconds=self.seconds) if self.seconds else timedelta(weeks=1)
+        start = time - (time - _A_MONDAY) % length
+        return start, start + length
+
     def key(self, start: str) -> str:
         """The short key of a period in row keys and store tables. Weeks count in their ISO year."""
         if self is Period.WEEK:
@@ -82,14 +92,20 @@ def shifted(time: str, seconds: int | str) -> str:
     return f"timestamp_micros(unix_micros({time}) + ({seconds}) * 1000000L)"
 
 
-def compact_time(text: str, pattern: str = SLOT_KEY_FORMAT) -> str:
-    """The time that a run of digits spells in ``pattern``, or null."""
-    return f"IF({text} RLIKE {literal(rf'^[0-9]{{{len(pattern)}}}\z')}, try_to_timestamp({text}, '{pattern}'), NULL)"
+def compact_time(text: str, with_seconds: bool = False) -> str:
+    """The time that digits spell as ``yyyyMMddHHmm`` or ``yyyyMMddHHmmss``, or null.
+
+    Cutting the digits apart takes less than half the time of a date parser.
+    """
+    digits = literal(r"^[0-9]{12}[0-5][0-9]\z" if with_seconds else r"^[0-9]{12}\z")
+    parts = [f"int(substring({text}, {start}, {length}))" for start, length in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))]
+    seconds = f"int(substring({text}, 13))" if with_seconds else "0"
+    return f"IF({text} RLIKE {digits}, try_make_timestamp({', '.join(parts)}, {seconds}), NULL)"
 
 
 def slot_key(time: str) -> str:
     """The time as the lake writes it."""
-    return f"date_format({time}, '{SLOT_KEY_FORMAT}')"
+    return f"date_format({time}, 'yyyyMMddHHmm')"
 
 
 def date_key(time: str) -> str:
@@ -131,11 +147,9 @@ class TimeRange:
         return cls(utc_time(slot), utc_time(slot) + timedelta.resolution)
 
     def whole(self, period: Period) -> TimeRange:
-        """The range grown to whole slots, so that no slot is computed from a part of its data."""
-        length = timedelta(seconds=period.seconds)
+        """The range grown to whole periods, so that none is computed from a part of its data."""
         return TimeRange(
-            self.start and self.start - (self.start - datetime.min) % length,
-            self.end and self.end + (datetime.min - self.end) % length,
+            self.start and period.around(self.start)[0], self.end and period.around(self.end - timedelta.resolution)[1]
         )
 
     def with_history(self, seconds: int) -> TimeRange:

@@ -12,10 +12,13 @@ PLACEHOLDERS = ("", "-", "NULL")
 # What reports show where there is nothing.
 DASH = "-"
 
+NO_TEXT = "CAST(NULL AS STRING)"
+
 
 def is_filled(text: str) -> str:
-    """False for null and for placeholders."""
-    return f"({text} IS NOT NULL AND NOT {one_of(normalized(text), PLACEHOLDERS)})"
+    """False for null and for placeholders. Most texts are too long to be one, and need no upper-casing."""
+    longest = max(map(len, PLACEHOLDERS))
+    return f"((octet_length(trim({text})) > {longest} OR NOT {one_of(normalized(text), PLACEHOLDERS)}) IS TRUE)"
 
 
 def filled(text: str) -> str:

@@ -7,12 +7,16 @@ about ``log2(d)`` joins, and no step holds more than a few rows per node.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from tallywire.frames import aggregate, extend, project
+from tallywire.functions.sql import literal
 from tallywire.session import materialize
 
+_DOUBLINGS_PER_LEG = 4
+
 
 def trace_ancestry(elements: DataFrame, is_hub: str, stop_at_hub: bool = False) -> DataFrame:
     """Follow ``parent_id`` upwards from every ``element_id``.
@@ -62,55 +66,56 @@ def _doubled(chains: DataFrame) -> DataFrame:
 class Subtrees:
     """Merges figures over each node and all its descendants, given every ``node`` with its ``parent``.
 
-    Listing each node under all its ancestors would grow with the square of the depth. Instead,
-    in step ``k`` every node hands what it has gathered so far to its ancestor ``2**k`` levels up.
+    Listing each node under all its ancestors would grow with the square of the depth. Instead, a
+    node first hands its figures to its 16 nearest ancestors, itself included. In the next leg it hands
+    what it has gathered to every 16th ancestor, then to every 256th, for as many legs as the depth needs.
     The members of a loop all descend from each other, so they share one total.
     """
 
     def __init__(self, nodes: DataFrame) -> None:
-        jumps, self._steps = _jumps(nodes)
-        # After enough steps a chain has either ended or entered a loop, and every loop member is some chain's top.
-        members = jumps.join(project(jumps, node="top"), "node", "left_semi")
+        climbed = _climb(nodes)
+        # By now a chain has either ended or entered a loop, and every loop member is some chain's top.
+        members = climbed.join(project(climbed, node="top").distinct(), "node")
         loops = project(members, top="node", loop="lowest")
-        placed = jumps.join(loops, "top", "left").join(project(members, "node", on_loop="TRUE"), "node", "left")
-        self._routes = materialize(project(placed, "node", "jumps", "loop", on_loop="on_loop IS TRUE"))
-        self._has_loops = not self._routes.where("on_loop").isEmpty()
+        placed = climbed.join(loops, "top", "left").join(project(members, "node", on_loop="TRUE"), "node", "left")
+        self._routes = materialize(project(placed, "node", "legs", "loop", on_loop="on_loop IS TRUE"))
+        legs = project(self._routes.selectExpr("posexplode(legs) AS (leg, stops)"), "leg", node="get(stops, 1)")
+        useful = legs.distinct().join(self._routes.where("NOT on_loop"), "node")
+        self._legs = useful.selectExpr("coalesce(max(leg), 0) + 1").first()[0]
 
     def merge(self, figures: DataFrame, keys: Sequence[str], merges: Mapping[str, str]) -> DataFrame:
         """From each ``node``'s own figures per key to those of its subtree."""
-        # A loop's total is collected apart, under its lowest member, and dealt out to all members last.
-        own, for_loop = "struct(node, FALSE AS pooled)", "struct(loop AS node, TRUE AS pooled)"
-        steps = [f"array({own}, struct(jumps[{step}] AS node, FALSE AS pooled))" for step in range(self._steps)]
+        # A loop's total is pooled apart, under its lowest member, and dealt out to all members last.
+        to_pool = project(self._routes.where("loop IS NOT NULL"), "node", to_node="loop", to_pool="TRUE")
         figures = extend(figures, pooled="FALSE")
-        for targets in [f"array({own}, {for_loop})", *steps] if self._has_loops else steps:
-            sent = figures.join(self._routes, "node").selectExpr(
-                *keys, *merges, f"inline(IF(pooled, array({for_loop}), {targets}))"
-            )
-            figures = aggregate(sent.where("node IS NOT NULL"), ["node", "pooled", *keys], **merges)
+        for leg in range(self._legs):
+            upwards = project(self._routes, "node", pooled="FALSE", to_node=f"explode(legs[{leg}])", to_pool="FALSE")
+            sent = figures.join(upwards.unionByName(extend(to_pool, pooled=literal(leg > 0))), ["node", "pooled"])
+            figures = aggregate(extend(sent, node="to_node", pooled="to_pool"), ["node", "pooled", *keys], **merges)
         receivers = project(self._routes, receiver="node", node="IF(on_loop, loop, node)", pooled="on_loop")
         return project(figures.join(receivers, ["node", "pooled"]), *keys, *merges, node="receiver")
 
 
-def _jumps(nodes: DataFrame) -> tuple[DataFrame, int]:
-    """Each node's ancestors 1, 2, 4, ... levels up, the next such one (``top``) and the ``lowest`` id on the way."""
-    jumps = project(nodes, "node", top="parent", lowest="parent", jumps="CAST(array() AS ARRAY<BIGINT>)")
-    steps, tops = 0, None
-    while True:
-        above = project(jumps, top="node", above="struct(top, lowest)")
-        jumps = materialize(
-            project(
-                jumps.join(above, "top", "left"),
-                "node",
-                jumps="array_append(jumps, top)",
-                lowered="above.lowest < lowest",
-                lowest="least(lowest, above.lowest)",
-                top="above.top",
-            )
+def _climb(nodes: DataFrame) -> DataFrame:
+    """Each node's ancestors by ``legs``, the next one beyond them (``top``), and the ``lowest`` id on the way."""
+    climbed = project(nodes, "node", top="parent", lowest="parent", legs="CAST(array() AS ARRAY<ARRAY<BIGINT>>)")
+    tops = None
+    for doubling in count():
+        if doubling % _DOUBLINGS_PER_LEG == 0:
+            climbed = extend(climbed, legs="array_append(legs, stops)" if doubling else "legs", stops="array(node)")
+        above = project(climbed, top="node", above="struct(top, lowest, stops)")
+        doubled = project(
+            climbed.join(above, "top", "left"),
+            *("node", "legs", "above.top"),
+            stops="concat(stops, coalesce(above.stops, array()))",
+            lowered="above.lowest < lowest",
+            lowest="least(lowest, above.lowest)",
         )
-        steps, tops_before = steps + 1, tops
-        tops, lowered = jumps.selectExpr("count(DISTINCT top)", "bool_or(lowered)").first()
+        climbed, tops_before = materialize(doubled), tops
+        tops, lowered = climbed.selectExpr("count(DISTINCT top)", "bool_or(lowered)").first()
         if tops == 0 or (tops == tops_before and not lowered):
-            return jumps, steps
+            break
+    return extend(climbed, legs="array_append(legs, stops)")
 
 
 def reachable(edges: DataFrame) -> DataFrame:

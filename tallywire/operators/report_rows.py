@@ -12,16 +12,21 @@ from tallywire.sources.report_definitions import Report, in_band, report_frame
 from tallywire.sources.schemas import SCOPE
 
 
-def report_rows(store: DataFrame, reports: list[Report]) -> DataFrame:
-    """Each report's store rows, with the columns of its report frame and its rounded ``kpi_values``."""
+def selected_rows(store: DataFrame, reports: list[Report]) -> DataFrame:
+    """Each report's store rows, with the columns of its report frame. The store rows need a ``region``."""
     nearby = near_scopes(store, reports)
     if reports:
         first, last = min(report.first_time for report in reports), max(report.last_time for report in reports)
         nearby = nearby.where(f"slot_ts BETWEEN {literal(first)} AND {literal(last)}")
-    chosen = nearby.join(report_frame(store.sparkSession, reports), list(SCOPE)).where(
-        "slot_ts BETWEEN first_time AND last_time AND (size(regions) = 0 OR array_contains(regions, upper(metajson['DL1'])))"
-    )
-    return extend_once(chosen, kpi_values=f"transform(codes, code -> {rounded(number('kpijson[code]'))})")
+    in_scope = nearby.join(report_frame(store.sparkSession, reports), list(SCOPE))
+    in_range = in_scope.where("slot_ts BETWEEN first_time AND last_time")
+    return in_range.where("size(regions) = 0 OR array_contains(regions, upper(region))")
+
+
+def report_rows(store: DataFrame, reports: list[Report]) -> DataFrame:
+    """:func:`selected_rows` with the rounded ``kpi_values`` of their report's entries."""
+    values = f"transform(codes, code -> {rounded(number('kpijson[code]'))})"
+    return extend_once(selected_rows(store, reports), kpi_values=values)
 
 
 def exceptions(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Rolling counters up over nodes and over time, each by its own catalog rules.
 
 The order is fixed: the node aggregation combines all readings of a group within one slot, and the
-time aggregation then combines those results. The ``wide_`` functions work on one column per
-counter, the ``long_`` functions on one row per ``counter_id``.
+time aggregation then combines those results. Rows have one column per counter, as formulas need.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallywire.frames import aggregate, extend, fan_out
-from tallywire.functions.aggregation import merged_result, partial_result
 from tallywire.functions.periods import Period, slot_start
 from tallywire.functions.sql import literal, one_of
 from tallywire.sources.counters import Counters
@@ -21,25 +19,29 @@ from tallywire.sources.counters import Counters
 ROW_PERIOD = f"IF(slot_seconds > {Period.QUARTER_HOUR.seconds}, {slot_start('slot_ts', 'slot_seconds')}, slot_ts)"
 
 
-def wide_per_slot(rows: DataFrame, counters: Counters, keys: Sequence[str]) -> DataFrame:
+def per_slot(rows: DataFrame, counters: Counters, keys: Sequence[str]) -> DataFrame:
     """One row per key and ``slot_ts``."""
     columns = {counter.column: counter.node_aggregation.of(counter.column) for counter in counters}
     return aggregate(rows, [*keys, "slot_ts"], **columns)
 
 
-def wide_per_period(rows: DataFrame, counters: Counters, keys: Sequence[str], *periods: Period) -> DataFrame:
-    """One row per key and period, which ``frequency`` and ``period_start`` name.
+def per_period(rows: DataFrame, counters: Counters, keys: Sequence[str], *periods: Period) -> DataFrame:
+    """:func:`per_slot`, then :func:`over_time`."""
+    return over_time(per_slot(rows, counters, keys), counters, keys, *periods)
 
-    The rows are those of quarter-hours. Every period is aggregated directly from its slots.
+
+def over_time(slots: DataFrame, counters: Counters, keys: Sequence[str], *periods: Period) -> DataFrame:
+    """From one row per key and slot to one per key and period, which ``frequency`` and ``period_start`` name.
+
+    Every period is aggregated directly from its slots, not from shorter periods.
     """
-    slots = fan_out(
-        wide_per_slot(rows, counters, keys),
-        ({"frequency": literal(period.frequency), "period_start": period_of_slot(period)} for period in periods),
+    placed = fan_out(
+        slots, ({"frequency": literal(period.frequency), "period_start": period_of_slot(period)} for period in periods)
     )
     if not any(map(_spans_slots, periods)):
-        return slots.drop("slot_ts")
+        return placed.drop("slot_ts")
     is_single_slot = one_of("frequency", (period.frequency for period in periods if not _spans_slots(period)))
-    return aggregate(slots, [*keys, "frequency", "period_start"], **_time_aggregates(counters, is_single_slot))
+    return aggregate(placed, [*keys, "frequency", "period_start"], **_time_aggregates(counters, is_single_slot))
 
 
 def _spans_slots(period: Period) -> bool:
@@ -51,14 +53,8 @@ def period_of_slot(period: Period) -> str:
     return period.start("slot_ts") if _spans_slots(period) else "slot_ts"
 
 
-def wide_over_time(slots: DataFrame, counters: Counters, keys: Sequence[str], period: Period) -> DataFrame:
-    """Combine rows that are already one per key and slot into one per key and ``period_start``."""
-    in_periods = extend(slots, period_start=period.start("slot_ts"))
-    return aggregate(in_periods, [*keys, "period_start"], **_time_aggregates(counters))
-
-
-def wide_over_own_period(slots: DataFrame, counters: Counters, keys: Sequence[str]) -> DataFrame:
-    """:func:`wide_over_time` for rows that each bring the length of their period as ``slot_seconds``."""
+def over_own_period(slots: DataFrame, counters: Counters, keys: Sequence[str]) -> DataFrame:
+    """:func:`over_time` for rows that each bring the length of their period as ``slot_seconds``."""
     columns = _time_aggregates(counters, f"slot_seconds <= {Period.QUARTER_HOUR.seconds}")
     return aggregate(extend(slots, period_start=ROW_PERIOD), [*keys, "slot_seconds", "period_start"], **columns)
 
@@ -77,22 +73,25 @@ def at_levels(rows: DataFrame, levels: Mapping[str, str]) -> DataFrame:
     return copies.where("node IS NOT NULL")
 
 
-def _merged_per_level(
+def merged_per_level(
     rows: DataFrame, keys: Sequence[str], levels: Mapping[str, str], parts: Mapping[str, str], merges: Mapping[str, str]
 ) -> DataFrame:
-    """Reduce the rows that share all their nodes first, so that only partial results are copied to the levels."""
+    """One row per key, ``level`` and ``node``. ``levels`` gives a row's node at each level.
+
+    Rows that share all their nodes are first reduced to ``parts``, and only those are copied to the levels.
+    """
     columns = {level: f"_node_{position}" for position, level in enumerate(levels)}
     placed = extend(rows, **{columns[level]: node for level, node in levels.items()})
     finest = aggregate(placed, [*keys, *columns.values()], **parts)
     return aggregate(at_levels(finest, columns), ["level", "node", *keys], **merges)
 
 
-def wide_per_level(rows: DataFrame, counters: Counters, keys: Sequence[str], levels: Mapping[str, str]) -> DataFrame:
-    """One row per key, ``level``, ``node`` and ``slot_ts``. ``levels`` gives a row's node at each level."""
-    return _merged_per_level(rows, [*keys, "slot_ts"], levels, wide_partial(counters), wide_merged(counters))
+def per_level(rows: DataFrame, counters: Counters, keys: Sequence[str], levels: Mapping[str, str]) -> DataFrame:
+    """One row per key, ``level``, ``node`` and ``slot_ts``."""
+    return merged_per_level(rows, [*keys, "slot_ts"], levels, node_parts(counters), node_results(counters))
 
 
-def wide_partial(counters: Counters) -> dict[str, str]:
+def node_parts(counters: Counters) -> dict[str, str]:
     """Aggregates by column name: the parts that each counter's node aggregation is made of."""
     return {
         part.column(counter.column): part.of(counter.column)
@@ -101,23 +100,6 @@ def wide_partial(counters: Counters) -> dict[str, str]:
     }
 
 
-def wide_merged(counters: Counters) -> dict[str, str]:
-    """Aggregates by column name: each counter's value over several :func:`wide_partial` rows."""
+def node_results(counters: Counters) -> dict[str, str]:
+    """Aggregates by column name: each counter's value over several :func:`node_parts` rows."""
     return {counter.column: counter.node_aggregation.merged(counter.column) for counter in counters}
-
-
-def long_per_slot(readings: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
-    """A mergeable partial result, and any more aggregates, per key, ``slot_ts`` and ``counter_id``."""
-    return aggregate(readings, [*keys, "slot_ts", "counter_id"], **partial_result("value"), **more)
-
-
-def long_per_level(readings: DataFrame, levels: Mapping[str, str]) -> DataFrame:
-    """A mergeable partial result per ``level``, ``node``, ``slot_ts`` and ``counter_id``."""
-    return _merged_per_level(readings, ["slot_ts", "counter_id"], levels, partial_result("value"), merged_result())
-
-
-def long_over_time(slots: DataFrame, counters: Counters, keys: Sequence[str], period: Period, **more: str) -> DataFrame:
-    """From partial results per slot to the ``value`` per key, ``period_start`` and ``counter_id``."""
-    results = extend(slots, value=counters.node_result(), period_start=period.start("slot_ts"))
-    periods = aggregate(results, [*keys, "period_start", "counter_id"], **partial_result("value"), **more)
-    return extend(periods, value=counters.time_result()).drop(*merged_result())

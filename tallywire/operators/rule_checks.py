@@ -13,6 +13,7 @@ from tallywire.functions.formula_syntax import CounterValue, KpiValue, Operand,
 from tallywire.functions.numbers import NO_NUMBER, rounded, rounded_result
 from tallywire.functions.periods import slot_seconds
 from tallywire.functions.sql import any_of, choose, literal, record
+from tallywire.functions.text import NO_TEXT
 from tallywire.operators.lookback import Earlier, look_back
 from tallywire.sources.kpi_store import near_scopes, stored_value
 from tallywire.sources.rules import Rules, Trigger
@@ -106,7 +107,7 @@ def trending_rows(store: DataFrame, rules: Rules, triggers: Triggers) -> DataFra
     return project(tested, "alert_id", *store.columns, "_verdict.*").drop("holds")
 
 
-def _verdict(held: str, code: str = "CAST(NULL AS STRING)", current: str = NO_NUMBER, baseline: str = NO_NUMBER) -> str:
+def _verdict(held: str, code: str = NO_TEXT, current: str = NO_NUMBER, baseline: str = NO_NUMBER) -> str:
     return record(holds=held, kpi_code=code, current_value=current, baseline=baseline)
 
 

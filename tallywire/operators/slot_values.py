@@ -1,4 +1,4 @@
-"""From the fields of samples to one value per entity, slot and counter.
+"""From the fields of samples to one row per category, entity and slot, with its counters in lanes.
 
 Deltas need neither a window nor a self-join. The numbers of a cumulative counter are also sent to
 the following slot, so one aggregation, mostly done before the shuffle, gives each slot its own
@@ -7,18 +7,22 @@ mean and that of the slot before.
 
 from __future__ import annotations
 
+from operator import attrgetter
+
 from pyspark.sql import DataFrame
 
-from tallywire.frames import aggregate, extend, extend_once
+from tallywire.frames import aggregate, extend, extend_once, where_once
 from tallywire.functions.aggregation import Aggregation
-from tallywire.functions.numbers import number
+from tallywire.functions.numbers import NO_NUMBER, number
 from tallywire.functions.periods import Period, shifted
-from tallywire.functions.sql import literal
-from tallywire.functions.text import is_filled
-from tallywire.sources.counters import Counters
+from tallywire.functions.sql import any_of, literal
+from tallywire.functions.text import NO_TEXT, filled
+from tallywire.operators.lanes import Lane, Lanes
+
+SLOT_KEY = ("category", "entity", "slot_ts")
 
-# Aggregate over numbered fields: the latest text that is no number or placeholder, on ties the greatest.
-LATEST_TEXT = f"max(IF(value IS NULL AND {is_filled('text')}, struct(sample_ts, trim(text) AS text), NULL)).text"
+# Of a numbered field: its trimmed text if that is neither a number nor a placeholder.
+WORD = f"IF(value IS NULL, trim({filled('text')}), NULL)"
 
 
 def numbered(fields: DataFrame, period: Period) -> DataFrame:
@@ -26,66 +30,84 @@ def numbered(fields: DataFrame, period: Period) -> DataFrame:
     return extend(extend_once(fields, value=number("text")), slot_ts=period.start("sample_ts"))
 
 
-def feed_counters(fields: DataFrame, counters: Counters, period: Period) -> DataFrame:
-    """One :func:`numbered` row per field and counter that it feeds, with the ``counter_id``."""
-    feeds = counters.frame(fields.sparkSession, "category string, field string, counter_id string, cumulative boolean")
-    return numbered(fields.join(feeds, ["category", "field"]), period)
+def feed_counters(fields: DataFrame, lanes: Lanes, period: Period) -> DataFrame:
+    """One :func:`numbered` row per field and counter that it feeds, with the counter's ``lane``.
+
+    A sample's first field stays even if it feeds nothing, and ``opens_sample`` marks one row of it.
+    """
+    feeds = lanes.frame(fields.sparkSession, "field string, cumulative boolean, repeats_field boolean")
+    fed = fields.join(feeds, ["category", "field"], "left").where("lane IS NOT NULL OR field_no = 0")
+    return numbered(extend(fed, opens_sample="field_no = 0 AND repeats_field IS NOT TRUE"), period)
 
 
-def offered_to_next_slot(rows: DataFrame, period: Period, condition: str = "TRUE") -> DataFrame:
-    """The rows, with ``own`` true, and for those that meet the condition a copy in the following slot."""
-    copies = rows.selectExpr("*", f"explode(IF({condition}, array(TRUE, FALSE), array(TRUE))) AS own")
-    return extend(copies, slot_ts=f"IF(own, slot_ts, {shifted('slot_ts', period.seconds)})")
+def _has_deltas(lane: Lane) -> bool:
+    return any(counter.cumulative for counter in lane.counters)
 
 
-def merged_values(fields: DataFrame, counters: Counters, period: Period, with_texts: bool = False) -> DataFrame:
-    """Merge the samples of each ``entity``, ``slot_ts`` and ``counter_id``.
+def sum_samples(fields: DataFrame, lanes: Lanes, period: Period, with_texts: bool = False) -> DataFrame:
+    """Reduce the samples of each :data:`SLOT_KEY` to sums and counts, from which :func:`slot_values` follow.
 
-    ``value`` is the mean of ``value_count`` numbers. For a cumulative counter, ``previous`` is the
-    value of the slot directly before. With texts, a counter without numbers keeps its latest ``text``.
+    A row also has its ``sample_count`` and the time at which the first sample ``arrived_at``. With
+    texts, each lane keeps its latest ``text`` that is no number, on ties the greatest.
     """
-    fed = feed_counters(fields, counters, period)
-    if not with_texts:
-        fed = fed.where("value IS NOT NULL")
-    merged = aggregate(
-        offered_to_next_slot(fed, period, "cumulative AND value IS NOT NULL"),
-        ["entity", "slot_ts", "counter_id"],
-        value="avg(value) FILTER (WHERE own)",
-        value_count="count(value) FILTER (WHERE own)",
-        previous="avg(value) FILTER (WHERE NOT own)",
-        arrived_at="min(arrived_at) FILTER (WHERE own)",
-        # An entity starts with its host. A length, unlike a text, can be aggregated in a hash table.
-        host_length="min(length(host))",
-        **({"text": LATEST_TEXT} if with_texts else {}),
+    copies = feed_counters(fields, lanes, period).selectExpr(
+        "*", "explode(IF(cumulative AND value IS NOT NULL, array(TRUE, FALSE), array(TRUE))) AS own"
     )
-    present = merged.where("value IS NOT NULL OR text IS NOT NULL" if with_texts else "value IS NOT NULL")
-    return extend(present, host="left(entity, host_length)").drop("host_length")
+    rows = extend(copies, slot_ts=f"IF(own, slot_ts, {shifted('slot_ts', period.seconds)})")
+    figures = {
+        "sample_count": "count_if(own AND opens_sample)",
+        "arrived_at": "min(arrived_at) FILTER (WHERE own)",
+        # An entity starts with its host. A length, unlike a text, can be aggregated in a hash table.
+        "host_length": "min(length(host)) FILTER (WHERE own AND opens_sample)",
+    }
+    for lane in lanes:
+        for prefix, origin in [("", "own"), ("previous_", "NOT own")] if _has_deltas(lane) else [("", "own")]:
+            figures[lane[f"{prefix}total"]] = f"sum(value) FILTER (WHERE lane = {lane.number} AND {origin})"
+            figures[lane[f"{prefix}readings"]] = f"count(value) FILTER (WHERE lane = {lane.number} AND {origin})"
+    if not with_texts:
+        return aggregate(rows, SLOT_KEY, **figures)
+    # For the same reason, texts first serve as keys. Only their few distinct values are then compared.
+    worded = extend(rows, word=WORD, word_lane="IF(value IS NULL, lane, NULL)")
+    words = aggregate(worded, [*SLOT_KEY, "word_lane", "word"], **figures, latest="max(sample_ts)")
+    latest = "(max(struct(latest, word)) FILTER (WHERE word IS NOT NULL AND word_lane = {})).word"
+    return merge_sums(words, **lanes.each(text=lambda lane: latest.format(lane.number)))
 
 
-def slot_values(
-    fields: DataFrame, counters: Counters, period: Period, with_texts: bool = False, keep_first: bool = False
-) -> DataFrame:
-    """:func:`merged_values` with deltas taken, and each counter's ``category`` and ``sequence_no``.
+def merge_sums(sums: DataFrame, **more: str) -> DataFrame:
+    """Merge the :func:`sum_samples` rows of several parts of the input."""
+    additive = [name for name in sums.columns if name.endswith(("total", "readings", "sample_count"))]
+    merges = {name: f"sum({name})" for name in additive} | {name: f"min({name})" for name in ("arrived_at", "host_length")}
+    return aggregate(sums, SLOT_KEY, **merges, **more)
 
-    A cumulative counter becomes its increase since the slot before and is marked ``differenced``.
-    A decrease is a reset and gives no row. Neither does a slot without a predecessor, unless
-    ``keep_first`` lets it keep its reading. A counter that is only counted becomes 1.
+
+def slot_mean(lane: Lane) -> str:
+    """The mean of a lane's numbers in a :func:`sum_samples` row."""
+    return f"try_divide({lane['total']}, {lane['readings']})"
+
+
+def slot_change(lane: Lane) -> str:
+    """For a cumulative counter, its mean less that of the slot directly before; null without either."""
+    if not _has_deltas(lane):
+        return NO_NUMBER
+    return f"({slot_mean(lane)} - try_divide({lane['previous_total']}, {lane['previous_readings']}))"
+
+
+def slot_values(sums: DataFrame, lanes: Lanes, keep_first: bool = False) -> DataFrame:
+    """Give each lane of :func:`sum_samples` its ``value`` or ``text`` and its ``change``, and rows their ``host``.
+
+    A cumulative counter becomes its increase since the slot before. A decrease is a reset and gives
+    nothing. Neither does a slot without a predecessor, unless ``keep_first`` lets it keep its
+    reading. A counter that is only counted becomes 1. Rows in which nothing is left are dropped.
     """
-    catalog = counters.frame(
-        fields.sparkSession, "counter_id string, category string, sequence_no int, cumulative boolean"
-    )
-    merged = merged_values(fields, counters, period, with_texts).join(catalog, "counter_id")
-    kept = merged.where(f"NOT cumulative OR coalesce(value >= previous, {literal(keep_first)})")
-    counted = counters.where(lambda counter: counter.node_aggregation is Aggregation.COUNT).listed()
-    return extend(
-        kept,
-        differenced="value - previous IS NOT NULL",
-        value=f"IF({counted}, 1, coalesce(value - previous, value))",
-        **({"text": f"IF({counted} OR value IS NOT NULL, NULL, text)"} if with_texts else {}),
-    ).drop("previous", "cumulative")
-
-
-def side_by_side(values: DataFrame, counters: Counters) -> DataFrame:
-    """Put each row's ``value`` into its counter's column, ready for a wide aggregation."""
-    columns = {counter.column: f"IF(counter_id = {literal(counter.counter_id)}, value, NULL)" for counter in counters}
-    return extend(values, **columns)
+    results = {}
+    for lane in lanes:
+        text = lane["text"] if lane["text"] in sums.columns else NO_TEXT
+        cumulative = lane.holds(attrgetter("cumulative"))
+        counted = lane.holds(lambda counter: counter.node_aggregation is Aggregation.COUNT)
+        kept = f"(NOT {cumulative} OR coalesce({lane['change']} >= 0, {literal(keep_first)}))"
+        one = f"IF({lane['readings']} > 0 OR {text} IS NOT NULL, 1D, NULL)"
+        results[lane["value"]] = f"IF({kept}, IF({counted}, {one}, coalesce({lane['change']}, {slot_mean(lane)})), NULL)"
+        if text != NO_TEXT:
+            results[text] = f"IF({kept} AND NOT {counted} AND {lane['readings']} = 0, {text}, NULL)"
+    values = extend(extend(sums, host="left(entity, host_length)", **lanes.each(change=slot_change)), **results)
+    return where_once(values, any_of(f"{name} IS NOT NULL" for name in results))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallywire.frames import extend, project
 from tallywire.functions.periods import date_key
 from tallywire.functions.sql import literal
+from tallywire.functions.text import NO_TEXT
 from tallywire.operators.alarm_changes import cleared_alarms, closed, raised_alarms, summarize_raises
 from tallywire.operators.row_ids import highest_id
 from tallywire.operators.rule_checks import consistent_rows
@@ -33,8 +34,7 @@ def alarm_table(tables: Tables, out_dir: str) -> WorkingCopy:
     Beyond the input's columns, an alarm notes the message it was ``closed_by`` and the last
     ``batch`` that raised it, with that batch's ``action``.
     """
-    no_text = "CAST(NULL AS STRING)"
-    alarms = extend(tables.read("alarms"), closed_by="CAST(NULL AS BIGINT)", batch=no_text, action=no_text)
+    alarms = extend(tables.read("alarms"), closed_by="CAST(NULL AS BIGINT)", batch=NO_TEXT, action=NO_TEXT)
     return WorkingCopy(alarms, f"{out_dir}/alarms", "alarm_id", {"open_date": date_key("open_time")})
 
 

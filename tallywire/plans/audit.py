@@ -2,47 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywire.frames import aggregate, extend, project
-from tallywire.functions.periods import Period, date_key
+from tallywire.functions.periods import Period, compact_time, date_key
 from tallywire.functions.sql import choose, literal, one_of
 from tallywire.operators.row_ids import highest_id, with_new_ids
-from tallywire.session import materialize, output_folder
+from tallywire.session import collect_bounded, materialize, output_folder
 from tallywire.sinks.lake import write_by_slot
 from tallywire.sinks.tables import WorkingCopy
-from tallywire.sources.inventory import elements_by_entity
+from tallywire.sources.inventory import measured_elements
+from tallywire.sources.lake import quarter_hour_rows
 from tallywire.sources.landing import raw_file_counts
 from tallywire.sources.polls import samples
 from tallywire.sources.schemas import FEED
 from tallywire.sources.tables import Inputs, Tables, open_tables
 
 POLLED_TYPES = ("ROUTER", "INTERFACE")
+MEASURED_TYPES = (*POLLED_TYPES, "PORT", "CELL")
 AUDITED_PERIODS = (Period.FIVE_MINUTES, Period.QUARTER_HOUR, Period.HOUR, Period.DAY, Period.WEEK, Period.MONTH)
 
 _AUDIT_KEY = [*FEED, "data_level", "audit_time"]
 
 
-def arrivals(polls: DataFrame) -> DataFrame:
-    """Per entity and quarter-hour with samples: their number, and the quarter-hour in which the first arrived."""
-    return aggregate(
-        extend(polls, slot_ts=Period.QUARTER_HOUR.start("sample_ts")),
+def _delivered_slots(deliveries: DataFrame) -> str:
+    """The distinct slots as a constant array. A day has 96 of them, however large the network is."""
+    days = aggregate(extend(deliveries, day="date(slot_ts)"), ["day"], slots="collect_set(unix_seconds(slot_ts))")
+    seconds = sorted(slot for _, slots in collect_bounded(days, "days") for slot in slots)
+    return f"CAST(from_json('{seconds}', 'array<bigint>') AS ARRAY<TIMESTAMP>)"
+
+
+def _delivery_statuses(deliveries: DataFrame, elements: DataFrame) -> DataFrame:
+    """The status of every element in every quarter-hour for which anything was delivered.
+
+    ``deliveries`` is materialized and has an ``entity``, ``slot_ts``, ``sample_count`` and ``arrived_at``.
+    """
+    received = aggregate(
+        deliveries,
         ["entity", "slot_ts"],
-        sample_count="count(*)",
+        sample_count="sum(sample_count)",
         processing_ts=Period.QUARTER_HOUR.start("min(arrived_at)"),
     )
-
-
-def record_integrity(received: DataFrame, elements: DataFrame, out_dir: str) -> DataFrame:
-    """Store and return the status of every polled element in every slot of the materialized :func:`arrivals`."""
-    # One array of the slots, 96 for each day of data, however large the network is.
-    slots = received.select("slot_ts").distinct().agg(F.collect_list("slot_ts")).scalar()
-    polled = elements.where(one_of("ne_type", POLLED_TYPES)).withColumn("slots", slots)
-    expected = project(polled, "entity", "vendor", "ne_name", slot_ts="explode(slots)")
-    statuses = project(
+    expected = project(elements, "entity", "vendor", "ne_name", slot_ts=f"explode({_delivered_slots(deliveries)})")
+    return project(
         expected.join(received, ["entity", "slot_ts"], "left"),
         "entity",
         "slot_ts",
@@ -54,14 +59,41 @@ def record_integrity(received: DataFrame, elements: DataFrame, out_dir: str) ->
         status="""CASE WHEN sample_count IS NULL THEN 'NOT_RECEIVED'
                        WHEN processing_ts = slot_ts THEN 'RECEIVED' ELSE 'DELAYED' END""",
     )
+
+
+def record_integrity(deliveries: DataFrame, elements: DataFrame, out_dir: str) -> DataFrame:
+    """Store and return the delivery status of the elements that are polled."""
+    statuses = _delivery_statuses(deliveries, elements.where(one_of("ne_type", POLLED_TYPES)))
     return write_by_slot(statuses, f"{out_dir}/data_integrity", "vendor")
 
 
 def data_integrity_job(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
     """Record for every polled element and quarter-hour whether its data came on time, late or not at all."""
     tables = open_tables(spark, inputs)
-    received = materialize(arrivals(samples(tables.spread("counter_messages"))))
-    return record_integrity(received, elements_by_entity(tables), output_folder(spark, out_dir))
+    polls = extend(samples(tables.spread("counter_messages")), slot_ts=Period.QUARTER_HOUR.start("sample_ts"))
+    deliveries = aggregate(polls, ["entity", "slot_ts"], sample_count="count(*)", arrived_at="min(arrived_at)")
+    return record_integrity(materialize(deliveries), measured_elements(tables), output_folder(spark, out_dir))
+
+
+def lake_completeness(
+    spark: SparkSession, inputs: Inputs, *, job_type: str = "HOURLY", element_types: Sequence[str] = MEASURED_TYPES
+) -> DataFrame:
+    """Count per element and period the quarter-hours that reached the lake on time, late or not at all.
+
+    It tells how much of its period an hourly, daily, weekly or monthly KPI rests on.
+    """
+    tables, period = open_tables(spark, inputs), Period.named(job_type)
+    rows = extend(quarter_hour_rows(tables), arrived_at=compact_time("ptime"))
+    deliveries = aggregate(rows, ["entity", "slot_ts"], sample_count="count(*)", arrived_at="min(arrived_at)")
+    elements = measured_elements(tables).where(one_of("ne_type", element_types))
+    return aggregate(
+        extend(_delivery_statuses(materialize(deliveries), elements), period_start=period.start("slot_ts")),
+        ["entity", "period_start", "vendor"],
+        row_key=f"concat(entity, {period.key('period_start')})",
+        received_slots="count_if(status = 'RECEIVED')",
+        delayed_slots="count_if(status = 'DELAYED')",
+        missing_slots="count_if(status = 'NOT_RECEIVED')",
+    )
 
 
 def _audit_table(tables: Tables, out_dir: str | None) -> WorkingCopy:

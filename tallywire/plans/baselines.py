@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, extend_once, project
-from tallywire.functions.numbers import rounded, rounded_result
+from tallywire.functions.numbers import percent_change, rounded, rounded_result
 from tallywire.functions.periods import Period, shifted, slot_seconds, utc_time
 from tallywire.functions.sql import literal
 from tallywire.operators.lookback import Earlier, look_back
@@ -38,8 +38,7 @@ def trend_baseline(spark: SparkSession, inputs: Inputs, *, buffer_slots: int = 4
         buffer_count="CAST(buffer_count AS INT)",
         baseline=rounded_result("baseline"),
     )
-    from_zero = "IF(current_value = 0, 0, 100)"
-    return extend(compared, pct_change=f"IF(baseline = 0, {from_zero}, 100 * (current_value - baseline) / baseline)")
+    return extend(compared, pct_change=percent_change("current_value", "baseline"))
 
 
 def learned_baseline_breaches(

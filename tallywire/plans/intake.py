@@ -8,7 +8,8 @@ from tallywire.frames import aggregate, extend, fan_out, project
 from tallywire.functions.periods import Period, date_key, hour_key
 from tallywire.functions.sql import literal
 from tallywire.functions.text import canonical, sorted_list
-from tallywire.operators.slot_values import LATEST_TEXT, merged_values, numbered
+from tallywire.operators.lanes import Lanes
+from tallywire.operators.slot_values import WORD, numbered, slot_change, sum_samples
 from tallywire.session import output_folder
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.archives import IS_ARCHIVE, with_entries
@@ -25,10 +26,11 @@ def message_quarantine(spark: SparkSession, inputs: Inputs, *, out_dir: str | No
     """Set aside each record of the raw topic that the loads would drop, with the first reason why."""
     position = ("topic", "partition_no", "offset_no")
     parsed = parse_polls(open_tables(spark, inputs).spread("counter_messages"))
-    rejected = project(parsed.where("defect IS NOT NULL"), *position, reason="defect", payload="payload")
-    quarantine = FolderTable.like(rejected, f"{output_folder(spark, out_dir)}/quarantine", {"reason": "reason"})
+    rejected = project(parsed.where("defect IS NOT NULL"), *position, "defect AS reason", "payload", "arrived_at")
+    folders = {"reason": "reason", "arrival_date": date_key("arrived_at")}
+    quarantine = FolderTable.like(rejected, f"{output_folder(spark, out_dir)}/quarantine", folders)
     quarantine.upsert(rejected, position)
-    return quarantine.read()
+    return quarantine.read().drop("arrived_at")
 
 
 def slot_sample_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -36,11 +38,11 @@ def slot_sample_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     key = ("category", "entity", "slot_ts")
     fields = sample_fields(samples(open_tables(spark, inputs).spread("counter_messages")))
     merged = aggregate(
-        numbered(fields, Period.QUARTER_HOUR),
+        extend(numbered(fields, Period.QUARTER_HOUR), word=WORD),
         [*key, "field"],
         sample_count="count_if(field_no = 0)",
         value="avg(value)",
-        text=LATEST_TEXT,
+        text="(max(struct(sample_ts, word)) FILTER (WHERE word IS NOT NULL)).word",
     )
     return aggregate(
         merged,
@@ -54,16 +56,18 @@ def slot_sample_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def counter_reset_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show per entity and cumulative counter how many five-minute deltas were lost to gaps and to resets."""
     tables = open_tables(spark, inputs)
-    cumulative = Counters.load(tables).where(lambda counter: counter.cumulative)
+    lanes = Lanes(Counters.load(tables).where(lambda counter: counter.cumulative))
+    sums = sum_samples(sample_fields(samples(tables.spread("counter_messages"))), lanes, Period.FIVE_MINUTES)
+    slots = lanes.unpack(extend(sums, **lanes.each(change=slot_change)), "readings", "change")
     return aggregate(
-        merged_values(sample_fields(samples(tables.spread("counter_messages"))), cumulative, Period.FIVE_MINUTES),
+        slots.where("readings > 0"),
         ["entity", "counter_id"],
         slot_count="count(*)",
-        gap_count="count_if(previous IS NULL)",
-        reset_count="count_if(value < previous)",
-        delta_count="count_if(value >= previous)",
-        total_increase="sum(IF(value >= previous, value - previous, 0))",
-        last_reset="max(slot_ts) FILTER (WHERE value < previous)",
+        gap_count="count_if(change IS NULL)",
+        reset_count="count_if(change < 0)",
+        delta_count="count_if(change >= 0)",
+        total_increase="sum(IF(change >= 0, change, 0))",
+        last_reset="max(slot_ts) FILTER (WHERE change < 0)",
     )
 
 

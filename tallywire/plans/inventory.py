@@ -7,14 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, fan_out, first_row, project
+from tallywire.frames import aggregate, extend, project
 from tallywire.functions.packed import attribute, pack
-from tallywire.functions.sql import all_of, literal, mapping
-from tallywire.functions.text import canonical, filled, is_filled, normalized, or_dash, sorted_list
+from tallywire.functions.sql import literal
+from tallywire.functions.text import canonical, is_filled, normalized, or_dash, sorted_list
 from tallywire.operators.hierarchy import trace_ancestry
 from tallywire.session import output_folder
 from tallywire.sinks.tables import FolderTable
-from tallywire.sources.inventory import GEOGRAPHY, IS_HUB, IS_LIVE, NODE_AT_LEVEL, live_elements, with_parent
+from tallywire.sources.inventory import GEOGRAPHY, IS_HUB, IS_LIVE, live_elements, with_parent
 from tallywire.sources.lake import usable_rows
 from tallywire.sources.schemas import FEED
 from tallywire.sources.tables import Inputs, open_tables
@@ -35,8 +35,6 @@ DIMENSION_DETAILS = {
     "OG": "zone_name",
 }
 
-HEADER_KEY = (*FEED, "datalevel", "nodename")
-
 
 def element_snapshot_job(
     spark: SparkSession,
@@ -91,32 +89,6 @@ def element_dimension(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
-def _offered_headers(elements: DataFrame, network_type: str) -> DataFrame:
-    """One copy of each element per store node that it is part of: itself (``rank`` -1) and its areas (0 to 4)."""
-    own = {"rank": "-1", "level": filled("substring_index(upper(ne_type), '_', 1)"), "nodename": filled("ne_id")}
-    areas = [{"rank": str(rank), "level": f"'L{rank}'", "nodename": NODE_AT_LEVEL[f"L{rank}"]} for rank in range(5)]
-    offers = fan_out(elements.where(all_of(map(is_filled, FEED))), [own, *areas]).dropna(subset=["level", "nodename"])
-    return extend(offers, datalevel=f"concat_ws('_', level, technology, {literal(network_type)})")
-
-
-def kpi_store_headers(spark: SparkSession, inputs: Inputs, *, network_type: str = "IP") -> DataFrame:
-    """Build the data level and the metadata map that the store rows of every element and area carry.
-
-    An area's metadata holds only the geography down to its own level, taken from its first element.
-    """
-    tables = open_tables(spark, inputs)
-    offers = _offered_headers(with_parent(live_elements(tables), tables), network_type)
-    metadata = {
-        "ENTITY_ID": "nodename",
-        "ENTITY_NAME": f"IF(rank < 0, {filled('ne_name')}, nodename)",
-        "ENTITY_TYPE": f"IF(rank < 0, {filled('ne_type')}, {literal(network_type)})",
-        "PARENT_ENTITY_ID": f"IF(rank < 0, {filled('parent_ne_id')}, NULL)",
-        **{area.upper(): f"IF(rank < 0 OR rank >= {rank}, {area}, NULL)" for rank, area in enumerate(GEOGRAPHY, 1)},
-    }
-    winners = first_row(offers, HEADER_KEY, "element_id, rank")
-    return project(winners, *HEADER_KEY, metajson=mapping(metadata, "STRING"), source_id="element_id")
-
-
 def inventory_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show which measured entities the inventory lookup loses or finds twice, and which elements are silent."""
     tables = open_tables(spark, inputs)

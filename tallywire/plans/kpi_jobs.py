@@ -8,13 +8,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, first_row, project
+from tallywire.functions.packed import attribute_map
 from tallywire.functions.periods import ALL_TIME, Period, TimeRange, date_key
 from tallywire.functions.sql import literal
 from tallywire.functions.text import is_filled
 from tallywire.operators.kpis import Kpis
-from tallywire.operators.rollup import wide_over_time, wide_per_level, wide_per_period, wide_per_slot
-from tallywire.operators.slot_values import side_by_side, slot_values
-from tallywire.plans.audit import arrivals, record_integrity
+from tallywire.operators.lanes import Lanes
+from tallywire.operators.rollup import at_levels, over_time, per_level, per_period, per_slot
+from tallywire.operators.slot_values import slot_values, sum_samples
+from tallywire.plans.audit import record_integrity
 from tallywire.plans.kpi_steps import (
     evaluate_for_elements,
     evaluate_for_groups,
@@ -28,9 +30,15 @@ from tallywire.sinks.lake import write_lake
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.counters import Counters
 from tallywire.sources.formulas import Formulas
-from tallywire.sources.inventory import NODE_AT_LEVEL, elements_by_entity, levels, placed_elements
+from tallywire.sources.inventory import (
+    NODE_AT_LEVEL,
+    PLACE,
+    elements_by_entity,
+    levels,
+    measured_elements,
+    placed_elements,
+)
 from tallywire.sources.landing import landed_fields, raw_file_counts
-from tallywire.sources.polls import samples
 from tallywire.sources.tables import Inputs, Tables, open_tables
 
 
@@ -72,32 +80,35 @@ def quarter_hour_kpi_job(
     slots = TimeRange.of(start, end).whole(period)
     of_vendor = f"vendor = {literal(vendor)}" if vendor else "TRUE"
     kpis = load_kpis(tables)
-    placed = placed_elements(tables, "vendor", "ne_name", "ne_type", "attributes").where(of_vendor)
-    elements = materialize(kpis.with_attributes(placed))
-
-    def compute() -> DataFrame:
-        values = slot_values(polled_fields(tables, period, slots), kpis.catalog.numeric(), period)
-        known = materialize(values.where(slots.contains("slot_ts")).join(elements.select("entity", "vendor"), "entity"))
-        maps = _maps_at_all_levels(known, elements, kpis)
-        store = partial(_store, maps, ["vendor", "level", "node"], period, f"{out}/kpis_quarter_hourly", slots)
-        return run_together(spark, [store, partial(write_lake, known, kpis.catalog, period, out)])[0]
-
-    stored = run_together(spark, [compute, partial(_track_deliveries, tables, elements, slots, out)])[0]
+    lanes = Lanes(kpis.catalog.numeric())
+    placed = measured_elements(tables, parents=True).select(*PLACE, "vendor", "ne_name", "ne_type", "attributes")
+    polled = sum_samples(polled_fields(tables, period, slots), lanes, period).where(slots.contains("slot_ts"))
+    shared = (kpis.with_attributes(placed.where(of_vendor)), polled)
+    elements, sums = run_together(spark, [partial(materialize, rows) for rows in shared])
+    values = slot_values(sums, lanes).join(tables.lookup(elements), "entity")
+    maps = _maps_at_all_levels(lanes.side_by_side(values, kpis.counters), tables.lookup(elements), kpis)
+    stored, *_ = run_together(
+        spark,
+        [
+            partial(_store, maps, ["vendor", "level", "node"], period, f"{out}/kpis_quarter_hourly", slots),
+            partial(write_lake, values, lanes, period, out),
+            partial(_track_deliveries, sums.where("sample_count > 0"), elements, out),
+        ],
+    )
     return stored.where(of_vendor).selectExpr("vendor", "level", "node", "period_start AS slot_ts", "kpi_code", "value")
 
 
-def _track_deliveries(tables: Tables, elements: DataFrame, slots: TimeRange, out: str) -> None:
-    received = materialize(arrivals(samples(tables.spread("counter_messages")).where(slots.contains("sample_ts"))))
-    statuses = record_integrity(received, elements, out).withColumnRenamed("slot_ts", "audit_time")
+def _track_deliveries(deliveries: DataFrame, elements: DataFrame, out: str) -> None:
+    statuses = record_integrity(deliveries, elements, out).withColumnRenamed("slot_ts", "audit_time")
     _record_inputs(aggregate(statuses, ["vendor", "audit_time"], sample_count="sum(sample_count)"), f"{out}/poll_audit")
 
 
-def _maps_at_all_levels(values: DataFrame, elements: DataFrame, kpis: Kpis) -> DataFrame:
-    placed = values.where(is_filled("vendor")).join(elements.drop("vendor"), "entity")
-    nodes = wide_per_level(side_by_side(placed, kpis.counters), kpis.counters, ["vendor"], NODE_AT_LEVEL)
+def _maps_at_all_levels(counters: DataFrame, elements: DataFrame, kpis: Kpis) -> DataFrame:
+    keys = ["vendor", "level", "node"]
+    nodes = per_slot(at_levels(counters.where(is_filled("vendor")), NODE_AT_LEVEL), kpis.counters, keys)
     attributes = project(elements, "attributes", level="'ELEMENT'", node="entity")
     evaluated = kpis.evaluate(nodes.join(attributes, ["level", "node"], "left"))
-    return project(evaluated, "vendor", "level", "node", period_start="slot_ts", kpis=kpis.value_map())
+    return project(evaluated, *keys, period_start="slot_ts", kpis=kpis.value_map())
 
 
 def _element_maps(counters: DataFrame, tables: Tables, kpis: Kpis, *kept: str) -> DataFrame:
@@ -116,13 +127,25 @@ def multi_vendor_file_kpi_job(spark: SparkSession, inputs: Inputs, *, out_dir: s
     return stored.selectExpr("entity", "period_start AS slot_ts", "kpi_code", "vendor", "ne_id", "value")
 
 
+def five_minute_kpi_job(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Compute five-minute KPIs per element from the lake's five-minute rows."""
+    tables, period = open_tables(spark, inputs), Period.FIVE_MINUTES
+    kpis, slots = load_kpis(tables), TimeRange.of(start, end).whole(period)
+    counters = per_period(lake_counters(tables, kpis, slots, period), kpis.counters, ["entity"], period)
+    path = f"{output_folder(spark, out_dir)}/kpis_five_minutes"
+    stored = _store(_element_maps(counters, tables, kpis), ["entity"], period, path, slots)
+    return stored.selectExpr("entity", "period_start AS slot_ts", "kpi_code", "vendor", "ne_id", "value")
+
+
 def hourly_kpi_job(
     spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Compute hourly KPIs per element from the lake. Counters are aggregated; KPIs are never averaged."""
     tables, period = open_tables(spark, inputs), Period.HOUR
     kpis, slots = load_kpis(tables), TimeRange.of(start, end).whole(period)
-    hours = wide_per_period(lake_counters(tables, kpis, slots), kpis.counters, ["entity"], period)
+    hours = per_period(lake_counters(tables, kpis, slots), kpis.counters, ["entity"], period)
     path = f"{output_folder(spark, out_dir)}/kpis_hourly"
     stored = _store(_element_maps(hours, tables, kpis), ["entity"], period, path, slots)
     return stored.selectExpr("entity", "period_start AS hour_ts", "kpi_code", "vendor", "ne_id", "value")
@@ -136,24 +159,28 @@ def daily_kpi_job(
     kpis, slots = load_kpis(tables), TimeRange.of(start, end).whole(period)
     elements = placed_elements(tables, "vendor").where(is_filled("vendor"))
     rows = lake_counters(tables, kpis, slots).drop("vendor").join(elements, "entity")
-    nodes = wide_per_level(rows, kpis.counters, ["vendor"], levels("PARENT", "L4", "L3", "L2", "L1", "L0"))
-    days = kpis.evaluate(wide_over_time(nodes, kpis.counters, keys, period))
+    nodes = per_level(rows, kpis.counters, ["vendor"], levels("PARENT", "L4", "L3", "L2", "L1", "L0"))
+    days = kpis.evaluate(over_time(nodes, kpis.counters, keys, period))
     maps = project(days, *keys, "period_start", kpis=kpis.value_map())
     stored = _store(maps, keys, period, f"{output_folder(spark, out_dir)}/kpis_daily", slots)
     return stored.selectExpr(*keys, "to_date(period_start) AS day", "kpi_code", "value")
 
 
-def weekly_monthly_kpi_job(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def weekly_monthly_kpi_job(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Compute weekly and monthly KPIs per element in one pass over the lake. Weeks count in their ISO year."""
     tables, out, periods = open_tables(spark, inputs), output_folder(spark, out_dir), (Period.WEEK, Period.MONTH)
-    kpis = load_kpis(tables)
-    counters = wide_per_period(lake_counters(tables, kpis), kpis.counters, ["entity"], *periods)
+    kpis, slots = load_kpis(tables), TimeRange.of(start, end)
+    rows = lake_counters(tables, kpis, slots.whole(Period.MONTH).whole(Period.WEEK))
+    counters = per_period(rows, kpis.counters, ["entity"], *periods)
     maps = materialize(_element_maps(counters, tables, kpis, "frequency"))
 
     def store(period: Period) -> DataFrame:
-        own = maps.where(f"frequency = '{period.frequency}'")
+        wanted = slots.whole(period)
+        own = maps.where(f"frequency = '{period.frequency}' AND {wanted.contains('period_start')}")
         return project(
-            _store(own, ["entity"], period, f"{out}/kpis_{period.job_type.lower()}"),
+            _store(own, ["entity"], period, f"{out}/kpis_{period.job_type.lower()}", wanted),
             job_type=literal(period.job_type),
             entity="entity",
             period_start="to_date(period_start)",
@@ -165,12 +192,34 @@ def weekly_monthly_kpi_job(spark: SparkSession, inputs: Inputs, *, out_dir: str
     return reduce(DataFrame.unionByName, run_together(spark, [partial(store, period) for period in periods]))
 
 
+def attribute_level_kpis(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    attributes: Sequence[str] = ("M1", "M2", "TAC"),
+    frequency: str = "PERHOUR",
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Compute KPIs for levels that inventory attributes define, such as rings, controllers or tracking areas.
+
+    Each attribute is a ``level`` and each of its values a ``node``, which pools the counters of its elements.
+    """
+    tables, period, keys = open_tables(spark, inputs), Period.named(frequency), ["level", "node"]
+    kpis = load_kpis(tables)
+    elements = project(elements_by_entity(tables), "entity", nodes=attribute_map("attributes", attributes))
+    rows = lake_counters(tables, kpis, TimeRange.of(start, end)).join(elements, "entity")
+    nodes = per_level(rows, kpis.counters, [], {key: f"nodes[{literal(key)}]" for key in attributes})
+    evaluated = kpis.evaluate(over_time(nodes, kpis.counters, keys, period))
+    return _per_kpi(evaluated, kpis.value_map()).select(*keys, "period_start", "kpi_code", "value")
+
+
 def kpi_timeshift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Evaluate the KPIs that compare with a KPI some quarter-hours earlier. No slot stands in for a missing one."""
     tables = open_tables(spark, inputs)
     formulas = Formulas.load(tables)
     kpis = Kpis(Counters.load(tables), formulas, formulas.shifted_codes())
-    slots = kpis.evaluate(wide_per_slot(lake_counters(tables, kpis), kpis.counters, ["entity"]))
+    slots = kpis.evaluate(per_slot(lake_counters(tables, kpis), kpis.counters, ["entity"]))
     return _per_kpi(slots, kpis.value_map()).select("entity", "slot_ts", "kpi_code", "value")
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from tallywire.frames import aggregate, extend
 from tallywire.functions.periods import ALL_TIME, Period, TimeRange
 from tallywire.operators.kpis import Kpis
-from tallywire.operators.rollup import period_of_slot, wide_per_period, wide_per_slot
-from tallywire.operators.slot_values import side_by_side, slot_values
+from tallywire.operators.lanes import Lanes
+from tallywire.operators.readings import counter_columns, measured_rows
+from tallywire.operators.rollup import period_of_slot, per_period, per_slot
+from tallywire.operators.slot_values import slot_values, sum_samples
 from tallywire.session import run_together
 from tallywire.sources.counters import Counters
 from tallywire.sources.formulas import Formulas
 from tallywire.sources.inventory import elements_by_entity
-from tallywire.sources.lake import counter_columns, measured_rows, quarter_hour_rows
+from tallywire.sources.lake import rows_of_frequency
 from tallywire.sources.tables import Tables
 
 
@@ -25,15 +27,19 @@ def load_kpis(tables: Tables, codes: Iterable[str] | None = None, counter_ids: I
     return Kpis(catalog, formulas.unshifted(), codes, counter_ids)
 
 
-def lake_counters(tables: Tables, kpis: Kpis, slots: TimeRange = ALL_TIME) -> DataFrame:
-    """The quarter-hour lake rows with any reading, and a column for each counter that the KPIs need."""
-    return counter_columns(measured_rows(quarter_hour_rows(tables, slots), kpis.catalog), kpis.counters)
+def lake_counters(
+    tables: Tables, kpis: Kpis, slots: TimeRange = ALL_TIME, frequency: Period = Period.QUARTER_HOUR
+) -> DataFrame:
+    """The lake rows of one frequency that give any reading, with a column for each counter that the KPIs need."""
+    rows = rows_of_frequency(tables.spread("counter_lake"), frequency, slots)
+    return counter_columns(measured_rows(rows, kpis.catalog), kpis.counters)
 
 
 def slot_counters(fields: DataFrame, kpis: Kpis) -> DataFrame:
     """One row per entity and quarter-hour with any slot value, and a column for each counter the KPIs need."""
-    values = slot_values(fields, kpis.catalog.numeric(), Period.QUARTER_HOUR)
-    return wide_per_slot(side_by_side(values, kpis.counters), kpis.counters, ["entity"])
+    lanes = Lanes(kpis.catalog.numeric())
+    values = slot_values(sum_samples(fields, lanes, Period.QUARTER_HOUR), lanes)
+    return per_slot(lanes.side_by_side(values, kpis.counters), kpis.counters, ["entity"])
 
 
 def evaluate_for_elements(counters: DataFrame, tables: Tables, kpis: Kpis, *details: str) -> DataFrame:
@@ -49,7 +55,7 @@ def evaluate_for_groups(
 
     ``count`` names a column whose distinct values per group are counted as ``<column>_count``.
     """
-    groups = kpis.evaluate(wide_per_period(rows, kpis.counters, keys, period))
+    groups = kpis.evaluate(per_period(rows, kpis.counters, keys, period))
     if count is None:
         return groups
     in_periods = extend(rows, period_start=period_of_slot(period))

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, extend_once, project
-from tallywire.functions.formula_syntax import CounterValue, KpiValue
+from tallywire.frames import aggregate, extend, project, where_once
+from tallywire.functions.formula_syntax import CounterValue, KpiValue, operands
+from tallywire.functions.numbers import displayed
 from tallywire.functions.periods import ALL_TIME, Period
-from tallywire.functions.sql import literal
+from tallywire.functions.sql import choose, literal
 from tallywire.functions.text import normalized, or_dash
 from tallywire.operators.alarm_records import clear_records, raise_records
 from tallywire.operators.kpis import Kpis
-from tallywire.operators.rollup import ROW_PERIOD, wide_over_own_period, wide_per_slot
+from tallywire.operators.rollup import ROW_PERIOD, over_own_period, per_slot
 from tallywire.operators.rule_checks import Triggers, codes_read, rule_holds
 from tallywire.plans.kpi_steps import evaluate_for_elements, lake_counters, load_kpis, slot_counters
 from tallywire.plans.loads import polled_fields
 from tallywire.session import output_folder
 from tallywire.sinks.messages import publish
 from tallywire.sinks.tables import FolderTable
-from tallywire.sources.inventory import CUSTOM_AREA, elements_by_entity, with_parent
+from tallywire.sources.inventory import CUSTOM_AREA, elements_by_entity
 from tallywire.sources.rules import AREA, LAKE, STATIC, Rules
 from tallywire.sources.tables import Inputs, Tables, open_tables
 
@@ -31,11 +32,21 @@ def _kpis_of(tables: Tables, triggers: Triggers) -> Kpis:
 
 
 def _holding(evaluated: DataFrame, triggers: Triggers, kpis: Kpis) -> DataFrame:
-    return extend_once(evaluated, _holds=rule_holds(triggers, kpis.bind)).where("_holds")
+    return where_once(evaluated, rule_holds(triggers, kpis.bind))
 
 
 def _per_own_period(rows: DataFrame, kpis: Kpis, key: str) -> DataFrame:
-    return wide_over_own_period(wide_per_slot(rows, kpis.counters, [key, "slot_seconds"]), kpis.counters, [key])
+    return over_own_period(per_slot(rows, kpis.counters, [key, "slot_seconds"]), kpis.counters, [key])
+
+
+def _values_read(triggers: Triggers, kpis: Kpis) -> str:
+    """``code=value`` for each KPI and counter in the formula of the row's rule."""
+    details = {}
+    for alert_id, trigger in triggers.items():
+        read = dict.fromkeys(operand for operand in operands(trigger.formula) if kpis.bind(operand))
+        pairs = [f"{literal(f'{operand.code}=')} || {displayed(kpis.bind(operand))}" for operand in read]
+        details[alert_id] = f"concat_ws(', ', array({', '.join(pairs)}))"
+    return f"left({choose('alert_id', details)}, {MAX_DETAIL_LENGTH})"
 
 
 def _element_findings(tables: Tables, rules: Rules, triggers: Triggers) -> DataFrame:
@@ -45,9 +56,9 @@ def _element_findings(tables: Tables, rules: Rules, triggers: Triggers) -> DataF
     """
     kpis = _kpis_of(tables, triggers)
     coverage = rules.frame("vendor", "level AS ne_type", "slot_seconds")
-    elements = with_parent(elements_by_entity(tables), tables).dropna(subset=["ne_id", "parent_ne_id", "parent_name"])
+    elements = elements_by_entity(tables, parents=True).dropna(subset=["ne_id", "parent_ne_id", "parent_name"])
     lengths = elements.join(coverage, ["vendor", "ne_type"]).select("entity", "slot_seconds").distinct()
-    periods = _per_own_period(lake_counters(tables, kpis).join(lengths, "entity"), kpis, "entity")
+    periods = _per_own_period(lake_counters(tables, kpis).join(tables.lookup(lengths), "entity"), kpis, "entity")
     evaluated = kpis.evaluate(periods.join(kpis.with_attributes(elements), "entity"))
     return project(
         _holding(evaluated.join(coverage, ["vendor", "ne_type", "slot_seconds"]), triggers, kpis),
@@ -59,6 +70,7 @@ def _element_findings(tables: Tables, rules: Rules, triggers: Triggers) -> DataF
         l1=or_dash("l1"),
         latitude="parent_latitude",
         longitude="parent_longitude",
+        additional_detail=_values_read(triggers, kpis),
     )
 
 
@@ -101,6 +113,7 @@ def custom_area_alarm(spark: SparkSession, inputs: Inputs, *, out_dir: str | Non
         event_time="period_start",
         entity_id=literal(CUSTOM_AREA),
         entity_name=literal(CUSTOM_AREA),
+        additional_detail="member_text",
     )
     return publish(raise_records(findings, rules), out_dir, "area_raises").selectExpr(
         "alert_id", "event_time AS open_time", "entity_id", "severity", "host_count", "member_text"

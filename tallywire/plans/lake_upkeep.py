@@ -7,26 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, extend_once, project
-from tallywire.functions.aggregation import partial_result
 from tallywire.functions.numbers import NO_NUMBER, number
 from tallywire.functions.periods import Period, hour_key
 from tallywire.functions.text import canonical, is_filled, or_dash
-from tallywire.operators.rollup import long_over_time, long_per_slot, wide_per_slot
+from tallywire.operators.lanes import OVER_NODES, OVER_TIME, Lanes
+from tallywire.operators.readings import counter_columns, counter_lanes, measured_rows
+from tallywire.operators.rollup import per_slot
+from tallywire.operators.slot_values import SLOT_KEY
 from tallywire.session import output_folder
 from tallywire.sinks.lake import write_by_slot
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.counters import Counters
-from tallywire.sources.lake import (
-    cell_numbers,
-    counter_columns,
-    measured_rows,
-    quarter_hour_rows,
-    readings,
-    rows_of_frequency,
-)
+from tallywire.sources.lake import cell_numbers, quarter_hour_rows, rows_of_frequency
 from tallywire.sources.tables import Inputs, open_tables
 
-_IS_LATE = "ptime <> slot_key"
 _HOURLY_KEY = ["entity", "hour_ts", "counter_id"]
 
 
@@ -35,17 +29,18 @@ def lake_five_to_fifteen(spark: SparkSession, inputs: Inputs, *, out_dir: str |
 
     The result is stored with a row per counter, because counters that share a cell now differ.
     """
-    tables, key = open_tables(spark, inputs), ("entity", "slot_ts", "counter_id")
-    catalog = Counters.load(tables)
-    rows = rows_of_frequency(tables.spread("counter_lake"), Period.FIVE_MINUTES)
+    tables = open_tables(spark, inputs)
+    lanes = Lanes(Counters.load(tables).numeric())
+    rows = counter_lanes(rows_of_frequency(tables.spread("counter_lake"), Period.FIVE_MINUTES), lanes)
     # A bit for each minute of the hour counts the distinct slots without a second shuffle.
-    quarters = extend(rows, slot_ts=Period.QUARTER_HOUR.start("slot_ts"), minute_bit="shiftleft(1L, minute(slot_ts))")
+    placed = extend(rows, slot_ts=Period.QUARTER_HOUR.start("slot_ts"), minute_bit="shiftleft(1L, minute(slot_ts))")
+    slot_counts = lanes.each(slots=lambda lane: f"bit_count(bit_or(IF({lane['value']} IS NULL, 0, minute_bit)))")
+    quarters = lanes.finish(aggregate(placed, SLOT_KEY, **lanes.partial(OVER_TIME), **slot_counts), OVER_TIME)
     result = project(
-        aggregate(readings(quarters, catalog), key, **partial_result("value"), minutes="bit_or(minute_bit)"),
-        *key,
-        value=catalog.time_result(),
+        lanes.unpack(quarters, "value", "readings", "slots").where("readings > 0"),
+        *("entity", "slot_ts", "counter_id", "value"),
         reading_count="readings",
-        slot_count="CAST(bit_count(minutes) AS BIGINT)",
+        slot_count="CAST(slots AS BIGINT)",
     )
     return write_by_slot(result, f"{output_folder(spark, out_dir)}/rolled_up_counter_lake")
 
@@ -61,15 +56,14 @@ def defined_counter_table(
     counters = Counters.load(tables).only(counter_ids)
     rows = counter_columns(measured_rows(quarter_hour_rows(tables), counters), counters)
     columns = {f"ck{counter_id}": counters.column(counter_id) or NO_NUMBER for counter_id in counter_ids}
-    return project(wide_per_slot(rows, counters, ["entity"]), "entity", "slot_ts", **columns)
+    return project(per_slot(rows, counters, ["entity"]), "entity", "slot_ts", **columns)
 
 
-def _hourly_counters(rows: DataFrame, catalog: Counters) -> DataFrame:
-    slots = long_per_slot(readings(rows, catalog), ["entity"], late_count=f"count_if({_IS_LATE})")
-    hours = long_over_time(
-        slots, catalog, ["entity"], Period.HOUR, late_count="sum(late_count)", reading_count="sum(readings)"
-    )
-    return hours.withColumnRenamed("period_start", "hour_ts")
+def _hourly_counters(rows: DataFrame, lanes: Lanes) -> DataFrame:
+    late = lanes.each(late_count=lambda lane: f"count({lane['value']}) FILTER (WHERE is_late)")
+    slots = aggregate(counter_lanes(rows, lanes), SLOT_KEY, **lanes.partial(OVER_NODES), **late)
+    hours = lanes.over_time(slots, ["entity"], Period.HOUR, "late_count")
+    return project(hours, "entity", "counter_id", "value", "late_count", "reading_count", hour_ts="period_start")
 
 
 def late_load_hourly_refresh(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
@@ -79,15 +73,15 @@ def late_load_hourly_refresh(spark: SparkSession, inputs: Inputs, *, out_dir: st
     hours with late rows are computed again. ``old_value`` stays what was published first.
     """
     tables, entity_hour = open_tables(spark, inputs), ["entity", "hour_ts"]
-    catalog = Counters.load(tables)
-    rows = extend(quarter_hour_rows(tables), hour_ts=Period.HOUR.start("slot_ts"))
-    timely = extend(_hourly_counters(rows.where(f"NOT {_IS_LATE}"), catalog), old_value="value")
+    lanes = Lanes(Counters.load(tables).numeric())
+    rows = extend(quarter_hour_rows(tables), hour_ts=Period.HOUR.start("slot_ts"), is_late="ptime <> slot_key")
+    timely = extend(_hourly_counters(rows.where("NOT is_late"), lanes), old_value="value")
     table = FolderTable.like(timely, f"{output_folder(spark, out_dir)}/hourly_counters", {"hour": hour_key("hour_ts")})
     if not table.exists():
         table.replace_folders(timely)
-    touched = rows.join(rows.where(_IS_LATE).select(entity_hour).distinct(), entity_hour, "left_semi")
+    touched = rows.join(rows.where("is_late").select(entity_hour).distinct(), entity_hour, "left_semi")
     published = table.read().select(*_HOURLY_KEY, "old_value")
-    table.upsert(_hourly_counters(touched, catalog).join(published, _HOURLY_KEY, "left"), _HOURLY_KEY)
+    table.upsert(_hourly_counters(touched, lanes).join(published, _HOURLY_KEY, "left"), _HOURLY_KEY)
     action = "CASE late_count WHEN 0 THEN 'KEPT' WHEN reading_count THEN 'INSERTED' ELSE 'UPDATED' END"
     return project(table.read(), *_HOURLY_KEY, "value", "old_value", "late_count", action=action)
 

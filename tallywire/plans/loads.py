@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, project
 from tallywire.functions.periods import Period, TimeRange, slot_key
-from tallywire.operators.slot_values import numbered, slot_values
+from tallywire.operators.lanes import Lanes
+from tallywire.operators.slot_values import numbered, slot_values, sum_samples
 from tallywire.session import materialize, output_folder
 from tallywire.sinks.lake import write_by_slot, write_lake
 from tallywire.sources.counters import Counters
 from tallywire.sources.inventory import elements_by_entity
-from tallywire.sources.landing import PIPE_VENDOR, WIDE_VENDOR, archive_samples, pipe_fields, wide_fields
+from tallywire.sources.landing import PIPE_VENDOR, WIDE_VENDOR, archive_fields, pipe_fields, wide_fields
 from tallywire.sources.polls import sample_fields, samples
 from tallywire.sources.tables import Inputs, Tables, open_tables
 
@@ -24,18 +25,23 @@ def polled_fields(tables: Tables, period: Period, slots: TimeRange) -> DataFrame
     return sample_fields(samples(tables.spread("counter_messages")).where(wanted))
 
 
-def _load(values: DataFrame, tables: Tables, catalog: Counters, period: Period, out_dir: str | None) -> DataFrame:
-    """Store and return the slot values of the entities that are in the inventory."""
+def _load(values: DataFrame, tables: Tables, lanes: Lanes, period: Period, out_dir: str | None) -> DataFrame:
+    """Store the slot values of the entities that are in the inventory, and return them with a row per counter."""
     known = materialize(values.join(elements_by_entity(tables).select("entity", "ne_id", "vendor"), "entity"))
-    write_lake(known, catalog, period, output_folder(tables.spark, out_dir))
-    return known
+    write_lake(known, lanes, period, output_folder(tables.spark, out_dir))
+    figures = [name for name in ("value", "text") if next(iter(lanes))[name] in known.columns]
+    return lanes.unpack(known, "readings", "change", *figures).dropna("all", subset=figures)
 
 
 def _load_polls(tables: Tables, period: Period, slots: TimeRange, out_dir: str | None, keep_first: bool) -> DataFrame:
-    catalog = Counters.load(tables)
-    slots = slots.whole(period)
-    values = slot_values(polled_fields(tables, period, slots), catalog, period, with_texts=True, keep_first=keep_first)
-    return _load(values.where(slots.contains("slot_ts")), tables, catalog, period, out_dir)
+    lanes, slots = Lanes(Counters.load(tables)), slots.whole(period)
+    sums = sum_samples(polled_fields(tables, period, slots), lanes, period, with_texts=True)
+    return _load(slot_values(sums.where(slots.contains("slot_ts")), lanes, keep_first), tables, lanes, period, out_dir)
+
+
+def _load_files(fields: DataFrame, tables: Tables, out_dir: str | None) -> DataFrame:
+    lanes, period = Lanes(Counters.load(tables).numeric()), Period.QUARTER_HOUR
+    return _load(slot_values(sum_samples(fields, lanes, period), lanes), tables, lanes, period, out_dir)
 
 
 def quarter_hour_lake_load(
@@ -66,7 +72,7 @@ def five_minute_lake_load(
         quarter_key=slot_key(Period.QUARTER_HOUR.start("slot_ts")),
         num_value="value",
         text_value="text",
-        differenced="differenced",
+        differenced="change IS NOT NULL",
     )
 
 
@@ -76,24 +82,18 @@ def archive_counter_load(spark: SparkSession, inputs: Inputs, *, out_dir: str |
     A sample counts for the slot of its own time. ``folder_ts`` is the first folder that delivered
     anything for its category, entity and slot.
     """
-    tables, period = open_tables(spark, inputs), Period.QUARTER_HOUR
-    catalog = Counters.load(tables)
-    unpacked = materialize(archive_samples(tables.spread("landing_files")))
-    slots = project(unpacked, "category", "entity", "arrived_at", slot_ts=period.start("sample_ts"))
-    deliveries = aggregate(slots, ["category", "entity", "slot_ts"], folder_ts="min(arrived_at)")
-    values = slot_values(sample_fields(unpacked), catalog.numeric(), period)
-    loaded = _load(values.join(deliveries, ["category", "entity", "slot_ts"]), tables, catalog, period, out_dir)
-    return loaded.select(*_KEY, "ne_id", "value", "folder_ts")
+    tables = open_tables(spark, inputs)
+    loaded = _load_files(archive_fields(tables.spread("landing_files")), tables, out_dir)
+    return project(loaded, *_KEY, "ne_id", "value", folder_ts="arrived_at")
 
 
 def pipe_export_load(
     spark: SparkSession, inputs: Inputs, *, vendor: str = PIPE_VENDOR, out_dir: str | None = None
 ) -> DataFrame:
     """Store the quarter-hour counters of the optical vendor's pipe-separated exports in the lake."""
-    tables, period = open_tables(spark, inputs), Period.QUARTER_HOUR
-    catalog = Counters.load(tables)
-    values = slot_values(pipe_fields(tables.spread("landing_files"), vendor), catalog.numeric(), period)
-    return project(_load(values, tables, catalog, period, out_dir), *_KEY, "value", line_count="value_count")
+    tables = open_tables(spark, inputs)
+    loaded = _load_files(pipe_fields(tables.spread("landing_files"), vendor), tables, out_dir)
+    return project(loaded, *_KEY, "value", line_count="readings")
 
 
 def wide_export_load(

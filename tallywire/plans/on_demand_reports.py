@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, project
 from tallywire.functions.packed import attribute
-from tallywire.functions.periods import Period, TimeRange, shifted, week_range
+from tallywire.functions.periods import Period, TimeRange, date_key, shifted, week_range
 from tallywire.functions.sql import all_of, choose, identifier, literal
 from tallywire.functions.text import among, canonical, or_dash
 from tallywire.operators.kpis import Kpis
-from tallywire.operators.rollup import wide_per_period, wide_per_slot
+from tallywire.operators.rollup import per_period, per_slot
 from tallywire.plans.kpi_steps import evaluate_for_groups, lake_counters, load_kpis
 from tallywire.session import small_frame
 from tallywire.sinks.reports import deliver
-from tallywire.sources.inventory import CUSTOM_AREA, GEOGRAPHY, elements_by_entity
+from tallywire.sources.inventory import CUSTOM_AREA, GEOGRAPHY, elements_by_entity, snapshot_elements
 from tallywire.sources.tables import Inputs, Tables, open_tables
 
 _GEOGRAPHY_DOWN_TO = {f"L{depth}": GEOGRAPHY[:depth] for depth in range(len(GEOGRAPHY) + 1)}
@@ -40,6 +40,14 @@ def _host_names(tables: Tables) -> DataFrame:
     return project(elements_by_entity(tables), "ne_name", host="entity")
 
 
+def _with_geography_of_the_day(rows: DataFrame, tables: Tables, snapshots: str | None) -> DataFrame:
+    if snapshots:
+        dated = extend(rows, snapshot_date=date_key("slot_ts"))
+        return dated.join(snapshot_elements(tables.spark, snapshots), ["entity", "snapshot_date"])
+    placed = rows.join(elements_by_entity(tables).select("entity", "created_at", *GEOGRAPHY), "entity")
+    return placed.where("created_at IS NULL OR to_date(created_at) <= to_date(slot_ts)")
+
+
 def on_demand_geo_report(
     spark: SparkSession,
     inputs: Inputs,
@@ -52,20 +60,21 @@ def on_demand_geo_report(
     frequency: str = "PERHOUR",
     start: str | None = None,
     end: str | None = None,
+    snapshots: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Report KPIs and counters per area of a ``level``, within chosen ``areas`` of an ``area_level``.
 
-    No areas means all. A reading counts only from the day on which its element entered the inventory.
+    No areas means all. A reading counts only if its element was in the inventory on that day. Given a
+    folder of daily ``snapshots``, it also counts for the area that the element was in on that day.
     """
     if level not in _GEOGRAPHY_DOWN_TO or area_level.lower() not in GEOGRAPHY:
         raise ValueError("level must be L0 to L4, and area_level L1 to L4")
     tables, period, keys = open_tables(spark, inputs), Period.named(frequency), _GEOGRAPHY_DOWN_TO[level]
     kpis = load_kpis(tables, kpi_codes, counter_ids)
-    chosen = elements_by_entity(tables).where(among(area_level.lower(), areas)).dropna(subset=list(keys[-1:]))
-    elements = project(chosen, "entity", "created_at", **{key: or_dash(key) for key in keys})
-    rows = lake_counters(tables, kpis, TimeRange.of(start, end)).join(elements, "entity")
-    listed = rows.where("created_at IS NULL OR to_date(created_at) <= to_date(slot_ts)")
+    rows = _with_geography_of_the_day(lake_counters(tables, kpis, TimeRange.of(start, end)), tables, snapshots)
+    chosen = rows.where(among(area_level.lower(), areas)).dropna(subset=list(keys[-1:]))
+    listed = extend(chosen, **{area: or_dash(area) for area in GEOGRAPHY})
     report = project(
         evaluate_for_groups(listed, kpis, keys, period, count="entity"),
         *keys,
@@ -93,7 +102,7 @@ def on_demand_interface_report(
     kpis = load_kpis(tables, kpi_codes)
     rows = _by_host(tables, kpis, TimeRange.of(start, end)).where(among("upper(category)", categories))
     report = project(
-        kpis.evaluate(wide_per_slot(rows, kpis.counters, ["host", "entity"]).join(_host_names(tables), "host")),
+        kpis.evaluate(per_slot(rows, kpis.counters, ["host", "entity"]).join(_host_names(tables), "host")),
         *("host", "entity", "slot_ts"),
         display_name="concat(ne_name, substring(entity, length(substring_index(entity, '_', 1)) + 1))",
         local_time=f"date_format({shifted('slot_ts', utc_offset_minutes * 60)}, 'yyyy-MM-dd HH:mm')",
@@ -149,7 +158,7 @@ def on_demand_period_report(
     """Report KPIs per node by week, month and year, under the period labels that people read."""
     tables, periods = open_tables(spark, inputs), list(dict.fromkeys(map(Period.named, frequencies)))
     kpis = load_kpis(tables, kpi_codes)
-    counters = wide_per_period(_by_host(tables, kpis, TimeRange.of(start, end)), kpis.counters, ["host"], *periods)
+    counters = per_period(_by_host(tables, kpis, TimeRange.of(start, end)), kpis.counters, ["host"], *periods)
     report = project(
         kpis.evaluate(counters.join(_host_names(tables), "host")),
         *("frequency", "host"),
@@ -181,7 +190,7 @@ def on_demand_attribute_report(
     groups = {"l1": or_dash("l1")} | {key.lower(): or_dash(attribute("attributes", key)) for key in group_by}
     chosen = project(elements_by_entity(tables).where(_has_attributes(filters)), "entity", "attributes", **groups)
     rows = lake_counters(tables, kpis, TimeRange.of(start, end)).join(chosen, "entity", "left_semi")
-    hours = wide_per_period(rows, kpis.counters, ["entity"], Period.HOUR).withColumnRenamed("period_start", "hour_ts")
+    hours = per_period(rows, kpis.counters, ["entity"], Period.HOUR).withColumnRenamed("period_start", "hour_ts")
     report = aggregate(
         kpis.evaluate(hours.join(kpis.with_attributes(chosen), "entity")),
         ["hour_ts", *map(identifier, groups)],

@@ -5,56 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, fan_out, project
-from tallywire.functions.aggregation import Aggregation, merged_result
+from tallywire.functions.aggregation import Aggregation, Part
 from tallywire.functions.periods import Period
 from tallywire.functions.sql import literal
 from tallywire.functions.text import filled
 from tallywire.operators.hierarchy import Subtrees, trace_ancestry
-from tallywire.operators.rollup import at_levels, long_over_time, long_per_level, long_per_slot
-from tallywire.sources.counters import Counters
+from tallywire.operators.lanes import OVER_NODES, Lane, Lanes
+from tallywire.operators.readings import counter_lanes
+from tallywire.operators.rollup import at_levels, merged_per_level
+from tallywire.sources.counters import Counter, Counters
 from tallywire.sources.inventory import IS_HUB, IS_LIVE, elements_by_entity, levels, live_elements, placed_elements
-from tallywire.sources.lake import quarter_hour_rows, readings
+from tallywire.sources.lake import quarter_hour_rows
 from tallywire.sources.tables import Inputs, open_tables
 
 # The splits of a radio roll-up, each with a cell's value in it, or null if the cell is not part of it.
 RADIO_SPLITS = {"ALL": "'ALL'", "Band": "band", "Status": "on_air", "Status_Band": "concat(on_air, '_', band)"}
 
+_SLOT = ("category", "slot_ts")
+
+
+def _weight(lane: Lane) -> str:
+    def divisor(counter: Counter) -> str:
+        return lane["nonzero" if counter.node_aggregation is Aggregation.EXCLUDE_ZERO_AVG else "readings"]
+
+    return lane.pick(divisor, otherwise="0L")
+
 
 def mergeable_counter_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Roll counters up to parents and areas, with the total and weight from which averages can be merged exactly."""
     tables = open_tables(spark, inputs)
-    catalog = Counters.load(tables)
-    placed = readings(quarter_hour_rows(tables).join(placed_elements(tables), "entity"), catalog)
-    skips_zeros = catalog.where(lambda counter: counter.node_aggregation is Aggregation.EXCLUDE_ZERO_AVG).listed()
-    return project(
-        long_per_level(placed, levels("PARENT", "L4", "L3", "L2", "L1", "ZONE", "L0")),
-        *("level", "node", "slot_ts", "counter_id"),
-        value=catalog.node_result(),
-        total="total",
-        weight=f"IF({skips_zeros}, nonzero, readings)",
+    lanes = Lanes(Counters.load(tables).numeric())
+    nodes = merged_per_level(
+        counter_lanes(quarter_hour_rows(tables).join(placed_elements(tables), "entity"), lanes),
+        _SLOT,
+        levels("PARENT", "L4", "L3", "L2", "L1", "ZONE", "L0"),
+        lanes.partial(OVER_NODES, Part.TOTAL),
+        lanes.merged(OVER_NODES, Part.TOTAL),
     )
+    weighted = extend(lanes.finish(nodes, OVER_NODES), **lanes.each(weight=_weight))
+    counters = lanes.unpack(weighted, "value", "total", "weight", "readings").where("readings > 0")
+    return counters.select("level", "node", "slot_ts", "counter_id", "value", "total", "weight")
 
 
 def band_status_rollup(spark: SparkSession, inputs: Inputs, *, domain: str = "RAN") -> DataFrame:
     """Roll radio counters up to site, region and network: overall, by band, on air, and on air by band."""
-    tables = open_tables(spark, inputs)
-    catalog = Counters.load(tables)
+    tables, group = open_tables(spark, inputs), ("level", "node", "sub_type", "sub_value")
+    lanes = Lanes(Counters.load(tables).numeric())
     cells = extend(
         placed_elements(tables, "domain", "band", "ne_status").where(f"domain = {literal(domain)}"),
         band=f"trim({filled('band')})",
         on_air="IF(upper(ne_status) = 'ONAIR', 'ONAIR', NULL)",
     )
-    # A cell is in exactly one of these finest groups, so their numbers of cells simply add up.
-    finest = long_per_slot(
-        readings(quarter_hour_rows(tables).join(cells, "entity"), catalog),
-        ["parent_ne_id", "l1", "band", "on_air"],
-        entity_count="count(DISTINCT entity)",
-    )
+    rows = counter_lanes(quarter_hour_rows(tables).join(cells, "entity"), lanes)
+    per_cell = aggregate(rows, ["entity", "parent_ne_id", "l1", "band", "on_air", *_SLOT], **lanes.partial(OVER_NODES))
     splits = ({"sub_type": literal(name), "sub_value": value} for name, value in RADIO_SPLITS.items())
-    copies = fan_out(at_levels(finest, levels("PARENT", "L1", "L0")), splits).where("sub_value IS NOT NULL")
-    keys = ("level", "node", "sub_type", "sub_value", "slot_ts", "counter_id")
-    merged = aggregate(copies, keys, **merged_result(), entity_count="sum(entity_count)")
-    return project(merged, *keys, value=catalog.node_result(), entity_count="entity_count")
+    merged = aggregate(
+        fan_out(at_levels(per_cell, levels("PARENT", "L1", "L0")), splits).where("sub_value IS NOT NULL"),
+        [*group, *_SLOT],
+        **lanes.merged(OVER_NODES),
+        **lanes.each(entity_count=lambda lane: f"count_if({lane['readings']} > 0)"),
+    )
+    counters = lanes.unpack(lanes.finish(merged, OVER_NODES), "value", "entity_count").where("entity_count > 0")
+    return counters.select(*group, "slot_ts", "counter_id", "value", "entity_count")
 
 
 def hub_subtree_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -63,7 +75,7 @@ def hub_subtree_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Readings are first reduced to their nearest hub. Only those partial results climb the hierarchy.
     """
     tables = open_tables(spark, inputs)
-    catalog = Counters.load(tables)
+    lanes = Lanes(Counters.load(tables).numeric())
     above = trace_ancestry(tables.read("network_elements"), f"{IS_HUB} AND {IS_LIVE}", stop_at_hub=True)
     hubs = project(
         live_elements(tables).where(IS_HUB).join(above, "element_id"), "l3", node="element_id", parent="hub_id"
@@ -71,12 +83,22 @@ def hub_subtree_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     homes = project(
         elements_by_entity(tables).join(above, "element_id"), "entity", node=f"IF({IS_HUB}, element_id, hub_id)"
     )
-    placed = readings(quarter_hour_rows(tables).join(homes.where("node IS NOT NULL"), "entity"), catalog)
-    # Each day's number of entities climbs along with the slots, in a row of its own without readings.
-    per_day = extend(placed, slot_ts=Period.DAY.start("slot_ts"))
-    entities = aggregate(per_day, ["node", "slot_ts", "counter_id"], entity_count="count(DISTINCT entity)")
-    own = long_per_slot(placed, ["node"]).unionByName(entities, allowMissingColumns=True)
-    totals = {"entity_count": "sum(entity_count)"}
-    subtrees = Subtrees(hubs).merge(own, ["slot_ts", "counter_id"], merged_result() | totals)
-    days = long_over_time(subtrees, catalog, ["node"], Period.DAY, **totals).join(hubs, "node")
-    return days.selectExpr("node AS hub_id", "date(period_start) AS day", "counter_id", "l3", "value", "entity_count")
+    rows = counter_lanes(quarter_hour_rows(tables).join(tables.lookup(homes.dropna()), "entity"), lanes)
+    slots = aggregate(rows, ["node", *_SLOT], **lanes.partial(OVER_NODES))
+    merges = lanes.merged(OVER_NODES) | lanes.each(entity_count=lambda lane: f"sum({lane['entity_count']})")
+    own = slots.unionByName(_entities_per_day(rows, lanes), allowMissingColumns=True)
+    days = lanes.over_time(Subtrees(hubs).merge(own, _SLOT, merges), ["node"], Period.DAY, "entity_count")
+    return days.join(tables.lookup(hubs), "node").selectExpr(
+        "node AS hub_id", "date(period_start) AS day", "counter_id", "l3", "value", "entity_count"
+    )
+
+
+def _entities_per_day(rows: DataFrame, lanes: Lanes) -> DataFrame:
+    """An entity has one nearest hub, so these counts add up. They climb as a slot of their own, without readings."""
+    entities = aggregate(
+        extend(rows, slot_ts=Period.DAY.start("slot_ts")),
+        ["node", *_SLOT, "entity"],
+        **lanes.each(readings=lambda lane: f"count({lane['value']})"),
+    )
+    counts = lanes.each(entity_count=lambda lane: f"count_if({lane['readings']} > 0)")
+    return aggregate(entities, ["node", *_SLOT], **counts)

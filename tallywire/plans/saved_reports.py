@@ -6,34 +6,52 @@ folder of its own, from its own part of the staged result.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, project
 from tallywire.functions.numbers import displayed
 from tallywire.functions.periods import Period
-from tallywire.operators.report_rows import along_time, exceptions, rated_cells, report_rows, shown_values, time_axes
+from tallywire.operators.report_rows import (
+    along_time,
+    exceptions,
+    rated_cells,
+    report_rows,
+    selected_rows,
+    shown_values,
+    time_axes,
+)
 from tallywire.session import collect_bounded, materialize, output_folder, run_together, small_frame
 from tallywire.sinks.reports import report_folder, write_csv
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.inventory import with_element_details
 from tallywire.sources.kpi_store import metadata
 from tallywire.sources.report_definitions import Report, load_reports
-from tallywire.sources.tables import Inputs, open_tables
+from tallywire.sources.tables import Inputs, Tables, open_tables
 from tallywire.storage import stored_bytes
 
+log = logging.getLogger(__name__)
+
 # No spreadsheet opens a wider file. A trend over more times is written with a line per time instead.
 MAX_TIME_COLUMNS = 16_000
 
+_REGION = "metajson['DL1']"
 _LINE = ("report_id", "nodename", "slot_ts")
 _DATE, _TIME = Period.DAY.label("slot_ts"), "date_format(slot_ts, 'HH:mm')"
 _LINE_COLUMNS = (("DATE", _DATE), ("TIME", _TIME), ("NODE", "nodename"))
 _LEDGER = "report_id bigint, titles array<string>, title_groups array<string>, file_path string, file_size bigint"
 
 
+def _rows(tables: Tables, reports: list[Report], **details: str) -> DataFrame:
+    return report_rows(tables.spread("kpi_store", region=_REGION, **details), reports)
+
+
 def _stage(rows: DataFrame, folder: str) -> DataFrame:
     """Store the rows by report and read them back, so that one report's rows can be read alone."""
     rows.hint("rebalance", "report_id").write.partitionBy("report_id").parquet(f"{folder}/rows")
@@ -60,11 +78,11 @@ def metric_report(spark: SparkSession, inputs: Inputs, *, out_dir: str | None =
     tables, folder = open_tables(spark, inputs), report_folder(spark, out_dir, "metric")
     reports = load_reports(tables, "METRIC")
     lines = project(
-        report_rows(tables.read("kpi_store"), reports),
+        _rows(tables, reports, shown_name=metadata("ENTITY_NAME", "NAM", otherwise="nodename")),
         *_LINE,
         report_date=_DATE,
         report_time=_TIME,
-        entity_name=f"upper({metadata('ENTITY_NAME', 'NAM', otherwise='nodename')})",
+        entity_name="upper(shown_name)",
         kpi_values="kpi_values",
     )
     details = ("entity_name", "ne_type", "ne_status")
@@ -83,7 +101,7 @@ def exception_report(spark: SparkSession, inputs: Inputs, *, out_dir: str | None
     """Run the saved exception reports: only the lines that meet their combined thresholds."""
     tables, folder = open_tables(spark, inputs), report_folder(spark, out_dir, "exception")
     reports = load_reports(tables, "EXCEPTION")
-    staged = _stage(exceptions(report_rows(tables.read("kpi_store"), reports)).select(*_LINE, "kpi_values"), folder)
+    staged = _stage(exceptions(_rows(tables, reports)).select(*_LINE, "kpi_values"), folder)
 
     def write(report: Report, rows: DataFrame, path: str) -> None:
         write_csv(rows.sortWithinPartitions("slot_ts", "nodename"), [*_LINE_COLUMNS, *_kpi_columns(report)], path)
@@ -98,9 +116,9 @@ def trend_report(
     """Run the saved trend reports: a line per node and KPI, a column per time, cells masked by thresholds."""
     tables, folder = open_tables(spark, inputs), report_folder(spark, out_dir, "trend")
     reports = load_reports(tables, "TREND")
-    rows = report_rows(tables.read("kpi_store"), reports)
-    axes = materialize(extend(time_axes(rows), title=Period.QUARTER_HOUR.label("slot_ts")))
-    staged = _stage(along_time(shown_values(rows), axes), folder)
+    selected = selected_rows(extend(tables.read("kpi_store"), region=_REGION), reports)
+    axes = materialize(extend(time_axes(selected), title=Period.QUARTER_HOUR.label("slot_ts")))
+    staged = _stage(along_time(shown_values(_rows(tables, reports)), axes), folder)
     # One time beyond the limit is enough to tell that a report is too wide.
     enough = max_time_columns + 1
     headings = axes.where(f"column_no <= {enough}").select("report_id", "column_no", "title")
@@ -124,19 +142,26 @@ def trend_report(
 def rag_report(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
     """Rate every cell of the saved reports red, amber or green: the first colour rule it meets decides."""
     tables = open_tables(spark, inputs)
-    cells = rated_cells(report_rows(tables.read("kpi_store"), load_reports(tables)))
+    cells = rated_cells(_rows(tables, load_reports(tables)))
     return _stage(cells, report_folder(spark, out_dir, "rated"))
 
 
 def report_batch_run(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
-    """Export the data of all saved reports, KPIs grouped, and keep a ledger of their state and files."""
+    """Export the data of all saved reports, KPIs grouped, and keep a ledger of their state and files.
+
+    A report that cannot be read or written is entered as FAILED and does not stop the others.
+    """
     tables, out = open_tables(spark, inputs), output_folder(spark, out_dir)
     reports, folder = load_reports(tables), report_folder(spark, out, "batch")
-    staged = _stage(report_rows(tables.read("kpi_store"), reports).select(*_LINE, "kpi_values"), folder)
+    staged = _stage(_rows(tables, reports).select(*_LINE, "kpi_values"), folder)
 
-    def write(report: Report, rows: DataFrame, path: str) -> dict:
+    def write(report: Report, rows: DataFrame, path: str) -> dict | None:
         order, columns = report.grouped_positions(), _kpi_columns(report)
-        write_csv(rows, [*_LINE_COLUMNS, *(columns[position] for position in order)], path, quote_all=True)
+        try:
+            write_csv(rows, [*_LINE_COLUMNS, *(columns[position] for position in order)], path, quote_all=True)
+        except (PySparkException, Py4JJavaError):
+            log.exception("report %s could not be written", report.report_id)
+            return None
         return {
             "report_id": report.report_id,
             "titles": [report.entries[position].title for position in order],
@@ -145,7 +170,7 @@ def report_batch_run(spark: SparkSession, inputs: Inputs, *, out_dir: str | None
             "file_size": stored_bytes(spark, path),
         }
 
-    files = small_frame(spark, _export(staged, reports, folder, write), _LEDGER)
+    files = small_frame(spark, filter(None, _export(staged, reports, folder, write)), _LEDGER)
     sizes = aggregate(staged, ["report_id"], row_count="count(*)", node_count="count(DISTINCT nodename)")
     generated = extend(files.join(sizes, "report_id", "left").fillna(0, sizes.columns), state="'GENERATED'")
     states = tables.read("report_configs").join(generated, "report_id", "left").fillna("FAILED", ["state"])

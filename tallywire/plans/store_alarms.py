@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.frames import extend, project
-from tallywire.functions.numbers import number
+from tallywire.functions.numbers import displayed, number, percent_change
 from tallywire.functions.periods import TimeRange
 from tallywire.functions.text import or_dash
 from tallywire.operators.alarm_records import clear_records, raise_records
@@ -30,7 +30,7 @@ def _store_with_history(tables: Tables, rules: Rules, triggers: Triggers, slots:
     """The store rows of the range, and as many earlier ones as any rule looks back."""
     spans = ((triggers[rule.alert_id], rule.slot_seconds) for rule in rules)
     reach = max((max(trigger.out_of_last, trigger.buffer_window) * seconds for trigger, seconds in spans), default=0)
-    return extend(tables.spread("kpi_store").where(slots.with_history(reach).contains("slot_ts")), **_ENTITY)
+    return tables.spread("kpi_store", **_ENTITY).where(slots.with_history(reach).contains("slot_ts"))
 
 
 def _findings(rows: DataFrame, slots: TimeRange, *details: str) -> DataFrame:
@@ -38,6 +38,12 @@ def _findings(rows: DataFrame, slots: TimeRange, *details: str) -> DataFrame:
     return project(in_range, "alert_id", "nodename", *_ENTITY, *details, event_time="slot_ts")
 
 
+def _trend_findings(rows: DataFrame, slots: TimeRange) -> DataFrame:
+    figures = ", ".join(map(displayed, ("current_value", "baseline", percent_change("current_value", "baseline"))))
+    detail = f"format_string('KPI %s: value=%s, baseline=%s, change=%s%%', kpi_code, {figures})"
+    return extend(_findings(rows, slots, *_FIRST_TERM), additional_detail=detail)
+
+
 def threshold_alarm_open(
     spark: SparkSession,
     inputs: Inputs,
@@ -77,7 +83,7 @@ def trend_alarm_open(
     tables, slots = open_tables(spark, inputs), TimeRange.of(start, end)
     rules = Rules.load(tables, STORE, TREND)
     rows = trending_rows(_store_with_history(tables, rules, rules.opening(), slots), rules, rules.opening())
-    sent = publish(raise_records(_findings(rows, slots, *_FIRST_TERM), rules), out_dir, "trend_raises")
+    sent = publish(raise_records(_trend_findings(rows, slots), rules), out_dir, "trend_raises")
     return sent.selectExpr("alert_id", "nodename", "event_time AS open_time", "severity", *_FIRST_TERM)
 
 
@@ -88,7 +94,7 @@ def trend_alarm_clear(
     tables, slots = open_tables(spark, inputs), TimeRange.of(start, end)
     rules = Rules.load(tables, STORE, TREND)
     rows = trending_rows(_store_with_history(tables, rules, rules.closing(), slots), rules, rules.closing())
-    sent = publish(clear_records(_findings(rows, slots, *_FIRST_TERM), rules), out_dir, "trend_clears")
+    sent = publish(clear_records(_trend_findings(rows, slots), rules), out_dir, "trend_clears")
     return sent.selectExpr("alert_id", "nodename", "event_time AS clear_time", "severity", *_FIRST_TERM)
 
 

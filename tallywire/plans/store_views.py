@@ -10,7 +10,8 @@ from tallywire.frames import aggregate, extend, extend_once, first_row, project,
 from tallywire.functions.numbers import rounded
 from tallywire.functions.periods import Period, shifted, slot_seconds, slot_start, utc_time
 from tallywire.functions.sql import choose, literal
-from tallywire.functions.text import among, filled, is_filled, or_dash
+from tallywire.functions.text import among, filled, or_dash
+from tallywire.sources.formulas import generic_aliases
 from tallywire.sources.inventory import GEOGRAPHY, live_elements
 from tallywire.sources.kpi_store import LEVEL, metadata, of_frequency, rounded_value, stored_value, stored_values
 from tallywire.sources.schemas import SERIES
@@ -23,9 +24,8 @@ HEADLINE_KPIS = {"traffic_in": "1001", "utilisation": "1004", "availability": "1
 def generic_kpi_fanout(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish every stored KPI value under each of its vendor-neutral generic codes."""
     tables = open_tables(spark, inputs)
-    current = tables.read("kpi_formulas").where("deleted IS NOT TRUE")
-    aliases = project(current, "kpi_code", generic_code="explode(array_distinct(generic_codes))")
-    published = stored_values(tables.spread("kpi_store")).join(aliases.where(is_filled("generic_code")), "kpi_code")
+    aliases = tables.lookup(generic_aliases(tables), "kpi_formulas")
+    published = stored_values(tables.spread("kpi_store")).join(aliases, "kpi_code")
     return published.select(*SERIES, "slot_ts", "kpi_code", "generic_code", "value")
 
 
@@ -69,7 +69,7 @@ def report_level_columns(spark: SparkSession, inputs: Inputs) -> DataFrame:
         for depth, area in enumerate(GEOGRAPHY, 1)
     }
     return project(
-        extend(open_tables(spark, inputs).spread("kpi_store"), depth=choose(LEVEL, depths)),
+        extend(open_tables(spark, inputs).read("kpi_store"), depth=choose(LEVEL, depths)),
         *SERIES,
         "slot_ts",
         **{area: or_dash(f"upper({name})") for area, name in areas.items()},

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -21,11 +22,21 @@ MAX_DEFINITIONS = 100_000
 
 CONCURRENT_WRITES = 8
 
+# What can only be set when a session starts.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the session has no value of its own.
 SESSION_DEFAULTS = {
     # Split the partition of a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Counter data compresses so well that a small shuffle block is still much work.
+    # Counter data compresses so well that a small file is too much to broadcast,
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # and a small shuffle block is still much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM never compiles a longer method, and a catalog of formulas easily fills one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -36,9 +47,7 @@ SESSION_DEFAULTS = {
 
 def build_session(app_name: str = "tallywire", master: str | None = None, **settings: str) -> SparkSession:
     """Start or reuse a session that is ready for the jobs."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **settings}
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS | settings)
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -87,6 +96,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the actions of one block. Their lineage stays, so what an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_DEFINITIONS) -> list[Row]:
     """All rows of a frame that must be small. A larger one raises; it is never cut."""
     collected = rows.limit(limit + 1).collect()

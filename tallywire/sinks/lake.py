@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywire.frames import aggregate, extend
+from tallywire.frames import extend
 from tallywire.functions.periods import Period, slot_folders, slot_key
-from tallywire.functions.sql import literal
+from tallywire.functions.sql import choose, literal
+from tallywire.functions.text import NO_TEXT
+from tallywire.operators.lanes import Lanes
 from tallywire.session import materialize
 from tallywire.sinks.tables import FolderTable
-from tallywire.sources.counters import Counters
 from tallywire.sources.schemas import LAKE_WIDTH, lake_schema
 
 LAKE_FOLDERS = {
@@ -27,22 +30,19 @@ def lake_table(spark: SparkSession, out_dir: str, width: int = LAKE_WIDTH) -> Fo
     return FolderTable(spark, f"{out_dir}/counter_lake", StructType.fromDDL(lake_schema(width)), LAKE_FOLDERS, "orc")
 
 
-def write_lake(values: DataFrame, catalog: Counters, period: Period, out_dir: str) -> None:
+def write_lake(values: DataFrame, lanes: Lanes, period: Period, out_dir: str) -> None:
     """Store slot values with one column per sequence number, replacing the folders of their slots.
 
     ``ptime`` is the slot in which a row's first data arrived, which tells late loads from timely ones.
     """
-    width = max([LAKE_WIDTH, *(counter.sequence_no or 0 for counter in catalog)])
-    text = "CAST(value AS STRING)"
-    if "text" in values.columns:
-        text = f"coalesce({text}, text)"
-    rows = aggregate(
-        values,
-        ["entity", "slot_ts", "category", "vendor"],
-        host="min(host)",
-        arrived_at="min(arrived_at)",
-        **{f"c{cell}": f"max(IF(sequence_no = {cell}, {text}, NULL))" for cell in range(1, width + 1)},
-    )
+    texts: dict[int | None, dict] = defaultdict(dict)
+    for lane in lanes:
+        word = lane["text"] if lane["text"] in values.columns else NO_TEXT
+        for counter in lane.counters:
+            if counter.field:
+                texts[counter.sequence_no].setdefault(counter.category, f"coalesce(string({lane['value']}), {word})")
+    width = max([LAKE_WIDTH, *filter(None, texts)])
+    rows = extend(values, **{f"c{cell}": choose("category", texts[cell], NO_TEXT) for cell in range(1, width + 1)})
     headed = extend(
         rows,
         interface_name="entity",

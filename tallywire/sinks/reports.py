@@ -32,13 +32,14 @@ def report_folder(spark: SparkSession, out_dir: str | None, kind: str) -> str:
 
 def write_csv(rows: DataFrame, columns: Sequence[tuple[str, str]], path: str, quote_all: bool = False) -> None:
     """Write ``(title, expression)`` columns. Every file has the header, and no rows still give one file."""
-    titled = rows.selectExpr(*(f"{expression} AS {identifier(title)}" for title, expression in columns))
-    titled.write.options(quoteAll=quote_all, **_CSV_OPTIONS).csv(path)
+    titles, expressions = zip(*columns, strict=True)
+    rows.selectExpr(*expressions).toDF(*titles).write.options(quoteAll=quote_all, **_CSV_OPTIONS).csv(path)
 
 
 def deliver(report: DataFrame, out_dir: str | None, kind: str) -> DataFrame:
     """Write a report under its column names, with four decimals and dashes, and return it unformatted."""
     report = materialize(report)
-    cells = [(name, displayed(identifier(name)) if dtype == "double" else identifier(name)) for name, dtype in report.dtypes]
-    write_csv(report, cells, report_folder(report.sparkSession, out_dir, kind))
+    cells = {name: identifier(name) for name in report.columns}
+    cells |= {name: displayed(cells[name]) for name, dtype in report.dtypes if dtype == "double"}
+    write_csv(report, list(cells.items()), report_folder(report.sparkSession, out_dir, kind))
     return report

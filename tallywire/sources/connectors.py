@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import project
+from tallywire.session import collect_bounded
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,14 @@ def read_jdbc(spark: SparkSession, url: str, query: str, split: IdRanges | None
     return spark.read.load(format="jdbc", **jdbc_options(url, query, split) | options)
 
 
+def job_parameters(settings: DataFrame) -> dict[str, Any]:
+    """A query's single row as keyword arguments for a job. A null leaves the job's default in place."""
+    rows = collect_bounded(settings, "rows of job parameters", limit=1)
+    if not rows:
+        raise ValueError("no row of job parameters")
+    return {name.lower(): value for name, value in rows[0].asDict().items() if value is not None}
+
+
 def kafka_options(
     brokers: str,
     topics: Sequence[str] = (),

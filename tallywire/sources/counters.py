@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Row
 
 from tallywire.frames import extend
 from tallywire.functions.aggregation import Aggregation
-from tallywire.functions.sql import choose, one_of
-from tallywire.session import collect_bounded, small_frame
+from tallywire.session import collect_bounded
 from tallywire.sources.tables import Tables
 
 # A subcategory whose allowed values hold this word asks for a breakdown and restricts nothing.
@@ -94,23 +92,3 @@ class Counters:
     def column(self, counter_id: str) -> str | None:
         """The counter's column in wide frames, if it is one of these."""
         return self._by_id[counter_id].column if counter_id in self._by_id else None
-
-    def listed(self) -> str:
-        """True where ``counter_id`` is one of these."""
-        return one_of("counter_id", self._by_id)
-
-    def node_result(self) -> str:
-        """The value of a partial result under the node aggregation of its ``counter_id``."""
-        return self._finished(lambda counter: counter.node_aggregation)
-
-    def time_result(self) -> str:
-        """The value of a partial result under the time aggregation of its ``counter_id``."""
-        return self._finished(lambda counter: counter.time_aggregation)
-
-    def _finished(self, rule: Callable[[Counter], Aggregation]) -> str:
-        results = {counter.counter_id: rule(counter).finished() for counter in self}
-        return choose("counter_id", results, otherwise=Aggregation.AVG.finished())
-
-    def frame(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Some fields of these counters for a broadcast join. Their number was checked on loading."""
-        return F.broadcast(small_frame(spark, map(vars, self), schema))

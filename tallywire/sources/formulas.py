@@ -6,7 +6,11 @@ import logging
 from collections.abc import Iterable, Mapping
 from graphlib import TopologicalSorter
 
+from pyspark.sql import DataFrame
+
+from tallywire.frames import project
 from tallywire.functions.formula_syntax import EarlierKpi, Formula, FormulaError, KpiValue, operands, parse
+from tallywire.functions.text import is_filled
 from tallywire.session import collect_bounded
 from tallywire.sources.tables import Tables
 
@@ -24,6 +28,13 @@ def parse_or_skip(text: str | None, owner: str) -> Formula | None:
         return None
 
 
+def generic_aliases(tables: Tables) -> DataFrame:
+    """Each current ``kpi_code`` with every vendor-neutral ``generic_code`` that it is published under."""
+    current = tables.read("kpi_formulas").where("deleted IS NOT TRUE")
+    aliases = project(current, "kpi_code", generic_code="explode(array_distinct(generic_codes))")
+    return aliases.where(is_filled("generic_code"))
+
+
 class Formulas:
     """The formulas that can have a value, by KPI code. Those that depend on themselves are left out."""
 

@@ -1,16 +1,16 @@
 """The inventory of hubs, nodes, ports and cells, and the lookups into it.
 
-The inventory grows with the network, so nothing here forces a broadcast. Spark chooses one where
-the measured size allows it, and splits hot keys where it does not.
+The inventory grows with the network, so it is broadcast only through :meth:`Tables.lookup`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import extend, first_row, project
 from tallywire.functions.sql import literal
 from tallywire.functions.text import canonical, filled
+from tallywire.sources.schemas import text_columns
 from tallywire.sources.tables import Tables
 
 IS_LIVE = "deleted IS NOT TRUE"
@@ -33,6 +33,9 @@ NODE_AT_LEVEL = {
     "L0": literal(WHOLE_NETWORK),
 }
 
+# The columns that those nodes are read from.
+PLACE = ("entity", "parent_ne_id", *GEOGRAPHY, "zone_name")
+
 
 def levels(*names: str) -> dict[str, str]:
     """Some entries of :data:`NODE_AT_LEVEL`."""
@@ -56,7 +59,7 @@ def with_parent(elements: DataFrame, tables: Tables) -> DataFrame:
         parent_latitude="latitude",
         parent_longitude="longitude",
     )
-    return elements.join(parents, "parent_id", "left")
+    return elements.join(tables.lookup(parents), "parent_id", "left")
 
 
 def _one_per(tables: Tables, key: str, expression: str) -> DataFrame:
@@ -65,18 +68,30 @@ def _one_per(tables: Tables, key: str, expression: str) -> DataFrame:
     return first_row(keyed, [key], "element_id")
 
 
-def elements_by_entity(tables: Tables) -> DataFrame:
-    """One element per ``entity``, the name that it has in counter data."""
-    return _one_per(tables, "entity", canonical("pm_ems_id"))
+def measured_elements(tables: Tables, parents: bool = False) -> DataFrame:
+    """One element per ``entity``, the name that it has in counter data; on request :func:`with_parent`."""
+    elements = _one_per(tables, "entity", canonical("pm_ems_id"))
+    return with_parent(elements, tables) if parents else elements
+
+
+def elements_by_entity(tables: Tables, parents: bool = False) -> DataFrame:
+    """:func:`measured_elements` as the side of a join that is looked up."""
+    return tables.lookup(measured_elements(tables, parents))
 
 
 def placed_elements(tables: Tables, *details: str) -> DataFrame:
-    """Each ``entity`` with some columns of its element and those that :data:`NODE_AT_LEVEL` reads."""
-    elements = with_parent(elements_by_entity(tables), tables)
-    return elements.select("entity", "parent_ne_id", *GEOGRAPHY, "zone_name", *details)
+    """The :data:`PLACE` and some more columns of :func:`elements_by_entity`."""
+    return elements_by_entity(tables, parents=True).select(*PLACE, *details)
 
 
 def with_element_details(rows: DataFrame, tables: Tables, ne_id: str, *details: str) -> DataFrame:
     """Add columns of the element with this ``ne_id``, ignoring case. No row is added or lost."""
-    elements = _one_per(tables, "_ne_id", "upper(ne_id)").select("_ne_id", *details)
+    elements = tables.lookup(_one_per(tables, "_ne_id", "upper(ne_id)").select("_ne_id", *details))
     return extend(rows, _ne_id=f"upper({ne_id})").join(elements, "_ne_id", "left").drop("_ne_id")
+
+
+def snapshot_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """The geography of each ``entity`` per ``snapshot_date``, from a folder of daily snapshots."""
+    schema = f"element_id bigint, {text_columns('pm_ems_id', *GEOGRAPHY, 'snapshot_date')}"
+    listed = extend(spark.read.schema(schema).orc(folder), entity=canonical("pm_ems_id"))
+    return first_row(listed, ["entity", "snapshot_date"], "element_id").select("entity", "snapshot_date", *GEOGRAPHY)

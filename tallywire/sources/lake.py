@@ -1,8 +1,4 @@
-"""The counter lake: text cells ``c1``, ``c2``, ... whose meaning depends on the row's category.
-
-Readings come in two shapes. Formulas need counters side by side (:func:`counter_columns`); results
-with a row per counter use :func:`readings`, whose plan does not grow with the catalog.
-"""
+"""The counter lake: text cells ``c1``, ``c2``, ... whose meaning depends on the row's category."""
 
 from __future__ import annotations
 
@@ -12,13 +8,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import extend, extend_once
-from tallywire.functions.numbers import NO_NUMBER, number
+from tallywire.frames import extend_once
 from tallywire.functions.periods import ALL_TIME, Period, TimeRange, compact_time
-from tallywire.functions.sql import all_of, any_of, choose, literal, one_of
 from tallywire.functions.text import canonical
 from tallywire.session import empty_frame
-from tallywire.sources.counters import Counter, Counters
 from tallywire.sources.tables import Tables
 from tallywire.storage import exists
 
@@ -46,56 +39,6 @@ def quarter_hour_rows(tables: Tables, slots: TimeRange = ALL_TIME) -> DataFrame:
     return rows_of_frequency(tables.spread("counter_lake"), Period.QUARTER_HOUR, slots)
 
 
-def _passes_gates(counter: Counter, cells: Sequence[int]) -> str:
-    return all_of(
-        one_of(f"c{gate.sequence_no}", gate.allowed) if gate.sequence_no in cells else "FALSE" for gate in counter.gates
-    )
-
-
-def _stored(counters: Counters, cells: Sequence[int]) -> Counters:
-    return counters.numeric().where(lambda counter: counter.sequence_no in cells)
-
-
-def measured_rows(rows: DataFrame, catalog: Counters) -> DataFrame:
-    """The rows that give a reading of at least one of the counters."""
-    cells = cell_numbers(rows)
-    categories: dict[tuple[int, str], set[str | None]] = {}
-    for counter in _stored(catalog, cells):
-        categories.setdefault((counter.sequence_no, _passes_gates(counter, cells)), set()).add(counter.category)
-    has_reading = any_of(
-        f"{one_of('_category', names)} AND {gates} AND {number(f'c{cell}')} IS NOT NULL"
-        for (cell, gates), names in sorted(categories.items())
-    )
-    tested = extend_once(extend(rows, _category="upper(category)"), _measured=has_reading)
-    return tested.where("_measured").drop("_category", "_measured")
-
-
-def counter_columns(rows: DataFrame, counters: Counters) -> DataFrame:
-    """Replace the cells by one double column per counter, null where the row gives no reading of it."""
-    cells = cell_numbers(rows)
-    stored = _stored(counters, cells)
-    numbers = {f"_number_{counter.sequence_no}": number(f"c{counter.sequence_no}") for counter in stored}
-    columns = dict.fromkeys((counter.column for counter in counters), NO_NUMBER)
-    for counter in stored:
-        applies = f"_category = {literal(counter.category)} AND {_passes_gates(counter, cells)}"
-        columns[counter.column] = f"IF({applies}, _number_{counter.sequence_no}, NULL)"
-    parsed = extend(rows, _category="upper(category)", **numbers)
-    return extend(parsed, **columns).drop("_category", *numbers, *(f"c{cell}" for cell in cells))
-
-
-def readings(rows: DataFrame, counters: Counters) -> DataFrame:
-    """Replace each row by one row per reading, with ``counter_id`` and ``value`` in place of the cells."""
-    cells = cell_numbers(rows)
-    stored = _stored(counters, cells)
-    catalog = stored.frame(rows.sparkSession, "category string, counter_id string, sequence_no int")
-    gates = {counter.counter_id: _passes_gates(counter, cells) for counter in stored if counter.gates}
-    candidates = extend(rows, category="upper(category)").join(catalog, "category")
-    passed = candidates.where(choose("counter_id", gates, otherwise="TRUE"))
-    texts = extend(passed, _text=choose("sequence_no", {cell: f"c{cell}" for cell in cells}))
-    values = extend_once(texts, value=number("_text")).where("value IS NOT NULL")
-    return values.drop("_text", "sequence_no", *(f"c{cell}" for cell in cells))
-
-
 def read_lake_folders(spark: SparkSession, locations: Sequence[str], folders: Iterable[str], schema: str) -> DataFrame:
     """Read ORC folders such as ``slot_date=20250101``, each from the first location that has it.
 

@@ -1,7 +1,7 @@
 """Files that collectors drop under ``VENDOR/yyyyMMdd/HHmm/``, and the parser for each format.
 
-Every parser gives the same rows: ``category``, ``entity``, ``host``, ``sample_ts``, ``field``,
-``text``, and ``arrived_at``, the slot of the file's folder.
+Every parser gives rows like :func:`tallywire.sources.polls.sample_fields`. A file has ``arrived_at``
+the slot of its folder.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ WIDE_FILE_NAME = r"PMReport_(.*?)_\d{2}_\d{2}_\d{4}_\d{2}_\d{2}_\d{2}"
 WIDE_DEFAULT_CATEGORY = "N/A"
 SPELLED_TIME = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (.*)"
 
-_FIELD_COLUMNS = (*SAMPLE_HEAD, "field", "text")
+_FIELD_COLUMNS = (*SAMPLE_HEAD, "field_no", "field", "text")
 
 
 def read_landing_folder(spark: SparkSession, folder: str, file_pattern: str = "*") -> DataFrame:
@@ -51,14 +51,9 @@ def read_landing_folder(spark: SparkSession, folder: str, file_pattern: str = "*
     )
 
 
-def archive_samples(files: DataFrame) -> DataFrame:
-    """The samples among the JSON lines inside zip archives."""
-    return project(extend(samples(archive_lines(files)), arrived_at=FOLDER_SLOT), *SAMPLE_HEAD, "fields")
-
-
 def archive_fields(files: DataFrame) -> DataFrame:
-    """The fields of :func:`archive_samples`."""
-    return sample_fields(archive_samples(files)).select(*_FIELD_COLUMNS)
+    """The fields of the JSON lines inside zip archives."""
+    return sample_fields(extend(samples(archive_lines(files)), arrived_at=FOLDER_SLOT)).select(*_FIELD_COLUMNS)
 
 
 def pipe_fields(files: DataFrame, vendor: str = PIPE_VENDOR) -> DataFrame:
@@ -73,9 +68,9 @@ def pipe_fields(files: DataFrame, vendor: str = PIPE_VENDOR) -> DataFrame:
         field=canonical("_field"),
         host=canonical("_node"),
         entity=f"concat({canonical('_node')}, '_', {canonical('_port')})",
-        sample_ts=f"coalesce({compact_time('_time')}, {compact_time('_time', 'yyyyMMddHHmmss')})",
+        sample_ts=f"coalesce({compact_time('_time')}, {compact_time('_time', with_seconds=True)})",
     ).where("field IS NOT NULL AND entity IS NOT NULL AND sample_ts IS NOT NULL")
-    return extend(named, category=literal(PIPE_CATEGORY), text="_text").select(*_FIELD_COLUMNS)
+    return extend(named, category=literal(PIPE_CATEGORY), field_no="0", text="_text").select(*_FIELD_COLUMNS)
 
 
 def wide_fields(files: DataFrame, vendor: str = WIDE_VENDOR) -> DataFrame:
@@ -100,10 +95,10 @@ def wide_fields(files: DataFrame, vendor: str = WIDE_VENDOR) -> DataFrame:
         keyed,
         host=canonical("_node"),
         entity=f"concat({canonical('_node')}, '_', {canonical('_object')})",
-        sample_ts=f"coalesce({compact_time('_time', 'yyyyMMddHHmmss')}, {spelled})",
+        sample_ts=f"coalesce({compact_time('_time', with_seconds=True)}, {spelled})",
     ).where("entity IS NOT NULL AND sample_ts IS NOT NULL")
     counters = named.selectExpr("*", "posexplode(names) AS (at, field)").where("at > time_at")
-    return extend(counters, text=unquoted("cells[at]")).select(*_FIELD_COLUMNS)
+    return extend(counters, field_no="at - time_at - 1", text=unquoted("cells[at]")).select(*_FIELD_COLUMNS)
 
 
 def landed_fields(files: DataFrame) -> DataFrame:

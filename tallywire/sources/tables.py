@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywire.frames import extend
 from tallywire.session import prepare
 from tallywire.sources.schemas import SCHEMAS
+from tallywire.storage import file_sizes
+
+# As stored; for the inventory that is about 300,000 elements.
+MAX_LOOKUP_BYTES = 16 << 20
+
+_MAX_LOOKUP_FILES = 64
+_SPLIT_BYTES = 128 << 20
 
 # For the tables that are costly to parse: a fine-grained key that keeps related rows together.
 _SPREAD_KEYS = {
@@ -44,17 +54,33 @@ class Tables:
             return self.frames[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def spread(self, name: str) -> DataFrame:
-        """The table, shared out over all cores if it is too small for its scan to do that.
+    def spread(self, name: str, **computed: str) -> DataFrame:
+        """The table, shared out over all cores if its few, small files would leave most of them idle.
 
-        A table of more than one split per core is returned as it is, without a shuffle.
+        A larger table is never shuffled for this. ``computed`` columns are added first, so that
+        wide columns which are only read for them stay behind.
         """
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in self.frames or rows.rdd.getNumPartitions() > cores:
+        stored, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        rows = extend(stored, **computed) if computed else stored
+        size = self._size_if_few_files(name, cores - 1)
+        if size is None or size > cores * _SPLIT_BYTES:
             return rows
         return rows.repartition(cores, F.expr(_SPREAD_KEYS[name]))
 
+    def lookup(self, rows: DataFrame, name: str = "network_elements") -> DataFrame:
+        """Mark rows that are drawn from a table for a broadcast join, if that table is small enough.
+
+        Otherwise the join shuffles, and Spark splits the partitions of hot keys.
+        """
+        size = self._size_if_few_files(name, _MAX_LOOKUP_FILES)
+        return rows if size is None or size > MAX_LOOKUP_BYTES else F.broadcast(rows)
+
+    def _size_if_few_files(self, name: str, max_files: int) -> int | None:
+        if name in self.frames:
+            return None
+        sizes = list(islice(file_sizes(self.spark, self.path(name)), max_files + 1))
+        return sum(sizes) if len(sizes) <= max_files else None
+
 
 type Inputs = str | Tables
 

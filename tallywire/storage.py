@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The sizes of the data files at or below the path. Folders are listed only as far as this is read."""
+    files, location = _locate(spark, path)
+    pending = [location]
+    while pending:
+        for status in files.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            elif size := status.getLen():
+                yield size
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there."""
     files, location = _locate(spark, path)

@@ -55,7 +55,7 @@ def stream_consistency_alarms(
     later slot raise. Rows within the limit never enter the state.
     """
     job, key = StreamJob.open("consistency_alarms", spark, inputs, out_dir, interval), [*SERIES, "slot_ts"]
-    values = extend_once(job.read("kpi_store"), value=rounded_value(kpi_code))
+    values = extend_once(job.read("kpi_store", *key, "kpijson"), value=rounded_value(kpi_code))
     breaches = values.where(f"value > {literal(float(limit))}")
     ahead = project(breaches, *key, "value", ahead=f"explode(sequence(0L, {out_of_last - 1:d}))")
     votes = extend(ahead, slot_ts=shifted("slot_ts", f"ahead * {slot_seconds('frequency')}"))

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, project
-from tallywire.functions.aggregation import merged_result
 from tallywire.functions.periods import Period, shifted
-from tallywire.operators.rollup import long_per_slot, wide_merged, wide_over_time, wide_partial
-from tallywire.operators.slot_values import feed_counters, offered_to_next_slot
+from tallywire.operators.lanes import OVER_TIME, Lanes
+from tallywire.operators.readings import counter_columns, measured_rows
+from tallywire.operators.rollup import node_parts, node_results, over_time
+from tallywire.operators.slot_values import SLOT_KEY, feed_counters, merge_sums, slot_change, sum_samples
 from tallywire.plans.kpi_steps import load_kpis
-from tallywire.session import materialize
+from tallywire.session import materialize, reused
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.counters import Counters
-from tallywire.sources.inventory import elements_by_entity
-from tallywire.sources.lake import counter_columns, measured_rows, rows_of_frequency
+from tallywire.sources.inventory import measured_elements
+from tallywire.sources.lake import rows_of_frequency
 from tallywire.sources.polls import sample_fields, samples
 from tallywire.sources.tables import Inputs
 from tallywire.streaming.journal import HourlyJournal
@@ -37,25 +38,27 @@ def stream_slot_rollup(
     other records of earlier batches.
     """
     job, period = StreamJob.open("slot_rollup", spark, inputs, out_dir, interval), Period.QUARTER_HOUR
-    gauges = Counters.load(job.tables).numeric().where(lambda counter: not counter.cumulative)
+    lanes = Lanes(Counters.load(job.tables).numeric().where(lambda counter: not counter.cumulative))
     is_late = f"arrived_at > {shifted(period.start('sample_ts'), period.seconds + grace_minutes * 60)}"
     polls = samples(job.read("counter_messages")).drop("payload", "message_key")
 
     def summarize(rows: DataFrame) -> DataFrame:
-        fed = feed_counters(sample_fields(rows.where(f"NOT {is_late}")), gauges, period)
-        return long_per_slot(fed.where("value IS NOT NULL"), ["entity"])
+        fed = feed_counters(sample_fields(rows.where(f"NOT {is_late}")), lanes, period)
+        values = extend(fed, **lanes.each(value=lambda lane: f"IF(lane = {lane.number}, value, NULL)"))
+        return aggregate(values, SLOT_KEY, **lanes.partial(OVER_TIME))
 
     def finish(partials: DataFrame) -> DataFrame:
-        merged = aggregate(partials, _KEY, **merged_result())
-        return project(merged, *_KEY, value=gauges.time_result(), value_count="readings")
+        slots = lanes.finish(aggregate(partials, SLOT_KEY, **lanes.merged(OVER_TIME)), OVER_TIME)
+        counters = lanes.unpack(slots, "value", "readings").where("readings > 0")
+        return project(counters, *_KEY, "value", value_count="readings")
 
     journal = HourlyJournal(summarize(polls), finish, f"{job.out}/gauge_counters")
     late_samples = FolderTable.like(extend(polls, batch="''"), f"{job.out}/late_samples", {"batch": "batch"})
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        late_samples.replace_folders(extend(batch.where(is_late), batch=f"'{batch_id}'"))
-        journal.add(summarize(batch), batch_id)
+        with reused(batch):
+            late_samples.replace_folders(extend(batch.where(is_late), batch=f"'{batch_id}'"))
+            journal.add(summarize(batch), batch_id)
 
     job.for_each_batch(polls, take_in)
     return journal.results.read()
@@ -66,25 +69,16 @@ def stream_counter_delta(
 ) -> DataFrame:
     """Turn cumulative counters into five-minute deltas. A late sample corrects its own slot and the next."""
     job, period = StreamJob.open("counter_delta", spark, inputs, out_dir, interval), Period.FIVE_MINUTES
-    cumulative = Counters.load(job.tables).where(lambda counter: counter.cumulative)
-    polls = samples(job.read("counter_messages")).drop("payload")
+    lanes = Lanes(Counters.load(job.tables).where(lambda counter: counter.cumulative))
+    polls = samples(job.read("counter_messages", "payload", "arrived_at")).drop("payload")
 
     def summarize(rows: DataFrame) -> DataFrame:
-        fed = feed_counters(sample_fields(rows), cumulative, period).where("value IS NOT NULL")
-        return aggregate(
-            offered_to_next_slot(fed, period),
-            _KEY,
-            total="sum(value) FILTER (WHERE own)",
-            readings="count_if(own)",
-            previous_total="sum(value) FILTER (WHERE NOT own)",
-            previous_readings="count_if(NOT own)",
-        )
+        return sum_samples(sample_fields(rows), lanes, period)
 
     def finish(partials: DataFrame) -> DataFrame:
         """A reset stays in the table without a delta, to replace a delta that it has made void."""
-        change = "try_divide(sum(total), sum(readings)) - try_divide(sum(previous_total), sum(previous_readings))"
-        changes = aggregate(partials, _KEY, delta=change).where("delta IS NOT NULL")
-        return extend(changes, delta="IF(delta >= 0, delta, NULL)")
+        changes = lanes.unpack(extend(merge_sums(partials), **lanes.each(change=slot_change)), "change")
+        return project(changes.where("change IS NOT NULL"), *_KEY, delta="IF(change >= 0, change, NULL)")
 
     journal = HourlyJournal(summarize(polls), finish, f"{job.out}/counter_deltas")
     job.for_each_batch(polls, lambda batch, batch_id: journal.add(summarize(batch), batch_id))
@@ -97,15 +91,15 @@ def stream_lake_region_kpis(
     """Watch the lake's folder and keep hourly KPIs per region current. Late rows correct their own hour."""
     job, slot = StreamJob.open("region_kpis", spark, inputs, out_dir, interval), ["l1", "slot_ts"]
     kpis = load_kpis(job.tables)
-    regions = materialize(elements_by_entity(job.tables).select("entity", "l1").dropna())
+    regions = job.tables.lookup(materialize(measured_elements(job.tables).select("entity", "l1").dropna()))
     rows = counter_columns(measured_rows(rows_of_frequency(job.read("counter_lake")), kpis.catalog), kpis.counters)
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return aggregate(batch.join(regions, "entity"), slot, **wide_partial(kpis.counters))
+        return aggregate(batch.join(regions, "entity"), slot, **node_parts(kpis.counters))
 
     def finish(partials: DataFrame) -> DataFrame:
-        slots = aggregate(partials, slot, **wide_merged(kpis.counters))
-        hours = wide_over_time(slots, kpis.counters, ["l1"], Period.HOUR)
+        slots = aggregate(partials, slot, **node_results(kpis.counters))
+        hours = over_time(slots, kpis.counters, ["l1"], Period.HOUR)
         return project(kpis.evaluate(hours), "l1", slot_ts="period_start", kpis=kpis.value_map())
 
     journal = HourlyJournal(summarize(rows), finish, f"{job.out}/region_kpis")

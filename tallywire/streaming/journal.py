@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallywire.frames import extend
 from tallywire.functions.periods import hour_key
-from tallywire.session import materialize
+from tallywire.session import reused
 from tallywire.sinks.tables import FolderTable
 
 
@@ -30,6 +30,7 @@ class HourlyJournal:
 
     def add(self, partials: DataFrame, batch_id: int) -> None:
         """Take in one batch's partial results."""
-        partials = materialize(partials)
-        self._journal.replace_folders(extend(partials, batch=f"'{batch_id:d}'"))
-        self.results.replace_folders(self._finish(self._journal.read_folders(self.results.folders_of(partials))))
+        with reused(partials):
+            self._journal.replace_folders(extend(partials, batch=f"'{batch_id:d}'"))
+            hours = self.results.folders_of(partials)
+        self.results.replace_folders(self._finish(self._journal.read_folders(hours)))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallywire.frames import aggregate, extend, project
 from tallywire.functions.periods import Period, slot_folders, slot_key
-from tallywire.session import materialize
+from tallywire.session import reused
 from tallywire.sinks.bundles import write_archives
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.archives import archive_lines
@@ -58,14 +58,14 @@ def slot_bundle_stream(
     )
 
     def bundle(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
         slots = extend(
             aggregate(batch, slot, archives=f"ceil(count(*) / {lines_per_archive:d})"),
             folder="concat('topic=', replace(url_encode(topic), '%', '~'), date_format(quarter, '/yyyyMMdd/HHmm'))",
             entry=f"concat({slot_key('quarter')}, '.json')",
         )
         archive = f"concat('batch-{batch_id}-', pmod(position, archives), '.zip')"
-        write_archives(extend(batch.join(slots, slot), archive=archive), root)
+        with reused(batch):
+            write_archives(extend(batch.join(slots, slot), archive=archive), root)
 
     mark(spark, f"{root}/_BUNDLES")
     job.for_each_batch(lines, bundle)

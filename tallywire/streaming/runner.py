@@ -7,6 +7,7 @@ import math
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQueryListener
@@ -41,9 +42,9 @@ class StreamJob:
         """Resolve the arguments that all streaming jobs take."""
         return cls(name, open_tables(spark, inputs), output_folder(spark, out_dir), interval)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as a stream: the streaming frame given for it, or the files that appear in its folder."""
-        spark, stored = self.tables.spark, self.tables.read(table)
+    def read(self, table: str, *columns: str) -> DataFrame:
+        """Some or all columns as a stream: the streaming frame given for the table, or the files of its folder."""
+        spark, stored = self.tables.spark, self.tables.read(table).select(*columns or "*")
         if stored.isStreaming:
             return stored
         if table not in self.tables.frames and is_folder(spark, self.tables.path(table)):
@@ -57,11 +58,16 @@ class StreamJob:
         return spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", limit).parquet(folder)
 
     def _sliced(self, rows: DataFrame) -> str:
-        """A file stream takes whole files from a folder, so a table that is not a folder is cut into one."""
-        spark, folder = self.tables.spark, f"{self.out}/checkpoints/{self.name}-input"
-        if not exists(spark, f"{folder}/_SUCCESS"):
+        """A file stream takes whole files from a folder, so a table that is not a folder is cut into one.
+
+        A resumed job finds its slices again. Those of an unfinished attempt are passed over.
+        """
+        spark = self.tables.spark
+        attempts = (f"{self.out}/checkpoints/{self.name}-input-{attempt}" for attempt in count())
+        folder = next(path for path in attempts if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"))
+        if not exists(spark, folder):
             rows_per_file = math.ceil(rows.count() / (MIN_BATCHES * spark.sparkContext.defaultParallelism))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         return folder
 
     def run(self, writer: DataStreamWriter) -> None:
@@ -77,6 +83,10 @@ class StreamJob:
         """:meth:`run` the stream into a function. For an aggregation, a batch holds the groups that changed."""
         self.run(rows.writeStream.outputMode("update").foreachBatch(handle))
 
+    def show(self, rows: DataFrame, output_mode: str = "append") -> None:
+        """:meth:`run` the stream to the console, to see what a source delivers."""
+        self.run(rows.writeStream.outputMode(output_mode).format("console").option("truncate", False))
+
 
 class ProgressLog(StreamingQueryListener):
     """Logs the start, every batch and the end of the session's streams while it is entered."""

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tallywire.session import build_session
-from tests.awkward_tables import write_awkward_tables
+from tallywire.sources.schemas import SCHEMAS
+from tests.awkward_tables import write_awkward_tables, write_table
 from tests.model.network import Network
 
 
@@ -32,4 +33,21 @@ def sample_network():
 @pytest.fixture(scope="session")
 def awkward_network(spark, tmp_path_factory):
     """Small tables in which a large share of the rows is odd in some way."""
-    return Network(write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=7))
+    return Network(write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=8))
+
+
+@pytest.fixture(scope="session")
+def empty_network(spark, tmp_path_factory):
+    """All tables without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return Network(folder)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep shuffles at their full width, so that small inputs are split as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -13,6 +13,7 @@ from tests.model.basics import (
     QUARTER,
     blank,
     combine,
+    digits_time,
     first_of_month,
     floor,
     grouped,
@@ -181,6 +182,16 @@ def data_integrity_job(net):
                 yield entity, slot, row_key, element.vendor, element.ne_name, len(times), processed, status
 
 
+def lake_completeness(net):
+    loads = grouped(((row.entity, row.slot), digits_time(row.ptime)) for row in net.usable if row.frequency == "15 MIN")
+    for hour, slots in grouped((floor(slot, HOUR), slot) for slot in {slot for _, slot in loads}).items():
+        for entity, element in net.elements.items():
+            if element.ne_type in ("ROUTER", "INTERFACE", "PORT", "CELL"):
+                timely = [min(present(loads[entity, slot]), default=0) == slot for slot in slots if (entity, slot) in loads]
+                counts = timely.count(True), timely.count(False), len(slots) - len(timely)
+                yield entity, hour, element.vendor, f"{entity}{hour:%y%m%d%H}", *counts
+
+
 def _audit(net):
     return {columns(row, *_FEED, "audit_time"): (row.raw_file_count, row.processed) for row in net.processing_audit}
 

@@ -58,6 +58,20 @@ def multi_vendor_file_kpi_job(net):
         yield from ((entity, slot, code, element.vendor, element.ne_id, value) for code, value in kpis.items())
 
 
+def five_minute_kpi_job(net):
+    for entity, element, slot, kpis in _per_element(net, net.readings_of("5 MIN"), lambda slot: slot, over_time=False):
+        yield from ((entity, slot, code, element.vendor, element.ne_id, value) for code, value in kpis.items())
+
+
+def attribute_level_kpis(net):
+    def keys(item):
+        own = attributes(net.elements[item.entity])
+        return [(key, own[key], floor(item.slot, HOUR)) for key in ("M1", "M2", "TAC") if key in own]
+
+    for key, _, kpis in _groups(net, _known(net, net.readings), keys, over_time=True):
+        yield from ((*key, *kpi) for kpi in kpis.items())
+
+
 def hourly_kpi_job(net):
     for entity, element, hour, kpis in _per_element(net, net.readings, lambda slot: floor(slot, HOUR), over_time=True):
         yield from ((entity, hour, code, element.vendor, element.ne_id, value) for code, value in kpis.items())

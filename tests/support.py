@@ -1,9 +1,12 @@
-"""Comparing results as plain Python values."""
+"""Building small inputs, and comparing results as plain Python values."""
 
 import math
 from collections import defaultdict
 from datetime import datetime
 
+from tallywire.session import small_frame
+from tallywire.sources.schemas import SCHEMAS
+
 
 def _naive(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
@@ -19,6 +22,21 @@ def tuples(frame):
     return [tuple(row.values()) for row in plain_rows(frame.toArrow())]
 
 
+def evaluate(spark, expression, values, kind="string"):
+    """An expression over the column ``x``, for each of the values."""
+    return [result for (result,) in tuples(small_frame(spark, ({"x": x} for x in values), f"x {kind}").selectExpr(expression))]
+
+
+def table(spark, name, *rows):
+    """An input table from dicts. Columns left out are null."""
+    return small_frame(spark, rows, SCHEMAS[name])
+
+
+def files_of(folder):
+    """The data files below a folder."""
+    return {path for path in folder.rglob("*") if path.is_file() and path.name[0] not in "._"}
+
+
 def _split(value, floats):
     """The value with its floats moved to a list, as something hashable."""
     match value:
