@@ -53,6 +53,15 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*map(F.expr, _aliased(aggregates)))
 
 
+def skew_tolerant(rows: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join whose other side may have a hot key.
+
+    Spark splits a hot partition only if both sides come straight from the join's own shuffle. A side
+    that was just grouped by the join key skips that shuffle, unless it forgets its partitioning.
+    """
+    return rows.hint("rebalance")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each key with their ``position``.
 

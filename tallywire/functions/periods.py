@@ -98,7 +98,7 @@ def compact_time(text: str, with_seconds: bool = False) -> str:
     Cutting the digits apart takes less than half the time of a date parser.
     """
     digits = literal(r"^[0-9]{12}[0-5][0-9]\z" if with_seconds else r"^[0-9]{12}\z")
-    parts = [f"int(substring({text}, {start}, {length}))" for start, length in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))]
+    parts = [f"int(left({text}, 4))", *(f"int(substring({text}, {start}, 2))" for start in (5, 7, 9, 11))]
     seconds = f"int(substring({text}, 13))" if with_seconds else "0"
     return f"IF({text} RLIKE {digits}, try_make_timestamp({', '.join(parts)}, {seconds}), NULL)"
 

@@ -25,7 +25,8 @@ def summarize_raises(alarms: DataFrame, messages: DataFrame) -> DataFrame:
     times = aggregate(raising, ["key", "event_time"], latest="max(struct(message_id, severity, additional_detail))")
     current = project(first_row(alarms, ALARM_KEY, "alarm_id DESC"), key=_KEY, current="struct(*)")
     compared = extend(
-        times.join(current, "key", "left"), is_new="NOT (event_time <=> current.open_time AND event_time <=> current.change_time)"
+        times.join(current, "key", "left"),
+        is_new="NOT (event_time <=> current.open_time AND event_time <=> current.change_time)",
     )
     summaries = aggregate(
         compared,

@@ -99,7 +99,8 @@ class Lanes:
         sums = {lane[name]: f"sum({lane[name]})" for name in totals for lane in self}
         counts = self.each(reading_count=lambda lane: f"sum({lane['readings']})")
         periods = aggregate(values, ["category", *keys, "period_start"], **self.partial(OVER_TIME), **sums, **counts)
-        return self.unpack(self.finish(periods, OVER_TIME), "value", "reading_count", *totals).where("reading_count > 0")
+        counters = self.unpack(self.finish(periods, OVER_TIME), "value", "reading_count", *totals)
+        return counters.where("reading_count > 0")
 
     def frame(self, spark: SparkSession, schema: str) -> DataFrame:
         """Each counter's ``lane`` and some of its fields, for a broadcast. Their number was checked on loading.

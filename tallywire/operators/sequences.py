@@ -65,7 +65,11 @@ def _piece_offsets(pieces: DataFrame) -> DataFrame:
     does piece 1 if there are no such clears and the block before ended with an open episode.
     """
     summaries = aggregate(
-        pieces, _BLOCK, opened="max(piece)", starts_raising="min(piece) = 1", ends_open="max_by(closure_time IS NULL, piece)"
+        pieces,
+        _BLOCK,
+        opened="max(piece)",
+        starts_raising="min(piece) = 1",
+        ends_open="max_by(closure_time IS NULL, piece)",
     )
     in_key = "PARTITION BY _hash, _key ORDER BY _block"
     linked = extend(summaries, continues=f"CAST(starts_raising AND lag(ends_open, 1, FALSE) OVER ({in_key}) AS INT)")

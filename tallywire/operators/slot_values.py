@@ -76,8 +76,8 @@ def sum_samples(fields: DataFrame, lanes: Lanes, period: Period, with_texts: boo
 def merge_sums(sums: DataFrame, **more: str) -> DataFrame:
     """Merge the :func:`sum_samples` rows of several parts of the input."""
     additive = [name for name in sums.columns if name.endswith(("total", "readings", "sample_count"))]
-    merges = {name: f"sum({name})" for name in additive} | {name: f"min({name})" for name in ("arrived_at", "host_length")}
-    return aggregate(sums, SLOT_KEY, **merges, **more)
+    merges = {name: f"sum({name})" for name in additive}
+    return aggregate(sums, SLOT_KEY, **merges, arrived_at="min(arrived_at)", host_length="min(host_length)", **more)
 
 
 def slot_mean(lane: Lane) -> str:
@@ -106,7 +106,8 @@ def slot_values(sums: DataFrame, lanes: Lanes, keep_first: bool = False) -> Data
         counted = lane.holds(lambda counter: counter.node_aggregation is Aggregation.COUNT)
         kept = f"(NOT {cumulative} OR coalesce({lane['change']} >= 0, {literal(keep_first)}))"
         one = f"IF({lane['readings']} > 0 OR {text} IS NOT NULL, 1D, NULL)"
-        results[lane["value"]] = f"IF({kept}, IF({counted}, {one}, coalesce({lane['change']}, {slot_mean(lane)})), NULL)"
+        value = f"IF({counted}, {one}, coalesce({lane['change']}, {slot_mean(lane)}))"
+        results[lane["value"]] = f"IF({kept}, {value}, NULL)"
         if text != NO_TEXT:
             results[text] = f"IF({kept} AND NOT {counted} AND {lane['readings']} = 0, {text}, NULL)"
     values = extend(extend(sums, host="left(entity, host_length)", **lanes.each(change=slot_change)), **results)

@@ -95,8 +95,7 @@ def alarm_close_sweep(spark: SparkSession, inputs: Inputs, *, out_dir: str | Non
     still_open = table.read().where(f"alarm_status = '{OPEN}' AND sender_name = '{PERFORMANCE_SENDER}'")
     tested = materialize(still_open.join(rules.frame("alert_id AS external_id"), "external_id", "left_semi"))
     triggers = {rule.alert_id: replace(rule.opening, formula=rule.closing.formula) for rule in rules}
-    watched = tables.spread("kpi_store").join(project(tested, nodename="entity_id").distinct(), "nodename", "left_semi")
-    passes = consistent_rows(watched, rules, passed=triggers)
+    passes = consistent_rows(tables.spread("kpi_store"), rules, passed=triggers)
     probes = project(tested, *keys, probe_id="alarm_id", from_time="change_time + INTERVAL 1 MICROSECOND")
     recoveries = next_event(
         probes.where("from_time IS NOT NULL"),

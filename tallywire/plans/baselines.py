@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, extend_once, project
+from tallywire.frames import aggregate, extend, extend_once, project, skew_tolerant
 from tallywire.functions.numbers import percent_change, rounded, rounded_result
 from tallywire.functions.periods import Period, shifted, slot_seconds, utc_time
 from tallywire.functions.sql import literal
@@ -56,7 +56,7 @@ def learned_baseline_breaches(
         varies="min(value) < max(value)",
     ).where(f"varies AND train_count >= {min_values:d}")
     scored = project(
-        values.where(f"slot_ts >= {cut}").join(learned, key),
+        values.where(f"slot_ts >= {cut}").join(skew_tolerant(learned), key),
         *(*key, "slot_ts", "value", "train_count", "baseline", "spread"),
         score="try_divide(value - baseline, spread)",
     )

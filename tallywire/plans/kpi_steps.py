@@ -11,7 +11,7 @@ from tallywire.functions.periods import ALL_TIME, Period, TimeRange
 from tallywire.operators.kpis import Kpis
 from tallywire.operators.lanes import Lanes
 from tallywire.operators.readings import counter_columns, measured_rows
-from tallywire.operators.rollup import period_of_slot, per_period, per_slot
+from tallywire.operators.rollup import per_period, per_slot, period_of_slot
 from tallywire.operators.slot_values import slot_values, sum_samples
 from tallywire.session import run_together
 from tallywire.sources.counters import Counters

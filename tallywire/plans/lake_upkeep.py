@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, extend_once, project
+from tallywire.frames import aggregate, extend, extend_once, project, skew_tolerant
 from tallywire.functions.numbers import NO_NUMBER, number
 from tallywire.functions.periods import Period, hour_key
 from tallywire.functions.text import canonical, is_filled, or_dash
@@ -79,7 +79,8 @@ def late_load_hourly_refresh(spark: SparkSession, inputs: Inputs, *, out_dir: st
     table = FolderTable.like(timely, f"{output_folder(spark, out_dir)}/hourly_counters", {"hour": hour_key("hour_ts")})
     if not table.exists():
         table.replace_folders(timely)
-    touched = rows.join(rows.where("is_late").select(entity_hour).distinct(), entity_hour, "left_semi")
+    late = rows.where("is_late").select(entity_hour).distinct()
+    touched = rows.join(skew_tolerant(late), entity_hour, "left_semi")
     published = table.read().select(*_HOURLY_KEY, "old_value")
     table.upsert(_hourly_counters(touched, lanes).join(published, _HOURLY_KEY, "left"), _HOURLY_KEY)
     action = "CASE late_count WHEN 0 THEN 'KEPT' WHEN reading_count THEN 'INSERTED' ELSE 'UPDATED' END"

@@ -57,7 +57,7 @@ def geography_kpi_selection(
     in_range = f"slot_ts BETWEEN {literal(utc_time(first_slot))} AND {literal(utc_time(last_slot))}"
     rows = extend(of_frequency(tables.read("kpi_store"), Period.QUARTER_HOUR).where(in_range), name="upper(nodename)")
     values = {f"kpi_{code}": rounded_value(code) for code in kpi_codes}
-    return project(rows.join(names, "name", "left_semi"), *SERIES, "slot_ts", **values)
+    return project(rows.join(tables.lookup(names), "name", "left_semi"), *SERIES, "slot_ts", **values)
 
 
 def report_level_columns(spark: SparkSession, inputs: Inputs) -> DataFrame:

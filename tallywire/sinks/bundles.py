@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -14,8 +15,13 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
+from tallywire.frames import aggregate, project
+from tallywire.functions.sql import choose, literal
+from tallywire.session import collect_bounded, reused
 from tallywire.storage import full_uri
 
+log = logging.getLogger(__name__)
+
 # Executors receive these helpers with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,11 +43,24 @@ def _write_archives(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"path": [f"{folder}/{archive}"]})
 
 
-def write_archives(lines: DataFrame, root: str) -> int:
-    """Write each ``line`` to the ``entry`` of its ``archive`` in its ``folder``, and count the archives.
+def write_archives(lines: DataFrame, root: str, name: str, archive_size: int) -> None:
+    """Write each ``line`` to the ``entry`` of an archive ``<name>-<number>.zip`` in its ``folder``.
 
-    Lines stream through the compressor, so no archive is held in memory.
+    A folder gets as many archives as keep each near ``archive_size`` lines. A line's ``position``, a
+    hash, picks among them, so the same lines always give the same archives. Lines stream through the
+    compressor, and no archive is held in memory.
     """
-    ended = lines.selectExpr("folder", "archive", "entry", r"CAST(concat(line, '\n') AS BINARY) AS line")
-    ordered = ended.repartition("folder", "archive").sortWithinPartitions("folder", "archive")
-    return ordered.mapInArrow(partial(_write_archives, full_uri(lines.sparkSession, root)), "path string").count()
+    with reused(lines):
+        folders = aggregate(lines, ["folder"], archives=f"ceil(count(*) / {archive_size:d})")
+        crowded = collect_bounded(folders.where("archives > 1"), "crowded folders")
+        archives = choose("folder", {folder: str(count) for folder, count in crowded}, otherwise="1")
+        assigned = project(
+            lines,
+            "folder",
+            archive=f"concat({literal(name)}, '-', pmod(position, {archives}), '.zip')",
+            entry="entry",
+            line=r"CAST(concat(line, '\n') AS BINARY)",
+        )
+        ordered = assigned.repartition("folder", "archive").sortWithinPartitions("folder", "archive")
+        written = ordered.mapInArrow(partial(_write_archives, full_uri(lines.sparkSession, root)), "path string")
+        log.info("%s: wrote %d archives", name, written.count())

@@ -34,7 +34,8 @@ WIDE_VENDOR = "ROWAN"
 WIDE_COLUMNS = {"node": "Node IP", "object": "Object Name", "time": "End Time"}
 WIDE_FILE_NAME = r"PMReport_(.*?)_\d{2}_\d{2}_\d{4}_\d{2}_\d{2}_\d{2}"
 WIDE_DEFAULT_CATEGORY = "N/A"
-SPELLED_TIME = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (.*)"
+AFTER_WEEKDAY = "^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (.*)"
+SPELLED_TIME = "MMM dd HH:mm:ss 'UTC' yyyy"
 
 _FIELD_COLUMNS = (*SAMPLE_HEAD, "field_no", "field", "text")
 
@@ -90,7 +91,7 @@ def wide_fields(files: DataFrame, vendor: str = WIDE_VENDOR) -> DataFrame:
     lines = layouts.selectExpr("*", "posexplode(lines) AS (no, line)").where("no > 0")
     whole = extend_once(lines, cells=csv_cells("line", ",")).where("size(cells) >= size(names)")
     keyed = extend(whole, **{f"_{role}": unquoted(f"get(cells, {role}_at)") for role in WIDE_COLUMNS})
-    spelled = f"""try_to_timestamp(regexp_extract(_time, '{SPELLED_TIME}', 1), {literal("MMM dd HH:mm:ss 'UTC' yyyy")})"""
+    spelled = f"try_to_timestamp(regexp_extract(_time, '{AFTER_WEEKDAY}', 1), {literal(SPELLED_TIME)})"
     named = extend_once(
         keyed,
         host=canonical("_node"),

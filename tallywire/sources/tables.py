@@ -7,7 +7,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywire.frames import extend
+from tallywire.frames import extend, skew_tolerant
 from tallywire.session import prepare
 from tallywire.sources.schemas import SCHEMAS
 from tallywire.storage import file_sizes
@@ -18,6 +18,9 @@ MAX_LOOKUP_BYTES = 16 << 20
 _MAX_LOOKUP_FILES = 64
 _SPLIT_BYTES = 128 << 20
 
+# Rows this far apart in a file are spread separately, so that even copies of one row are shared out.
+_RUN_ROWS = 16_384
+
 # For the tables that are costly to parse: a fine-grained key that keeps related rows together.
 _SPREAD_KEYS = {
     "counter_messages": "hash(message_key, unix_seconds(arrived_at) DIV 900)",
@@ -65,7 +68,7 @@ class Tables:
         size = self._size_if_few_files(name, cores - 1)
         if size is None or size > cores * _SPLIT_BYTES:
             return rows
-        return rows.repartition(cores, F.expr(_SPREAD_KEYS[name]))
+        return rows.repartition(cores, F.expr(_SPREAD_KEYS[name]), F.expr(f"_metadata.row_index DIV {_RUN_ROWS}"))
 
     def lookup(self, rows: DataFrame, name: str = "network_elements") -> DataFrame:
         """Mark rows that are drawn from a table for a broadcast join, if that table is small enough.
@@ -73,7 +76,7 @@ class Tables:
         Otherwise the join shuffles, and Spark splits the partitions of hot keys.
         """
         size = self._size_if_few_files(name, _MAX_LOOKUP_FILES)
-        return rows if size is None or size > MAX_LOOKUP_BYTES else F.broadcast(rows)
+        return skew_tolerant(rows) if size is None or size > MAX_LOOKUP_BYTES else F.broadcast(rows)
 
     def _size_if_few_files(self, name: str, max_files: int) -> int | None:
         if name in self.frames:

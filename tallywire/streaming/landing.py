@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from tallywire.frames import aggregate, extend, project
 from tallywire.functions.periods import Period, slot_folders, slot_key
-from tallywire.session import reused
 from tallywire.sinks.bundles import write_archives
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.archives import archive_lines
@@ -38,37 +37,26 @@ def slot_bundle_stream(
     spark: SparkSession,
     inputs: Inputs,
     *,
-    lines_per_archive: int = 200_000,
+    archive_size: int = 50_000,
     interval: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Bundle the raw topic into zip archives per topic and quarter-hour, laid out as the file loads expect.
 
     Every batch adds archives of its own, so late records never replace earlier ones, and a busy
-    quarter-hour is shared among several. The result says what the archives hold.
+    quarter-hour is shared among several of about ``archive_size`` lines. The result says what they hold.
     """
     job = StreamJob.open("slot_bundles", spark, inputs, out_dir, interval)
-    root, slot = f"{job.out}/bundles", ["topic", "quarter"]
+    root, quarter = f"{job.out}/bundles", Period.QUARTER_HOUR.start("sample_ts")
     lines = project(
         with_sample_time(job.read("counter_messages")).where("sample_ts IS NOT NULL"),
-        "topic",
-        quarter=Period.QUARTER_HOUR.start("sample_ts"),
+        folder=f"concat('topic=', replace(url_encode(topic), '%', '~'), date_format({quarter}, '/yyyyMMdd/HHmm'))",
+        entry=f"concat({slot_key(quarter)}, '.json')",
         position="hash(partition_no, offset_no)",
         line=r"replace(replace(payload, '\r', ' '), '\n', ' ')",
     )
-
-    def bundle(batch: DataFrame, batch_id: int) -> None:
-        slots = extend(
-            aggregate(batch, slot, archives=f"ceil(count(*) / {lines_per_archive:d})"),
-            folder="concat('topic=', replace(url_encode(topic), '%', '~'), date_format(quarter, '/yyyyMMdd/HHmm'))",
-            entry=f"concat({slot_key('quarter')}, '.json')",
-        )
-        archive = f"concat('batch-{batch_id}-', pmod(position, archives), '.zip')"
-        with reused(batch):
-            write_archives(extend(batch.join(slots, slot), archive=archive), root)
-
     mark(spark, f"{root}/_BUNDLES")
-    job.for_each_batch(lines, bundle)
+    job.for_each_batch(lines, lambda batch, batch_id: write_archives(batch, root, f"batch-{batch_id}", archive_size))
     held = archive_lines(read_landing_folder(spark, root)).where("payload <> ''")
     archives = aggregate(held, ["file_path"], records="count(*)", bytes="sum(octet_length(payload))")
     named = extend(

@@ -94,7 +94,7 @@ TRENDS = (
     "IF(((KPI#7777))+ 1% || ((COUNTER#105))+/- 50%, 1, 0)",
 )
 BROKEN = (None, "", "IF(((KPI#1004)) >, 1, 0")
-CONDITIONS = ("> 3", ">=85", "< 50", "<= 0", "= 0", "== 90", "!= 0", "Between#1to9", "Between# -5 to 85", "about 5", None)
+CONDITIONS = ("> 3", ">=85", "< 50", "<= 0", "= 0", "== 90", "!= 0", "Between#1to9", "Between# -5 to 85", "~ 5", None)
 
 
 def write_table(folder, name, rows):
@@ -157,7 +157,7 @@ class _Maker(random.Random):
 
     def network_elements(self):
         names = [*HOSTS[:-1], *(f"{host}_{port}" for host in HOSTS[:-1] for port in PORTS)]
-        pieces = ("M1@ring-1", "M1@a@b", "M1@ ", "M2@gold", "M2@gold", "M2@Gold", "M3@fF", "M3@zz", "CAP@ 8", "CAP", "@")
+        pieces = "M1@ring-1|M1@a@b|M1@ |M2@gold|M2@gold|M2@Gold|M3@fF|M3@zz|CAP@ 8|CAP|@".split("|")
         hubs = 30
         for element_id in range(hubs + 2 * len(names)):
             is_hub, name = element_id < hubs, names[element_id % len(names)]
@@ -195,21 +195,24 @@ class _Maker(random.Random):
         name = self.choice(("interface", "interface", "interface", "snmp", "queue"))
         if self.mostly(name != "snmp", True, False):
             tags["ifDescr"] = self.spelled(self.choice(("p1", "p1, uplink", "p2", ",x")))
+        bad_times = (None, str(seconds), float(seconds), seconds * 1000, -1, 10**30)
         line = {
             "name": self.spelled(name),
             "tags": self.mostly(tags, None, [], "r1", share=0.03),
             "fields": self.mostly(fields, None, {}, [1], "", {"unknown": 1}, share=0.05),
-            "timestamp": self.mostly(seconds, None, str(seconds), seconds + 0.0, seconds * 1000, -1, 10**30, share=0.05),
+            "timestamp": self.mostly(seconds, *bad_times, share=0.05),
         }
         text = json.dumps(line, ensure_ascii=self.random() < 0.5)
-        damaged = (None, "", " ", "\t", "null", text[:-9], f"{text} x", text * 2, f"{text},{text}", f"[{text}]", repr(line))
+        damaged = (None, "", " ", "\t", "null", text[:-9], f"{text} x")
+        damaged += (text * 2, f"{text},{text}", f"[{text}]", repr(line))
         return self.mostly(self.mostly(text, f" {text}\r\n", share=0.05), *damaged, share=0.08)
 
     def counter_messages(self):
         for offset in range(0, 4000, 2):
             time = self.time(POLL_START, 100)
             record = {"topic": self.choice(("pm.a", "pm b/ü%~")), "partition_no": self.randrange(3)}
-            record |= {"payload": self.payload(time), "arrived_at": time + timedelta(minutes=self.mostly(0, -20, 40, 70))}
+            record["payload"] = self.payload(time)
+            record["arrived_at"] = time + timedelta(minutes=self.mostly(0, -20, 40, 70))
             yield from (record | {"offset_no": offset + copy} for copy in range(self.mostly(1, 2)))
 
     def archive(self, time):
@@ -218,7 +221,8 @@ class _Maker(random.Random):
             return self.choice(("\n", "\r\n")).join(payloads).encode()
 
         inner = self.mostly(gzip.compress(lines(), mtime=0), b"not gzip", share=0.1)
-        members = [("a=b=R1.x.json", lines()), ("d=r2.gz", inner), ("__MACOSX/a.gz", b"x"), ("a.b=c/", b""), ("=.", b"")]
+        members = [("a=b=R1.x.json", lines()), ("d=r2.gz", inner)]
+        members += [("__MACOSX/a.gz", b"x"), ("a.b=c/", b""), ("=.", b"")]
         content = zipped(self.sample(members, 4))
         return self.mostly(content, b"", content[:-30], zipped([]))
 
@@ -234,7 +238,8 @@ class _Maker(random.Random):
     def pipe_export(self, time):
         def line():
             field = self.choice(("ES(NE)", "fec", "(Fec) ", "other", "()"))
-            node, port = self.spelled(self.choice(("(r1)", "r2"))), self.spelled(self.choice(("p1", "OM-1-C", "(OM-1-2)")))
+            node = self.spelled(self.choice(("(r1)", "r2")))
+            port = self.spelled(self.choice(("p1", "OM-1-C", "(OM-1-2)")))
             stamp = self.mostly(f"{time:%Y%m%d%H%M}" + self.choice(("", "59")), "pending", "202502300000", "2025010523")
             return ["1", 'a|"b"', field, "s", "R", node, port, stamp, self.cell()]
 
@@ -298,7 +303,8 @@ class _Maker(random.Random):
                 values = {code: self.cell() for code in self.sample(("1001", "1004", "1005", "1006", "105", "5003"), 5)}
                 if quiet and step < 0:
                     values |= {"1006": self.choice(("1", "2")), "105": "0.1"}
-                names = {key: self.spelled(f"{key} é") for key in metadata} | {"DL1": self.spelled(self.choice(REGIONS))}
+                names = {key: self.spelled(f"{key} é") for key in metadata}
+                names["DL1"] = self.spelled(self.choice(REGIONS))
                 off_grid = timedelta(seconds=self.mostly(0, 7, share=0.1))
                 yield scope | {
                     "nodename": node,
@@ -373,7 +379,8 @@ class _Maker(random.Random):
                 "kpi": [self.report_entry() for _ in range(self.randrange(5))],
             }
             kind = ("METRIC", "TREND", "EXCEPTION", "EXCEPTION", "metric")[report_id % 5]
-            yield scope | {"report_id": report_id - 1, "report_type": kind, "configuration": self.configuration(settings)}
+            report = {"report_id": report_id - 1, "report_type": kind}
+            yield scope | report | {"configuration": self.configuration(settings)}
 
     def alarm_key(self):
         rule = self.choice(("PA-0", "PA-2", "PA-5", "PA-7", "PA-10", None))

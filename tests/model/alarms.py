@@ -180,7 +180,8 @@ def on_demand_alarm_clear(net):
 def custom_area_alarm(net):
     for rule in net.rules("AREA"):
         members, listing = set(map(upper, rule.cells)), f"Custom Nodes: {'|'.join(rule.cells)}"[:500]
-        pooled = [item for item in net.readings if item.row.vendor == rule.vendor and upper(trim(item.row.host)) in members]
+        of_vendor = (item for item in net.readings if item.row.vendor == rule.vendor)
+        pooled = [item for item in of_vendor if upper(trim(item.row.host)) in members]
         for start, own in _breaching_periods(net, rule, rule.expression, pooled):
             hosts = len({upper(trim(item.row.host)) for item in own})
             yield rule.alert_id, start, "Custom", rule.severity, hosts, listing
@@ -243,7 +244,8 @@ def alarm_close_sweep(net):
         rule = rules.get(alarm.external_id)
         if rule and (alarm.alarm_status, alarm.sender_name) == ("OPEN", "PERFORMANCE_ALERT"):
             scope = columns(rule, "domain", "vendor", "technology", "datalevel", "frequency")
-            passes = _consistent(rule, net.histories.get((alarm.entity_id, *scope), {}), rule.closing.text, rule.opening)
+            history = net.histories.get((alarm.entity_id, *scope), {})
+            passes = _consistent(rule, history, rule.closing.text, rule.opening)
             later = [slot for slot in passes if alarm.change_time and slot > alarm.change_time]
             state = ("CLOSED", "CLEARED", min(later)) if later else ("OPEN", alarm.severity, alarm.closure_time)
             yield alarm.alarm_id, alarm.external_id, alarm.entity_id, *state
@@ -267,7 +269,8 @@ def stream_alarm_state(net):
 def fault_event_parse_stream(net):
     for row in _once(net):
         element = net.by_ne_id.get(upper(row.entity_id))
-        figures = dict(piece.strip().partition("=")[::2] for piece in reversed((row.additional_detail or "").split(",")))
+        pieces = (row.additional_detail or "").split(",")
+        figures = dict(piece.strip().partition("=")[::2] for piece in reversed(pieces))
         yield (
             *columns(row, "message_id", *_KEY, "received_at", "additional_detail"),
             *(row.event_time or row.received_at, "CLOSED" if _clears(row) else "OPEN"),

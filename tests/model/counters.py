@@ -41,9 +41,9 @@ def raw_landing_stream(net):
 
 
 def slot_bundle_stream(net):
-    sizes = (((row.topic, f"{floor(time, QUARTER):%Y%m%d%H%M}"), len(row.payload.encode())) for row, time in _timed(net))
-    for key, own in grouped(sizes).items():
-        yield *key, len(own), sum(own)
+    sizes = (((row.topic, floor(time, QUARTER)), len(row.payload.encode())) for row, time in _timed(net))
+    for (topic, quarter), own in grouped(sizes).items():
+        yield topic, f"{quarter:%Y%m%d%H%M}", len(own), sum(own)
 
 
 def stream_progress_audit(net):
@@ -187,7 +187,8 @@ def lake_completeness(net):
     for hour, slots in grouped((floor(slot, HOUR), slot) for slot in {slot for _, slot in loads}).items():
         for entity, element in net.elements.items():
             if element.ne_type in ("ROUTER", "INTERFACE", "PORT", "CELL"):
-                timely = [min(present(loads[entity, slot]), default=0) == slot for slot in slots if (entity, slot) in loads]
+                loaded = (slot for slot in slots if (entity, slot) in loads)
+                timely = [min(present(loads[entity, slot]), default=None) == slot for slot in loaded]
                 counts = timely.count(True), timely.count(False), len(slots) - len(timely)
                 yield entity, hour, element.vendor, f"{entity}{hour:%y%m%d%H}", *counts
 
@@ -219,7 +220,8 @@ def audit_file_count_upsert(net):
 
 
 def lake_five_to_fifteen(net):
-    keyed = (((item.entity, floor(item.slot, QUARTER), item.counter.counter_id), item) for item in net.readings_of("5 MIN"))
+    readings = net.readings_of("5 MIN")
+    keyed = (((item.entity, floor(item.slot, QUARTER), item.counter.counter_id), item) for item in readings)
     for key, own in grouped(keyed).items():
         value = combine(own[0].counter.time_aggregation, [item.value for item in own])
         yield *key, value, len(own), len({item.slot for item in own})

@@ -186,11 +186,12 @@ def metric_report(net):
 def exception_report(net):
     for report, row, key, values in _lines(net, "EXCEPTION"):
         if all(entry["kpicode"] in row.shown for entry in _conditions(report)):
-            verdicts = "".join(
-                str(int(_meets(entry, row.shown[entry["kpicode"]]))) + "|" * (upper(entry.get("logical_conditions")) == "OR")
-                for entry in _conditions(report)
-            )
-            if any("0" not in alternative for alternative in verdicts.rstrip("|").split("|")):
+            alternatives = [[]]
+            for entry in _conditions(report):
+                alternatives[-1].append(_meets(entry, row.shown[entry["kpicode"]]))
+                if upper(entry.get("logical_conditions")) == "OR":
+                    alternatives.append([])
+            if not alternatives[0] or any(verdicts and all(verdicts) for verdicts in alternatives):
                 yield *key, values
 
 
@@ -227,6 +228,10 @@ def rag_report(net):
                 yield *key, position, entry["kpicode"], value, next(iter(present(_colours(entry, value))), None)
 
 
+def _title(entry):
+    return trim(entry.get("headerName")) or trim(entry.get("kpiName")) or "N/A"
+
+
 def report_batch_run(net):
     """All columns but the path and size of the files."""
     readable = {report.report_id: report for report in net.reports}
@@ -234,10 +239,7 @@ def report_batch_run(net):
         if not (report := readable.get(report_id)):
             yield report_id, "FAILED", None, None, None, None
             continue
-        groups = grouped(
-            (trim(entry.get("kpigroup")) or "OTHER", trim(entry.get("headerName")) or trim(entry.get("kpiName")) or "N/A")
-            for entry in report.entries
-        )
+        groups = grouped((trim(entry.get("kpigroup")) or "OTHER", _title(entry)) for entry in report.entries)
         titles = [title for own in groups.values() for title in own]
         nodes = len({row.nodename for row in report.rows})
         yield report_id, "GENERATED", len(report.rows), nodes, titles, [key for key in groups for _ in groups[key]]

@@ -24,7 +24,8 @@ def tuples(frame):
 
 def evaluate(spark, expression, values, kind="string"):
     """An expression over the column ``x``, for each of the values."""
-    return [result for (result,) in tuples(small_frame(spark, ({"x": x} for x in values), f"x {kind}").selectExpr(expression))]
+    rows = small_frame(spark, ({"x": x} for x in values), f"x {kind}")
+    return [result for (result,) in tuples(rows.selectExpr(expression))]
 
 
 def table(spark, name, *rows):

@@ -21,10 +21,13 @@ def network(request):
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, network):
     groups = grouped(
-        ((row.vendor, row.datalevel, row.frequency, code), value) for row in network.store for code, value in row.values.items()
+        ((row.vendor, row.datalevel, row.frequency, code), value)
+        for row in network.store
+        for code, value in row.values.items()
     )
     estimates = tuples(approx_kpi_percentiles(spark, network.folder))
-    assert_same_rows([row[:7] for row in estimates], [(*key, len(own), min(own), max(own)) for key, own in groups.items()])
+    exact = [(*key, len(own), min(own), max(own)) for key, own in groups.items()]
+    assert_same_rows([row[:7] for row in estimates], exact)
     for row in estimates:
         values = sorted(groups[row[:4]])
         for fraction, estimate in zip((0.5, 0.95, 0.99), row[7:], strict=True):
@@ -47,7 +50,8 @@ def test_distinct_counts_are_within_five_percent(spark, network):
 
 
 def test_distinct_counts_hold_where_sketches_are_no_longer_exact(spark):
-    line = """format_string('{"name":"a","tags":{"agent_host":"h%d"},"fields":{"a":1},"timestamp":%d}', id % 60000, id)"""
+    template = '{"name":"a","tags":{"agent_host":"h%d"},"fields":{"a":1},"timestamp":%d}'
+    line = f"format_string('{template}', id % 60000, id)"
     records = spark.range(120_000).selectExpr("'pm' AS topic", f"{line} AS payload")
     overall = approx_reporting_entities(spark, Tables(spark, counter_messages=records)).where("period = 'ALL'").first()
     assert overall.host_estimate == pytest.approx(60_000, rel=0.05)
@@ -55,7 +59,10 @@ def test_distinct_counts_hold_where_sketches_are_no_longer_exact(spark):
 
 def _hourly_traffic(network):
     hourly = {key: history for key, history in network.histories.items() if key[-1] == "PERHOUR"}
-    return {key: {slot: row.values["1001"] for slot, row in own.items() if "1001" in row.values} for key, own in hourly.items()}
+    return {
+        key: {slot: row.values["1001"] for slot, row in history.items() if "1001" in row.values}
+        for key, history in hourly.items()
+    }
 
 
 def _training(values):

@@ -42,7 +42,8 @@ def test_any_text_survives_as_a_literal(spark, text):
 
 def test_slot_keys_must_be_real_times(spark):
     invalid = ["202502290000", "202412312400", "202412312360", "20241231234", " 202412312345", None]
-    assert evaluate(spark, compact_time("x"), ["202402292345", *invalid]) == [datetime(2024, 2, 29, 23, 45), *[None] * 6]
+    assert evaluate(spark, compact_time("x"), ["202402292345"]) == [datetime(2024, 2, 29, 23, 45)]
+    assert evaluate(spark, compact_time("x"), invalid) == [None] * len(invalid)
     assert evaluate(spark, compact_time("x", with_seconds=True), ["20241231235960"]) == [None]
 
 
@@ -75,13 +76,15 @@ def test_the_last_filled_attribute_wins(spark):
 
 def test_a_json_object_must_be_whole_and_alone(spark):
     # Made-up lines, most of them damaged on purpose.
-    lines = ['{"a": 1}', '{"a": "x"}', '{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}', '{"a": 1,', "[1]", "{'a': 1}"]
+    whole = '{"a": 1}'
+    lines = [whole, '{"a": "x"}', f"{whole} x", whole * 2, f"{whole},{whole}", '{"a": 1,', "[1]", "{'a': 1}"]
     parsed = json_object("x", "a bigint")
     assert evaluate(spark, f"IF({parsed} IS NULL, 'broken', string({parsed}.a))", lines) == ["1", None, *["broken"] * 6]
 
 
 def test_csv_quotes_cover_separators_and_line_ends_but_a_stray_one_spoils_one_line(spark):
     # A made-up file whose third record was cut inside its quotes.
-    content = '﻿a,"b,""c""",\r\n"x\ny",,z\n\n"cut\n"d, e",f'.encode()
+    content = '\N{BYTE ORDER MARK}a,"b,""c""",\r\n"x\ny",,z\n\n"cut\n"d, e",f'.encode()
     cells = f"transform({csv_lines('x', ',')}, line -> transform({csv_cells('line', ',')}, cell -> {unquoted('cell')}))"
-    assert evaluate(spark, cells, [content], "binary") == [[["a", 'b,"c"', ""], ["x\ny", "", "z"], ['"cut'], ["d, e", "f"]]]
+    expected = [["a", 'b,"c"', ""], ["x\ny", "", "z"], ['"cut'], ["d, e", "f"]]
+    assert evaluate(spark, cells, [content], "binary") == [expected]

@@ -27,7 +27,8 @@ def results(request, spark, network):
         result = JOBS[name](spark, network.folder)
         return tuples(result.drop("file_path", "file_size") if name == "report_batch_run" else result)
 
-    selected = {item.callspec.params["job"] for item in request.session.items if item.function is test_job_matches_model}
+    items = (item for item in request.session.items if item.function is test_job_matches_model)
+    selected = {item.callspec.params["job"] for item in items}
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in sorted(selected)}
         pool.shutdown(cancel_futures=True)

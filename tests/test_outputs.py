@@ -68,7 +68,8 @@ def test_trend_files_have_a_column_per_time_unless_that_is_too_wide(spark, sampl
             assert_same_rows(lines, [[*row[1:3], *_cells(row[5])] for row in rows])
         else:
             assert header == ["NODE", "KPI", "TIME", "VALUE"]
-            assert_same_rows([line[:2] + line[3:] for line in lines], [[*row[1:3], cell] for row in rows for cell in _cells(row[5])])
+            expected = [[*row[1:3], cell] for row in rows for cell in _cells(row[5])]
+            assert_same_rows([line[:2] + line[3:] for line in lines], expected)
     assert layouts == {True, False}
 
 
@@ -105,7 +106,8 @@ def test_a_long_report_is_cut_into_quoted_files(spark, tmp_path):
 
 
 def test_an_on_demand_report_without_data_is_empty(spark, sample_network, tmp_path):
-    report = on_demand_reports.on_demand_geo_report(spark, sample_network.folder, areas=["Atlantis"], out_dir=str(tmp_path))
+    options = {"areas": ["Atlantis"], "out_dir": str(tmp_path)}
+    report = on_demand_reports.on_demand_geo_report(spark, sample_network.folder, **options)
     assert report.isEmpty() and _csv(tmp_path) == (report.columns, [])
 
 
@@ -123,7 +125,8 @@ def test_a_summed_counter_has_one_total_at_any_level_and_frequency(spark, sample
 def test_a_report_on_daily_snapshots_equals_one_on_creation_dates(spark, sample_network, tmp_path):
     tables = Tables(spark, sample_network.folder)
     first_rows = ", ".join(str(element.element_id) for element in sample_network.elements.values())
-    inputs = Tables(spark, tables.folder, network_elements=tables.read("network_elements").where(f"element_id IN ({first_rows})"))
+    elements = tables.read("network_elements").where(f"element_id IN ({first_rows})")
+    inputs = Tables(spark, tables.folder, network_elements=elements)
     for day in {item.slot.date() for item in sample_network.readings}:
         element_snapshot_job(spark, inputs, day=day.isoformat(), out_dir=str(tmp_path))
     report = on_demand_reports.on_demand_geo_report(spark, inputs, snapshots=str(tmp_path / "element_snapshots"))
@@ -136,27 +139,34 @@ def test_a_custom_area_takes_a_long_member_list(spark, sample_network, tmp_path)
     report = on_demand_reports.on_demand_custom_area_report
     listed = tuples(report(spark, sample_network.folder, members=members, out_dir=str(tmp_path)))
     assert_same_rows(listed, tuples(report(spark, sample_network.folder, members=ring)))
-    assert_same_rows([line[:3] for line in _csv(tmp_path)[1]], [[f"{row[0]:%Y-%m-%d %H:%M}", "Custom", str(row[2])] for row in listed])
+    expected = [[f"{row[0]:%Y-%m-%d %H:%M}", "Custom", str(row[2])] for row in listed]
+    assert_same_rows([line[:3] for line in _csv(tmp_path)[1]], expected)
 
 
 def test_outgoing_messages_feed_the_alarm_table(spark, sample_network, tmp_path):
     raised = tuples(threshold_alarm_open(spark, sample_network.folder, out_dir=str(tmp_path)))
     payloads = [line for path in files_of(tmp_path / "outgoing") for line in path.read_text().splitlines()]
-    sent = [(item["alert_id"], item["nodename"], EPOCH + timedelta(milliseconds=item["event_time"])) for item in map(json.loads, payloads)]
+    sent = [
+        (message["alert_id"], message["nodename"], EPOCH + timedelta(milliseconds=message["event_time"]))
+        for message in map(json.loads, payloads)
+    ]
     assert_same_rows(sent, [row[:3] for row in raised])
-    records = table(spark, "counter_messages", *({"offset_no": at, "payload": text} for at, text in enumerate(payloads)))
+    positioned = ({"offset_no": offset, "payload": payload} for offset, payload in enumerate(payloads))
+    records = table(spark, "counter_messages", *positioned)
     alarms = alarm_upsert(spark, Tables(spark, alarms=table(spark, "alarms"), alarm_messages=decode_messages(records)))
     assert alarms.selectExpr("sum(occurrence)").first()[0] == len(raised)
 
 
 def test_published_store_rows_hold_the_hourly_kpis_and_can_be_alarmed_on(spark, sample_network):
     store = kpi_store_publish(spark, sample_network.folder)
-    rows = {row[:2]: row[2] for row in tuples(store.where("datalevel LIKE 'INTERFACE%'").select("nodename", "slot_ts", "kpijson"))}
+    interfaces = store.where("datalevel LIKE 'INTERFACE%'").select("nodename", "slot_ts", "kpijson")
+    rows = {row[:2]: row[2] for row in tuples(interfaces)}
     hourly = [row for row in EXPECTED["hourly_kpi_job"](sample_network) if (row[4], row[1]) in rows]
     assert len(hourly) == sum(code.isdigit() for values in rows.values() for code in values) > 0
     assert all(float(rows[row[4], row[1]][row[2]]) == pytest.approx(row[5], abs=1e-4) for row in hourly)
     assert all(values.get("G01") == values.get("1001") for values in rows.values())
-    traffic = dict(tuples(store.selectExpr("datalevel", "double(kpijson['1001']) AS traffic").groupBy("datalevel").sum()))
+    levels = store.selectExpr("datalevel", "double(kpijson['1001']) AS traffic")
+    traffic = dict(tuples(levels.groupBy("datalevel").sum()))
     assert traffic["L0_COMMON_IP"] == pytest.approx(traffic["INTERFACE_COMMON_IP"])
     assert not threshold_alarm_open(spark, Tables(spark, sample_network.folder, kpi_store=store)).isEmpty()
 

@@ -61,7 +61,8 @@ def test_a_stream_resumes_after_a_crash_and_takes_in_late_input(spark, awkward_n
 
 @pytest.mark.parametrize("job", ["stream_consistency_alarms", "stream_alarm_state", "stream_alarm_flood"])
 def test_a_horizon_beyond_the_disorder_changes_no_result(spark, awkward_network, job):
-    assert_same_rows(tuples(JOBS[job](spark, awkward_network.folder, horizon="100 days")), EXPECTED[job](awkward_network))
+    result = JOBS[job](spark, awkward_network.folder, horizon="100 days")
+    assert_same_rows(tuples(result), EXPECTED[job](awkward_network))
 
 
 def test_progress_is_logged_and_recorded_per_batch_and_a_rerun_adds_nothing(spark, awkward_network, tmp_path, caplog):
@@ -79,7 +80,7 @@ def test_late_samples_go_to_a_side_table(spark, awkward_network, tmp_path):
 
 
 def test_bundles_are_bounded_archives_that_the_archive_load_reads(spark, sample_network, tmp_path):
-    JOBS["slot_bundle_stream"](spark, sample_network.folder, lines_per_archive=100, out_dir=str(tmp_path))
+    JOBS["slot_bundle_stream"](spark, sample_network.folder, archive_size=100, out_dir=str(tmp_path))
     for path in files_of(tmp_path / "bundles"):
         with zipfile.ZipFile(path) as archive:
             assert archive.namelist() == [f"{path.parent.parent.name}{path.parent.name}.json"]
@@ -92,6 +93,7 @@ def test_bundles_are_bounded_archives_that_the_archive_load_reads(spark, sample_
 
 def test_a_given_streaming_frame_is_used_as_it_is(spark, awkward_network, tmp_path):
     Tables(spark, awkward_network.folder).read("alarm_messages").repartition(3).write.json(str(tmp_path / "in"))
-    stream = spark.readStream.schema(SCHEMAS["alarm_messages"]).option("maxFilesPerTrigger", 1).json(str(tmp_path / "in"))
+    reader = spark.readStream.schema(SCHEMAS["alarm_messages"]).option("maxFilesPerTrigger", 1)
+    stream = reader.json(str(tmp_path / "in"))
     floods = JOBS["stream_alarm_flood"](spark, Tables(spark, alarm_messages=stream))
     assert_same_rows(tuples(floods), EXPECTED["stream_alarm_flood"](awkward_network))

@@ -83,7 +83,8 @@ def test_a_real_folder_can_stand_in_for_the_landing_table(spark, tmp_path):
     # A made-up file that only claims to be an archive.
     (folder / "b.zip").write_bytes(b"PK")
     listing = landing_folder_listing(spark, Tables(spark, landing_files=read_landing_folder(spark, str(tmp_path))))
-    assert tuples(listing.select("vendor", "file_count", "unreadable_count", "json_entry_count")) == [("BIRCH", 2, 1, 2)]
+    counts = listing.select("vendor", "file_count", "unreadable_count", "json_entry_count")
+    assert tuples(counts) == [("BIRCH", 2, 1, 2)]
 
 
 def test_large_entries_are_inflated_in_blocks_without_cutting_a_line(spark, monkeypatch):
