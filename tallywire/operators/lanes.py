@@ -30,6 +30,8 @@ type Rule = Callable[[Counter], Aggregation]
 OVER_NODES: Rule = attrgetter("node_aggregation")
 OVER_TIME: Rule = attrgetter("time_aggregation")
 
+_FEEDS = "category string, field string, lane int, counter_id string, cumulative boolean, repeats_field boolean"
+
 
 @dataclass(frozen=True)
 class Lane:
@@ -102,10 +104,10 @@ class Lanes:
         counters = self.unpack(self.finish(periods, OVER_TIME), "value", "reading_count", *totals)
         return counters.where("reading_count > 0")
 
-    def frame(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Each counter's ``lane`` and some of its fields, for a broadcast. Their number was checked on loading.
+    def feeds(self, spark: SparkSession) -> DataFrame:
+        """Which ``category`` and ``field`` feed which ``lane``, for a broadcast. Their number was checked on loading.
 
-        ``repeats_field`` is true if the counter's field also feeds an earlier lane.
+        ``repeats_field`` is true if the field also feeds an earlier lane.
         """
         records, fed = [], set()
         for lane in self:
@@ -113,7 +115,7 @@ class Lanes:
                 source = (counter.category, counter.field)
                 records.append(vars(counter) | {"lane": lane.number, "repeats_field": source in fed})
                 fed.add(source)
-        return F.broadcast(small_frame(spark, records, f"category string, lane int, {schema}"))
+        return F.broadcast(small_frame(spark, records, _FEEDS))
 
     def unpack(self, rows: DataFrame, *figures: str) -> DataFrame:
         """One row per lane of each row, with its counter's ``counter_id`` and ``sequence_no`` and some figures."""

@@ -31,69 +31,69 @@ def numbered(fields: DataFrame, period: Period) -> DataFrame:
 
 
 def feed_counters(fields: DataFrame, lanes: Lanes, period: Period) -> DataFrame:
-    """One :func:`numbered` row per field and counter that it feeds, with the counter's ``lane``.
+    """One :func:`numbered` row per field and counter that it feeds, with its ``counter_id`` and ``lane``.
 
     A sample's first field stays even if it feeds nothing, and ``opens_sample`` marks one row of it.
     """
-    feeds = lanes.frame(fields.sparkSession, "field string, cumulative boolean, repeats_field boolean")
-    fed = fields.join(feeds, ["category", "field"], "left").where("lane IS NOT NULL OR field_no = 0")
-    return numbered(extend(fed, opens_sample="field_no = 0 AND repeats_field IS NOT TRUE"), period)
+    fed = fields.join(lanes.feeds(fields.sparkSession), ["category", "field"], "left")
+    kept = fed.where("lane IS NOT NULL OR field_no = 0")
+    return numbered(extend(kept, opens_sample="field_no = 0 AND repeats_field IS NOT TRUE"), period)
 
 
-def _has_deltas(lane: Lane) -> bool:
-    return any(counter.cumulative for counter in lane.counters)
+def with_next_slot(fed: DataFrame, period: Period) -> DataFrame:
+    """The fed rows, with ``own`` true, and a copy of each cumulative number in the following slot."""
+    copies = fed.selectExpr("*", "explode(IF(cumulative AND value IS NOT NULL, array(TRUE, FALSE), array(TRUE))) own")
+    return extend(copies, slot_ts=f"IF(own, slot_ts, {shifted('slot_ts', period.seconds)})")
 
 
-def sum_samples(fields: DataFrame, lanes: Lanes, period: Period, with_texts: bool = False) -> DataFrame:
-    """Reduce the samples of each :data:`SLOT_KEY` to sums and counts, from which :func:`slot_values` follow.
+def _mean(lane: Lane, origin: str = "own") -> str:
+    numbers = f"FILTER (WHERE lane = {lane.number} AND {origin})"
+    return f"try_divide(sum(value) {numbers}, count(value) {numbers})"
 
-    A row also has its ``sample_count`` and the time at which the first sample ``arrived_at``. With
-    texts, each lane keeps its latest ``text`` that is no number, on ties the greatest.
-    """
-    copies = feed_counters(fields, lanes, period).selectExpr(
-        "*", "explode(IF(cumulative AND value IS NOT NULL, array(TRUE, FALSE), array(TRUE))) AS own"
-    )
-    rows = extend(copies, slot_ts=f"IF(own, slot_ts, {shifted('slot_ts', period.seconds)})")
-    figures = {
-        "sample_count": "count_if(own AND opens_sample)",
-        "arrived_at": "min(arrived_at) FILTER (WHERE own)",
-        # An entity starts with its host. A length, unlike a text, can be aggregated in a hash table.
-        "host_length": "min(length(host)) FILTER (WHERE own AND opens_sample)",
-    }
-    for lane in lanes:
-        for prefix, origin in [("", "own"), ("previous_", "NOT own")] if _has_deltas(lane) else [("", "own")]:
-            figures[lane[f"{prefix}total"]] = f"sum(value) FILTER (WHERE lane = {lane.number} AND {origin})"
-            figures[lane[f"{prefix}readings"]] = f"count(value) FILTER (WHERE lane = {lane.number} AND {origin})"
-    if not with_texts:
-        return aggregate(rows, SLOT_KEY, **figures)
-    # For the same reason, texts first serve as keys. Only their few distinct values are then compared.
-    worded = extend(rows, word=WORD, word_lane="IF(value IS NULL, lane, NULL)")
-    words = aggregate(worded, [*SLOT_KEY, "word_lane", "word"], **figures, latest="max(sample_ts)")
-    latest = "(max(struct(latest, word)) FILTER (WHERE word IS NOT NULL AND word_lane = {})).word"
-    return merge_sums(words, **lanes.each(text=lambda lane: latest.format(lane.number)))
 
+def _change(lane: Lane) -> str:
+    has_deltas = any(counter.cumulative for counter in lane.counters)
+    return f"{_mean(lane)} - {_mean(lane, 'NOT own')}" if has_deltas else NO_NUMBER
 
-def merge_sums(sums: DataFrame, **more: str) -> DataFrame:
-    """Merge the :func:`sum_samples` rows of several parts of the input."""
-    additive = [name for name in sums.columns if name.endswith(("total", "readings", "sample_count"))]
-    merges = {name: f"sum({name})" for name in additive}
-    return aggregate(sums, SLOT_KEY, **merges, arrived_at="min(arrived_at)", host_length="min(host_length)", **more)
 
+def merge_samples(fields: DataFrame, lanes: Lanes, period: Period, with_texts: bool = False) -> DataFrame:
+    """Merge the samples of each :data:`SLOT_KEY`.
 
-def slot_mean(lane: Lane) -> str:
-    """The mean of a lane's numbers in a :func:`sum_samples` row."""
-    return f"try_divide({lane['total']}, {lane['readings']})"
+    A row has its ``host``, its ``sample_count`` and the time its first sample ``arrived_at``. A lane has
+    the ``mean`` of its ``readings`` numbers and, for a cumulative counter, the ``change`` since the slot
+    directly before. With texts it also has its latest ``text`` that is no number, on ties the greatest.
+    """
+    rows = with_next_slot(feed_counters(fields, lanes, period), period)
+    samples = {"sample_count": "count_if(own AND opens_sample)", "arrived_at": "min(arrived_at) FILTER (WHERE own)"}
+    figures = lanes.each(
+        mean=_mean, change=_change, readings=lambda lane: f"count(value) FILTER (WHERE lane = {lane.number} AND own)"
+    )
+    # An entity starts with its host. A length, unlike a text, can be aggregated in a hash table.
+    figures["host_length"] = "min(length(host)) FILTER (WHERE own AND opens_sample)"
+    if with_texts:
+        merged = _merge_with_texts(rows, lanes, samples, figures)
+    else:
+        merged = aggregate(rows, SLOT_KEY, **samples, **figures, **lanes.each(text=lambda _: NO_TEXT))
+    return extend(merged, host="left(entity, host_length)").drop("host_length")
 
 
-def slot_change(lane: Lane) -> str:
-    """For a cumulative counter, its mean less that of the slot directly before; null without either."""
-    if not _has_deltas(lane):
-        return NO_NUMBER
-    return f"({slot_mean(lane)} - try_divide({lane['previous_total']}, {lane['previous_readings']}))"
+def _merge_with_texts(rows: DataFrame, lanes: Lanes, samples: dict[str, str], figures: dict[str, str]) -> DataFrame:
+    """Texts first serve as keys, which keeps the large aggregation in a hash table and all numbers in one row."""
+    worded = extend(rows, word=WORD, word_lane="IF(value IS NULL, lane, NULL)")
+    words = aggregate(worded, [*SLOT_KEY, "word_lane", "word"], **samples, **figures, latest="max(sample_ts)")
+    latest_word = "(max(struct(latest, word)) FILTER (WHERE word IS NOT NULL AND word_lane = {})).word"
+    return aggregate(
+        words,
+        SLOT_KEY,
+        sample_count="sum(sample_count)",
+        arrived_at="min(arrived_at)",
+        **{name: f"max({name})" for name in figures},
+        **lanes.each(text=lambda lane: latest_word.format(lane.number)),
+    )
 
 
-def slot_values(sums: DataFrame, lanes: Lanes, keep_first: bool = False) -> DataFrame:
-    """Give each lane of :func:`sum_samples` its ``value`` or ``text`` and its ``change``, and rows their ``host``.
+def slot_values(merged: DataFrame, lanes: Lanes, keep_first: bool = False) -> DataFrame:
+    """Give each lane of :func:`merge_samples` either its ``value`` or its ``text``, as the lake stores them.
 
     A cumulative counter becomes its increase since the slot before. A decrease is a reset and gives
     nothing. Neither does a slot without a predecessor, unless ``keep_first`` lets it keep its
@@ -101,14 +101,13 @@ def slot_values(sums: DataFrame, lanes: Lanes, keep_first: bool = False) -> Data
     """
     results = {}
     for lane in lanes:
-        text = lane["text"] if lane["text"] in sums.columns else NO_TEXT
+        mean, change, text = lane["mean"], lane["change"], lane["text"]
         cumulative = lane.holds(attrgetter("cumulative"))
         counted = lane.holds(lambda counter: counter.node_aggregation is Aggregation.COUNT)
-        kept = f"(NOT {cumulative} OR coalesce({lane['change']} >= 0, {literal(keep_first)}))"
-        one = f"IF({lane['readings']} > 0 OR {text} IS NOT NULL, 1D, NULL)"
-        value = f"IF({counted}, {one}, coalesce({lane['change']}, {slot_mean(lane)}))"
-        results[lane["value"]] = f"IF({kept}, {value}, NULL)"
-        if text != NO_TEXT:
-            results[text] = f"IF({kept} AND NOT {counted} AND {lane['readings']} = 0, {text}, NULL)"
-    values = extend(extend(sums, host="left(entity, host_length)", **lanes.each(change=slot_change)), **results)
-    return where_once(values, any_of(f"{name} IS NOT NULL" for name in results))
+        dropped = f"{cumulative} AND NOT coalesce({change} >= 0, {literal(keep_first)})"
+        results[lane["value"]] = f"""CASE
+            WHEN {dropped} OR {mean} IS NULL AND {text} IS NULL THEN NULL
+            WHEN {counted} THEN 1D
+            ELSE coalesce({change}, {mean}) END"""
+        results[text] = f"IF({dropped} OR {counted} OR {mean} IS NOT NULL, NULL, {text})"
+    return where_once(extend(merged, **results), any_of(f"{name} IS NOT NULL" for name in results))

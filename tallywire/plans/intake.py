@@ -9,7 +9,7 @@ from tallywire.functions.periods import Period, date_key, hour_key
 from tallywire.functions.sql import literal
 from tallywire.functions.text import canonical, sorted_list
 from tallywire.operators.lanes import Lanes
-from tallywire.operators.slot_values import WORD, numbered, slot_change, sum_samples
+from tallywire.operators.slot_values import WORD, merge_samples, numbered
 from tallywire.session import output_folder
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.archives import IS_ARCHIVE, with_entries
@@ -57,10 +57,9 @@ def counter_reset_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show per entity and cumulative counter how many five-minute deltas were lost to gaps and to resets."""
     tables = open_tables(spark, inputs)
     lanes = Lanes(Counters.load(tables).where(lambda counter: counter.cumulative))
-    sums = sum_samples(sample_fields(samples(tables.spread("counter_messages"))), lanes, Period.FIVE_MINUTES)
-    slots = lanes.unpack(extend(sums, **lanes.each(change=slot_change)), "readings", "change")
+    merged = merge_samples(sample_fields(samples(tables.spread("counter_messages"))), lanes, Period.FIVE_MINUTES)
     return aggregate(
-        slots.where("readings > 0"),
+        lanes.unpack(merged, "readings", "change").where("readings > 0"),
         ["entity", "counter_id"],
         slot_count="count(*)",
         gap_count="count_if(change IS NULL)",

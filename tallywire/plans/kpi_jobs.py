@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, first_row, project
 from tallywire.functions.packed import attribute_map
-from tallywire.functions.periods import ALL_TIME, Period, TimeRange, date_key
+from tallywire.functions.periods import Period, TimeRange, date_key
 from tallywire.functions.sql import literal
 from tallywire.functions.text import is_filled
 from tallywire.operators.kpis import Kpis
 from tallywire.operators.lanes import Lanes
 from tallywire.operators.rollup import at_levels, over_time, per_level, per_period, per_slot
-from tallywire.operators.slot_values import slot_values, sum_samples
+from tallywire.operators.slot_values import merge_samples, slot_values
 from tallywire.plans.audit import record_integrity
 from tallywire.plans.kpi_steps import (
     evaluate_for_elements,
@@ -42,15 +42,14 @@ from tallywire.sources.landing import landed_fields, raw_file_counts
 from tallywire.sources.tables import Inputs, Tables, open_tables
 
 
-def _store(maps: DataFrame, keys: Sequence[str], period: Period, path: str, slots: TimeRange = ALL_TIME) -> DataFrame:
-    """Upsert ``kpis`` maps by key and ``period_start``, and read the range back with one row per KPI.
+def _store(maps: DataFrame, keys: Sequence[str], period: Period, path: str) -> DataFrame:
+    """Upsert ``kpis`` maps by key and ``period_start``, and read their periods back with one row per KPI.
 
     Each period has its own folder, so a run rewrites only the periods it computed. A map without
     values is stored too, because it must replace the figures of an earlier run.
     """
     table = FolderTable.like(maps, path, {"period_key": period.key("period_start")})
-    table.upsert(maps, [*keys, "period_start"])
-    return _per_kpi(table.read().where(slots.contains("period_start")), "kpis")
+    return _per_kpi(table.read_folders(table.upsert(maps, [*keys, "period_start"])), "kpis")
 
 
 def _per_kpi(rows: DataFrame, value_map: str) -> DataFrame:
@@ -82,17 +81,17 @@ def quarter_hour_kpi_job(
     kpis = load_kpis(tables)
     lanes = Lanes(kpis.catalog.numeric())
     placed = measured_elements(tables, parents=True).select(*PLACE, "vendor", "ne_name", "ne_type", "attributes")
-    polled = sum_samples(polled_fields(tables, period, slots), lanes, period).where(slots.contains("slot_ts"))
+    polled = merge_samples(polled_fields(tables, period, slots), lanes, period).where(slots.contains("slot_ts"))
     shared = (kpis.with_attributes(placed.where(of_vendor)), polled)
-    elements, sums = run_together(spark, [partial(materialize, rows) for rows in shared])
-    values = slot_values(sums, lanes).join(tables.lookup(elements), "entity")
+    elements, merged = run_together(spark, [partial(materialize, rows) for rows in shared])
+    values = slot_values(merged, lanes).join(tables.lookup(elements), "entity")
     maps = _maps_at_all_levels(lanes.side_by_side(values, kpis.counters), tables.lookup(elements), kpis)
     stored, *_ = run_together(
         spark,
         [
-            partial(_store, maps, ["vendor", "level", "node"], period, f"{out}/kpis_quarter_hourly", slots),
+            partial(_store, maps, ["vendor", "level", "node"], period, f"{out}/kpis_quarter_hourly"),
             partial(write_lake, values, lanes, period, out),
-            partial(_track_deliveries, sums.where("sample_count > 0"), elements, out),
+            partial(_track_deliveries, merged.where("sample_count > 0"), elements, out),
         ],
     )
     return stored.where(of_vendor).selectExpr("vendor", "level", "node", "period_start AS slot_ts", "kpi_code", "value")
@@ -135,7 +134,7 @@ def five_minute_kpi_job(
     kpis, slots = load_kpis(tables), TimeRange.of(start, end).whole(period)
     counters = per_period(lake_counters(tables, kpis, slots, period), kpis.counters, ["entity"], period)
     path = f"{output_folder(spark, out_dir)}/kpis_five_minutes"
-    stored = _store(_element_maps(counters, tables, kpis), ["entity"], period, path, slots)
+    stored = _store(_element_maps(counters, tables, kpis), ["entity"], period, path)
     return stored.selectExpr("entity", "period_start AS slot_ts", "kpi_code", "vendor", "ne_id", "value")
 
 
@@ -147,7 +146,7 @@ def hourly_kpi_job(
     kpis, slots = load_kpis(tables), TimeRange.of(start, end).whole(period)
     hours = per_period(lake_counters(tables, kpis, slots), kpis.counters, ["entity"], period)
     path = f"{output_folder(spark, out_dir)}/kpis_hourly"
-    stored = _store(_element_maps(hours, tables, kpis), ["entity"], period, path, slots)
+    stored = _store(_element_maps(hours, tables, kpis), ["entity"], period, path)
     return stored.selectExpr("entity", "period_start AS hour_ts", "kpi_code", "vendor", "ne_id", "value")
 
 
@@ -162,7 +161,7 @@ def daily_kpi_job(
     nodes = per_level(rows, kpis.counters, ["vendor"], levels("PARENT", "L4", "L3", "L2", "L1", "L0"))
     days = kpis.evaluate(over_time(nodes, kpis.counters, keys, period))
     maps = project(days, *keys, "period_start", kpis=kpis.value_map())
-    stored = _store(maps, keys, period, f"{output_folder(spark, out_dir)}/kpis_daily", slots)
+    stored = _store(maps, keys, period, f"{output_folder(spark, out_dir)}/kpis_daily")
     return stored.selectExpr(*keys, "to_date(period_start) AS day", "kpi_code", "value")
 
 
@@ -177,10 +176,9 @@ def weekly_monthly_kpi_job(
     maps = materialize(_element_maps(counters, tables, kpis, "frequency"))
 
     def store(period: Period) -> DataFrame:
-        wanted = slots.whole(period)
-        own = maps.where(f"frequency = '{period.frequency}' AND {wanted.contains('period_start')}")
+        own = maps.where(f"frequency = '{period.frequency}' AND {slots.whole(period).contains('period_start')}")
         return project(
-            _store(own, ["entity"], period, f"{out}/kpis_{period.job_type.lower()}", wanted),
+            _store(own, ["entity"], period, f"{out}/kpis_{period.job_type.lower()}"),
             job_type=literal(period.job_type),
             entity="entity",
             period_start="to_date(period_start)",

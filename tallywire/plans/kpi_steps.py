@@ -12,7 +12,7 @@ from tallywire.operators.kpis import Kpis
 from tallywire.operators.lanes import Lanes
 from tallywire.operators.readings import counter_columns, measured_rows
 from tallywire.operators.rollup import per_period, per_slot, period_of_slot
-from tallywire.operators.slot_values import slot_values, sum_samples
+from tallywire.operators.slot_values import merge_samples, slot_values
 from tallywire.session import run_together
 from tallywire.sources.counters import Counters
 from tallywire.sources.formulas import Formulas
@@ -38,7 +38,7 @@ def lake_counters(
 def slot_counters(fields: DataFrame, kpis: Kpis) -> DataFrame:
     """One row per entity and quarter-hour with any slot value, and a column for each counter the KPIs need."""
     lanes = Lanes(kpis.catalog.numeric())
-    values = slot_values(sum_samples(fields, lanes, Period.QUARTER_HOUR), lanes)
+    values = slot_values(merge_samples(fields, lanes, Period.QUARTER_HOUR), lanes)
     return per_slot(lanes.side_by_side(values, kpis.counters), kpis.counters, ["entity"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywire.frames import aggregate, project
 from tallywire.functions.periods import Period, TimeRange, slot_key
 from tallywire.operators.lanes import Lanes
-from tallywire.operators.slot_values import numbered, slot_values, sum_samples
+from tallywire.operators.slot_values import merge_samples, numbered, slot_values
 from tallywire.session import materialize, output_folder
 from tallywire.sinks.lake import write_by_slot, write_lake
 from tallywire.sources.counters import Counters
@@ -29,19 +29,19 @@ def _load(values: DataFrame, tables: Tables, lanes: Lanes, period: Period, out_d
     """Store the slot values of the entities that are in the inventory, and return them with a row per counter."""
     known = materialize(values.join(elements_by_entity(tables).select("entity", "ne_id", "vendor"), "entity"))
     write_lake(known, lanes, period, output_folder(tables.spark, out_dir))
-    figures = [name for name in ("value", "text") if next(iter(lanes))[name] in known.columns]
-    return lanes.unpack(known, "readings", "change", *figures).dropna("all", subset=figures)
+    return lanes.unpack(known, "value", "text", "readings", "change").where("value IS NOT NULL OR text IS NOT NULL")
 
 
 def _load_polls(tables: Tables, period: Period, slots: TimeRange, out_dir: str | None, keep_first: bool) -> DataFrame:
     lanes, slots = Lanes(Counters.load(tables)), slots.whole(period)
-    sums = sum_samples(polled_fields(tables, period, slots), lanes, period, with_texts=True)
-    return _load(slot_values(sums.where(slots.contains("slot_ts")), lanes, keep_first), tables, lanes, period, out_dir)
+    merged = merge_samples(polled_fields(tables, period, slots), lanes, period, with_texts=True)
+    values = slot_values(merged.where(slots.contains("slot_ts")), lanes, keep_first)
+    return _load(values, tables, lanes, period, out_dir)
 
 
 def _load_files(fields: DataFrame, tables: Tables, out_dir: str | None) -> DataFrame:
     lanes, period = Lanes(Counters.load(tables).numeric()), Period.QUARTER_HOUR
-    return _load(slot_values(sum_samples(fields, lanes, period), lanes), tables, lanes, period, out_dir)
+    return _load(slot_values(merge_samples(fields, lanes, period), lanes), tables, lanes, period, out_dir)
 
 
 def quarter_hour_lake_load(

@@ -44,6 +44,14 @@ SESSION_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# A cluster's stream state can outgrow the executors' memory, so there it is kept on disk.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(app_name: str = "tallywire", master: str | None = None, **settings: str) -> SparkSession:
     """Start or reuse a session that is ready for the jobs."""
@@ -54,10 +62,8 @@ def build_session(app_name: str = "tallywire", master: str | None = None, **sett
 def prepare(spark: SparkSession) -> SparkSession:
     """Put the session on UTC, in which all slots are defined, and fill in the tuning defaults."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = dict(SESSION_DEFAULTS)
-    if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
+    local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (SESSION_DEFAULTS | (local_defaults if _is_local(spark) else CLUSTER_DEFAULTS)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

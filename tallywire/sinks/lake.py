@@ -37,10 +37,10 @@ def write_lake(values: DataFrame, lanes: Lanes, period: Period, out_dir: str) ->
     """
     texts: dict[int | None, dict] = defaultdict(dict)
     for lane in lanes:
-        word = lane["text"] if lane["text"] in values.columns else NO_TEXT
+        text = f"coalesce(string({lane['value']}), {lane['text']})"
         for counter in lane.counters:
             if counter.field:
-                texts[counter.sequence_no].setdefault(counter.category, f"coalesce(string({lane['value']}), {word})")
+                texts[counter.sequence_no].setdefault(counter.category, text)
     width = max([LAKE_WIDTH, *filter(None, texts)])
     rows = extend(values, **{f"c{cell}": choose("category", texts[cell], NO_TEXT) for cell in range(1, width + 1)})
     headed = extend(

@@ -14,6 +14,7 @@ from tallywire.functions.sql import all_of, literal
 from tallywire.session import collect_bounded, empty_frame, materialize
 from tallywire.storage import exists, mark
 
+_ALL_FOLDERS = ""
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _PLAIN_FOLDER = literal(r"^[A-Za-z0-9][A-Za-z0-9 _.-]*\z")
 
@@ -56,11 +57,16 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
-        return self._read([self.path])
+        return self.read_folders([_ALL_FOLDERS])
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders, without listing the others."""
-        return self._read([f"{self.path}/{folder}" for folder in folders])
+        paths = [f"{self.path}/{folder}" for folder in folders if self.has_folder(folder)]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        derived = [StructField(name, StringType()) for name in self.folders if name not in self.schema.names]
+        rows = self.spark.read.load(paths, self.file_format, StructType([*self.schema, *derived]), basePath=self.path)
+        return extend(rows, **{name: _decoded(name) for name in self.folders}).select(*self.schema.names)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that these rows belong in."""
@@ -76,15 +82,18 @@ class FolderTable:
         """Replace the whole table."""
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Write rows in place of those with the same key, rewriting only their folders.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Write rows in place of those with the same key, and return the folders that this rewrote.
 
         A key must always belong in the same folder.
         """
-        if self.exists():
-            rows = materialize(rows)
-            rows = overlay(self.read_folders(self.folders_of(rows)), rows, keys)
-        self.replace_folders(rows)
+        if not self.exists():
+            self.replace_folders(rows)
+            return [_ALL_FOLDERS]
+        rows = materialize(rows)
+        folders = self.folders_of(rows)
+        self.replace_folders(overlay(self.read_folders(folders), rows, keys))
+        return folders
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small folder one file and shares a large one among many tasks."""
@@ -92,15 +101,6 @@ class FolderTable:
         named = extend(placed, **{name: _encoded(name) for name in self.folders})
         return named.write.format(self.file_format).partitionBy(*self.folders)
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        present = [path for path in paths if exists(self.spark, path)]
-        derived = [StructField(name, StringType()) for name in self.folders if name not in self.schema.names]
-        stored = StructType([*self.schema, *derived]).toNullable()
-        if not present:
-            return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.load(present, self.file_format, stored, basePath=self.path)
-        return extend(rows, **{name: _decoded(name) for name in self.folders}).select(*self.schema.names)
-
 
 def overlay(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows, with the changed ones added or put in their place. A null key matches a null key."""

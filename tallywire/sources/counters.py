@@ -26,7 +26,11 @@ class Gate:
 
 @dataclass(frozen=True)
 class Counter:
-    """One catalog entry. ``category`` and ``field`` are upper-cased; ``column`` names it in wide frames."""
+    """One catalog entry, with ``category`` and ``field`` upper-cased.
+
+    ``column`` names it in frames with a column per counter. It depends on the id alone, whatever
+    characters that has, so stored columns keep their meaning when the catalog changes.
+    """
 
     counter_id: str
     column: str

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, project
+from tallywire.functions.aggregation import Part
+from tallywire.functions.numbers import NO_NUMBER
 from tallywire.functions.periods import Period, shifted
-from tallywire.operators.lanes import OVER_TIME, Lanes
+from tallywire.functions.sql import choose
+from tallywire.operators.lanes import Lanes
 from tallywire.operators.readings import counter_columns, measured_rows
 from tallywire.operators.rollup import node_parts, node_results, over_time
-from tallywire.operators.slot_values import SLOT_KEY, feed_counters, merge_sums, slot_change, sum_samples
+from tallywire.operators.slot_values import feed_counters, with_next_slot
 from tallywire.plans.kpi_steps import load_kpis
 from tallywire.session import materialize, reused
 from tallywire.sinks.tables import FolderTable
@@ -21,9 +24,14 @@ from tallywire.sources.tables import Inputs
 from tallywire.streaming.journal import HourlyJournal
 from tallywire.streaming.runner import StreamJob
 
+# Journals name counters by id and not by lane, so that they stay valid when the catalog changes.
 _KEY = ("entity", "slot_ts", "counter_id")
 
 
+def _counter_numbers(polls: DataFrame, counters: Counters, period: Period) -> DataFrame:
+    return feed_counters(sample_fields(polls), Lanes(counters), period).dropna(subset=["counter_id", "value"])
+
+
 def stream_slot_rollup(
     spark: SparkSession,
     inputs: Inputs,
@@ -38,19 +46,17 @@ def stream_slot_rollup(
     other records of earlier batches.
     """
     job, period = StreamJob.open("slot_rollup", spark, inputs, out_dir, interval), Period.QUARTER_HOUR
-    lanes = Lanes(Counters.load(job.tables).numeric().where(lambda counter: not counter.cumulative))
+    gauges = Counters.load(job.tables).numeric().where(lambda counter: not counter.cumulative)
     is_late = f"arrived_at > {shifted(period.start('sample_ts'), period.seconds + grace_minutes * 60)}"
     polls = samples(job.read("counter_messages")).drop("payload", "message_key")
 
     def summarize(rows: DataFrame) -> DataFrame:
-        fed = feed_counters(sample_fields(rows.where(f"NOT {is_late}")), lanes, period)
-        values = extend(fed, **lanes.each(value=lambda lane: f"IF(lane = {lane.number}, value, NULL)"))
-        return aggregate(values, SLOT_KEY, **lanes.partial(OVER_TIME))
+        numbers = _counter_numbers(rows.where(f"NOT {is_late}"), gauges, period)
+        return aggregate(numbers, _KEY, **{part.column(): part.of("value") for part in Part})
 
     def finish(partials: DataFrame) -> DataFrame:
-        slots = lanes.finish(aggregate(partials, SLOT_KEY, **lanes.merged(OVER_TIME)), OVER_TIME)
-        counters = lanes.unpack(slots, "value", "readings").where("readings > 0")
-        return project(counters, *_KEY, "value", value_count="readings")
+        rules = {counter.counter_id: counter.time_aggregation.merged() for counter in gauges}
+        return aggregate(partials, _KEY, value=choose("counter_id", rules, NO_NUMBER), value_count="sum(readings)")
 
     journal = HourlyJournal(summarize(polls), finish, f"{job.out}/gauge_counters")
     late_samples = FolderTable.like(extend(polls, batch="''"), f"{job.out}/late_samples", {"batch": "batch"})
@@ -69,16 +75,24 @@ def stream_counter_delta(
 ) -> DataFrame:
     """Turn cumulative counters into five-minute deltas. A late sample corrects its own slot and the next."""
     job, period = StreamJob.open("counter_delta", spark, inputs, out_dir, interval), Period.FIVE_MINUTES
-    lanes = Lanes(Counters.load(job.tables).where(lambda counter: counter.cumulative))
+    cumulative = Counters.load(job.tables).where(lambda counter: counter.cumulative)
     polls = samples(job.read("counter_messages", "payload", "arrived_at")).drop("payload")
 
     def summarize(rows: DataFrame) -> DataFrame:
-        return sum_samples(sample_fields(rows), lanes, period)
+        return aggregate(
+            with_next_slot(_counter_numbers(rows, cumulative, period), period),
+            _KEY,
+            total="sum(value) FILTER (WHERE own)",
+            readings="count_if(own)",
+            previous_total="sum(value) FILTER (WHERE NOT own)",
+            previous_readings="count_if(NOT own)",
+        )
 
     def finish(partials: DataFrame) -> DataFrame:
         """A reset stays in the table without a delta, to replace a delta that it has made void."""
-        changes = lanes.unpack(extend(merge_sums(partials), **lanes.each(change=slot_change)), "change")
-        return project(changes.where("change IS NOT NULL"), *_KEY, delta="IF(change >= 0, change, NULL)")
+        change = "try_divide(sum(total), sum(readings)) - try_divide(sum(previous_total), sum(previous_readings))"
+        changes = aggregate(partials, _KEY, delta=change).where("delta IS NOT NULL")
+        return extend(changes, delta="IF(delta >= 0, delta, NULL)")
 
     journal = HourlyJournal(summarize(polls), finish, f"{job.out}/counter_deltas")
     job.for_each_batch(polls, lambda batch, batch_id: journal.add(summarize(batch), batch_id))

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallywire.cli import all_jobs
 from tallywire.plans.loads import archive_counter_load
+from tallywire.session import CLUSTER_DEFAULTS
 from tallywire.sources.landing import read_landing_folder
 from tallywire.sources.schemas import SCHEMAS
 from tallywire.sources.tables import Tables
 from tallywire.streaming.runner import StreamJob
 from tests.model import EXPECTED
-from tests.support import assert_same_rows, files_of, tuples
+from tests.support import assert_same_rows, files_of, table, tuples
 
 JOBS = all_jobs()
 STREAMED_TABLES = {
@@ -59,8 +60,17 @@ def test_a_stream_resumes_after_a_crash_and_takes_in_late_input(spark, awkward_n
     assert_same_rows(tuples(resumed), EXPECTED[job](awkward_network))
 
 
+@pytest.fixture
+def cluster_settings(spark):
+    for key, value in CLUSTER_DEFAULTS.items():
+        spark.conf.set(key, value)
+    yield
+    for key in CLUSTER_DEFAULTS:
+        spark.conf.unset(key)
+
+
 @pytest.mark.parametrize("job", ["stream_consistency_alarms", "stream_alarm_state", "stream_alarm_flood"])
-def test_a_horizon_beyond_the_disorder_changes_no_result(spark, awkward_network, job):
+def test_state_on_disk_and_a_wide_horizon_change_no_result(spark, awkward_network, cluster_settings, job):
     result = JOBS[job](spark, awkward_network.folder, horizon="100 days")
     assert_same_rows(tuples(result), EXPECTED[job](awkward_network))
 
@@ -74,6 +84,17 @@ def test_progress_is_logged_and_recorded_per_batch_and_a_rerun_adds_nothing(spar
     assert all(word in caplog.text for word in ("started", "in batch 1", "ended"))
 
 
+@pytest.mark.parametrize("job", ["stream_slot_rollup", "stream_counter_delta"])
+def test_a_new_counter_in_the_catalog_does_not_disturb_a_resumed_stream(spark, awkward_network, tmp_path, job):
+    stored = Tables(spark, awkward_network.folder)
+    catalog, folder = stored.read("counter_catalog"), str(tmp_path / "counter_messages.parquet")
+    added = ({"counter_id": f"0{delta}", "category": "INTERFACE", "is_delta": delta} for delta in (True, False))
+    for half, counters in ((0, catalog), (1, catalog.union(table(spark, "counter_catalog", *added)))):
+        stored.read("counter_messages").where(f"partition_no % 2 = {half}").write.parquet(folder, mode="append")
+        result = JOBS[job](spark, Tables(spark, str(tmp_path), counter_catalog=counters), out_dir=str(tmp_path / "out"))
+    assert_same_rows(tuples(result), EXPECTED[job](awkward_network))
+
+
 def test_late_samples_go_to_a_side_table(spark, awkward_network, tmp_path):
     JOBS["stream_slot_rollup"](spark, awkward_network.folder, grace_minutes=-60, out_dir=str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "late_samples")).count() == len(awkward_network.samples)
