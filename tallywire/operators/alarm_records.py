@@ -11,11 +11,7 @@ from tallywire.sources.rules import Rules
 from tallywire.sources.schemas import FEED
 
 
-def raise_records(findings: DataFrame, rules: Rules) -> DataFrame:
-    """Complete rows with an ``alert_id``, an entity and an ``event_time`` by what their rule says.
-
-    Unless the rows name a ``subentity``, it is the rule's level.
-    """
+def _with_rule(findings: DataFrame, rules: Rules) -> DataFrame:
     about_rule = rules.frame(
         *("alarm_code", "alarm_name", "severity", "classification", "service_affecting", *FEED),
         "expression AS probable_cause",
@@ -25,6 +21,14 @@ def raise_records(findings: DataFrame, rules: Rules) -> DataFrame:
     return extend(described, external_id="alert_id", sender_name=literal(PERFORMANCE_SENDER))
 
 
+def raise_records(findings: DataFrame, rules: Rules) -> DataFrame:
+    """Complete rows with an ``alert_id``, an entity and an ``event_time`` by their rule and an ``open_time``.
+
+    Unless the rows name a ``subentity``, it is the rule's level.
+    """
+    return extend(_with_rule(findings, rules), open_time="event_time")
+
+
 def clear_records(findings: DataFrame, rules: Rules) -> DataFrame:
-    """:func:`raise_records` with the severity that clears."""
-    return extend(raise_records(findings, rules), severity=literal(CLEARED))
+    """Like :func:`raise_records`, but with a ``clear_time`` and the severity that clears."""
+    return extend(_with_rule(findings, rules), clear_time="event_time", severity=literal(CLEARED))

@@ -79,8 +79,8 @@ def on_demand_alarm_open(spark: SparkSession, inputs: Inputs, *, out_dir: str |
     tables = open_tables(spark, inputs)
     rules = Rules.load(tables, LAKE, STATIC)
     sent = publish(raise_records(_element_findings(tables, rules, rules.opening()), rules), out_dir, "element_raises")
-    return sent.selectExpr(
-        *("alert_id", "entity", "event_time AS open_time", "entity_id", "entity_name", "subentity"),
+    return sent.select(
+        *("alert_id", "entity", "open_time", "entity_id", "entity_name", "subentity"),
         *("severity", "l1", "latitude", "longitude"),
     )
 
@@ -90,9 +90,8 @@ def on_demand_alarm_clear(spark: SparkSession, inputs: Inputs, *, out_dir: str |
     tables = open_tables(spark, inputs)
     rules = Rules.load(tables, LAKE, STATIC)
     sent = publish(clear_records(_element_findings(tables, rules, rules.closing()), rules), out_dir, "element_clears")
-    return sent.selectExpr(
-        *("alert_id", "entity", "event_time AS clear_time", "entity_id", "entity_name", "subentity"),
-        *("alarm_code", "severity"),
+    return sent.select(
+        "alert_id", "entity", "clear_time", "entity_id", "entity_name", "subentity", "alarm_code", "severity"
     )
 
 
@@ -115,8 +114,8 @@ def custom_area_alarm(spark: SparkSession, inputs: Inputs, *, out_dir: str | Non
         entity_name=literal(CUSTOM_AREA),
         additional_detail="member_text",
     )
-    return publish(raise_records(findings, rules), out_dir, "area_raises").selectExpr(
-        "alert_id", "event_time AS open_time", "entity_id", "severity", "host_count", "member_text"
+    return publish(raise_records(findings, rules), out_dir, "area_raises").select(
+        "alert_id", "open_time", "entity_id", "severity", "host_count", "member_text"
     )
 
 

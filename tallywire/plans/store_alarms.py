@@ -58,8 +58,8 @@ def threshold_alarm_open(
     rules = Rules.load(tables, STORE, STATIC)
     rows = consistent_rows(_store_with_history(tables, rules, rules.opening(), slots), rules, breach=rules.opening())
     records = raise_records(_findings(rows, slots, "breach_count"), rules)
-    return publish(records, out_dir, "threshold_raises").selectExpr(
-        "alert_id", "nodename", "event_time AS open_time", "alarm_code", "severity", "entity_id", "breach_count"
+    return publish(records, out_dir, "threshold_raises").select(
+        "alert_id", "nodename", "open_time", "alarm_code", "severity", "entity_id", "breach_count"
     )
 
 
@@ -71,8 +71,8 @@ def threshold_alarm_clear(
     rules = Rules.load(tables, STORE, STATIC)
     rows = consistent_rows(_store_with_history(tables, rules, rules.closing(), slots), rules, passed=rules.closing())
     records = clear_records(_findings(rows, slots, "passed_count AS pass_count"), rules)
-    return publish(records, out_dir, "threshold_clears").selectExpr(
-        "alert_id", "nodename", "event_time AS clear_time", "alarm_code", "severity", "entity_id", "pass_count"
+    return publish(records, out_dir, "threshold_clears").select(
+        "alert_id", "nodename", "clear_time", "alarm_code", "severity", "entity_id", "pass_count"
     )
 
 
@@ -84,7 +84,7 @@ def trend_alarm_open(
     rules = Rules.load(tables, STORE, TREND)
     rows = trending_rows(_store_with_history(tables, rules, rules.opening(), slots), rules, rules.opening())
     sent = publish(raise_records(_trend_findings(rows, slots), rules), out_dir, "trend_raises")
-    return sent.selectExpr("alert_id", "nodename", "event_time AS open_time", "severity", *_FIRST_TERM)
+    return sent.select("alert_id", "nodename", "open_time", "severity", *_FIRST_TERM)
 
 
 def trend_alarm_clear(
@@ -95,7 +95,7 @@ def trend_alarm_clear(
     rules = Rules.load(tables, STORE, TREND)
     rows = trending_rows(_store_with_history(tables, rules, rules.closing(), slots), rules, rules.closing())
     sent = publish(clear_records(_trend_findings(rows, slots), rules), out_dir, "trend_clears")
-    return sent.selectExpr("alert_id", "nodename", "event_time AS clear_time", "severity", *_FIRST_TERM)
+    return sent.select("alert_id", "nodename", "clear_time", "severity", *_FIRST_TERM)
 
 
 def _labelled_codes(tables: Tables, rules: Rules) -> DataFrame:
@@ -124,8 +124,8 @@ def alarm_record_build(spark: SparkSession, inputs: Inputs, *, out_dir: str | No
         additional_detail=f"array_join(transform(terms, term -> concat(term.label, '=', {shown})), ', ')",
     )
     located = with_element_details(findings, tables, "nodename", "latitude", "longitude")
-    return publish(raise_records(located, rules), out_dir, "alarm_records").selectExpr(
-        *("alert_id", "nodename", "event_time AS open_time", "subentity", "entity_name", "l1", "l2"),
+    return publish(raise_records(located, rules), out_dir, "alarm_records").select(
+        *("alert_id", "nodename", "open_time", "subentity", "entity_name", "l1", "l2"),
         *("latitude", "longitude", "probable_cause", "additional_detail"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallywire.frames import extend
-from tallywire.functions.periods import Period, slot_folders, slot_key
+from tallywire.functions.periods import ALL_TIME, Period, TimeRange, slot_folders, slot_key
 from tallywire.functions.sql import choose, literal
 from tallywire.functions.text import NO_TEXT
 from tallywire.operators.lanes import Lanes
@@ -25,11 +25,15 @@ LAKE_FOLDERS = {
 }
 
 
-def lake_table(spark: SparkSession, out_dir: str, width: int = LAKE_WIDTH) -> FolderTable:
-    """The ORC lake that the loads write below ``out_dir``."""
+def _lake_table(spark: SparkSession, out_dir: str, width: int) -> FolderTable:
     return FolderTable(spark, f"{out_dir}/counter_lake", StructType.fromDDL(lake_schema(width)), LAKE_FOLDERS, "orc")
 
 
+def loaded_lake(spark: SparkSession, out_dir: str, slots: TimeRange = ALL_TIME, width: int = LAKE_WIDTH) -> DataFrame:
+    """What the loads wrote below ``out_dir``, as a ``counter_lake`` table. Only the range's folders are opened."""
+    return _lake_table(spark, out_dir, width).read(slots.contains_key("concat(slot_date, slot_time)"))
+
+
 def write_lake(values: DataFrame, lanes: Lanes, period: Period, out_dir: str) -> None:
     """Store slot values with one column per sequence number, replacing the folders of their slots.
 
@@ -50,7 +54,7 @@ def write_lake(values: DataFrame, lanes: Lanes, period: Period, out_dir: str) ->
         slot_key=slot_key("slot_ts"),
         ptime=slot_key(period.start("coalesce(arrived_at, slot_ts)")),
     )
-    lake_table(values.sparkSession, out_dir, width).replace_folders(headed)
+    _lake_table(values.sparkSession, out_dir, width).replace_folders(headed)
 
 
 def write_by_slot(rows: DataFrame, path: str, *outer_folders: str) -> DataFrame:

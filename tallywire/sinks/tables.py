@@ -55,18 +55,19 @@ class FolderTable:
         """Whether a folder such as ``day=20250101`` was written."""
         return exists(self.spark, f"{self.path}/{folder}")
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        return self.read_folders([_ALL_FOLDERS])
+    def read(self, folder_filter: str = "TRUE") -> DataFrame:
+        """The rows of all folders, or of those whose levels pass a filter; none before the first write."""
+        return self.read_folders([_ALL_FOLDERS], folder_filter)
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, folders: Sequence[str], folder_filter: str = "TRUE") -> DataFrame:
         """The rows of some folders, without listing the others."""
         paths = [f"{self.path}/{folder}" for folder in folders if self.has_folder(folder)]
         if not paths:
             return empty_frame(self.spark, self.schema)
         derived = [StructField(name, StringType()) for name in self.folders if name not in self.schema.names]
         rows = self.spark.read.load(paths, self.file_format, StructType([*self.schema, *derived]), basePath=self.path)
-        return extend(rows, **{name: _decoded(name) for name in self.folders}).select(*self.schema.names)
+        decoded = extend(rows, **{name: _decoded(name) for name in self.folders})
+        return decoded.where(folder_filter).select(*self.schema.names)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that these rows belong in."""
@@ -75,8 +76,9 @@ class FolderTable:
         return [folder for (folder,) in collect_bounded(distinct, "folders in one write")]
 
     def replace_folders(self, rows: DataFrame) -> None:
-        """Replace exactly the folders that these rows belong in."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        """Replace exactly the folders that these rows belong in. A new table needs no swapping of folders."""
+        mode = "overwrite" if self.exists() else "append"
+        self._writer(rows).save(self.path, mode=mode, partitionOverwriteMode="dynamic")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -57,6 +57,15 @@ def read_lake_folders(spark: SparkSession, locations: Sequence[str], folders: It
     return found
 
 
+def stream_lake(spark: SparkSession, locations: Sequence[str], schema: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ORC files that appear in the first existing location, as a stream. Files must only be added there."""
+    location = next((location for location in locations if exists(spark, location)), None)
+    if location is None:
+        raise FileNotFoundError(f"none of {list(locations)} exists")
+    reader = spark.readStream.schema(schema).options(pathGlobFilter=_ORC_FILES, maxFilesPerTrigger=files_per_batch)
+    return reader.orc(location)
+
+
 def _folders_with_orc(spark: SparkSession, roots: list[str]) -> list[str]:
     """Spark takes the folder layout from all files it sees, so a stray one higher up would fail the read."""
     if not roots:

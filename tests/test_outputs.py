@@ -7,11 +7,14 @@ from datetime import timedelta
 import pytest
 
 from tallywire.cli import main
+from tallywire.functions.periods import TimeRange
 from tallywire.plans import on_demand_reports, saved_reports
 from tallywire.plans.alarm_table import alarm_upsert
 from tallywire.plans.inventory import element_snapshot_job
+from tallywire.plans.kpi_jobs import quarter_hour_kpi_job
 from tallywire.plans.publishing import kpi_store_publish
 from tallywire.plans.store_alarms import threshold_alarm_open
+from tallywire.sinks.lake import loaded_lake
 from tallywire.sources.alarm_messages import decode_messages
 from tallywire.sources.tables import Tables
 from tests.model import EXPECTED
@@ -143,6 +146,18 @@ def test_a_custom_area_takes_a_long_member_list(spark, sample_network, tmp_path)
     assert_same_rows([line[:3] for line in _csv(tmp_path)[1]], expected)
 
 
+def test_the_loaded_lake_feeds_a_report_with_the_kpis_of_the_main_job(spark, sample_network, tmp_path):
+    kpis = quarter_hour_kpi_job(spark, sample_network.folder, out_dir=str(tmp_path))
+    expected = kpis.where("level = 'ELEMENT' AND kpi_code = '1005' AND slot_ts >= '2025-01-07 01:00'")
+    lake = loaded_lake(spark, str(tmp_path), TimeRange.of("2025-01-07 01:00", None))
+    inputs = Tables(spark, sample_network.folder, counter_lake=lake)
+    report = on_demand_reports.on_demand_interface_report(spark, inputs)
+    reported = tuples(report.select("entity", "slot_ts", "kpi_1005").dropna())
+    on_listed_hosts = {sample.entity for sample in sample_network.samples if sample.host in sample_network.elements}
+    assert reported
+    assert_same_rows(reported, [(*row[2:4], row[5]) for row in tuples(expected) if row[2] in on_listed_hosts])
+
+
 def test_outgoing_messages_feed_the_alarm_table(spark, sample_network, tmp_path):
     raised = tuples(threshold_alarm_open(spark, sample_network.folder, out_dir=str(tmp_path)))
     payloads = [line for path in files_of(tmp_path / "outgoing") for line in path.read_text().splitlines()]

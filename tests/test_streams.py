@@ -2,7 +2,9 @@
 
 import logging
 import random
+import time
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tallywire.cli import all_jobs
 from tallywire.plans.loads import archive_counter_load
 from tallywire.session import CLUSTER_DEFAULTS
+from tallywire.sources.lake import stream_lake
 from tallywire.sources.landing import read_landing_folder
 from tallywire.sources.schemas import SCHEMAS
 from tallywire.sources.tables import Tables
@@ -112,9 +115,23 @@ def test_bundles_are_bounded_archives_that_the_archive_load_reads(spark, sample_
     assert_same_rows(tuples(octets), [(*row[:2], row[6]) for row in direct if row[2] == "101"])
 
 
-def test_a_given_streaming_frame_is_used_as_it_is(spark, awkward_network, tmp_path):
-    Tables(spark, awkward_network.folder).read("alarm_messages").repartition(3).write.json(str(tmp_path / "in"))
-    reader = spark.readStream.schema(SCHEMAS["alarm_messages"]).option("maxFilesPerTrigger", 1)
-    stream = reader.json(str(tmp_path / "in"))
-    floods = JOBS["stream_alarm_flood"](spark, Tables(spark, alarm_messages=stream))
-    assert_same_rows(tuples(floods), EXPECTED["stream_alarm_flood"](awkward_network))
+def test_an_orc_lake_streams_from_its_fallback_location(spark, awkward_network, tmp_path):
+    lake = Tables(spark, awkward_network.folder).read("counter_lake")
+    lake.write.partitionBy("frequency").orc(str(tmp_path / "spare"))
+    stream = stream_lake(spark, [str(tmp_path / "main"), str(tmp_path / "spare")], SCHEMAS["counter_lake"], 2)
+    kpis = JOBS["stream_lake_region_kpis"](spark, Tables(spark, awkward_network.folder, counter_lake=stream))
+    assert_same_rows(tuples(kpis), EXPECTED["stream_lake_region_kpis"](awkward_network))
+
+
+def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, awkward_network, tmp_path):
+    job = StreamJob.open("preview", spark, awkward_network.folder, str(tmp_path), interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.show, job.read("alarm_messages", "message_id"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        kept_running = not running.done()
+        query.stop()
+    assert kept_running and running.result() is None
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(awkward_network.alarm_messages)
