@@ -92,7 +92,7 @@ def pipe_export_load(
 ) -> DataFrame:
     """Store the quarter-hour counters of the optical vendor's pipe-separated exports in the lake."""
     tables = open_tables(spark, inputs)
-    loaded = _load_files(pipe_fields(tables.spread("landing_files"), vendor), tables, out_dir)
+    loaded = _load_files(pipe_fields(tables.read("landing_files"), vendor), tables, out_dir)
     return project(loaded, *_KEY, "value", line_count="readings")
 
 
@@ -103,7 +103,7 @@ def wide_export_load(
 
     Counters keep their own names, so that columns the catalog does not know yet are not lost.
     """
-    cells = numbered(wide_fields(open_tables(spark, inputs).spread("landing_files"), vendor), Period.QUARTER_HOUR)
+    cells = numbered(wide_fields(open_tables(spark, inputs).read("landing_files"), vendor), Period.QUARTER_HOUR)
     means = aggregate(
         cells.where("value IS NOT NULL").withColumnRenamed("field", "counter_name"),
         ["category", "entity", "slot_ts", "counter_name"],

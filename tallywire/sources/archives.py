@@ -30,7 +30,7 @@ IS_ARCHIVE = "endswith(file_path, '.zip')"
 # Members with this word in their name are file system metadata.
 IGNORED_MEMBERS = "MACOSX"
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 256 << 10
 
 _ENTRIES = "array<struct<entry_name string, byte_count bigint, content_sha256 string>>"
 _DAMAGE = (
@@ -60,7 +60,7 @@ def _describe(archive: bytes) -> list[tuple[str, int, str]] | None:
     try:
         for name, content in _open_entries(archive):
             size, digest = 0, hashlib.sha256()
-            while block := content.read(io.DEFAULT_BUFFER_SIZE * 8):
+            while block := content.read(BLOCK_BYTES):
                 size += len(block)
                 digest.update(block)
             entries.append((name, size, digest.hexdigest()))
@@ -83,18 +83,17 @@ def _whole_line_blocks(archive: bytes) -> Iterator[bytes]:
 
 
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("file_path", pa.string()), ("block", pa.binary())])
+    schema = pa.schema([("file_path", pa.string()), ("block_no", pa.int64()), ("block", pa.binary())])
     for batch in batches:
-        paths, blocks, size = [], [], 0
+        blocks, size = [], 0
         for path, archive in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
-            for block in _whole_line_blocks(archive.as_py()):
-                paths.append(path)
-                blocks.append(block)
+            for block_no, block in enumerate(_whole_line_blocks(archive.as_py())):
+                blocks.append({"file_path": path, "block_no": block_no, "block": block})
                 size += len(block)
                 if size >= BLOCK_BYTES:
-                    yield pa.record_batch([paths, blocks], schema=schema)
-                    paths, blocks, size = [], [], 0
-        yield pa.record_batch([paths, blocks], schema=schema)
+                    yield pa.RecordBatch.from_pylist(blocks, schema)
+                    blocks, size = [], 0
+        yield pa.RecordBatch.from_pylist(blocks, schema)
 
 
 def with_entries(files: DataFrame) -> DataFrame:
@@ -104,7 +103,11 @@ def with_entries(files: DataFrame) -> DataFrame:
 
 
 def archive_lines(files: DataFrame) -> DataFrame:
-    """Every line of every entry of the readable archives, as ``file_path`` and ``payload``."""
+    """Every line of every entry of the readable archives, as ``file_path`` and ``payload``.
+
+    Inflating is far cheaper than what follows, so blocks are shared out and a huge archive holds up no task.
+    """
     archives = files.where(IS_ARCHIVE).select("file_path", "content")
-    blocks = archives.mapInArrow(_inflate, "file_path string, block binary")
-    return blocks.selectExpr("file_path", r"explode(split(CAST(block AS STRING), '\n')) AS payload")
+    blocks = archives.mapInArrow(_inflate, "file_path string, block_no bigint, block binary")
+    shared = blocks.repartition("file_path", "block_no")
+    return shared.selectExpr("file_path", r"explode(split(CAST(block AS STRING), '\n')) AS payload")

@@ -37,6 +37,7 @@ WIDE_DEFAULT_CATEGORY = "N/A"
 AFTER_WEEKDAY = "^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (.*)"
 SPELLED_TIME = "MMM dd HH:mm:ss 'UTC' yyyy"
 
+_RUN_LINES = 4096
 _FIELD_COLUMNS = (*SAMPLE_HEAD, "field_no", "field", "text")
 
 
@@ -59,9 +60,7 @@ def archive_fields(files: DataFrame) -> DataFrame:
 
 def pipe_fields(files: DataFrame, vendor: str = PIPE_VENDOR) -> DataFrame:
     """The fields of pipe-separated exports. Short lines and lines without names or time are skipped."""
-    lines = _csv_files(files, vendor).selectExpr("arrived_at", f"posexplode({csv_lines('content', '|')}) AS (no, line)")
-    split = extend_once(lines.where("no > 0"), cells=csv_cells("line", "|"))
-    whole = split.where(f"size(cells) > {max(PIPE_CELLS.values())}")
+    whole = _records(_csv_files(files, vendor, "|"), "|").where(f"size(cells) > {max(PIPE_CELLS.values())}")
     cells = project(whole, "arrived_at", **{f"_{name}": unquoted(f"cells[{at}]") for name, at in PIPE_CELLS.items()})
     port = f"IF(contains(_port, '{MULTIPLEX_PORT_MARK}'), regexp_replace(_port, {literal(r'-[^-]*\z')}, ''), _port)"
     named = extend_once(
@@ -77,19 +76,17 @@ def pipe_fields(files: DataFrame, vendor: str = PIPE_VENDOR) -> DataFrame:
 def wide_fields(files: DataFrame, vendor: str = WIDE_VENDOR) -> DataFrame:
     """The fields of wide exports, each read by its own header. Lines shorter than it are skipped."""
     name, pattern = "substring_index(file_path, '/', -1)", literal(WIDE_FILE_NAME)
-    exports = extend_once(
-        _csv_files(files, vendor),
-        lines=csv_lines("content", ","),
+    titled = extend_once(
+        _csv_files(files, vendor, ","),
+        header=f"transform({csv_cells('get(lines, 0)', ',')}, title -> {unquoted('title')})",
         category=f"IF({name} RLIKE {pattern}, upper(regexp_extract({name}, {pattern}, 1)), '{WIDE_DEFAULT_CATEGORY}')",
     )
-    titled = extend_once(exports, header=f"transform({csv_cells('get(lines, 0)', ',')}, title -> {unquoted('title')})")
     layouts = extend(
         titled,
         names=f"transform(header, title -> {normalized('title')})",
         **{f"{role}_at": f"CAST(array_position(header, '{title}') - 1 AS INT)" for role, title in WIDE_COLUMNS.items()},
     )
-    lines = layouts.selectExpr("*", "posexplode(lines) AS (no, line)").where("no > 0")
-    whole = extend_once(lines, cells=csv_cells("line", ",")).where("size(cells) >= size(names)")
+    whole = _records(layouts, ",").where("size(cells) >= size(names)")
     keyed = extend(whole, **{f"_{role}": unquoted(f"get(cells, {role}_at)") for role in WIDE_COLUMNS})
     spelled = f"try_to_timestamp(regexp_extract(_time, '{AFTER_WEEKDAY}', 1), {literal(SPELLED_TIME)})"
     named = extend_once(
@@ -114,8 +111,17 @@ def raw_file_counts(files: DataFrame) -> DataFrame:
     return aggregate(with_entries(in_slots), ["vendor", "audit_time"], raw_file_count=f"sum({raw_files})")
 
 
-def _csv_files(files: DataFrame, vendor: str) -> DataFrame:
-    return extend(files.where(f"vendor = {literal(vendor)} AND {IS_CSV}"), arrived_at=FOLDER_SLOT)
+def _csv_files(files: DataFrame, vendor: str, separator: str) -> DataFrame:
+    """A vendor's CSV files, each with its ``lines``."""
+    exports = files.where(f"vendor = {literal(vendor)} AND {IS_CSV}")
+    return extend_once(exports, arrived_at=FOLDER_SLOT, lines=csv_lines("content", separator))
+
+
+def _records(exports: DataFrame, separator: str) -> DataFrame:
+    """The ``cells`` of each line after the header. Runs of lines are shared out, so a huge file holds up no task."""
+    lines = exports.selectExpr("* EXCEPT (content, lines)", "posexplode(lines) AS (line_no, line)").where("line_no > 0")
+    shared = extend(lines, run=f"line_no DIV {_RUN_LINES}").repartition("file_path", "run")
+    return extend_once(shared, cells=csv_cells("line", separator))
 
 
 def _unbracketed(text: str) -> str:
