@@ -19,33 +19,45 @@ class FormulaError(ValueError):
 
 @dataclass(frozen=True)
 class Constant:
+    """A decimal or a quoted text."""
+
     value: float | str
 
 
 @dataclass(frozen=True)
 class CounterValue:
+    """A counter of the row, by its id."""
+
     code: str
 
 
 @dataclass(frozen=True)
 class KpiValue:
+    """Another KPI of the row, by its code."""
+
     code: str
 
 
 @dataclass(frozen=True)
 class EarlierKpi:
+    """A KPI of the same series some slots earlier."""
+
     code: str
     slots: int
 
 
 @dataclass(frozen=True)
 class Attribute:
+    """An inventory attribute of the row's element, as text or as a number."""
+
     key: str
     numeric: bool
 
 
 @dataclass(frozen=True)
 class TrendTerm:
+    """Whether a value lies some percent above (``+``), below (``-``) or either side of its baseline."""
+
     code: str
     direction: str
     percent: float

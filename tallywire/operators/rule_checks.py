@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import partial
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tallywire.frames import extend, extend_once, project
+from tallywire.frames import extend, extend_once, project, where_once
 from tallywire.functions.formula_sql import Bindings, holds
 from tallywire.functions.formula_syntax import CounterValue, KpiValue, Operand, TrendTerm, operands
-from tallywire.functions.numbers import NO_NUMBER, rounded, rounded_result
+from tallywire.functions.numbers import rounded, rounded_result
 from tallywire.functions.periods import slot_seconds
 from tallywire.functions.sql import any_of, choose, literal, record
-from tallywire.functions.text import NO_TEXT
 from tallywire.operators.lookback import Earlier, look_back
 from tallywire.sources.kpi_store import near_scopes, stored_value
 from tallywire.sources.rules import Rules, Trigger
@@ -21,6 +19,8 @@ from tallywire.sources.schemas import SCOPE, SERIES
 
 type Triggers = Mapping[str, Trigger]
 
+_NO_TERMS = "CAST(array() AS ARRAY<STRUCT<kpi_code STRING, current_value DOUBLE, baseline DOUBLE>>)"
+
 
 def rule_holds(triggers: Triggers, bindings: Bindings) -> str:
     """True where the formula of the row's ``alert_id`` holds."""
@@ -75,45 +75,56 @@ def consistent_rows(store: DataFrame, rules: Rules, /, **tests: Triggers) -> Dat
     return extend(counted, **verdicts).where(any_of(tests)).select("alert_id", *store.columns, *verdicts)
 
 
-def trending_rows(store: DataFrame, rules: Rules, triggers: Triggers) -> DataFrame:
-    """Each rule's store rows on which its trend formula holds, with the ``alert_id``.
+class _TrendValues(_StoreValues):
+    """Store values and the baselines that trend terms compare them with. Equal buffers share a column."""
 
-    ``kpi_code``, ``current_value`` and ``baseline`` describe the formula's first term. Baselines are
-    taken before rows meet rules, so a series is shuffled once however many rules watch it.
-    """
-    values = _StoreValues(triggers.values())
-    baselines: dict[Earlier, str] = {}
+    def __init__(self, triggers: Collection[Trigger]) -> None:
+        super().__init__(triggers)
+        buffers = (self._buffer(trigger, term) for trigger in triggers for term in _terms(trigger))
+        self._baselines = {buffer: f"_baseline_{position}" for position, buffer in enumerate(dict.fromkeys(buffers))}
+
+    def _buffer(self, trigger: Trigger, term: TrendTerm) -> Earlier:
+        return Earlier(f"{trigger.buffer_function}({self.exact[term.code]})", trigger.buffer_window, 1)
+
+    def _compared(self, trigger: Trigger, term: TrendTerm) -> dict[str, str]:
+        return {"current_value": self.shown[term.code], "baseline": self._baselines[self._buffer(trigger, term)]}
 
-    def baseline(trigger: Trigger, code: str) -> str:
-        buffer = Earlier(f"{trigger.buffer_function}({values.exact[code]})", trigger.buffer_window, 1)
-        return baselines.setdefault(buffer, f"_baseline_{len(baselines)}")
+    def add_to(self, store: DataFrame) -> DataFrame:
+        figures = {column: buffer for buffer, column in self._baselines.items()}
+        history = look_back(super().add_to(store), SERIES, slot_seconds("frequency"), **figures)
+        return extend(history, **{column: rounded_result(column) for column in figures})
+
+    def holds(self, trigger: Trigger) -> str:
+        tests = {term: _term_holds(term, **self._compared(trigger, term)) for term in _terms(trigger)}
+        return holds(trigger.formula, lambda operand: tests.get(operand) or self.bind(operand))
+
+    def terms(self, trigger: Trigger) -> str:
+        terms = (record(kpi_code=literal(term.code), **self._compared(trigger, term)) for term in _terms(trigger))
+        return f"array({', '.join(terms)})"
 
-    def bind(trigger: Trigger, operand: Operand) -> str | None:
-        if isinstance(operand, TrendTerm):
-            return _term_holds(operand, values.shown[operand.code], baseline(trigger, operand.code))
-        return values.bind(operand)
 
-    def verdict(trigger: Trigger) -> str:
-        first = next((item.code for item in operands(trigger.formula) if isinstance(item, TrendTerm)), None)
-        term = (literal(first), values.shown[first], baseline(trigger, first)) if first else ()
-        return _verdict(holds(trigger.formula, partial(bind, trigger)), *term)
+def _terms(trigger: Trigger) -> list[TrendTerm]:
+    return [operand for operand in operands(trigger.formula) if isinstance(operand, TrendTerm)]
 
-    verdicts = choose("alert_id", {rule: verdict(trigger) for rule, trigger in triggers.items()}, _verdict("FALSE"))
-    figures = {column: buffer for buffer, column in baselines.items()}
-    watched = near_scopes(store, rules).join(rules.frame(*SCOPE), list(SCOPE), "left_semi")
-    history = look_back(values.add_to(watched), SERIES, slot_seconds("frequency"), **figures)
-    compared = extend(history, **{column: rounded_result(column) for column in figures})
-    tested = extend_once(compared.join(rules.frame(*SCOPE), list(SCOPE)), _verdict=verdicts).where("_verdict.holds")
-    return project(tested, "alert_id", *store.columns, "_verdict.*").drop("holds")
 
+def trending_rows(store: DataFrame, rules: Rules, triggers: Triggers) -> DataFrame:
+    """Each rule's store rows on which its trend formula holds, with the ``alert_id``.
 
-def _verdict(held: str, code: str = NO_TEXT, current: str = NO_NUMBER, baseline: str = NO_NUMBER) -> str:
-    return record(holds=held, kpi_code=code, current_value=current, baseline=baseline)
+    ``terms`` lists the ``kpi_code``, ``current_value`` and ``baseline`` of the formula's terms. Baselines
+    are taken before rows meet rules, so a series is shuffled once however many rules watch it.
+    """
+    values, scopes = _TrendValues(triggers.values()), rules.frame(*SCOPE)
+    watched = values.add_to(near_scopes(store, rules).join(scopes, list(SCOPE), "left_semi"))
+    verdicts = {rule: values.holds(trigger) for rule, trigger in triggers.items()}
+    holding = where_once(watched.join(scopes, list(SCOPE)), choose("alert_id", verdicts, "FALSE"))
+    terms = choose("alert_id", {rule: values.terms(trigger) for rule, trigger in triggers.items()}, _NO_TERMS)
+    return project(holding, "alert_id", *store.columns, terms=terms)
 
 
-def _term_holds(term: TrendTerm, current: str, baseline: str) -> str:
+def _term_holds(term: TrendTerm, current_value: str, baseline: str) -> str:
     """1 or 0. Without a value or a baseline a term is false, and leaves the other terms their say."""
-    rose = f"{current} >= {rounded_result(f'{baseline} * {literal(1 + term.percent / 100)}')}"
-    fell = f"{current} <= {rounded_result(f'{baseline} * {literal(1 - term.percent / 100)}')}"
-    either = f"{rose} OR {fell}" if term.percent else f"{current} <> {baseline}"
-    return f"IF({ {'+': rose, '-': fell, '+/-': either}[term.direction] }, 1D, 0D)"
+    rose = f"{current_value} >= {rounded_result(f'{baseline} * {literal(1 + term.percent / 100)}')}"
+    fell = f"{current_value} <= {rounded_result(f'{baseline} * {literal(1 - term.percent / 100)}')}"
+    either = f"{rose} OR {fell}" if term.percent else f"{current_value} <> {baseline}"
+    test = {"+": rose, "-": fell, "+/-": either}[term.direction]
+    return f"IF({test}, 1D, 0D)"

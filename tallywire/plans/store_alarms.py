@@ -39,9 +39,15 @@ def _findings(rows: DataFrame, slots: TimeRange, *details: str) -> DataFrame:
 
 
 def _trend_findings(rows: DataFrame, slots: TimeRange) -> DataFrame:
-    figures = ", ".join(map(displayed, ("current_value", "baseline", percent_change("current_value", "baseline"))))
-    detail = f"format_string('KPI %s: value=%s, baseline=%s, change=%s%%', kpi_code, {figures})"
-    return extend(_findings(rows, slots, *_FIRST_TERM), additional_detail=detail)
+    """The first term gets columns of its own, and the detail text describes them all."""
+    compared = ("term.current_value", "term.baseline")
+    figures = ", ".join(map(displayed, (*compared, percent_change(*compared))))
+    described = f"format_string('KPI %s: value=%s, baseline=%s, change=%s%%', term.kpi_code, {figures})"
+    return extend(
+        _findings(rows, slots, "terms"),
+        additional_detail=f"array_join(transform(terms, term -> {described}), '; ')",
+        **{name: f"get(terms, 0).{name}" for name in _FIRST_TERM},
+    ).drop("terms")
 
 
 def threshold_alarm_open(

@@ -3,7 +3,7 @@
 import re
 from datetime import timedelta
 
-from tests.model import raw
+from tests.model import inventory, raw
 from tests.model.basics import DAY, HOUR, QUARTER, blank, first_of_month, floor, grouped, mean, monday, name
 from tests.model.network import attributes, named_codes, reached_codes
 
@@ -83,6 +83,30 @@ def weekly_monthly_kpi_job(net):
             yield from ((job_type, entity, time.date(), code, time.strftime(key), kpis[code]) for code in kpis)
 
 
+def kpi_store_publish(net):
+    """With the KPIs as unrounded numbers instead of text."""
+    headers = {header[:5]: header[5:] for header in inventory.kpi_store_headers(net)}
+    listed = ((row.kpi_code, alias) for row in net.kpi_formulas for alias in row.generic_codes or ())
+    aliases = sorted(pair for pair in listed if not blank(pair[1]))
+
+    def keys(item):
+        element = net.elements[item.entity]
+        named = {member.ne_id: member for member in (net.by_id.get(element.parent_id), element) if member}
+        nodes = [((member.ne_type or "").upper().split("_")[0], ne_id) for ne_id, member in named.items()]
+        for level, node in nodes + net.nodes(item.entity, "L0", "L1", "L2", "L3", "L4"):
+            key = (element.domain, element.vendor, element.technology, f"{level}_{element.technology}_IP", node)
+            if key in headers:
+                yield key, floor(item.slot, HOUR)
+
+    for (key, hour), own in grouped((key, item) for item in _known(net, net.readings) for key in keys(item)).items():
+        metadata, source_id = headers[key]
+        element = None if metadata["ENTITY_TYPE"] == "IP" else net.by_id[source_id]
+        kpis = net.kpis(net.aggregate(own, over_time=True), element)
+        generic = {alias: kpis[code] for code, alias in reversed(aliases) if code in kpis}
+        shown = {f"D{area}": text for area, text in metadata.items() if area[0] == "L"}
+        yield key[4], *key[:4], "PERHOUR", hour, "IP", generic | kpis, metadata | shown
+
+
 def kpi_timeshift(net):
     known = {}
     for (slot, entity), own in sorted(grouped(((item.slot, item.entity), item) for item in net.readings).items()):

@@ -51,7 +51,7 @@ def _split(value, floats):
     return value
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both hold the same rows equally often, in any order. Floats may differ by the order of their sums."""
     waiting, surplus = defaultdict(list), []
     for row in expected:
@@ -59,7 +59,7 @@ def assert_same_rows(actual, expected):
     for row in actual:
         candidates = waiting[_split(row, floats := [])]
         for candidate in candidates:
-            if all(math.isclose(*pair, rel_tol=1e-9, abs_tol=1e-9) for pair in zip(floats, candidate[0], strict=True)):
+            if all(math.isclose(*pair, abs_tol=tolerance) for pair in zip(floats, candidate[0], strict=True)):
                 candidates.remove(candidate)
                 break
         else:

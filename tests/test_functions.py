@@ -88,3 +88,9 @@ def test_csv_quotes_cover_separators_and_line_ends_but_a_stray_one_spoils_one_li
     cells = f"transform({csv_lines('x', ',')}, line -> transform({csv_cells('line', ',')}, cell -> {unquoted('cell')}))"
     expected = [["a", 'b,"c"', ""], ["x\ny", "", "z"], ['"cut'], ["d, e", "f"]]
     assert evaluate(spark, cells, [content], "binary") == [expected]
+
+
+def test_csv_lines_may_be_very_wide_and_cells_very_long(spark):
+    content = ",".join(['"' + 'a""' * 20_000 + '"', *map(str, range(20_000))]).encode()
+    cells = csv_cells(f"{csv_lines('x', ',')}[0]", ",")
+    assert evaluate(spark, f"size({cells})", [content], "binary") == [20_001]

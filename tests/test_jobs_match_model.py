@@ -10,8 +10,17 @@ from tests.support import assert_same_rows, tuples
 
 JOBS = all_jobs()
 
-# These are tested by their bounds or by a round trip.
-WITHOUT_MODEL = {"approx_kpi_percentiles", "approx_reporting_entities", "kpi_traffic_forecast", "kpi_store_publish"}
+# Estimates, which are tested by their bounds.
+WITHOUT_MODEL = {"approx_kpi_percentiles", "approx_reporting_entities", "kpi_traffic_forecast"}
+
+# Results that are first brought into the form of the model.
+COMPARABLE = {
+    "report_batch_run": lambda ledger: ledger.drop("file_path", "file_size"),
+    "kpi_store_publish": lambda store: store.withColumn("kpijson", store.kpijson.cast("map<string, double>")),
+}
+
+# Published values have four decimals.
+TOLERANCES = {"kpi_store_publish": 0.5001e-4}
 
 
 @pytest.fixture(scope="module", params=["awkward_network", "sample_network", "empty_network"])
@@ -25,7 +34,7 @@ def results(request, spark, network):
 
     def run(name):
         result = JOBS[name](spark, network.folder)
-        return tuples(result.drop("file_path", "file_size") if name == "report_batch_run" else result)
+        return tuples(COMPARABLE[name](result) if name in COMPARABLE else result)
 
     items = (item for item in request.session.items if item.function is test_job_matches_model)
     selected = {item.callspec.params["job"] for item in items}
@@ -36,7 +45,7 @@ def results(request, spark, network):
 
 @pytest.mark.parametrize("job", sorted(EXPECTED))
 def test_job_matches_model(job, network, results):
-    assert_same_rows(results.pop(job).result(), EXPECTED[job](network))
+    assert_same_rows(results.pop(job).result(), EXPECTED[job](network), TOLERANCES.get(job, 1e-9))
 
 
 def test_every_job_is_accounted_for():

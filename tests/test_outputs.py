@@ -13,7 +13,7 @@ from tallywire.plans.alarm_table import alarm_upsert
 from tallywire.plans.inventory import element_snapshot_job
 from tallywire.plans.kpi_jobs import quarter_hour_kpi_job
 from tallywire.plans.publishing import kpi_store_publish
-from tallywire.plans.store_alarms import threshold_alarm_open
+from tallywire.plans.store_alarms import threshold_alarm_open, trend_alarm_open
 from tallywire.sinks.lake import loaded_lake
 from tallywire.sources.alarm_messages import decode_messages
 from tallywire.sources.tables import Tables
@@ -172,17 +172,26 @@ def test_outgoing_messages_feed_the_alarm_table(spark, sample_network, tmp_path)
     assert alarms.selectExpr("sum(occurrence)").first()[0] == len(raised)
 
 
-def test_published_store_rows_hold_the_hourly_kpis_and_can_be_alarmed_on(spark, sample_network):
+def test_a_trend_message_describes_every_term(spark, tmp_path):
+    scope = {"domain": "D", "vendor": "V", "technology": "T", "datalevel": "L", "frequency": "15 MIN", "nodename": "n"}
+    history = {EPOCH: {"1": "10"}, EPOCH + timedelta(minutes=15): {"1": "15", "2": "7"}}
+    rule = {
+        "alert_id": "rise",
+        "expression": "IF(((KPI#1))+ 20% || ((KPI#2))- 20%, 1, 0)",
+        "configuration": "{'mo':['Aggregated'],'ruleType':'Percentage'}",
+        "library": {"enabled": True},
+    }
+    store = table(spark, "kpi_store", *(scope | {"slot_ts": slot, "kpijson": history[slot]} for slot in history))
+    inputs = Tables(spark, kpi_store=store, alert_rules=table(spark, "alert_rules", scope | rule))
+    trend_alarm_open(spark, inputs, out_dir=str(tmp_path))
+    assert json.loads("".join(path.read_text() for path in files_of(tmp_path)))["additional_detail"] == (
+        "KPI 1: value=15.0000, baseline=10.0000, change=50.0000%; KPI 2: value=7.0000, baseline=-, change=-%"
+    )
+
+
+def test_published_store_rows_can_be_alarmed_on(spark, sample_network):
     store = kpi_store_publish(spark, sample_network.folder)
-    interfaces = store.where("datalevel LIKE 'INTERFACE%'").select("nodename", "slot_ts", "kpijson")
-    rows = {row[:2]: row[2] for row in tuples(interfaces)}
-    hourly = [row for row in EXPECTED["hourly_kpi_job"](sample_network) if (row[4], row[1]) in rows]
-    assert len(hourly) == sum(code.isdigit() for values in rows.values() for code in values) > 0
-    assert all(float(rows[row[4], row[1]][row[2]]) == pytest.approx(row[5], abs=1e-4) for row in hourly)
-    assert all(values.get("G01") == values.get("1001") for values in rows.values())
-    levels = store.selectExpr("datalevel", "double(kpijson['1001']) AS traffic")
-    traffic = dict(tuples(levels.groupBy("datalevel").sum()))
-    assert traffic["L0_COMMON_IP"] == pytest.approx(traffic["INTERFACE_COMMON_IP"])
+    assert store.dtypes == table(spark, "kpi_store").dtypes
     assert not threshold_alarm_open(spark, Tables(spark, sample_network.folder, kpi_store=store)).isEmpty()
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tallywire.cli import all_jobs
 from tallywire.functions.periods import TimeRange
+from tallywire.sources.inventory import elements_by_entity
 from tallywire.sources.lake import quarter_hour_rows
 from tallywire.sources.tables import Tables
 
@@ -48,3 +49,15 @@ def test_a_table_of_many_files_is_not_shuffled_to_spread_it(spark, sample_networ
     lake = Tables(spark, sample_network.folder).read("counter_lake")
     lake.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "counter_lake.parquet"))
     assert "Exchange" not in plan_of(Tables(spark, str(tmp_path)).spread("counter_lake"))
+
+
+def test_a_hot_entity_is_split_when_the_inventory_is_not_broadcast(spark, sample_network, plan_of, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "1k")
+    monkeypatch.setattr("tallywire.sources.tables.MAX_LOOKUP_BYTES", 0)
+    rows = session.range(0, 20_000, 1, 4).selectExpr("id", f"IF(id > 0, '{min(sample_network.elements)}', '') entity")
+    joined = rows.join(elements_by_entity(Tables(session, sample_network.folder)), "entity").select("id", "ne_id")
+    assert len(joined.collect()) == 19_999
+    assert "skew=true" in plan_of(joined)

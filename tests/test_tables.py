@@ -2,16 +2,25 @@
 
 import json
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
 from tallywire.plans.intake import landing_folder_listing
 from tallywire.plans.inventory import element_dimension
-from tallywire.session import collect_bounded, output_folder
-from tallywire.sinks.messages import topic_messages
+from tallywire.session import collect_bounded, empty_frame, output_folder
+from tallywire.sinks.messages import send_to_topic, topic_messages
 from tallywire.sinks.tables import FolderTable, WorkingCopy
 from tallywire.sources import archives, tables
-from tallywire.sources.connectors import IdRanges, jdbc_options, job_parameters, kafka_options, topic_records
+from tallywire.sources.connectors import (
+    IdRanges,
+    jdbc_options,
+    job_parameters,
+    kafka_options,
+    read_jdbc,
+    read_topics,
+    topic_records,
+)
 from tallywire.sources.lake import read_lake_folders
 from tallywire.sources.landing import read_landing_folder
 from tallywire.sources.tables import Tables
@@ -91,7 +100,7 @@ def test_large_entries_are_inflated_in_blocks_without_cutting_a_line(spark, monk
     monkeypatch.setattr(archives, "BLOCK_BYTES", 50)
     lines = [f"line {number} " + "é" * number for number in range(80)]
     files = table(spark, "landing_files", {"file_path": "a.zip", "content": zipped([("a", "\n".join(lines).encode())])})
-    assert [line for _, line in tuples(archives.archive_lines(files)) if line] == lines
+    assert_same_rows([line for _, line in tuples(archives.archive_lines(files)) if line], lines)
 
 
 def test_the_inventory_is_only_marked_for_broadcast_while_it_is_small(spark, awkward_network, monkeypatch, capsys):
@@ -114,6 +123,12 @@ def test_default_output_goes_to_the_shared_folder(spark):
     assert output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        output_folder(cluster, None)
+
+
 def test_unknown_table_names_are_refused(spark):
     with pytest.raises(ValueError, match="elements"):
         Tables(spark, elements=spark.range(1))
@@ -139,6 +154,24 @@ def test_kafka_takes_topics_or_a_pattern():
         kafka_options("broker:9092")
 
 
+def test_connectors_hand_their_options_to_spark(spark, monkeypatch):
+    requests = []
+    layout = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+    kafka_rows = empty_frame(spark, layout)
+
+    def note(_, **options):
+        requests.append(options)
+        return kafka_rows
+
+    for owner, method in ((spark.read, "load"), (spark.readStream, "load"), (kafka_rows.write, "save")):
+        monkeypatch.setattr(type(owner), method, note)
+    read_jdbc(spark, "jdbc:example", "SELECT 1", fetchsize="5")
+    read_topics(spark, kafka_options("broker:9092", ["polls"]))
+    send_to_topic(spark.range(1), ["id"], "broker:9092", "alarms")
+    assert [request["format"] for request in requests] == ["jdbc", "kafka", "kafka"]
+    assert (requests[0]["fetchsize"], requests[1]["subscribe"], requests[2]["topic"]) == ("5", "polls", "alarms")
+
+
 def test_rows_survive_the_kafka_message_layout(spark):
     alarm = table(spark, "alarms", {"alarm_id": 7, "open_time": datetime(1970, 1, 1, 0, 0, 2)})
     position = ("'alarms' AS topic", "0 AS `partition`", "5L AS `offset`", "timestamp_seconds(3) AS `timestamp`")
