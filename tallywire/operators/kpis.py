@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,11 @@ class Kpis:
         found = (operand for code in codes for operand in operands(self._formulas[code]))
         return list(dict.fromkeys(operand for operand in found if isinstance(operand, kind)))
 
+    def within(self, categories: Collection[str]) -> Kpis:
+        """The same KPIs for data of only some categories. Other counters become constants that Spark folds away."""
+        catalog = self.catalog.where(lambda counter: counter.category in categories)
+        return Kpis(catalog, self._formulas, self.codes, (counter.counter_id for counter in self.counters))
+
     def with_attributes(self, elements: DataFrame) -> DataFrame:
         """Turn the packed ``attributes`` of elements into a map of those that the formulas read."""
         keys = sorted({operand.key for operand in self._operands(self._columns, Attribute)})

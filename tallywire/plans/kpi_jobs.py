@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywire.frames import aggregate, extend, first_row, project
 from tallywire.functions.packed import attribute_map
 from tallywire.functions.periods import Period, TimeRange, date_key
-from tallywire.functions.sql import literal
+from tallywire.functions.sql import literal, one_of
 from tallywire.functions.text import is_filled
 from tallywire.operators.kpis import Kpis
 from tallywire.operators.lanes import Lanes
@@ -25,7 +25,7 @@ from tallywire.plans.kpi_steps import (
     slot_counters,
 )
 from tallywire.plans.loads import polled_fields
-from tallywire.session import materialize, output_folder, run_together
+from tallywire.session import collect_bounded, materialize, output_folder, run_together
 from tallywire.sinks.lake import write_lake
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.counters import Counters
@@ -85,7 +85,7 @@ def quarter_hour_kpi_job(
     shared = (kpis.with_attributes(placed.where(of_vendor)), polled)
     elements, merged = run_together(spark, [partial(materialize, rows) for rows in shared])
     values = slot_values(merged, lanes).join(tables.lookup(elements), "entity")
-    maps = _maps_at_all_levels(lanes.side_by_side(values, kpis.counters), tables.lookup(elements), kpis)
+    maps = _maps_at_all_levels(values, lanes, tables.lookup(elements), kpis.within(_categories_in(merged, kpis)))
     stored, *_ = run_together(
         spark,
         [
@@ -102,9 +102,16 @@ def _track_deliveries(deliveries: DataFrame, elements: DataFrame, out: str) -> N
     _record_inputs(aggregate(statuses, ["vendor", "audit_time"], sample_count="sum(sample_count)"), f"{out}/poll_audit")
 
 
-def _maps_at_all_levels(counters: DataFrame, elements: DataFrame, kpis: Kpis) -> DataFrame:
+def _categories_in(rows: DataFrame, kpis: Kpis) -> set[str]:
+    """The catalog covers all feeds, and polls deliver only a few of its categories."""
+    known = rows.where(one_of("category", (counter.category for counter in kpis.counters)))
+    return {category for (category,) in collect_bounded(known.select("category").distinct(), "categories")}
+
+
+def _maps_at_all_levels(values: DataFrame, lanes: Lanes, elements: DataFrame, kpis: Kpis) -> DataFrame:
     keys = ["vendor", "level", "node"]
-    nodes = per_slot(at_levels(counters.where(is_filled("vendor")), NODE_AT_LEVEL), kpis.counters, keys)
+    counters = lanes.side_by_side(values.where(is_filled("vendor")), kpis.counters)
+    nodes = per_slot(at_levels(counters, NODE_AT_LEVEL), kpis.counters, keys)
     attributes = project(elements, "attributes", level="'ELEMENT'", node="entity")
     evaluated = kpis.evaluate(nodes.join(attributes, ["level", "node"], "left"))
     return project(evaluated, *keys, period_start="slot_ts", kpis=kpis.value_map())
