@@ -53,3 +53,9 @@ def full_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority of the file system that Spark would use for it."""
     files, location = _locate(spark, path)
     return files.makeQualified(location).toUri().toASCIIString()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches, in order."""
+    files, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
