@@ -6,8 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.llm.decontamination import find_contamination
+from tallywire.llm.html_extraction import extract_main_text
+from tallywire.llm.jaccard_join import JaccardJoin
+from tallywire.llm.katz import fit_katz
+from tallywire.llm.language_id import fit_language_identifier
 from tallywire.llm.line_dedup import line_report, repeated_lines
+from tallywire.llm.packing import plan_batches
+from tallywire.llm.quality import fit_quality_classifier, text_features
 from tallywire.llm.search import top_k_search
+from tallywire.llm.tokenizer import Tokenizer
+from tallywire.llm.toxicity import SEED_WORDS, fit_chain, labelled_sample, with_seed_categories
+from tallywire.session import materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,6 +24,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def held_out(fold: int) -> Column:
+    """Whether a row's document is in the given one of five folds, from which a model must not learn."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold).alias("held_out")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words and which benchmark items lie in shared ten-word windows."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -44,3 +58,52 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return line_report(docs, repeated_lines(docs)).select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, cut out along the path that most pages of its host agree on."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it is toxic and those of the categories that lead up to it.
+
+    The labels only say whether a document is toxic, so seed words sort the toxic ones into categories.
+    """
+    docs, categories = read_table(spark, folder, "documents"), [*SEED_WORDS, "other_abuse"]
+    labels = read_table(spark, folder, "labels").where(~held_out(0)).select("doc_id", "toxic")
+    chain = fit_chain(with_seed_categories(labelled_sample(docs, labels, "toxic"), "toxic"), [*categories, "toxic"])
+    predicted = (F.col("toxic") > 0.5).cast("int").alias("predicted")
+    return chain.score(docs).select("doc_id", held_out(0), F.col("toxic").alias("score"), predicted, *categories)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the smallest id reachable over links at which nine tenths of the three-word shingles agree."""
+    return JaccardJoin(read_table(spark, folder, "documents"), width=3, threshold=0.9).components()
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, and whether it is too unlike that language to be kept."""
+    docs = read_table(spark, folder, "documents")
+    found = fit_language_identifier(docs.where(~held_out(0))).identify(docs)
+    return found.select("doc_id", held_out(0), "lang_pred", "score", "bits_per_char", "rejected")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a Katz bigram model of four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_katz(docs.where(~held_out(1)))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out(1), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch and slot of every sequence of at most 2,048 tokens, in the 16 length buckets that pad least."""
+    return plan_batches(read_table(spark, folder, "documents"), Tokenizer())
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it would be labelled good, and whether that reaches 0.3."""
+    features = materialize(text_features(read_table(spark, folder, "documents")))
+    scores = fit_quality_classifier(features, read_table(spark, folder, "labels").where(~held_out(0))).score(features)
+    return scores.select("doc_id", held_out(0), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
