@@ -3,16 +3,20 @@
 A missing or ill-typed operand, a zero divisor or a result that is not finite makes an operation
 null. That also holds for ``&&``, ``||``, ``MIN`` and ``MAX``, unlike their SQL namesakes. Only
 ``NVL`` and the branch that ``IF`` does not take escape it.
+
+Spark cannot parse or compile a deep expression. A long or deeply nested formula is therefore cut into
+parts, which one flat fold computes in turn. The operations, their order and so the result stay the same.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from tallywire.functions.formula_syntax import Attribute, Call, Constant, Formula, Operand
 from tallywire.functions.numbers import NO_NUMBER, finite, number
-from tallywire.functions.sql import literal
+from tallywire.functions.sql import literal, record
 from tallywire.functions.text import NO_TEXT
 
 # Gives the expression for an operand (text for an attribute, else a double), or None if rows lack it.
@@ -20,7 +24,7 @@ type Bindings = Callable[[Operand], str | None]
 
 _COMPARISONS = {">": ">", ">=": ">=", "<": "<", "<=": "<=", "=": "=", "==": "=", "!=": "<>"}
 _TEXT_COMPARISONS = {"EQUALS": "=", "NOT_EQUALS": "<>"}
-_HEX_WORD = literal(r"^0*[0-9A-Fa-f]{1,16}\z")
+_HEX_DIGITS = literal(r"^0*([1-9A-Fa-f][0-9A-Fa-f]*+|0)\z")
 
 # From here on every double is a whole number.
 _WHOLE_FROM = literal(2.0**52)
@@ -28,10 +32,14 @@ _WHOLE_FROM = literal(2.0**52)
 # A double has no digits beyond this many places on either side of the point.
 _MAX_PLACES = 400
 
+# An operation that is nested this deeply, or whose expression has grown this long, becomes a part.
+_PART_DEPTH = 16
+_PART_LENGTH = 8_000
+
 
 def value_of(formula: Formula, bindings: Bindings) -> str:
     """The formula's number as a double, null where it has none."""
-    return _Translation(bindings).number(formula)
+    return _Translation(bindings).whole(formula)
 
 
 def holds(formula: Formula | None, bindings: Bindings) -> str:
@@ -39,91 +47,141 @@ def holds(formula: Formula | None, bindings: Bindings) -> str:
     return f"({value_of(formula, bindings)} <=> 1)" if formula else "FALSE"
 
 
+class _Value(NamedTuple):
+    """The expressions for a formula's number and text, of which at most one is not null in any row."""
+
+    number: str = NO_NUMBER
+    text: str = NO_TEXT
+    unchecked: str | None = None  # the number before overflows are made null
+    depth: int = 0
+
+
 class _Translation:
-    """Every formula has a number and a text, of which at most one is not null in any row."""
+    """Translates one formula from its operands upwards, without recursion."""
 
     def __init__(self, bindings: Bindings) -> None:
         self._bindings = bindings
-
-    def number(self, formula: Formula) -> str:
-        match formula:
-            case Constant(float(value)) if math.isfinite(value):
-                return literal(value)
-            case Constant() | Attribute(numeric=False):
-                return NO_NUMBER
-            case Attribute():
-                return number(self._bindings(formula) or NO_TEXT)
-            case Call("+" | "-" | "*" | "/" | "^"):
-                return finite(self._arithmetic(formula))
-            case Call("NVL" | "IF"):
-                return self._choice(formula, self.number)
-            case Call():
-                return self._function(formula)
-        return self._bindings(formula) or NO_NUMBER
-
-    def text(self, formula: Formula) -> str:
+        self._parts: list[str] = []
+
+    def whole(self, formula: Formula) -> str:
+        nodes, pending = [], [formula]
+        while pending:
+            nodes.append(node := pending.pop())
+            pending.extend(node.operands if isinstance(node, Call) else ())
+        values: list[_Value] = []
+        for node in reversed(nodes):
+            if isinstance(node, Call):
+                values[-len(node.operands) :] = [self._call(node, values[-len(node.operands) :])]
+            else:
+                values.append(self._operand(node))
+        if not self._parts:
+            return values[0].number
+        branches = " ".join(f"WHEN {position} THEN {part}" for position, part in enumerate(self._parts))
+        return (
+            f"aggregate(sequence(0, {len(self._parts) - 1}), CAST(array() AS ARRAY<STRUCT<n DOUBLE, t STRING>>), "
+            f"(_parts, _part) -> array_append(_parts, CASE _part {branches} END), _parts -> {values[0].number})"
+        )
+
+    def _operand(self, formula: Formula) -> _Value:
         match formula:
             case Constant(str(value)):
-                return literal(value)
+                return _Value(text=literal(value))
+            case Constant(value):
+                return _Value(literal(value) if math.isfinite(value) else NO_NUMBER)
             case Attribute(numeric=False):
-                return self._bindings(formula) or NO_TEXT
-            case Call("DECTOHEX", (value,)):
-                return f"hex(try_cast({self.number(value)} AS BIGINT))"
-            case Call("LEFT" | "RIGHT" as side, (text, length)):
-                return f"{side}({self.text(text)}, try_cast({self.number(length)} AS INT))"
-            case Call("NVL" | "IF", (*_, first, second)) if {self.text(first), self.text(second)} != {NO_TEXT}:
-                return self._choice(formula, self.text)
-        return NO_TEXT
-
-    def _arithmetic(self, formula: Formula) -> str:
-        """An overflow survives sums, products and numerators, so a chain of them is checked only once."""
-        match formula:
-            case Call("+" | "-" | "*" as operator, (left, right)):
-                return f"({self._arithmetic(left)} {operator} {self._arithmetic(right)})"
-            case Call("/", (left, right)):
-                return f"try_divide({self._arithmetic(left)}, {self.number(right)})"
-            case Call("^", (left, right)):
-                return f"power({self.number(left)}, {self.number(right)})"
-        return self.number(formula)
-
-    def _choice(self, call: Call, translate: Callable[[Formula], str]) -> str:
-        if call.name == "IF":
-            test, then, otherwise = call.operands
-            return f"get(array({translate(otherwise)}, {translate(then)}), {self._truth(test)})"
-        value, default = call.operands
-        if self.text(value) == NO_TEXT and translate == self.number:
-            return f"coalesce({translate(value)}, {translate(default)})"
-        missing = f"{self.number(value)} IS NULL AND {self.text(value)} IS NULL"
-        return f"IF({missing}, {translate(default)}, {translate(value)})"
-
-    def _truth(self, formula: Formula) -> str:
-        return f"CAST({self.number(formula)} <> 0 AS INT)"
-
-    def _function(self, call: Call) -> str:
-        match call:
-            case Call(name, (left, right)) if name in _COMPARISONS:
-                return f"CAST({self.number(left)} {_COMPARISONS[name]} {self.number(right)} AS DOUBLE)"
-            case Call(name, (left, right)) if name in _TEXT_COMPARISONS:
-                return f"CAST({self.text(left)} {_TEXT_COMPARISONS[name]} {self.text(right)} AS DOUBLE)"
-            case Call("&&" | "||" as operator, (left, right)):
-                return f"CAST({self._truth(left)} {operator[0]} {self._truth(right)} AS DOUBLE)"
-            case Call("MAX", values):
-                return _greatest([self.number(value) for value in values])
-            case Call("MIN", values):
-                return f"negative({_greatest([f'negative({self.number(value)})' for value in values])})"
-            case Call("FLOOR" | "CEILING" as name, (operand,)):
-                value = self.number(operand)
-                return f"IF(abs({value}) < {_WHOLE_FROM}, CAST({name}({value}) AS DOUBLE), {value})"
-            case Call("ROUND", (value, Constant(float(places)))) if places <= _MAX_PLACES:
-                return f"round({self.number(value)}, {int(places)})"
-            case Call("ROUND", (value, places)):
-                scale = f"power(10, try_cast({self.number(places)} AS INT))"
-                return finite(f"try_divide(round({self.number(value)} * {scale}), {scale})")
-            case Call("LEN", (text,)):
-                return f"CAST(length({self.text(text)}) AS DOUBLE)"
-            case Call("HEXTODEC", (text,)):
-                return f"CAST(conv(regexp_extract({self.text(text)}, {_HEX_WORD}, 0), 16, 10) AS DOUBLE)"
-        return NO_NUMBER
+                return _Value(text=self._bindings(formula) or NO_TEXT)
+            case Attribute():
+                return _Value(number(self._bindings(formula) or NO_TEXT))
+        return _Value(self._bindings(formula) or NO_NUMBER)
+
+    def _call(self, call: Call, operands: list[_Value]) -> _Value:
+        value, depth = _operation(call, operands), 1 + max(operand.depth for operand in operands)
+        if depth < _PART_DEPTH and len(value.number) + len(value.text) < _PART_LENGTH:
+            return value._replace(depth=depth)
+        stored = f"get(_parts, {len(self._parts)})"
+        self._parts.append(record(n=value.number, t=value.text))
+        return _Value(f"{stored}.n", NO_TEXT if value.text == NO_TEXT else f"{stored}.t")
+
+
+def _operation(call: Call, operands: list[_Value]) -> _Value:
+    match call.name, *operands:
+        case "+" | "-" | "*" | "/" | "^", left, right:
+            unchecked = _arithmetic(call.name, left, right)
+            return _Value(finite(unchecked), unchecked=unchecked)
+        case "IF", test, then, otherwise:
+            return _either(then, otherwise, lambda first, second: f"get(array({second}, {first}), {_truth(test)})")
+        case "NVL", value, default if value.text == default.text == NO_TEXT:
+            return _Value(f"coalesce({value.number}, {default.number})")
+        case "NVL", value, default:
+            missing = f"{value.number} IS NULL AND {value.text} IS NULL"
+            return _either(default, value, lambda first, second: f"IF({missing}, {first}, {second})")
+        case "DECTOHEX", value:
+            return _Value(text=_to_hex(value.number))
+        case "LEFT" | "RIGHT", text, length:
+            return _Value(text=f"{call.name}({text.text}, try_cast({length.number} AS INT))")
+    return _Value(_function(call, operands))
+
+
+def _arithmetic(operator: str, left: _Value, right: _Value) -> str:
+    """An overflow survives sums, products and numerators, so a chain of them is checked only once."""
+    if operator == "^":
+        return f"power({left.number}, {right.number})"
+    if operator == "/":
+        return f"try_divide({left.unchecked or left.number}, {right.number})"
+    return f"({left.unchecked or left.number} {operator} {right.unchecked or right.number})"
+
+
+def _either(first: _Value, second: _Value, choose: Callable[[str, str], str]) -> _Value:
+    text = NO_TEXT if first.text == second.text == NO_TEXT else choose(first.text, second.text)
+    return _Value(choose(first.number, second.number), text)
+
+
+def _truth(value: _Value) -> str:
+    return f"CAST({value.number} <> 0 AS INT)"
+
+
+def _function(call: Call, operands: list[_Value]) -> str:
+    match call.name, *operands:
+        case name, left, right if name in _COMPARISONS:
+            return f"CAST({left.number} {_COMPARISONS[name]} {right.number} AS DOUBLE)"
+        case name, left, right if name in _TEXT_COMPARISONS:
+            return f"CAST({left.text} {_TEXT_COMPARISONS[name]} {right.text} AS DOUBLE)"
+        case "&&" | "||", left, right:
+            return f"CAST({_truth(left)} {call.name[0]} {_truth(right)} AS DOUBLE)"
+        case "MAX", *values:
+            return _greatest([value.number for value in values])
+        case "MIN", *values:
+            return f"negative({_greatest([f'negative({value.number})' for value in values])})"
+        case "FLOOR" | "CEILING", _Value(value):
+            return f"IF(abs({value}) < {_WHOLE_FROM}, CAST({call.name}({value}) AS DOUBLE), {value})"
+        case "ROUND", value, places:
+            return _round(value.number, places.number, call.operands[1])
+        case "LEN", value:
+            return f"CAST(length({value.text}) AS DOUBLE)"
+        case "HEXTODEC", value:
+            return _from_hex(value.text)
+    return NO_NUMBER
+
+
+def _round(value: str, places: str, written: Formula) -> str:
+    match written:
+        case Constant(float(fixed)) if fixed <= _MAX_PLACES:
+            return f"round({value}, {int(fixed)})"
+    scale = f"power(10, try_cast({places} AS INT))"
+    return finite(f"try_divide(round({value} * {scale}), {scale})")
+
+
+def _from_hex(text: str) -> str:
+    """Spark converts 16 digits, more than a double holds. The rest scale them and, as a half, break a tie."""
+    digits = f"regexp_extract({text}, {_HEX_DIGITS}, 1)"
+    head = f"concat(conv(left({digits}, 16), 16, 10), IF(substring({digits}, 17) RLIKE '[^0]', '.5', ''))"
+    return finite(f"CAST({head} AS DOUBLE) * power(16, greatest(length({digits}) - 16, 0))")
+
+
+def _to_hex(value: str) -> str:
+    """A large double ends in zeros, which are divided off first. A negative one is a 64-bit two's complement."""
+    zeros = f"CAST(greatest(floor(log2({value}) / 4) - 14, 0) AS INT)"
+    return f"concat(hex(try_cast({value} / power(16, {zeros}) AS BIGINT)), repeat('0', {zeros}))"
 
 
 def _greatest(values: list[str]) -> str:

@@ -9,7 +9,7 @@ brackets and backslashes are ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 
 
@@ -125,10 +125,7 @@ FUNCTIONS = {
 
 def parse(text: str) -> Formula:
     """The formula that the text spells. Raises :class:`FormulaError` for anything else."""
-    try:
-        return _Reader(text.replace("\\", "")).whole()
-    except RecursionError:
-        raise FormulaError("nested too deeply") from None
+    return _Reader(text.replace("\\", "")).whole()
 
 
 def operands(formula: Formula | None) -> Iterator[Operand]:
@@ -144,14 +141,24 @@ def operands(formula: Formula | None) -> Iterator[Operand]:
                 yield operand
 
 
+type _Step = Generator[_Step, Formula, Formula]
+
+
 class _Reader:
-    """Recursive descent over the tokens of one formula."""
+    """Descends through the tokens of one formula. A step yields the steps it needs, so any depth can be read."""
 
     def __init__(self, text: str) -> None:
         self._tokens = list(_TOKEN.finditer(text))[::-1]
 
     def whole(self) -> Formula:
-        formula = self._binary()
+        steps, formula = [self._binary()], None
+        while steps:
+            try:
+                steps.append(steps[-1].send(formula))
+                formula = None
+            except StopIteration as finished:
+                steps.pop()
+                formula = finished.value
         if self._tokens:
             raise self._unexpected()
         return formula
@@ -169,19 +176,19 @@ class _Reader:
     def _unexpected(self) -> FormulaError:
         return FormulaError(f"unexpected {self._tokens[-1][0].strip()!r}" if self._tokens else "unexpected end")
 
-    def _binary(self, level: int = 0) -> Formula:
+    def _binary(self, level: int = 0) -> _Step:
         if level == len(PRECEDENCE):
-            return self._signed()
-        left = self._binary(level + 1)
+            return (yield self._signed())
+        left = yield self._binary(level + 1)
         while operator := self._take("symbol", *PRECEDENCE[level]):
-            left = Call(operator["symbol"], (left, self._binary(level + 1)))
+            left = Call(operator["symbol"], (left, (yield self._binary(level + 1))))
         return left
 
-    def _signed(self) -> Formula:
+    def _signed(self) -> _Step:
         if sign := self._take("symbol", "+", "-"):
-            return Call(sign["symbol"], (Constant(0.0), self._signed()))
-        base = self._with_suffix(self._primary())
-        return Call("^", (base, self._signed())) if self._take("symbol", "^") else base
+            return Call(sign["symbol"], (Constant(0.0), (yield self._signed())))
+        base = self._with_suffix((yield self._primary()))
+        return Call("^", (base, (yield self._signed()))) if self._take("symbol", "^") else base
 
     def _with_suffix(self, operand: Formula) -> Formula:
         if isinstance(operand, KpiValue) and (shift := self._take("shift")):
@@ -190,15 +197,15 @@ class _Reader:
             return TrendTerm(operand.code, trend["direction"], float(trend["percent"]))
         return operand
 
-    def _primary(self) -> Formula:
+    def _primary(self) -> _Step:
         for kind, build in _OPERAND_TOKENS.items():
             if token := self._take(kind):
                 return build(token[kind])
         function = self._take("function")
         self._expect("open")
-        inner = [self._binary()]
+        inner = [(yield self._binary())]
         while function and self._take("symbol", ","):
-            inner.append(self._binary())
+            inner.append((yield self._binary()))
         self._expect("close")
         if not function:
             return inner[0]

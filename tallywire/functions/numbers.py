@@ -12,8 +12,10 @@ DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 DECIMALS = 4
 NO_NUMBER = "CAST(NULL AS DOUBLE)"
 
-# A few units in the last place of a double: more than a short sum loses, less than any real difference.
-_ARITHMETIC_NOISE = 1e-15
+# What arithmetic may have cost a result: a few units in the last place of a double, yet never more
+# than a hundredth of the last decimal that is kept.
+_RELATIVE_NOISE = 1e-15
+_ABSOLUTE_NOISE = 1e-6
 
 
 def finite(value: str) -> str:
@@ -43,7 +45,8 @@ def rounded(value: str) -> str:
 
 def rounded_result(value: str) -> str:
     """:func:`rounded` for a mean or product of decimals, whose exact half may have come out just below."""
-    return rounded(f"({value}) * IF(abs({value}) < 1e9, {literal(1 + _ARITHMETIC_NOISE)}, 1)")
+    noise = f"least({literal(_RELATIVE_NOISE)}, try_divide({literal(_ABSOLUTE_NOISE)}, abs({value})))"
+    return rounded(f"({value}) * (1 + {noise})")
 
 
 def percent_change(value: str, baseline: str) -> str:

@@ -46,7 +46,7 @@ _OPERATIONS = {
     "FLOOR": ("n", math.floor),
     "CEILING": ("n", math.ceil),
     "ROUND": ("nn", lambda value, places: rounded(value, int(places))),
-    "DECTOHEX": ("n", lambda value: f"{int(value) % 2**64:X}" if abs(value) < 2**63 else None),
+    "DECTOHEX": ("n", lambda value: f"{int(value) + 2**64 * (value <= -1):X}" if value >= -(2**63) else None),
     "LEN": ("t", len),
     "LEFT": ("tn", lambda text, length: text[: max(int(length), 0)]),
     "RIGHT": ("tn", lambda text, length: text[-int(length) :] if length >= 1 else ""),

@@ -1,5 +1,6 @@
 """The row-level building blocks at their edges."""
 
+import math
 from datetime import datetime
 
 import pytest
@@ -27,6 +28,13 @@ def test_a_computed_half_rounds_up_although_the_double_falls_short(spark):
     assert evaluate(spark, rounded_result("(x + 0.0024D) / 2"), [0.0001], "double") == [0.0013]
 
 
+def test_computed_values_are_rounded_alike_at_every_size(spark):
+    sizes = [1.0, 9e8, 2e9, 7e9]
+    just_short = [math.nextafter(size + 0.00005, 0) for size in sizes]
+    assert evaluate(spark, rounded_result("x"), just_short, "double") == [size + 0.0001 for size in sizes]
+    assert evaluate(spark, rounded_result("x"), [0.0, -3e12, 1e300], "double") == [0, -3e12, 1e300]
+
+
 def test_report_cells_have_four_decimals_or_a_dash(spark):
     assert evaluate(spark, displayed("x"), [1e12, 0.33335, None], "double") == ["1000000000000.0000", "0.3334", "-"]
 
