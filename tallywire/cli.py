@@ -15,7 +15,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallywire import plans, streaming
+from tallywire.plans.outputs import with_outputs
 from tallywire.session import build_session
+from tallywire.sources.tables import Tables
 
 type Job = Callable[..., DataFrame]
 
@@ -36,6 +38,7 @@ def all_jobs() -> dict[str, Job]:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("inputs", help="the folder that holds the input tables")
+    command.add_argument("--after", metavar="DIR", help="read the topic, lake and KPIs that other jobs wrote there")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
@@ -60,6 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, shown = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallywire").setLevel(logging.INFO)
-    result = jobs[name](build_session(f"tallywire {name}"), **options)
+    spark = build_session(f"tallywire {name}")
+    tables, earlier = Tables(spark, options.pop("inputs")), options.pop("after")
+    result = jobs[name](spark, with_outputs(tables, earlier) if earlier else tables, **options)
     if shown:
         result.show(shown, truncate=False)

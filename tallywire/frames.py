@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywire.functions.periods import TimeRange
 from tallywire.functions.sql import identifier, record
 
 
@@ -74,3 +76,11 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> Da
 def first_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of each key."""
     return top_rows(rows, keys, order, 1).drop("position")
+
+
+def time_span(rows: DataFrame, time: str) -> TimeRange | None:
+    """The shortest range that holds the times of all rows, if there are any."""
+    first, last = rows.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
+    if first is None:
+        return None
+    return TimeRange(*(datetime(1970, 1, 1) + timedelta(microseconds=micros) for micros in (first, last + 1)))

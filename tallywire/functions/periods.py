@@ -137,19 +137,17 @@ class TimeRange:
     end: datetime | None = None
 
     @classmethod
-    def of(cls, start: str | datetime | None, end: str | datetime | None) -> TimeRange:
-        """The range between two ISO times."""
+    def of(cls, start: str | datetime | None, end: str | datetime | None, slot: str | None = None) -> TimeRange:
+        """The range between two ISO times, or else that of the one slot that starts at ``slot``."""
+        if slot:
+            return cls(utc_time(slot), utc_time(slot) + timedelta.resolution)
         return cls(utc_time(start) if start else None, utc_time(end) if end else None)
 
-    @classmethod
-    def at(cls, slot: str | datetime) -> TimeRange:
-        """The range of the one slot that starts at this time."""
-        return cls(utc_time(slot), utc_time(slot) + timedelta.resolution)
-
-    def whole(self, period: Period) -> TimeRange:
-        """The range grown to whole periods, so that none is computed from a part of its data."""
+    def whole(self, *periods: Period) -> TimeRange:
+        """The range grown to whole periods of each kind, so that none is computed from a part of its data."""
         return TimeRange(
-            self.start and period.around(self.start)[0], self.end and period.around(self.end - timedelta.resolution)[1]
+            self.start and min(period.around(self.start)[0] for period in periods),
+            self.end and max(period.around(self.end - timedelta.resolution)[1] for period in periods),
         )
 
     def with_history(self, seconds: int) -> TimeRange:
@@ -166,6 +164,10 @@ class TimeRange:
         """:meth:`contains` on the text of a slot key, which a file scan can skip by."""
         return all_of(f"{key} {test} '{bound:%Y%m%d%H%M}'" for test, bound in self._bounds())
 
+    def contains_folders(self) -> str:
+        """:meth:`contains` on the columns of :func:`slot_folders`, by which a read skips whole folders."""
+        return self.contains_key("concat(slot_date, slot_time)")
+
     def _bounds(self) -> list[tuple[str, datetime]]:
         return [(test, bound) for test, bound in ((">=", self.start), ("<", self.end)) if bound]
 

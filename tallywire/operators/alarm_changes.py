@@ -22,22 +22,21 @@ def summarize_raises(alarms: DataFrame, messages: DataFrame) -> DataFrame:
     current alarm only repeats it and is ``skipped``; ``raised`` counts the other times.
     """
     raising = extend(messages.where(f"event_time IS NOT NULL AND NOT {IS_CLEARING}"), key=_KEY)
-    times = aggregate(raising, ["key", "event_time"], latest="max(struct(message_id, severity, additional_detail))")
+    latest = "max(struct(message_id, severity, additional_detail, sender_host))"
+    times = aggregate(raising, ["key", "event_time"], latest=latest)
     current = project(first_row(alarms, ALARM_KEY, "alarm_id DESC"), key=_KEY, current="struct(*)")
-    compared = extend(
-        times.join(current, "key", "left"),
-        is_new="NOT (event_time <=> current.open_time AND event_time <=> current.change_time)",
-    )
+    unchanged = current.where("current.open_time = current.change_time")
+    repeats = project(unchanged, "key", event_time="current.open_time", repeats="TRUE")
+    # Both joins have one row per key on either side, however many messages an alarm gets.
     summaries = aggregate(
-        compared,
+        extend(times.join(repeats, ["key", "event_time"], "left"), is_new="repeats IS NULL"),
         ["key"],
-        current="first(current)",
         raised="count_if(is_new)",
         skipped="count_if(NOT is_new)",
         first_time="min(event_time) FILTER (WHERE is_new)",
         last_time="max(event_time) FILTER (WHERE is_new)",
         latest="max_by(latest, event_time) FILTER (WHERE is_new)",
-    )
+    ).join(current, "key", "left")
     action = f"CASE WHEN raised = 0 THEN 'KEPT' WHEN current.alarm_status = '{OPEN}' THEN 'UPDATED' ELSE 'INSERTED' END"
     return extend(summaries, action=action)
 
@@ -52,6 +51,7 @@ def raised_alarms(summaries: DataFrame, highest_id: int) -> DataFrame:
         "key.*",
         "action",
         "latest.severity",
+        sender_name="latest.sender_host",
         open_time="first_time",
         alarm_status=literal(OPEN),
         occurrence="CAST(raised AS INT)",

@@ -51,9 +51,10 @@ def trace_ancestry(elements: DataFrame, is_hub: str, stop_at_hub: bool = False)
 
 
 def _doubled(chains: DataFrame) -> DataFrame:
-    above = project(chains, top="element_id", above="struct(top, steps, hub_id, climbing)")
+    """A finished chain looks itself up, so that the few roots at which all chains end are no hot keys."""
+    above = project(chains, next="element_id", above="struct(top, steps, hub_id, climbing)")
     return project(
-        chains.join(above, "top"),
+        extend(chains, next="IF(climbing, top, element_id)").join(above, "next"),
         "element_id",
         top="IF(climbing, above.top, top)",
         steps="IF(climbing, steps + above.steps, steps)",
@@ -103,9 +104,9 @@ def _climb(nodes: DataFrame) -> DataFrame:
     for doubling in count():
         if doubling % _DOUBLINGS_PER_LEG == 0:
             climbed = extend(climbed, legs="array_append(legs, stops)" if doubling else "legs", stops="array(node)")
-        above = project(climbed, top="node", above="struct(top, lowest, stops)")
+        above = project(climbed, next="node", ended="FALSE", above="struct(top, lowest, stops)")
         doubled = project(
-            climbed.join(above, "top", "left"),
+            extend(climbed, next="coalesce(top, node)", ended="top IS NULL").join(above, ["next", "ended"], "left"),
             *("node", "legs", "above.top"),
             stops="concat(stops, coalesce(above.stops, array()))",
             lowered="above.lowest < lowest",

@@ -46,6 +46,14 @@ class Kpis:
         catalog = self.catalog.where(lambda counter: counter.category in categories)
         return Kpis(catalog, self._formulas, self.codes, (counter.counter_id for counter in self.counters))
 
+    def slots_back(self) -> int:
+        """How many slots before its own the value of any KPI can depend on."""
+        reach: dict[str, int] = {}
+        for code in self._columns:
+            inputs = self._operands([code], KpiValue | EarlierKpi)
+            reach[code] = max((reach.get(item.code, 0) + getattr(item, "slots", 0) for item in inputs), default=0)
+        return max(reach.values(), default=0)
+
     def with_attributes(self, elements: DataFrame) -> DataFrame:
         """Turn the packed ``attributes`` of elements into a map of those that the formulas read."""
         keys = sorted({operand.key for operand in self._operands(self._columns, Attribute)})

@@ -45,6 +45,11 @@ class Lane:
         """What the names of this lane's columns start with."""
         return f"_lane_{self.number}_"
 
+    @property
+    def counter_id(self) -> str:
+        """The id of the row's counter in this lane."""
+        return self.pick(lambda counter: literal(counter.counter_id), NO_TEXT)
+
     def __getitem__(self, figure: str) -> str:
         return self.prefix + figure
 
@@ -123,7 +128,7 @@ class Lanes:
             rows,
             (
                 {
-                    "counter_id": lane.pick(lambda counter: literal(counter.counter_id), NO_TEXT),
+                    "counter_id": lane.counter_id,
                     "sequence_no": lane.pick(lambda counter: literal(counter.sequence_no), "CAST(NULL AS INT)"),
                     **{name: lane[name] for name in figures},
                 }

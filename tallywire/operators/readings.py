@@ -1,7 +1,7 @@
 """From the text cells of lake rows to the readings of counters.
 
 A row gives a reading of each numeric counter of its category whose gates it passes and whose cell
-holds a number. Junk is no reading, never a zero.
+holds a number. Junk is no reading, never a zero. A row that lists its readings by counter gives just those.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from tallywire.frames import extend, where_once
 from tallywire.functions.numbers import NO_NUMBER, number
 from tallywire.functions.sql import all_of, any_of, literal, one_of
 from tallywire.functions.text import NO_TEXT
-from tallywire.operators.lanes import Lanes
+from tallywire.operators.lanes import Lane, Lanes
 from tallywire.sources.counters import Counter, Counters
 from tallywire.sources.lake import cell_numbers
+from tallywire.sources.schemas import BY_COUNTER
 
 
 def _passes_gates(counter: Counter, cells: Sequence[int]) -> str:
@@ -29,6 +30,10 @@ def _stored(counters: Counters, cells: Sequence[int]) -> Counters:
     return counters.numeric().where(lambda counter: counter.sequence_no in cells)
 
 
+def _unless_listed(rows: DataFrame, from_cells: str, from_list: str) -> str:
+    return f"IF({BY_COUNTER} IS NULL, {from_cells}, {from_list})" if BY_COUNTER in rows.columns else from_cells
+
+
 def measured_rows(rows: DataFrame, catalog: Counters) -> DataFrame:
     """The rows that give a reading of at least one of the counters."""
     cells = cell_numbers(rows)
@@ -39,6 +44,8 @@ def measured_rows(rows: DataFrame, catalog: Counters) -> DataFrame:
         f"{one_of('_category', names)} AND {gates} AND {number(f'c{cell}')} IS NOT NULL"
         for (cell, gates), names in sorted(categories.items())
     )
+    known = ", ".join(literal(counter.counter_id) for counter in catalog.numeric())
+    has_reading = _unless_listed(rows, has_reading, f"arrays_overlap(map_keys({BY_COUNTER}), array({known}))")
     return where_once(extend(rows, _category="upper(category)"), has_reading).drop("_category")
 
 
@@ -51,6 +58,9 @@ def counter_columns(rows: DataFrame, counters: Counters) -> DataFrame:
     for counter in stored:
         applies = f"_category = {literal(counter.category)} AND {_passes_gates(counter, cells)}"
         columns[counter.column] = f"IF({applies}, _number_{counter.sequence_no}, NULL)"
+    for counter in counters.numeric():
+        listed = f"{BY_COUNTER}[{literal(counter.counter_id)}]"
+        columns[counter.column] = _unless_listed(rows, columns[counter.column], listed)
     parsed = extend(rows, _category="upper(category)", **numbers)
     return extend(parsed, **columns).drop("_category", *numbers, *(f"c{cell}" for cell in cells))
 
@@ -63,5 +73,8 @@ def counter_lanes(rows: DataFrame, lanes: Lanes) -> DataFrame:
         stored = counter.sequence_no in cells
         return f"IF({_passes_gates(counter, cells)}, c{counter.sequence_no}, NULL)" if stored else NO_TEXT
 
+    def value(lane: Lane) -> str:
+        return _unless_listed(rows, number(lane["text"]), f"{BY_COUNTER}[{lane.counter_id}]")
+
     texts = extend(extend(rows, category="upper(category)"), **lanes.each(text=lambda lane: lane.pick(cell, NO_TEXT)))
-    return extend(texts, **lanes.each(value=lambda lane: number(lane["text"])))
+    return extend(texts, **lanes.each(value=value))

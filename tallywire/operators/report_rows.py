@@ -8,7 +8,7 @@ from tallywire.frames import aggregate, extend, extend_once, project
 from tallywire.functions.numbers import NO_NUMBER, number, rounded
 from tallywire.functions.sql import literal
 from tallywire.sources.kpi_store import near_scopes
-from tallywire.sources.report_definitions import Report, in_band, report_frame
+from tallywire.sources.report_definitions import EXCEPTION, TREND, Report, in_band, report_frame
 from tallywire.sources.schemas import SCOPE
 
 
@@ -30,10 +30,10 @@ def report_rows(store: DataFrame, reports: list[Report]) -> DataFrame:
 
 
 def exceptions(rows: DataFrame) -> DataFrame:
-    """The report rows that have a value for every condition and meet all conditions of one alternative."""
+    """The report rows; of exception reports only those that have all tested values and meet an alternative."""
     complete = "forall(conditions, band -> kpi_values[band.entry] IS NOT NULL)"
     met = f"exists(alternatives, bands -> forall(bands, band -> {in_band('kpi_values[band.entry]', 'band')}))"
-    return rows.where(f"{complete} AND {met}")
+    return rows.where(f"report_type <> '{EXCEPTION}' OR {complete} AND {met}")
 
 
 def rated_cells(rows: DataFrame) -> DataFrame:
@@ -49,15 +49,18 @@ def rated_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def masked(rows: DataFrame) -> DataFrame:
+    """The report rows, in trend reports with null for each value that fails a condition on its code."""
+    passes = f"codes[band.entry] IS DISTINCT FROM codes[at] OR {in_band('value', 'band')}"
+    shown = f"IF(report_type <> '{TREND}' OR forall(conditions, band -> {passes}), value, NULL)"
+    return extend(rows, kpi_values=f"transform(kpi_values, (value, at) -> {shown})")
+
+
 def shown_values(rows: DataFrame) -> DataFrame:
-    """One row per report row and distinct code, whose ``value`` is null if it fails a condition on that code."""
+    """One row per report row and distinct code, with its ``value``."""
     cells = rows.selectExpr("*", "posexplode(codes) AS (position, kpi_code)")
-    passes = f"codes[band.entry] IS DISTINCT FROM kpi_code OR {in_band('kpi_values[position]', 'band')}"
-    return project(
-        cells.where("position + 1 = array_position(codes, kpi_code)"),
-        *("report_id", "nodename", "slot_ts", "kpi_code"),
-        value=f"IF(forall(conditions, band -> {passes}), kpi_values[position], NULL)",
-    )
+    distinct = cells.where("position + 1 = array_position(codes, kpi_code)")
+    return project(distinct, "report_id", "nodename", "slot_ts", "kpi_code", value="kpi_values[position]")
 
 
 def time_axes(values: DataFrame) -> DataFrame:

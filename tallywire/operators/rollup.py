@@ -6,7 +6,7 @@ time aggregation then combines those results. Rows have one column per counter,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -30,18 +30,18 @@ def per_period(rows: DataFrame, counters: Counters, keys: Sequence[str], *period
     return over_time(per_slot(rows, counters, keys), counters, keys, *periods)
 
 
-def over_time(slots: DataFrame, counters: Counters, keys: Sequence[str], *periods: Period) -> DataFrame:
+def over_time(slots: DataFrame, counters: Counters, keys: Sequence[str], *periods: Period, **also: str) -> DataFrame:
     """From one row per key and slot to one per key and period, which ``frequency`` and ``period_start`` name.
 
-    Every period is aggregated directly from its slots, not from shorter periods.
+    Every period is aggregated directly from its slots, not from shorter periods. ``also`` names more aggregates.
     """
     placed = fan_out(
         slots, ({"frequency": literal(period.frequency), "period_start": period_of_slot(period)} for period in periods)
     )
-    if not any(map(_spans_slots, periods)):
+    if not also and not any(map(_spans_slots, periods)):
         return placed.drop("slot_ts")
     is_single_slot = one_of("frequency", (period.frequency for period in periods if not _spans_slots(period)))
-    return aggregate(placed, [*keys, "frequency", "period_start"], **_time_aggregates(counters, is_single_slot))
+    return aggregate(placed, [*keys, "frequency", "period_start"], **_time_aggregates(counters, is_single_slot), **also)
 
 
 def _spans_slots(period: Period) -> bool:
@@ -53,9 +53,9 @@ def period_of_slot(period: Period) -> str:
     return period.start("slot_ts") if _spans_slots(period) else "slot_ts"
 
 
-def over_own_period(slots: DataFrame, counters: Counters, keys: Sequence[str]) -> DataFrame:
+def over_own_period(slots: DataFrame, counters: Counters, keys: Sequence[str], **also: str) -> DataFrame:
     """:func:`over_time` for rows that each bring the length of their period as ``slot_seconds``."""
-    columns = _time_aggregates(counters, f"slot_seconds <= {Period.QUARTER_HOUR.seconds}")
+    columns = _time_aggregates(counters, f"slot_seconds <= {Period.QUARTER_HOUR.seconds}") | also
     return aggregate(extend(slots, period_start=ROW_PERIOD), [*keys, "slot_seconds", "period_start"], **columns)
 
 
@@ -67,6 +67,17 @@ def _time_aggregates(counters: Counters, is_single_slot: str = "FALSE") -> dict[
     }
 
 
+def with_member_rows(rows: DataFrame, values: Iterable[str], member: str, period_start: str) -> DataFrame:
+    """The rows, and a copy of each without its ``values`` that names its ``member`` at the start of its period.
+
+    Grouping by ``member`` too then leaves one row per member and period to count, in the same scan and
+    shuffle as the values, where a distinct count would need a second one.
+    """
+    copies = rows.selectExpr("*", f"explode(array(NULL, {member})) AS member")
+    emptied = {name: f"IF(member IS NULL, {name}, NULL)" for name in values}
+    return extend(copies, slot_ts=f"IF(member IS NULL, slot_ts, {period_start})", **emptied)
+
+
 def at_levels(rows: DataFrame, levels: Mapping[str, str]) -> DataFrame:
     """One copy of each row per ``level`` at which it has a ``node``."""
     copies = fan_out(rows, ({"level": literal(level), "node": node} for level, node in levels.items()))

@@ -92,12 +92,12 @@ def _merge_with_texts(rows: DataFrame, lanes: Lanes, samples: dict[str, str], fi
     )
 
 
-def slot_values(merged: DataFrame, lanes: Lanes, keep_first: bool = False) -> DataFrame:
+def with_slot_values(merged: DataFrame, lanes: Lanes, keep_first: bool = False, count_texts: bool = False) -> DataFrame:
     """Give each lane of :func:`merge_samples` either its ``value`` or its ``text``, as the lake stores them.
 
     A cumulative counter becomes its increase since the slot before. A decrease is a reset and gives
     nothing. Neither does a slot without a predecessor, unless ``keep_first`` lets it keep its
-    reading. A counter that is only counted becomes 1. Rows in which nothing is left are dropped.
+    reading. A counter that is only counted becomes 1 if it has a number or, with ``count_texts``, a text.
     """
     results = {}
     for lane in lanes:
@@ -106,8 +106,24 @@ def slot_values(merged: DataFrame, lanes: Lanes, keep_first: bool = False) -> Da
         counted = lane.holds(lambda counter: counter.node_aggregation is Aggregation.COUNT)
         dropped = f"{cumulative} AND NOT coalesce({change} >= 0, {literal(keep_first)})"
         results[lane["value"]] = f"""CASE
-            WHEN {dropped} OR {mean} IS NULL AND {text} IS NULL THEN NULL
+            WHEN {dropped} OR {mean} IS NULL AND {text if count_texts else NO_TEXT} IS NULL THEN NULL
             WHEN {counted} THEN 1D
             ELSE coalesce({change}, {mean}) END"""
         results[text] = f"IF({dropped} OR {counted} OR {mean} IS NOT NULL, NULL, {text})"
-    return where_once(extend(merged, **results), any_of(f"{name} IS NOT NULL" for name in results))
+    return extend(merged, **results)
+
+
+def slot_values(merged: DataFrame, lanes: Lanes, keep_first: bool = False, count_texts: bool = False) -> DataFrame:
+    """The rows of :func:`with_slot_values` in which any value or text is left."""
+    left = any_of(f"{lane[name]} IS NOT NULL" for lane in lanes for name in ("value", "text"))
+    return where_once(with_slot_values(merged, lanes, keep_first, count_texts), left)
+
+
+def _is_measured(lane: Lane) -> str:
+    """True where the lane has a value that formulas can read, which that of an attribute is not."""
+    return f"{lane['value']} IS NOT NULL AND {lane.holds(lambda counter: not counter.attribute)}"
+
+
+def measured_values(merged: DataFrame, lanes: Lanes) -> DataFrame:
+    """The rows of :func:`with_slot_values` that have a value for formulas."""
+    return where_once(with_slot_values(merged, lanes), any_of(map(_is_measured, lanes)))

@@ -8,20 +8,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywire.frames import extend, project
-from tallywire.functions.periods import date_key
-from tallywire.functions.sql import literal
-from tallywire.functions.text import NO_TEXT
+from tallywire.frames import aggregate, extend, project
+from tallywire.functions.periods import TimeRange, date_key, utc_time
+from tallywire.functions.sql import choose, literal
+from tallywire.functions.text import NO_TEXT, is_filled
 from tallywire.operators.alarm_changes import cleared_alarms, closed, raised_alarms, summarize_raises
+from tallywire.operators.intervals import stretches
 from tallywire.operators.row_ids import highest_id
 from tallywire.operators.rule_checks import consistent_rows
 from tallywire.operators.sequences import episodes, next_event
 from tallywire.session import materialize, output_folder, small_frame
+from tallywire.sinks.inbox import Inbox
 from tallywire.sinks.tables import FolderTable, WorkingCopy
 from tallywire.sources.alarm_messages import CLOSED, IS_CLEARING, OPEN, PERFORMANCE_SENDER
 from tallywire.sources.rules import STATIC, STORE, Rules
 from tallywire.sources.schemas import ALARM_KEY
 from tallywire.sources.tables import Inputs, Tables, open_tables
+from tallywire.storage import mark, matching
 
 log = logging.getLogger(__name__)
 
@@ -38,35 +41,45 @@ def alarm_table(tables: Tables, out_dir: str) -> WorkingCopy:
     return WorkingCopy(alarms, f"{out_dir}/alarms", "alarm_id", {"open_date": date_key("open_time")})
 
 
-def _batch_name(messages: DataFrame) -> str:
-    """A name that depends only on which messages there are, not on their order or on redeliveries."""
-    ids = messages.select("message_id").distinct()
-    return ids.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(message_id))))").first()[0]
-
-
-def alarm_upsert(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
-    """Merge a batch of raising messages into the alarm table: skip repeats, update open alarms, insert the rest.
-
-    Raising is not idempotent, so each batch is entered in a ledger with its counts and never applied
-    again. If a run stops before that entry, the alarms that already name the batch are left alone.
+def _apply_batch(table: WorkingCopy, ledger: FolderTable, messages: DataFrame, batch: int) -> None:
+    """Alarms that already name the batch are left alone, so one that was stopped before its entry can be repeated."""
+    alarms = table.read()
+    summaries = materialize(summarize_raises(alarms, messages))
+    pending = summaries.where(f"current.batch IS DISTINCT FROM '{batch}'")
+    table.change(extend(raised_alarms(pending, highest_id(alarms, "alarm_id")), batch=f"'{batch}'"))
+    counts = project(
+        extend(summaries, action=f"IF(current.batch = '{batch}', current.action, action)"),
+        skipped="coalesce(sum(skipped), 0)",
+        updated="count_if(action = 'UPDATED')",
+        inserted="count_if(action = 'INSERTED')",
+    ).first()
+    log.info("alarm batch %d: %d skipped, %d updated, %d inserted", batch, *counts)
+    ledger.replace_folders(small_frame(ledger.spark, [counts.asDict() | {"batch": str(batch)}], _BATCH_LEDGER))
+
+
+def alarm_upsert(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the raising messages received in the range into the alarm table: skip repeats, update or insert.
+
+    Raising is not idempotent, so every message is applied once: those that no earlier run has seen
+    are first stored as a numbered batch, which is entered in a ledger with its counts when it is done.
+    A run first finishes a batch that was stopped. ``action`` is what the latest batch did.
     """
     tables, out = open_tables(spark, inputs), output_folder(spark, out_dir)
-    table, messages = alarm_table(tables, out), tables.read("alarm_messages")
-    batch = _batch_name(messages)
+    received = tables.read("alarm_messages").where(TimeRange.of(start, end).contains("received_at"))
+    messages = received.where(f"event_time IS NOT NULL AND NOT {IS_CLEARING}")
+    table, inbox = alarm_table(tables, out), Inbox(messages, f"{out}/alarm_inbox")
     ledger = FolderTable(spark, f"{out}/alarm_batches", StructType.fromDDL(_BATCH_LEDGER), {"batch": "batch"})
-    if not ledger.has_folder(f"batch={batch}"):
-        alarms = table.read()
-        summaries = materialize(summarize_raises(alarms, messages))
-        pending = summaries.where(f"current.batch IS DISTINCT FROM '{batch}'")
-        table.change(extend(raised_alarms(pending, highest_id(alarms, "alarm_id")), batch=literal(batch)))
-        counts = project(
-            extend(summaries, action=f"IF(current.batch = '{batch}', current.action, action)"),
-            skipped="coalesce(sum(skipped), 0)",
-            updated="count_if(action = 'UPDATED')",
-            inserted="count_if(action = 'INSERTED')",
-        ).first()
-        log.info("alarm batch %s: %d skipped, %d updated, %d inserted", batch, *counts)
-        ledger.replace_folders(small_frame(spark, [counts.asDict() | {"batch": batch}], _BATCH_LEDGER))
+
+    batch = len(matching(spark, f"{out}/alarm_inbox/_SEALED_*"))
+    if batch and not ledger.has_folder(f"batch={batch}"):
+        _apply_batch(table, ledger, inbox.read(batch), batch)
+    fresh = inbox.admit(messages, batch + 1)
+    if not batch or not fresh.isEmpty():
+        batch += 1
+        mark(spark, f"{out}/alarm_inbox/_SEALED_{batch}")
+        _apply_batch(table, ledger, fresh, batch)
     return extend(table.read(), action=f"IF(batch = '{batch}', action, 'KEPT')").selectExpr(
         "IF(action = 'INSERTED', NULL, alarm_id) AS stored_id",
         *ALARM_KEY,
@@ -117,3 +130,31 @@ def alarm_lifecycle_replay(spark: SparkSession, inputs: Inputs) -> DataFrame:
         *(*ALARM_KEY, "episode_no", "open_time", "change_time", "closure_time", "occurrence"),
         alarm_status=f"IF(closure_time IS NULL, '{OPEN}', '{CLOSED}')",
     )
+
+
+def alarm_duration_report(spark: SparkSession, inputs: Inputs, *, as_of: str = "2024-12-21 06:00") -> DataFrame:
+    """Report per entity and day how long it stood under alarm, and its longest stretch. Overlaps count once.
+
+    An open alarm lasts until ``as_of``, and a closed one until its closure, at most as long.
+    """
+    now, key = literal(utc_time(as_of)), ["entity_id", "day"]
+    ended = choose("alarm_status", {OPEN: now, CLOSED: f"IF(closure_time > {now}, {now}, closure_time)"})
+    alarms = extend(open_tables(spark, inputs).read("alarms"), ended=ended)
+    active = alarms.where(f"{is_filled('entity_id')} AND ended > open_time")
+    daily = project(
+        extend(active, day="explode(sequence(date(open_time), date(ended - INTERVAL 1 MICROSECOND)))"),
+        *key,
+        since="greatest(open_time, timestamp(day))",
+        until="least(ended, timestamp(day + 1))",
+        alarms="1L",
+        opened="IF(day = date(open_time), 1L, 0L)",
+    )
+    micros = "unix_micros(until) - unix_micros(since)"
+    return aggregate(
+        stretches(daily, key, "alarms", "opened"),
+        key,
+        alarm_count="sum(alarms)",
+        opened_count="sum(opened)",
+        alarmed_seconds=f"sum({micros}) / 1e6",
+        longest_seconds=f"max({micros}) / 1e6",
+    )

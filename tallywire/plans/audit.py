@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, project
-from tallywire.functions.periods import Period, compact_time, date_key
+from tallywire.frames import aggregate, extend, project, time_span
+from tallywire.functions.periods import Period, TimeRange, compact_time, date_key
 from tallywire.functions.sql import choose, literal, one_of
 from tallywire.operators.row_ids import highest_id, with_new_ids
-from tallywire.session import collect_bounded, materialize, output_folder
+from tallywire.session import materialize, output_folder
 from tallywire.sinks.lake import write_by_slot
-from tallywire.sinks.tables import WorkingCopy
+from tallywire.sinks.tables import FolderTable, WorkingCopy
+from tallywire.sources.archives import inflate
 from tallywire.sources.inventory import measured_elements
-from tallywire.sources.lake import quarter_hour_rows
-from tallywire.sources.landing import raw_file_counts
-from tallywire.sources.polls import samples
+from tallywire.sources.lake import rows_of_frequency
+from tallywire.sources.landing import files_in_folders, raw_file_counts
+from tallywire.sources.polls import samples_in
 from tallywire.sources.schemas import FEED
 from tallywire.sources.tables import Inputs, Tables, open_tables
 
@@ -27,12 +28,16 @@ AUDITED_PERIODS = (Period.FIVE_MINUTES, Period.QUARTER_HOUR, Period.HOUR, Period
 
 _AUDIT_KEY = [*FEED, "data_level", "audit_time"]
 
+# Each day's grid of elements and times is expanded in this many pieces.
+_GRID_PIECES = 64
 
-def _delivered_slots(deliveries: DataFrame) -> str:
-    """The distinct slots as a constant array. A day has 96 of them, however large the network is."""
-    days = aggregate(extend(deliveries, day="date(slot_ts)"), ["day"], slots="collect_set(unix_seconds(slot_ts))")
-    seconds = sorted(slot for _, slots in collect_bounded(days, "days") for slot in slots)
-    return f"CAST(from_json('{seconds}', 'array<bigint>') AS ARRAY<TIMESTAMP>)"
+
+def _grid(elements: DataFrame, times: DataFrame, time: str) -> DataFrame:
+    """Every element with every row of ``times``. They meet per day and piece, before a day is spelled out."""
+    days = aggregate(project(times, day=f"date({time})", time="struct(*)"), ["day"], times="collect_set(time)")
+    pieces = extend(days, piece=f"explode(sequence(0, {_GRID_PIECES - 1}))")
+    met = extend(elements, piece=f"pmod(hash(entity), {_GRID_PIECES})").join(pieces, "piece")
+    return met.repartition("day", "entity").selectExpr(*elements.columns, "inline(times)")
 
 
 def _delivery_statuses(deliveries: DataFrame, elements: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def _delivery_statuses(deliveries: DataFrame, elements: DataFrame) -> DataFrame:
         sample_count="sum(sample_count)",
         processing_ts=Period.QUARTER_HOUR.start("min(arrived_at)"),
     )
-    expected = project(elements, "entity", "vendor", "ne_name", slot_ts=f"explode({_delivered_slots(deliveries)})")
+    expected = _grid(elements.select("entity", "vendor", "ne_name"), deliveries.select("slot_ts"), "slot_ts")
     return project(
         expected.join(received, ["entity", "slot_ts"], "left"),
         "entity",
@@ -67,32 +72,64 @@ def record_integrity(deliveries: DataFrame, elements: DataFrame, out_dir: str) -
     return write_by_slot(statuses, f"{out_dir}/data_integrity", "vendor")
 
 
-def data_integrity_job(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def record_inputs(counts: DataFrame, path: str) -> None:
+    """Upsert what a job took in, per ``vendor`` and ``audit_time``."""
+    FolderTable.like(counts, path, {"audit_date": date_key("audit_time")}).upsert(counts, ["vendor", "audit_time"])
+
+
+def data_integrity_job(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Record for every polled element and quarter-hour whether its data came on time, late or not at all."""
-    tables = open_tables(spark, inputs)
-    polls = extend(samples(tables.spread("counter_messages")), slot_ts=Period.QUARTER_HOUR.start("sample_ts"))
+    tables, period = open_tables(spark, inputs), Period.QUARTER_HOUR
+    in_range = samples_in(tables.spread("counter_messages"), TimeRange.of(start, end).whole(period))
+    polls = extend(in_range, slot_ts=period.start("sample_ts"))
     deliveries = aggregate(polls, ["entity", "slot_ts"], sample_count="count(*)", arrived_at="min(arrived_at)")
     return record_integrity(materialize(deliveries), measured_elements(tables), output_folder(spark, out_dir))
 
 
+def _clock_periods(spark: SparkSession, span: TimeRange, period: Period) -> DataFrame:
+    """Each ``period_start`` of a range with its number of quarter-hour ``slots``; none if the range is open."""
+    ends = [int(end.replace(tzinfo=UTC).timestamp()) for end in (span.start, span.end) if end]
+    seconds = spark.range(*ends if len(ends) == 2 else (0, 0), Period.QUARTER_HOUR.seconds)
+    starts = project(seconds, period_start=period.start("timestamp_seconds(id)"))
+    return aggregate(starts, ["period_start"], slots="count(*)")
+
+
 def lake_completeness(
-    spark: SparkSession, inputs: Inputs, *, job_type: str = "HOURLY", element_types: Sequence[str] = MEASURED_TYPES
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    job_type: str = "HOURLY",
+    element_types: Sequence[str] = MEASURED_TYPES,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Count per element and period the quarter-hours that reached the lake on time, late or not at all.
 
-    It tells how much of its period an hourly, daily, weekly or monthly KPI rests on.
+    It tells how much of its period an hourly, daily, weekly or monthly KPI rests on. The clock says
+    what is expected, so an outage of the whole network shows. By default the range runs from the
+    period of the lake's first row through that of its last.
     """
-    tables, period = open_tables(spark, inputs), Period.named(job_type)
-    rows = extend(quarter_hour_rows(tables), arrived_at=compact_time("ptime"))
-    deliveries = aggregate(rows, ["entity", "slot_ts"], sample_count="count(*)", arrived_at="min(arrived_at)")
-    elements = measured_elements(tables).where(one_of("ne_type", element_types))
-    return aggregate(
-        extend(_delivery_statuses(materialize(deliveries), elements), period_start=period.start("slot_ts")),
-        ["entity", "period_start", "vendor"],
-        row_key=f"concat(entity, {period.key('period_start')})",
-        received_slots="count_if(status = 'RECEIVED')",
-        delayed_slots="count_if(status = 'DELAYED')",
-        missing_slots="count_if(status = 'NOT_RECEIVED')",
+    tables, period, key = open_tables(spark, inputs), Period.named(job_type), ["entity", "period_start"]
+    asked = TimeRange.of(start, end).whole(period).whole(Period.QUARTER_HOUR)
+    rows = rows_of_frequency(tables.spread("counter_lake"), slots=asked)
+    quarters = extend(rows, slot_ts=Period.QUARTER_HOUR.start("slot_ts"), arrived_at=compact_time("ptime"))
+    timely = f"{Period.QUARTER_HOUR.start('min(arrived_at)')} <=> slot_ts"
+    deliveries = materialize(aggregate(quarters, ["entity", "slot_ts"], timely=timely))
+    delivered = aggregate(
+        extend(deliveries, period_start=period.start("slot_ts")),
+        key,
+        received_slots="count_if(timely)",
+        delayed_slots="count_if(NOT timely)",
+    )
+    seen = (time_span(deliveries, "slot_ts") or asked).whole(period)
+    periods = _clock_periods(spark, TimeRange(asked.start or seen.start, asked.end or seen.end), period)
+    elements = measured_elements(tables).where(one_of("ne_type", element_types)).select("entity", "vendor")
+    return project(
+        _grid(elements, periods, "period_start").join(delivered, key, "left").fillna(0),
+        *(*key, "vendor", f"concat(entity, {period.key('period_start')}) AS row_key"),
+        *("received_slots", "delayed_slots", "slots - received_slots - delayed_slots AS missing_slots"),
     )
 
 
@@ -139,10 +176,13 @@ def audit_grid_fill(
     return extend(_merge_into_audit(table, grid), inserted="action = 'INSERTED'").drop("action")
 
 
-def audit_file_count_upsert(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def audit_file_count_upsert(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Count the raw files of each vendor and quarter-hour folder, and set the counts in the processing audit."""
     tables = open_tables(spark, inputs)
     table = _audit_table(tables, out_dir)
     feeds = table.read().where(f"data_level = '{Period.QUARTER_HOUR.job_type}'").select(*FEED, "data_level").distinct()
-    counts = raw_file_counts(tables.spread("landing_files")).withColumnRenamed("raw_file_count", "new_count")
+    files = files_in_folders(tables.spread("landing_files"), TimeRange.of(start, end))
+    counts = raw_file_counts(files, inflate(files)).withColumnRenamed("raw_file_count", "new_count")
     return _merge_into_audit(table, materialize(counts.join(feeds, "vendor")))

@@ -9,7 +9,7 @@ from tallywire.functions.numbers import number
 from tallywire.functions.packed import cell_identity, cell_name, path_value
 from tallywire.functions.text import is_filled
 from tallywire.sources.inventory import elements_by_entity
-from tallywire.sources.lake import quarter_hour_rows, usable_rows
+from tallywire.sources.lake import rows_of_frequency, usable_rows
 from tallywire.sources.tables import Inputs, open_tables
 
 _IS_HANDOVER = "upper(category) = 'HANDOVER'"
@@ -30,7 +30,7 @@ def object_path_attributes(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def neighbour_handover_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Total the handover tries and successes of each cell towards each of its neighbours."""
     tables = open_tables(spark, inputs)
-    rows = quarter_hour_rows(tables).where(_IS_HANDOVER)
+    rows = rows_of_frequency(tables.spread("counter_lake")).where(_IS_HANDOVER)
     parsed = extend_once(rows, eci=cell_identity("c1"), tries=number("c2"), successes=number("c3"))
     pairs = aggregate(
         parsed.where("eci IS NOT NULL"),

@@ -7,14 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, project
+from tallywire.frames import aggregate, extend, fan_out, project
 from tallywire.functions.packed import attribute, pack
-from tallywire.functions.sql import literal
-from tallywire.functions.text import canonical, is_filled, normalized, or_dash, sorted_list
+from tallywire.functions.sql import literal, record
+from tallywire.functions.text import NO_TEXT, canonical, is_filled, normalized, or_dash, sorted_list
 from tallywire.operators.hierarchy import trace_ancestry
 from tallywire.session import output_folder
 from tallywire.sinks.tables import FolderTable
-from tallywire.sources.inventory import GEOGRAPHY, IS_HUB, IS_LIVE, live_elements, with_parent
+from tallywire.sources.element_history import BY_DAY, daily_versions
+from tallywire.sources.inventory import GEOGRAPHY, IS_HUB, IS_LIVE, levels, live_elements, with_parent
 from tallywire.sources.lake import usable_rows
 from tallywire.sources.schemas import FEED
 from tallywire.sources.tables import Inputs, open_tables
@@ -110,3 +111,25 @@ def inventory_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def element_ancestry(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Resolve every element's chain of parents to its root and nearest hub, and find the chains that loop."""
     return trace_ancestry(open_tables(spark, inputs).read("network_elements"), IS_HUB)
+
+
+def inventory_change_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List day by day which elements were added, removed, moved to another area or put under another parent.
+
+    Each day's last version is compared with that of the day before, so a change undone the same day does not show.
+    """
+    watched = {"PARENT": "string(parent_id)"} | levels("L1", "L2", "L3", "L4", "ZONE")
+    states = extend(daily_versions(open_tables(spark, inputs)), now=f"IF({IS_LIVE}, {record(**watched)}, NULL)")
+    changed = extend(states, before=f"lag(now) {BY_DAY}").where("day IS NOT NULL AND NOT now <=> before")
+    presence = "CASE WHEN before IS NULL THEN 'ADDED' WHEN now IS NULL THEN 'REMOVED' END"
+    moves = (
+        {
+            "change_type": f"IF({presence} IS NULL AND NOT before.{name} <=> now.{name}, '{name}', NULL)",
+            "old_value": f"before.{name}",
+            "new_value": f"now.{name}",
+        }
+        for name in watched
+    )
+    changes = fan_out(changed, [{"change_type": presence, "old_value": NO_TEXT, "new_value": NO_TEXT}, *moves])
+    found = changes.where("change_type IS NOT NULL")
+    return found.select("day", "element_id", "change_type", "ne_id", "old_value", "new_value")

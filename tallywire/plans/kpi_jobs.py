@@ -9,25 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, first_row, project
 from tallywire.functions.packed import attribute_map
-from tallywire.functions.periods import Period, TimeRange, date_key
+from tallywire.functions.periods import Period, TimeRange
 from tallywire.functions.sql import literal, one_of
 from tallywire.functions.text import is_filled
 from tallywire.operators.kpis import Kpis
 from tallywire.operators.lanes import Lanes
-from tallywire.operators.rollup import at_levels, over_time, per_level, per_period, per_slot
-from tallywire.operators.slot_values import merge_samples, slot_values
-from tallywire.plans.audit import record_integrity
-from tallywire.plans.kpi_steps import (
-    evaluate_for_elements,
-    evaluate_for_groups,
-    lake_counters,
-    load_kpis,
-    slot_counters,
-)
-from tallywire.plans.loads import polled_fields
+from tallywire.operators.rollup import over_time, per_level, per_period, per_slot
+from tallywire.operators.slot_values import measured_values, slot_values
+from tallywire.plans.audit import record_inputs, record_integrity
+from tallywire.plans.kpi_steps import element_maps, lake_counters, load_kpis, slot_counters
+from tallywire.plans.loads import landed_files, merged_rows, polled_fields
 from tallywire.session import collect_bounded, materialize, output_folder, run_together
+from tallywire.sinks.kpi_store import per_kpi, store_maps
 from tallywire.sinks.lake import write_lake
-from tallywire.sinks.tables import FolderTable
+from tallywire.sources.archives import inflate
 from tallywire.sources.counters import Counters
 from tallywire.sources.formulas import Formulas
 from tallywire.sources.inventory import (
@@ -39,25 +34,7 @@ from tallywire.sources.inventory import (
     placed_elements,
 )
 from tallywire.sources.landing import landed_fields, raw_file_counts
-from tallywire.sources.tables import Inputs, Tables, open_tables
-
-
-def _store(maps: DataFrame, keys: Sequence[str], period: Period, path: str) -> DataFrame:
-    """Upsert ``kpis`` maps by key and ``period_start``, and read their periods back with one row per KPI.
-
-    Each period has its own folder, so a run rewrites only the periods it computed. A map without
-    values is stored too, because it must replace the figures of an earlier run.
-    """
-    table = FolderTable.like(maps, path, {"period_key": period.key("period_start")})
-    return _per_kpi(table.read_folders(table.upsert(maps, [*keys, "period_start"])), "kpis")
-
-
-def _per_kpi(rows: DataFrame, value_map: str) -> DataFrame:
-    return rows.selectExpr("*", f"explode({value_map}) AS (kpi_code, value)")
-
-
-def _record_inputs(counts: DataFrame, path: str) -> None:
-    FolderTable.like(counts, path, {"audit_date": date_key("audit_time")}).upsert(counts, ["vendor", "audit_time"])
+from tallywire.sources.tables import Inputs, open_tables
 
 
 def quarter_hour_kpi_job(
@@ -79,18 +56,19 @@ def quarter_hour_kpi_job(
     slots = TimeRange.of(start, end).whole(period)
     of_vendor = f"vendor = {literal(vendor)}" if vendor else "TRUE"
     kpis = load_kpis(tables)
-    lanes = Lanes(kpis.catalog.numeric())
+    lanes = Lanes(kpis.catalog)
     placed = measured_elements(tables, parents=True).select(*PLACE, "vendor", "ne_name", "ne_type", "attributes")
-    polled = merge_samples(polled_fields(tables, period, slots), lanes, period).where(slots.contains("slot_ts"))
+    polled = merged_rows(polled_fields(tables, period, slots), lanes, period, slots)
     shared = (kpis.with_attributes(placed.where(of_vendor)), polled)
     elements, merged = run_together(spark, [partial(materialize, rows) for rows in shared])
-    values = slot_values(merged, lanes).join(tables.lookup(elements), "entity")
+    cells = slot_values(merged, lanes, count_texts=True).join(tables.lookup(elements), "entity")
+    values = measured_values(merged, lanes).join(tables.lookup(elements), "entity")
     maps = _maps_at_all_levels(values, lanes, tables.lookup(elements), kpis.within(_categories_in(merged, kpis)))
     stored, *_ = run_together(
         spark,
         [
-            partial(_store, maps, ["vendor", "level", "node"], period, f"{out}/kpis_quarter_hourly"),
-            partial(write_lake, values, lanes, period, out),
+            partial(store_maps, maps, ["vendor", "level", "node"], period, f"{out}/kpis_quarter_hourly"),
+            partial(write_lake, cells, lanes, period, out),
             partial(_track_deliveries, merged.where("sample_count > 0"), elements, out),
         ],
     )
@@ -99,7 +77,7 @@ def quarter_hour_kpi_job(
 
 def _track_deliveries(deliveries: DataFrame, elements: DataFrame, out: str) -> None:
     statuses = record_integrity(deliveries, elements, out).withColumnRenamed("slot_ts", "audit_time")
-    _record_inputs(aggregate(statuses, ["vendor", "audit_time"], sample_count="sum(sample_count)"), f"{out}/poll_audit")
+    record_inputs(aggregate(statuses, ["vendor", "audit_time"], sample_count="sum(sample_count)"), f"{out}/poll_audit")
 
 
 def _categories_in(rows: DataFrame, kpis: Kpis) -> set[str]:
@@ -111,25 +89,27 @@ def _categories_in(rows: DataFrame, kpis: Kpis) -> set[str]:
 def _maps_at_all_levels(values: DataFrame, lanes: Lanes, elements: DataFrame, kpis: Kpis) -> DataFrame:
     keys = ["vendor", "level", "node"]
     counters = lanes.side_by_side(values.where(is_filled("vendor")), kpis.counters)
-    nodes = per_slot(at_levels(counters, NODE_AT_LEVEL), kpis.counters, keys)
+    own = per_slot(extend(counters, level="'ELEMENT'", node="entity"), kpis.counters, keys)
+    above = {level: node for level, node in NODE_AT_LEVEL.items() if level != "ELEMENT"}
+    nodes = own.unionByName(per_level(counters, kpis.counters, ["vendor"], above))
     attributes = project(elements, "attributes", level="'ELEMENT'", node="entity")
     evaluated = kpis.evaluate(nodes.join(attributes, ["level", "node"], "left"))
     return project(evaluated, *keys, period_start="slot_ts", kpis=kpis.value_map())
 
 
-def _element_maps(counters: DataFrame, tables: Tables, kpis: Kpis, *kept: str) -> DataFrame:
-    evaluated = evaluate_for_elements(counters, tables, kpis, "vendor", "ne_id")
-    return project(evaluated, "entity", "period_start", "vendor", "ne_id", *kept, kpis=kpis.value_map())
-
-
-def multi_vendor_file_kpi_job(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def multi_vendor_file_kpi_job(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """From all vendors' landed files, in three formats, to quarter-hour KPIs per element."""
-    tables, out = open_tables(spark, inputs), output_folder(spark, out_dir)
-    files, kpis = tables.spread("landing_files"), load_kpis(tables)
-    counters = slot_counters(landed_fields(files), kpis).withColumnRenamed("slot_ts", "period_start")
-    maps = _element_maps(counters, tables, kpis)
-    store = partial(_store, maps, ["entity"], Period.QUARTER_HOUR, f"{out}/kpis_from_files")
-    stored = run_together(spark, [store, partial(_record_inputs, raw_file_counts(files), f"{out}/raw_file_audit")])[0]
+    tables, period, out = open_tables(spark, inputs), Period.QUARTER_HOUR, output_folder(spark, out_dir)
+    slots = TimeRange.of(start, end).whole(period)
+    files = landed_files(tables, slots)
+    inflated, kpis = run_together(spark, [partial(materialize, inflate(files)), partial(load_kpis, tables)])
+    counters = slot_counters(landed_fields(files, inflated), kpis).where(slots.contains("slot_ts"))
+    maps = element_maps(counters.withColumnRenamed("slot_ts", "period_start"), tables, kpis)
+    store = partial(store_maps, maps, ["entity"], period, f"{out}/kpis_from_files")
+    audit = partial(record_inputs, raw_file_counts(files, inflated), f"{out}/raw_file_audit")
+    stored, _ = run_together(spark, [store, audit])
     return stored.selectExpr("entity", "period_start AS slot_ts", "kpi_code", "vendor", "ne_id", "value")
 
 
@@ -141,7 +121,7 @@ def five_minute_kpi_job(
     kpis, slots = load_kpis(tables), TimeRange.of(start, end).whole(period)
     counters = per_period(lake_counters(tables, kpis, slots, period), kpis.counters, ["entity"], period)
     path = f"{output_folder(spark, out_dir)}/kpis_five_minutes"
-    stored = _store(_element_maps(counters, tables, kpis), ["entity"], period, path)
+    stored = store_maps(element_maps(counters, tables, kpis), ["entity"], period, path)
     return stored.selectExpr("entity", "period_start AS slot_ts", "kpi_code", "vendor", "ne_id", "value")
 
 
@@ -153,7 +133,7 @@ def hourly_kpi_job(
     kpis, slots = load_kpis(tables), TimeRange.of(start, end).whole(period)
     hours = per_period(lake_counters(tables, kpis, slots), kpis.counters, ["entity"], period)
     path = f"{output_folder(spark, out_dir)}/kpis_hourly"
-    stored = _store(_element_maps(hours, tables, kpis), ["entity"], period, path)
+    stored = store_maps(element_maps(hours, tables, kpis), ["entity"], period, path)
     return stored.selectExpr("entity", "period_start AS hour_ts", "kpi_code", "vendor", "ne_id", "value")
 
 
@@ -168,7 +148,7 @@ def daily_kpi_job(
     nodes = per_level(rows, kpis.counters, ["vendor"], levels("PARENT", "L4", "L3", "L2", "L1", "L0"))
     days = kpis.evaluate(over_time(nodes, kpis.counters, keys, period))
     maps = project(days, *keys, "period_start", kpis=kpis.value_map())
-    stored = _store(maps, keys, period, f"{output_folder(spark, out_dir)}/kpis_daily")
+    stored = store_maps(maps, keys, period, f"{output_folder(spark, out_dir)}/kpis_daily")
     return stored.selectExpr(*keys, "to_date(period_start) AS day", "kpi_code", "value")
 
 
@@ -180,12 +160,12 @@ def weekly_monthly_kpi_job(
     kpis, slots = load_kpis(tables), TimeRange.of(start, end)
     rows = lake_counters(tables, kpis, slots.whole(Period.MONTH).whole(Period.WEEK))
     counters = per_period(rows, kpis.counters, ["entity"], *periods)
-    maps = materialize(_element_maps(counters, tables, kpis, "frequency"))
+    maps = materialize(element_maps(counters, tables, kpis, "frequency"))
 
     def store(period: Period) -> DataFrame:
         own = maps.where(f"frequency = '{period.frequency}' AND {slots.whole(period).contains('period_start')}")
         return project(
-            _store(own, ["entity"], period, f"{out}/kpis_{period.job_type.lower()}"),
+            store_maps(own, ["entity"], period, f"{out}/kpis_{period.job_type.lower()}"),
             job_type=literal(period.job_type),
             entity="entity",
             period_start="to_date(period_start)",
@@ -213,10 +193,10 @@ def attribute_level_kpis(
     tables, period, keys = open_tables(spark, inputs), Period.named(frequency), ["level", "node"]
     kpis = load_kpis(tables)
     elements = project(elements_by_entity(tables), "entity", nodes=attribute_map("attributes", attributes))
-    rows = lake_counters(tables, kpis, TimeRange.of(start, end)).join(elements, "entity")
+    rows = lake_counters(tables, kpis, TimeRange.of(start, end).whole(period)).join(elements, "entity")
     nodes = per_level(rows, kpis.counters, [], {key: f"nodes[{literal(key)}]" for key in attributes})
     evaluated = kpis.evaluate(over_time(nodes, kpis.counters, keys, period))
-    return _per_kpi(evaluated, kpis.value_map()).select(*keys, "period_start", "kpi_code", "value")
+    return per_kpi(evaluated, kpis.value_map()).select(*keys, "period_start", "kpi_code", "value")
 
 
 def kpi_timeshift(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -225,7 +205,7 @@ def kpi_timeshift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     formulas = Formulas.load(tables)
     kpis = Kpis(Counters.load(tables), formulas, formulas.shifted_codes())
     slots = kpis.evaluate(per_slot(lake_counters(tables, kpis), kpis.counters, ["entity"]))
-    return _per_kpi(slots, kpis.value_map()).select("entity", "slot_ts", "kpi_code", "value")
+    return per_kpi(slots, kpis.value_map()).select("entity", "slot_ts", "kpi_code", "value")
 
 
 def network_busy_hour_kpis(spark: SparkSession, inputs: Inputs, *, traffic_counter: str = "101") -> DataFrame:
@@ -233,8 +213,11 @@ def network_busy_hour_kpis(spark: SparkSession, inputs: Inputs, *, traffic_count
     tables = open_tables(spark, inputs)
     kpis = load_kpis(tables, counter_ids=[traffic_counter])
     rows = lake_counters(tables, kpis).join(elements_by_entity(tables).select("entity", "l1"), "entity")
-    loads = project(rows, period_start=Period.HOUR.start("slot_ts"), traffic=kpis.counter_value(traffic_counter))
-    hours = aggregate(loads, ["period_start"], traffic="sum(traffic)").where("traffic IS NOT NULL")
-    busiest = first_row(extend(hours, day="to_date(period_start)"), ["day"], "traffic DESC, period_start")
-    regions = evaluate_for_groups(rows.where("l1 IS NOT NULL"), kpis, ["l1"], Period.HOUR).join(busiest, "period_start")
-    return _per_kpi(regions, kpis.value_map()).selectExpr("day", "l1", "kpi_code", "period_start AS busy_hour", "value")
+    pooled = {counter.column: counter.node_aggregation.of(counter.column) for counter in kpis.counters}
+    traffic = f"sum({kpis.counter_value(traffic_counter)})"
+    slots = materialize(aggregate(rows, ["l1", "slot_ts"], traffic=traffic, **pooled))
+    loads = extend(slots.where("traffic IS NOT NULL"), day="date(slot_ts)", period_start=Period.HOUR.start("slot_ts"))
+    hours = aggregate(loads, ["day", "period_start"], traffic="sum(traffic)")
+    regions = over_time(slots.where("l1 IS NOT NULL"), kpis.counters, ["l1"], Period.HOUR)
+    regions = kpis.evaluate(regions.join(first_row(hours, ["day"], "traffic DESC, period_start"), "period_start"))
+    return per_kpi(regions, kpis.value_map()).selectExpr("day", "l1", "kpi_code", "period_start AS busy_hour", "value")

@@ -6,39 +6,41 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallywire.frames import aggregate, extend
+from tallywire.frames import project
 from tallywire.functions.periods import ALL_TIME, Period, TimeRange
 from tallywire.operators.kpis import Kpis
 from tallywire.operators.lanes import Lanes
 from tallywire.operators.readings import counter_columns, measured_rows
-from tallywire.operators.rollup import per_period, per_slot, period_of_slot
-from tallywire.operators.slot_values import merge_samples, slot_values
+from tallywire.operators.rollup import over_time, per_slot, period_of_slot, with_member_rows
+from tallywire.operators.slot_values import measured_values, merge_samples
 from tallywire.session import run_together
 from tallywire.sources.counters import Counters
 from tallywire.sources.formulas import Formulas
 from tallywire.sources.inventory import elements_by_entity
-from tallywire.sources.lake import rows_of_frequency
+from tallywire.sources.lake import lake_rows
 from tallywire.sources.tables import Tables
 
 
-def load_kpis(tables: Tables, codes: Iterable[str] | None = None, counter_ids: Iterable[str] = ()) -> Kpis:
-    """The chosen KPIs as the catalogs define them now. Formulas with a time shift have no value."""
+def load_kpis(
+    tables: Tables, codes: Iterable[str] | None = None, counter_ids: Iterable[str] = (), time_shifts: bool = False
+) -> Kpis:
+    """The chosen KPIs as the catalogs define them now. Formulas with a time shift have no value unless asked for."""
     catalog, formulas = run_together(tables.spark, [lambda: Counters.load(tables), lambda: Formulas.load(tables)])
-    return Kpis(catalog, formulas.unshifted(), codes, counter_ids)
+    return Kpis(catalog, formulas if time_shifts else formulas.unshifted(), codes, counter_ids)
 
 
 def lake_counters(
     tables: Tables, kpis: Kpis, slots: TimeRange = ALL_TIME, frequency: Period = Period.QUARTER_HOUR
 ) -> DataFrame:
     """The lake rows of one frequency that give any reading, with a column for each counter that the KPIs need."""
-    rows = rows_of_frequency(tables.spread("counter_lake"), frequency, slots)
+    rows = lake_rows(tables, kpis.catalog, slots, frequency)
     return counter_columns(measured_rows(rows, kpis.catalog), kpis.counters)
 
 
 def slot_counters(fields: DataFrame, kpis: Kpis) -> DataFrame:
     """One row per entity and quarter-hour with any slot value, and a column for each counter the KPIs need."""
     lanes = Lanes(kpis.catalog.numeric())
-    values = slot_values(merge_samples(fields, lanes, Period.QUARTER_HOUR), lanes)
+    values = measured_values(merge_samples(fields, lanes, Period.QUARTER_HOUR), lanes)
     return per_slot(lanes.side_by_side(values, kpis.counters), kpis.counters, ["entity"])
 
 
@@ -48,16 +50,17 @@ def evaluate_for_elements(counters: DataFrame, tables: Tables, kpis: Kpis, *deta
     return kpis.evaluate(counters.join(elements, "entity"))
 
 
-def evaluate_for_groups(
-    rows: DataFrame, kpis: Kpis, keys: Sequence[str], period: Period, count: str | None = None
-) -> DataFrame:
+def element_maps(counters: DataFrame, tables: Tables, kpis: Kpis, *kept: str) -> DataFrame:
+    """From counters per ``entity`` and ``period_start`` to the rows that element KPI jobs store."""
+    evaluated = evaluate_for_elements(counters, tables, kpis, "vendor", "ne_id")
+    return project(evaluated, "entity", "period_start", "vendor", "ne_id", *kept, kpis=kpis.value_map())
+
+
+def evaluate_for_groups(rows: DataFrame, kpis: Kpis, keys: Sequence[str], period: Period, count: str) -> DataFrame:
     """Evaluate the KPIs per key and ``period_start`` on the pooled counters of :func:`lake_counters` rows.
 
     ``count`` names a column whose distinct values per group are counted as ``<column>_count``.
     """
-    groups = kpis.evaluate(per_period(rows, kpis.counters, keys, period))
-    if count is None:
-        return groups
-    in_periods = extend(rows, period_start=period_of_slot(period))
-    members = aggregate(in_periods, [*keys, "period_start"], **{f"{count}_count": f"count(DISTINCT {count})"})
-    return groups.join(members, [*keys, "period_start"])
+    listed = with_member_rows(rows, kpis.counters.columns(), count, period_of_slot(period))
+    slots = per_slot(listed, kpis.counters, [*keys, "member"])
+    return kpis.evaluate(over_time(slots, kpis.counters, keys, period, **{f"{count}_count": "count(member)"}))

@@ -1,4 +1,7 @@
-"""Alarm rules on single ports and cells, and on custom areas, whose KPIs the store does not hold."""
+"""Alarm rules on single ports and cells, and on custom areas, whose KPIs the store does not hold.
+
+A job's range selects the periods that start in it, and each is computed from all its slots.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywire.frames import aggregate, extend, project, where_once
 from tallywire.functions.formula_syntax import CounterValue, KpiValue, operands
 from tallywire.functions.numbers import displayed
-from tallywire.functions.periods import ALL_TIME, Period
+from tallywire.functions.periods import Period, TimeRange, slot_folders
 from tallywire.functions.sql import choose, literal
 from tallywire.functions.text import normalized, or_dash
 from tallywire.operators.alarm_records import clear_records, raise_records
 from tallywire.operators.kpis import Kpis
-from tallywire.operators.rollup import ROW_PERIOD, over_own_period, per_slot
+from tallywire.operators.rollup import ROW_PERIOD, over_own_period, per_slot, with_member_rows
 from tallywire.operators.rule_checks import Triggers, codes_read, rule_holds
 from tallywire.plans.kpi_steps import evaluate_for_elements, lake_counters, load_kpis, slot_counters
 from tallywire.plans.loads import polled_fields
-from tallywire.session import output_folder
+from tallywire.session import materialize, output_folder
 from tallywire.sinks.messages import publish
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.inventory import CUSTOM_AREA, elements_by_entity
@@ -35,8 +38,9 @@ def _holding(evaluated: DataFrame, triggers: Triggers, kpis: Kpis) -> DataFrame:
     return where_once(evaluated, rule_holds(triggers, kpis.bind))
 
 
-def _per_own_period(rows: DataFrame, kpis: Kpis, key: str) -> DataFrame:
-    return over_own_period(per_slot(rows, kpis.counters, [key, "slot_seconds"]), kpis.counters, [key])
+def _counters_of_periods(tables: Tables, kpis: Kpis, rules: Rules, starts: TimeRange) -> DataFrame:
+    longest = max((rule.slot_seconds for rule in rules), default=Period.QUARTER_HOUR.seconds)
+    return lake_counters(tables, kpis, starts.whole(next(period for period in Period if period.seconds == longest)))
 
 
 def _values_read(triggers: Triggers, kpis: Kpis) -> str:
@@ -49,7 +53,7 @@ def _values_read(triggers: Triggers, kpis: Kpis) -> str:
     return f"left({choose('alert_id', details)}, {MAX_DETAIL_LENGTH})"
 
 
-def _element_findings(tables: Tables, rules: Rules, triggers: Triggers) -> DataFrame:
+def _element_findings(tables: Tables, rules: Rules, triggers: Triggers, starts: TimeRange) -> DataFrame:
     """Where a rule's formula holds for an element it covers. The alarm sits on the element's parent.
 
     Rules of one frequency share an element's counters and KPIs, which are computed once for all.
@@ -58,7 +62,9 @@ def _element_findings(tables: Tables, rules: Rules, triggers: Triggers) -> DataF
     coverage = rules.frame("vendor", "level AS ne_type", "slot_seconds")
     elements = elements_by_entity(tables, parents=True).dropna(subset=["ne_id", "parent_ne_id", "parent_name"])
     lengths = elements.join(coverage, ["vendor", "ne_type"]).select("entity", "slot_seconds").distinct()
-    periods = _per_own_period(lake_counters(tables, kpis).join(tables.lookup(lengths), "entity"), kpis, "entity")
+    rows = _counters_of_periods(tables, kpis, rules, starts).join(tables.lookup(lengths), "entity")
+    slots = per_slot(rows.where(starts.contains(ROW_PERIOD)), kpis.counters, ["entity", "slot_seconds"])
+    periods = over_own_period(slots, kpis.counters, ["entity"])
     evaluated = kpis.evaluate(periods.join(kpis.with_attributes(elements), "entity"))
     return project(
         _holding(evaluated.join(coverage, ["vendor", "ne_type", "slot_seconds"]), triggers, kpis),
@@ -74,40 +80,51 @@ def _element_findings(tables: Tables, rules: Rules, triggers: Triggers) -> DataF
     )
 
 
-def on_demand_alarm_open(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def on_demand_alarm_open(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Raise alarms for the interfaces, ports and cells whose lake counters breach a rule."""
     tables = open_tables(spark, inputs)
     rules = Rules.load(tables, LAKE, STATIC)
-    sent = publish(raise_records(_element_findings(tables, rules, rules.opening()), rules), out_dir, "element_raises")
+    findings = _element_findings(tables, rules, rules.opening(), TimeRange.of(start, end))
+    sent = publish(raise_records(findings, rules), out_dir, "element_raises")
     return sent.select(
         *("alert_id", "entity", "open_time", "entity_id", "entity_name", "subentity"),
         *("severity", "l1", "latitude", "longitude"),
     )
 
 
-def on_demand_alarm_clear(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def on_demand_alarm_clear(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Send clears for the interfaces, ports and cells whose lake counters meet a closure condition."""
     tables = open_tables(spark, inputs)
     rules = Rules.load(tables, LAKE, STATIC)
-    sent = publish(clear_records(_element_findings(tables, rules, rules.closing()), rules), out_dir, "element_clears")
+    findings = _element_findings(tables, rules, rules.closing(), TimeRange.of(start, end))
+    sent = publish(clear_records(findings, rules), out_dir, "element_clears")
     return sent.select(
         "alert_id", "entity", "clear_time", "entity_id", "entity_name", "subentity", "alarm_code", "severity"
     )
 
 
-def custom_area_alarm(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def custom_area_alarm(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Raise one alarm for a user-defined group of hosts whenever their pooled counters breach its rule."""
-    tables, key = open_tables(spark, inputs), ["alert_id", "period_start"]
+    tables, starts = open_tables(spark, inputs), TimeRange.of(start, end)
     rules = Rules.load(tables, AREA, STATIC)
     kpis = _kpis_of(tables, rules.opening())
     listed_hosts = "explode(array_distinct(transform(cells, cell -> upper(cell)))) AS host"
     members = rules.frame("vendor", "slot_seconds", listed_hosts)
-    rows = extend(lake_counters(tables, kpis), host=normalized("host")).join(members, ["vendor", "host"])
-    breaches = _holding(kpis.evaluate(_per_own_period(rows, kpis, "alert_id")), rules.opening(), kpis)
-    hosts = aggregate(extend(rows, period_start=ROW_PERIOD), key, host_count="count(DISTINCT host)")
+    hosts = extend(_counters_of_periods(tables, kpis, rules, starts), host=normalized("host"))
+    rows = hosts.join(members, ["vendor", "host"]).where(starts.contains(ROW_PERIOD))
+    listed = with_member_rows(rows, kpis.counters.columns(), "host", ROW_PERIOD)
+    slots = per_slot(listed, kpis.counters, ["alert_id", "slot_seconds", "member"])
+    periods = over_own_period(slots, kpis.counters, ["alert_id"], host_count="count(member)")
+    breaches = _holding(kpis.evaluate(periods), rules.opening(), kpis)
     listing = rules.frame(f"left(concat('Custom Nodes: ', array_join(cells, '|')), {MAX_DETAIL_LENGTH}) AS member_text")
     findings = project(
-        breaches.join(hosts, key).join(listing, "alert_id"),
+        breaches.join(listing, "alert_id"),
         *("alert_id", "host_count", "member_text"),
         event_time="period_start",
         entity_id=literal(CUSTOM_AREA),
@@ -119,21 +136,32 @@ def custom_area_alarm(spark: SparkSession, inputs: Inputs, *, out_dir: str | Non
     )
 
 
-def raw_to_alarm(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
-    """Go from raw polls through deltas and KPIs to one alarm per quarter-hour rule and breaching element."""
-    tables, period = open_tables(spark, inputs), Period.QUARTER_HOUR
-    rules = Rules.load(tables, LAKE, STATIC, period.frequency)
+def raw_to_alarm(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Go from raw polls through deltas and KPIs to one alarm per quarter-hour rule and breaching element.
+
+    Breaches are stored per slot, so an alarm adds up those of all runs, each once.
+    """
+    tables, period, out = open_tables(spark, inputs), Period.QUARTER_HOUR, output_folder(spark, out_dir)
+    rules, slots = Rules.load(tables, LAKE, STATIC, period.frequency), TimeRange.of(start, end).whole(period)
     kpis = _kpis_of(tables, rules.opening())
-    counters = slot_counters(polled_fields(tables, period, ALL_TIME), kpis)
+    counters = slot_counters(polled_fields(tables, period, slots), kpis).where(slots.contains("slot_ts"))
     evaluated = evaluate_for_elements(counters, tables, kpis, "ne_id", "vendor", "ne_type")
     covered = evaluated.join(rules.frame("vendor", "level AS ne_type", "severity"), ["vendor", "ne_type"])
+    key = ["alert_id", "entity"]
+    found = materialize(_holding(covered, rules.opening(), kpis).select(*key, "slot_ts", "ne_id", "severity"))
+    breaches = FolderTable.like(found, f"{out}/poll_breaches", slot_folders("slot_ts"))
+    breaches.upsert(found, [*key, "slot_ts"])
     alarms = aggregate(
-        _holding(covered, rules.opening(), kpis),
-        ["alert_id", "entity", "ne_id", "severity"],
+        breaches.read().join(found, key, "left_semi"),
+        key,
+        ne_id="max_by(ne_id, slot_ts)",
+        severity="max_by(severity, slot_ts)",
         open_time="min(slot_ts)",
         change_time="max(slot_ts)",
         occurrence="count(*)",
     )
-    table = FolderTable.like(alarms, f"{output_folder(spark, out_dir)}/poll_alarms", {"alert_id": "alert_id"})
-    table.upsert(alarms, ["alert_id", "entity"])
+    table = FolderTable.like(alarms, f"{out}/poll_alarms", {"alert_id": "alert_id"})
+    table.upsert(alarms, key)
     return table.read()

@@ -6,43 +6,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, extend_once, project, skew_tolerant
+from tallywire.frames import aggregate, extend, extend_once, project, skew_tolerant, time_span
 from tallywire.functions.numbers import NO_NUMBER, number
-from tallywire.functions.periods import Period, hour_key
+from tallywire.functions.periods import ALL_TIME, Period, TimeRange, compact_time, hour_key
+from tallywire.functions.sql import any_of
 from tallywire.functions.text import canonical, is_filled, or_dash
 from tallywire.operators.lanes import OVER_NODES, OVER_TIME, Lanes
 from tallywire.operators.readings import counter_columns, counter_lanes, measured_rows
 from tallywire.operators.rollup import per_slot
 from tallywire.operators.slot_values import SLOT_KEY
-from tallywire.session import output_folder
-from tallywire.sinks.lake import write_by_slot
+from tallywire.session import materialize, output_folder
+from tallywire.sinks.lake import write_rolled_up
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.counters import Counters
-from tallywire.sources.lake import cell_numbers, quarter_hour_rows, rows_of_frequency
+from tallywire.sources.lake import cell_numbers, lake_rows
 from tallywire.sources.tables import Inputs, open_tables
 
 _HOURLY_KEY = ["entity", "hour_ts", "counter_id"]
 
 
-def lake_five_to_fifteen(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def lake_five_to_fifteen(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Roll the lake's five-minute readings up to quarter-hours, each counter by its time aggregation.
 
-    The result is stored with a row per counter, because counters that share a cell now differ.
+    The values join the lake's other quarter-hour rows, each as one reading of its own counter.
     """
-    tables = open_tables(spark, inputs)
-    lanes = Lanes(Counters.load(tables).numeric())
-    rows = counter_lanes(rows_of_frequency(tables.spread("counter_lake"), Period.FIVE_MINUTES), lanes)
+    tables, period = open_tables(spark, inputs), Period.QUARTER_HOUR
+    catalog = Counters.load(tables).numeric()
+    lanes, slots = Lanes(catalog), TimeRange.of(start, end).whole(period)
+    rows = counter_lanes(lake_rows(tables, catalog, slots, Period.FIVE_MINUTES), lanes)
     # A bit for each minute of the hour counts the distinct slots without a second shuffle.
-    placed = extend(rows, slot_ts=Period.QUARTER_HOUR.start("slot_ts"), minute_bit="shiftleft(1L, minute(slot_ts))")
+    placed = extend(rows, slot_ts=period.start("slot_ts"), minute_bit="shiftleft(1L, minute(slot_ts))")
     slot_counts = lanes.each(slots=lambda lane: f"bit_count(bit_or(IF({lane['value']} IS NULL, 0, minute_bit)))")
-    quarters = lanes.finish(aggregate(placed, SLOT_KEY, **lanes.partial(OVER_TIME), **slot_counts), OVER_TIME)
-    result = project(
-        lanes.unpack(quarters, "value", "readings", "slots").where("readings > 0"),
+    header = {"vendor": "min(vendor)", "host": "min(host)", "arrived_at": compact_time("min(ptime)")}
+    quarters = aggregate(placed, SLOT_KEY, **header, **lanes.partial(OVER_TIME), **slot_counts)
+    read = quarters.where(any_of(f"{lane['readings']} > 0" for lane in lanes))
+    values = materialize(lanes.finish(read, OVER_TIME))
+    write_rolled_up(values, lanes, period, output_folder(spark, out_dir))
+    return project(
+        lanes.unpack(values, "value", "readings", "slots").where("readings > 0"),
         *("entity", "slot_ts", "counter_id", "value"),
         reading_count="readings",
         slot_count="CAST(slots AS BIGINT)",
     )
-    return write_by_slot(result, f"{output_folder(spark, out_dir)}/rolled_up_counter_lake")
 
 
 def defined_counter_table(
@@ -54,7 +61,7 @@ def defined_counter_table(
     """Turn the lake's numbered cells into one typed column ``ck<id>`` per counter, per entity and quarter-hour."""
     tables = open_tables(spark, inputs)
     counters = Counters.load(tables).only(counter_ids)
-    rows = counter_columns(measured_rows(quarter_hour_rows(tables), counters), counters)
+    rows = counter_columns(measured_rows(lake_rows(tables, counters), counters), counters)
     columns = {f"ck{counter_id}": counters.column(counter_id) or NO_NUMBER for counter_id in counter_ids}
     return project(per_slot(rows, counters, ["entity"]), "entity", "slot_ts", **columns)
 
@@ -66,23 +73,31 @@ def _hourly_counters(rows: DataFrame, lanes: Lanes) -> DataFrame:
     return project(hours, "entity", "counter_id", "value", "late_count", "reading_count", hour_ts="period_start")
 
 
-def late_load_hourly_refresh(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
-    """Correct the published hourly counters for lake rows that were loaded after their slot.
+def late_load_hourly_refresh(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Correct the published hourly counters for lake rows that were loaded, within the range, after their slot.
 
-    Unless the table exists, it is first published from the timely rows. Then only the entities and
+    Unless the table exists, it is first published from all timely rows. Then only the entities and
     hours with late rows are computed again. ``old_value`` stays what was published first.
     """
     tables, entity_hour = open_tables(spark, inputs), ["entity", "hour_ts"]
-    lanes = Lanes(Counters.load(tables).numeric())
-    rows = extend(quarter_hour_rows(tables), hour_ts=Period.HOUR.start("slot_ts"), is_late="ptime <> slot_key")
-    timely = extend(_hourly_counters(rows.where("NOT is_late"), lanes), old_value="value")
+    catalog = Counters.load(tables).numeric()
+    lanes, loaded_in_range = Lanes(catalog), TimeRange.of(start, end).contains_key("ptime")
+
+    def rows(slots: TimeRange) -> DataFrame:
+        hour = Period.HOUR.start("slot_ts")
+        return extend(lake_rows(tables, catalog, slots), hour_ts=hour, is_late="ptime <> slot_key")
+
+    timely = extend(_hourly_counters(rows(ALL_TIME).where("NOT is_late"), lanes), old_value="value")
     table = FolderTable.like(timely, f"{output_folder(spark, out_dir)}/hourly_counters", {"hour": hour_key("hour_ts")})
     if not table.exists():
         table.replace_folders(timely)
-    late = rows.where("is_late").select(entity_hour).distinct()
-    touched = rows.join(skew_tolerant(late), entity_hour, "left_semi")
-    published = table.read().select(*_HOURLY_KEY, "old_value")
-    table.upsert(_hourly_counters(touched, lanes).join(published, _HOURLY_KEY, "left"), _HOURLY_KEY)
+    late = materialize(rows(ALL_TIME).where(f"is_late AND {loaded_in_range}").select(entity_hour).distinct())
+    if hours := table.folders_of(late):
+        touched = rows(time_span(late, "hour_ts").whole(Period.HOUR)).join(skew_tolerant(late), entity_hour, "semi")
+        published = table.read_folders(hours).select(*_HOURLY_KEY, "old_value")
+        table.upsert(_hourly_counters(touched, lanes).join(published, _HOURLY_KEY, "left"), _HOURLY_KEY)
     action = "CASE late_count WHEN 0 THEN 'KEPT' WHEN reading_count THEN 'INSERTED' ELSE 'UPDATED' END"
     return project(table.read(), *_HOURLY_KEY, "value", "old_value", "late_count", action=action)
 

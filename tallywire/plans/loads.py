@@ -1,19 +1,28 @@
-"""Loading raw polls and landed files into the lake."""
+"""Loading raw polls and landed files into the lake. A load's range selects samples by their own time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, project
+from tallywire.frames import aggregate, extend, project
 from tallywire.functions.periods import Period, TimeRange, slot_key
+from tallywire.functions.sql import one_of
 from tallywire.operators.lanes import Lanes
 from tallywire.operators.slot_values import merge_samples, numbered, slot_values
 from tallywire.session import materialize, output_folder
 from tallywire.sinks.lake import write_by_slot, write_lake
+from tallywire.sources.archives import inflate
 from tallywire.sources.counters import Counters
 from tallywire.sources.inventory import elements_by_entity
-from tallywire.sources.landing import PIPE_VENDOR, WIDE_VENDOR, archive_fields, pipe_fields, wide_fields
-from tallywire.sources.polls import sample_fields, samples
+from tallywire.sources.landing import (
+    PIPE_VENDOR,
+    WIDE_VENDOR,
+    archive_fields,
+    files_for_samples,
+    pipe_fields,
+    wide_fields,
+)
+from tallywire.sources.polls import sample_fields, samples_in
 from tallywire.sources.tables import Inputs, Tables, open_tables
 
 _KEY = ("entity", "slot_ts", "counter_id")
@@ -21,8 +30,17 @@ _KEY = ("entity", "slot_ts", "counter_id")
 
 def polled_fields(tables: Tables, period: Period, slots: TimeRange) -> DataFrame:
     """The fields of the raw topic's samples in the range, and in the slot before it for the first delta."""
-    wanted = slots.with_history(period.seconds).contains("sample_ts")
-    return sample_fields(samples(tables.spread("counter_messages")).where(wanted))
+    return sample_fields(samples_in(tables.spread("counter_messages"), slots.with_history(period.seconds)))
+
+
+def landed_files(tables: Tables, slots: TimeRange) -> DataFrame:
+    """The files that can hold samples of these quarter-hours, or of the one before for the first delta."""
+    return files_for_samples(tables.spread("landing_files"), slots.with_history(Period.QUARTER_HOUR.seconds))
+
+
+def merged_rows(fields: DataFrame, lanes: Lanes, period: Period, slots: TimeRange) -> DataFrame:
+    """Everything that the lake keeps of the fields, numbers and texts, merged per slot of the range."""
+    return merge_samples(fields, lanes, period, with_texts=True).where(slots.contains("slot_ts"))
 
 
 def _load(values: DataFrame, tables: Tables, lanes: Lanes, period: Period, out_dir: str | None) -> DataFrame:
@@ -34,14 +52,16 @@ def _load(values: DataFrame, tables: Tables, lanes: Lanes, period: Period, out_d
 
 def _load_polls(tables: Tables, period: Period, slots: TimeRange, out_dir: str | None, keep_first: bool) -> DataFrame:
     lanes, slots = Lanes(Counters.load(tables)), slots.whole(period)
-    merged = merge_samples(polled_fields(tables, period, slots), lanes, period, with_texts=True)
-    values = slot_values(merged.where(slots.contains("slot_ts")), lanes, keep_first)
-    return _load(values, tables, lanes, period, out_dir)
+    merged = merged_rows(polled_fields(tables, period, slots), lanes, period, slots)
+    return _load(slot_values(merged, lanes, keep_first, count_texts=True), tables, lanes, period, out_dir)
 
 
-def _load_files(fields: DataFrame, tables: Tables, out_dir: str | None) -> DataFrame:
-    lanes, period = Lanes(Counters.load(tables).numeric()), Period.QUARTER_HOUR
-    return _load(slot_values(merge_samples(fields, lanes, period), lanes), tables, lanes, period, out_dir)
+def _load_files(fields: DataFrame, tables: Tables, slots: TimeRange, out_dir: str | None) -> DataFrame:
+    """Whole rows are stored, but only the values of numeric counters are returned."""
+    catalog, period = Counters.load(tables), Period.QUARTER_HOUR
+    lanes, is_numeric = Lanes(catalog), one_of("counter_id", (counter.counter_id for counter in catalog.numeric()))
+    loaded = _load(slot_values(merged_rows(fields, lanes, period, slots), lanes), tables, lanes, period, out_dir)
+    return loaded.where(f"value IS NOT NULL AND {is_numeric}")
 
 
 def quarter_hour_lake_load(
@@ -76,38 +96,57 @@ def five_minute_lake_load(
     )
 
 
-def archive_counter_load(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def archive_counter_load(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Unpack landed zip archives of polls and store their quarter-hour counters in the lake.
 
     A sample counts for the slot of its own time. ``folder_ts`` is the first folder that delivered
     anything for its category, entity and slot.
     """
-    tables = open_tables(spark, inputs)
-    loaded = _load_files(archive_fields(tables.spread("landing_files")), tables, out_dir)
+    tables, slots = open_tables(spark, inputs), TimeRange.of(start, end).whole(Period.QUARTER_HOUR)
+    loaded = _load_files(archive_fields(inflate(landed_files(tables, slots))), tables, slots, out_dir)
     return project(loaded, *_KEY, "ne_id", "value", folder_ts="arrived_at")
 
 
 def pipe_export_load(
-    spark: SparkSession, inputs: Inputs, *, vendor: str = PIPE_VENDOR, out_dir: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    vendor: str = PIPE_VENDOR,
+    start: str | None = None,
+    end: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store the quarter-hour counters of the optical vendor's pipe-separated exports in the lake."""
-    tables = open_tables(spark, inputs)
-    loaded = _load_files(pipe_fields(tables.read("landing_files"), vendor), tables, out_dir)
+    tables, slots = open_tables(spark, inputs), TimeRange.of(start, end).whole(Period.QUARTER_HOUR)
+    loaded = _load_files(pipe_fields(landed_files(tables, slots), vendor), tables, slots, out_dir)
     return project(loaded, *_KEY, "value", line_count="readings")
 
 
 def wide_export_load(
-    spark: SparkSession, inputs: Inputs, *, vendor: str = WIDE_VENDOR, out_dir: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    vendor: str = WIDE_VENDOR,
+    start: str | None = None,
+    end: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Store the quarter-hour means of wide CSV exports, whose columns differ from file to file.
+    """Store the quarter-hour counters of wide CSV exports, whose columns differ from file to file, in the lake.
 
-    Counters keep their own names, so that columns the catalog does not know yet are not lost.
+    The means of all columns are also stored and returned under their own names, so that those which the
+    catalog does not know yet are not lost.
     """
-    cells = numbered(wide_fields(open_tables(spark, inputs).read("landing_files"), vendor), Period.QUARTER_HOUR)
+    tables, out, period = open_tables(spark, inputs), output_folder(spark, out_dir), Period.QUARTER_HOUR
+    slots = TimeRange.of(start, end).whole(period)
+    fields = materialize(wide_fields(landed_files(tables, slots), vendor))
+    _load_files(fields, tables, slots, out)
+    cells = numbered(fields, period).where(f"value IS NOT NULL AND {slots.contains('slot_ts')}")
     means = aggregate(
-        cells.where("value IS NOT NULL").withColumnRenamed("field", "counter_name"),
+        extend(cells, counter_name="field"),
         ["category", "entity", "slot_ts", "counter_name"],
         value="avg(value)",
         cell_count="count(*)",
     )
-    return write_by_slot(means, f"{output_folder(spark, out_dir)}/named_counter_lake")
+    return write_by_slot(means, f"{out}/named_counter_lake")

@@ -6,17 +6,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, project
+from tallywire.frames import aggregate, extend, project, skew_tolerant
+from tallywire.functions.formula_sql import holds
+from tallywire.functions.formula_syntax import CounterValue, KpiValue, operands, parse
 from tallywire.functions.packed import attribute
 from tallywire.functions.periods import Period, TimeRange, date_key, shifted, week_range
 from tallywire.functions.sql import all_of, choose, identifier, literal
 from tallywire.functions.text import among, canonical, or_dash
 from tallywire.operators.kpis import Kpis
-from tallywire.operators.rollup import per_period, per_slot
+from tallywire.operators.rollup import (
+    at_levels,
+    node_parts,
+    node_results,
+    over_time,
+    per_period,
+    per_slot,
+    with_member_rows,
+)
 from tallywire.plans.kpi_steps import evaluate_for_groups, lake_counters, load_kpis
-from tallywire.session import small_frame
+from tallywire.session import output_folder, small_frame
+from tallywire.sinks.messages import publish
 from tallywire.sinks.reports import deliver
-from tallywire.sources.inventory import CUSTOM_AREA, GEOGRAPHY, elements_by_entity, snapshot_elements
+from tallywire.sources.element_history import daily_places
+from tallywire.sources.inventory import CUSTOM_AREA, GEOGRAPHY, NODE_AT_LEVEL, elements_by_entity, snapshot_elements
+from tallywire.sources.lake import lake_days
 from tallywire.sources.tables import Inputs, Tables, open_tables
 
 _GEOGRAPHY_DOWN_TO = {f"L{depth}": GEOGRAPHY[:depth] for depth in range(len(GEOGRAPHY) + 1)}
@@ -86,6 +99,67 @@ def on_demand_geo_report(
     return deliver(report, out_dir, "geography")
 
 
+def snapshot_geo_report(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    levels: Sequence[str] = ("PARENT", "L4", "L3", "L2", "L1", "L0"),
+    kpi_codes: Sequence[str] = ("1003", "1004", "1006", "4001", "5001"),
+    start: str | None = None,
+    end: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Report hourly KPIs, for the days of a range, by the parent and areas that each element had on that day.
+
+    Places come from the inventory's history, so a later move never changes the figures of an earlier day.
+    """
+    tables, days, keys = open_tables(spark, inputs), TimeRange.of(start, end).whole(Period.DAY), ["level", "node"]
+    kpis, nodes = load_kpis(tables, kpi_codes), {level: f"node_{level}" for level in levels}
+    places = daily_places(tables, lake_days(tables, days))
+    placed = project(places, "entity", "day", **{nodes[level]: NODE_AT_LEVEL[level] for level in levels})
+    rows = extend(lake_counters(tables, kpis, days), day="date(slot_ts)").join(skew_tolerant(placed), ["entity", "day"])
+    listed = with_member_rows(rows, kpis.counters.columns(), "entity", Period.HOUR.start("slot_ts"))
+    finest = aggregate(listed, [*nodes.values(), "slot_ts", "member"], **node_parts(kpis.counters))
+    figures = node_results(kpis.counters) | {"members": "count(member)"}
+    slots = aggregate(at_levels(finest, nodes), [*keys, "slot_ts"], **figures)
+    hours = kpis.evaluate(over_time(slots, kpis.counters, keys, Period.HOUR, entity_count="sum(members)"))
+    report = project(hours, *keys, "period_start AS hour_ts", "entity_count", **_kpi_columns(kpis))
+    return deliver(report, out_dir, "snapshot_geography")
+
+
+def on_demand_timeshift_report(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    kpi_codes: Sequence[str] = ("1003", "1030", "1031", "1032"),
+    rule: str = "IF(((KPI#1031)) < 60.5 && ((KPI#1030)) < 0, 1, 0)",
+    start: str | None = "2024-12-29 19:00",
+    end: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Report quarter-hour KPIs that compare each node with its own past, and send an alarm where the rule holds.
+
+    The lake is read as far before the start as the formulas look back, so the first slot has its values too.
+    """
+    tables, out, slots = open_tables(spark, inputs), output_folder(spark, out_dir), TimeRange.of(start, end)
+    formula = parse(rule)
+    codes = [item.code for item in operands(formula) if isinstance(item, KpiValue)]
+    counter_ids = [item.code for item in operands(formula) if isinstance(item, CounterValue)]
+    kpis = load_kpis(tables, [*kpi_codes, *codes], counter_ids, time_shifts=True)
+    rows = _by_host(tables, kpis, slots.with_history(kpis.slots_back() * Period.QUARTER_HOUR.seconds))
+    evaluated = kpis.evaluate(per_slot(rows, kpis.counters, ["host"]).join(_host_names(tables), "host"), ["host"])
+    report = project(
+        evaluated.where(slots.contains("slot_ts")),
+        *("host", "slot_ts", "ne_name"),
+        **{f"kpi_{code}": kpis.value(code) for code in kpi_codes},
+        breached=holds(formula, kpis.bind),
+    )
+    delivered = deliver(report, out, "time_shift")
+    breaches = extend(delivered.where("breached"), event_time="slot_ts", probable_cause=literal(rule))
+    publish(breaches, out, "time_shift_raises")
+    return delivered
+
+
 def on_demand_interface_report(
     spark: SparkSession,
     inputs: Inputs,

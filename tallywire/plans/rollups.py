@@ -12,10 +12,10 @@ from tallywire.functions.text import filled
 from tallywire.operators.hierarchy import Subtrees, trace_ancestry
 from tallywire.operators.lanes import OVER_NODES, Lane, Lanes
 from tallywire.operators.readings import counter_lanes
-from tallywire.operators.rollup import at_levels, merged_per_level
+from tallywire.operators.rollup import at_levels, merged_per_level, with_member_rows
 from tallywire.sources.counters import Counter, Counters
 from tallywire.sources.inventory import IS_HUB, IS_LIVE, elements_by_entity, levels, live_elements, placed_elements
-from tallywire.sources.lake import quarter_hour_rows
+from tallywire.sources.lake import lake_rows
 from tallywire.sources.tables import Inputs, open_tables
 
 # The splits of a radio roll-up, each with a cell's value in it, or null if the cell is not part of it.
@@ -34,9 +34,9 @@ def _weight(lane: Lane) -> str:
 def mergeable_counter_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Roll counters up to parents and areas, with the total and weight from which averages can be merged exactly."""
     tables = open_tables(spark, inputs)
-    lanes = Lanes(Counters.load(tables).numeric())
+    lanes = Lanes(catalog := Counters.load(tables).numeric())
     nodes = merged_per_level(
-        counter_lanes(quarter_hour_rows(tables).join(placed_elements(tables), "entity"), lanes),
+        counter_lanes(lake_rows(tables, catalog).join(placed_elements(tables), "entity"), lanes),
         _SLOT,
         levels("PARENT", "L4", "L3", "L2", "L1", "ZONE", "L0"),
         lanes.partial(OVER_NODES, Part.TOTAL),
@@ -50,13 +50,13 @@ def mergeable_counter_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def band_status_rollup(spark: SparkSession, inputs: Inputs, *, domain: str = "RAN") -> DataFrame:
     """Roll radio counters up to site, region and network: overall, by band, on air, and on air by band."""
     tables, group = open_tables(spark, inputs), ("level", "node", "sub_type", "sub_value")
-    lanes = Lanes(Counters.load(tables).numeric())
+    lanes = Lanes(catalog := Counters.load(tables).numeric())
     cells = extend(
         placed_elements(tables, "domain", "band", "ne_status").where(f"domain = {literal(domain)}"),
         band=f"trim({filled('band')})",
         on_air="IF(upper(ne_status) = 'ONAIR', 'ONAIR', NULL)",
     )
-    rows = counter_lanes(quarter_hour_rows(tables).join(cells, "entity"), lanes)
+    rows = counter_lanes(lake_rows(tables, catalog).join(cells, "entity"), lanes)
     per_cell = aggregate(rows, ["entity", "parent_ne_id", "l1", "band", "on_air", *_SLOT], **lanes.partial(OVER_NODES))
     splits = ({"sub_type": literal(name), "sub_value": value} for name, value in RADIO_SPLITS.items())
     merged = aggregate(
@@ -75,7 +75,7 @@ def hub_subtree_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Readings are first reduced to their nearest hub. Only those partial results climb the hierarchy.
     """
     tables = open_tables(spark, inputs)
-    lanes = Lanes(Counters.load(tables).numeric())
+    lanes = Lanes(catalog := Counters.load(tables).numeric())
     above = trace_ancestry(tables.read("network_elements"), f"{IS_HUB} AND {IS_LIVE}", stop_at_hub=True)
     hubs = project(
         live_elements(tables).where(IS_HUB).join(above, "element_id"), "l3", node="element_id", parent="hub_id"
@@ -83,22 +83,21 @@ def hub_subtree_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     homes = project(
         elements_by_entity(tables).join(above, "element_id"), "entity", node=f"IF({IS_HUB}, element_id, hub_id)"
     )
-    rows = counter_lanes(quarter_hour_rows(tables).join(tables.lookup(homes.dropna()), "entity"), lanes)
-    slots = aggregate(rows, ["node", *_SLOT], **lanes.partial(OVER_NODES))
+    rows = counter_lanes(lake_rows(tables, catalog).join(tables.lookup(homes.dropna()), "entity"), lanes)
     merges = lanes.merged(OVER_NODES) | lanes.each(entity_count=lambda lane: f"sum({lane['entity_count']})")
-    own = slots.unionByName(_entities_per_day(rows, lanes), allowMissingColumns=True)
+    own = aggregate(_slots_and_entities(rows, lanes), ["node", *_SLOT], **merges)
     days = lanes.over_time(Subtrees(hubs).merge(own, _SLOT, merges), ["node"], Period.DAY, "entity_count")
     return days.join(tables.lookup(hubs), "node").selectExpr(
         "node AS hub_id", "date(period_start) AS day", "counter_id", "l3", "value", "entity_count"
     )
 
 
-def _entities_per_day(rows: DataFrame, lanes: Lanes) -> DataFrame:
-    """An entity has one nearest hub, so these counts add up. They climb as a slot of their own, without readings."""
-    entities = aggregate(
-        extend(rows, slot_ts=Period.DAY.start("slot_ts")),
-        ["node", *_SLOT, "entity"],
-        **lanes.each(readings=lambda lane: f"count({lane['value']})"),
+def _slots_and_entities(rows: DataFrame, lanes: Lanes) -> DataFrame:
+    """Partial results per hub and slot, and a row per entity and day that counts it. An entity has one nearest hub."""
+    marked = extend(rows, **lanes.each(seen=lambda lane: f"{lane['value']} IS NOT NULL"))
+    return aggregate(
+        with_member_rows(marked, [lane["value"] for lane in lanes], "entity", Period.DAY.start("slot_ts")),
+        ["node", *_SLOT, "member"],
+        **lanes.partial(OVER_NODES),
+        **lanes.each(entity_count=lambda lane: f"max(IF({lane['seen']} AND member IS NOT NULL, 1, 0))"),
     )
-    counts = lanes.each(entity_count=lambda lane: f"count_if({lane['readings']} > 0)")
-    return aggregate(entities, ["node", *_SLOT], **counts)

@@ -1,13 +1,13 @@
 """The saved reports over the KPI store.
 
 All reports of a run are computed together. Their columns differ, so each is then written to a CSV
-folder of its own, from its own part of the staged result.
+folder of its own, from its own part of the staged result. An offset from UTC changes only how times
+are labelled, and a daily report shows no time of day.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import partial
 
@@ -17,39 +17,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, project
 from tallywire.functions.numbers import displayed
-from tallywire.functions.periods import Period
+from tallywire.functions.periods import Period, shifted
 from tallywire.operators.report_rows import (
     along_time,
     exceptions,
+    masked,
     rated_cells,
     report_rows,
     selected_rows,
     shown_values,
     time_axes,
 )
-from tallywire.session import collect_bounded, materialize, output_folder, run_together, small_frame
+from tallywire.session import materialize, output_folder, run_together, small_frame
 from tallywire.sinks.reports import report_folder, write_csv
 from tallywire.sinks.tables import FolderTable
 from tallywire.sources.inventory import with_element_details
 from tallywire.sources.kpi_store import metadata
-from tallywire.sources.report_definitions import Report, load_reports
+from tallywire.sources.report_definitions import EXCEPTION, METRIC, TREND, Report, load_reports
 from tallywire.sources.tables import Inputs, Tables, open_tables
 from tallywire.storage import stored_bytes
 
 log = logging.getLogger(__name__)
 
-# No spreadsheet opens a wider file. A trend over more times is written with a line per time instead.
-MAX_TIME_COLUMNS = 16_000
-
 _REGION = "metajson['DL1']"
 _LINE = ("report_id", "nodename", "slot_ts")
-_DATE, _TIME = Period.DAY.label("slot_ts"), "date_format(slot_ts, 'HH:mm')"
-_LINE_COLUMNS = (("DATE", _DATE), ("TIME", _TIME), ("NODE", "nodename"))
+_LABELS = ("local_date", "local_time")
 _LEDGER = "report_id bigint, titles array<string>, title_groups array<string>, file_path string, file_size bigint"
 
 
-def _rows(tables: Tables, reports: list[Report], **details: str) -> DataFrame:
-    return report_rows(tables.spread("kpi_store", region=_REGION, **details), reports)
+def _labelled(rows: DataFrame, utc_offset_minutes: int) -> DataFrame:
+    local = shifted("slot_ts", utc_offset_minutes * 60)
+    return extend(rows, local_date=Period.DAY.label(local), local_time=f"date_format({local}, 'HH:mm')")
+
+
+def _rows(tables: Tables, reports: list[Report], utc_offset_minutes: int = 0, **details: str) -> DataFrame:
+    return _labelled(report_rows(tables.spread("kpi_store", region=_REGION, **details), reports), utc_offset_minutes)
 
 
 def _stage(rows: DataFrame, folder: str) -> DataFrame:
@@ -69,76 +71,115 @@ def _export[T](
     return run_together(staged.sparkSession, [partial(export, report) for report in reports])
 
 
+def _survives[T](write: Callable[[Report, DataFrame, str], T]) -> Callable[[Report, DataFrame, str], T | None]:
+    """A ``write`` that logs its failure and gives None, so that one report does not stop the others."""
+
+    def attempt(report: Report, rows: DataFrame, path: str) -> T | None:
+        try:
+            return write(report, rows, path)
+        except (PySparkException, Py4JJavaError):
+            log.exception("report %s could not be written", report.report_id)
+            return None
+
+    return attempt
+
+
+def _time_columns(report: Report) -> list[tuple[str, str]]:
+    daily = report.frequency == Period.DAY.frequency
+    return [("DATE", "local_date")] if daily else [("DATE", "local_date"), ("TIME", "local_time")]
+
+
 def _kpi_columns(report: Report) -> list[tuple[str, str]]:
     return [(entry.title, displayed(f"kpi_values[{position}]")) for position, entry in enumerate(report.entries)]
 
 
-def metric_report(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def _write_lines(report: Report, rows: DataFrame, path: str, details: Iterable[str] = ()) -> None:
+    columns = [*_time_columns(report), ("NODE", "nodename"), *((name.upper(), name) for name in details)]
+    write_csv(rows.orderBy("slot_ts", "nodename"), [*columns, *_kpi_columns(report)], path)
+
+
+def _write_trend(report: Report, lines: DataFrame, path: str, axes: DataFrame, layout: str = "wide") -> None:
+    axis, times = axes.where(f"report_id = {report.report_id}"), _time_columns(report)
+    if layout == "wide":
+        labels = sorted(axis.select("column_no", *(label for _, label in times)).collect())
+        columns = [(" ".join(label), displayed(f"cells[{column_no - 1}]")) for column_no, *label in labels]
+    else:
+        cells = extend(lines.selectExpr("*", "posexplode(cells) AS (position, value)"), column_no="position + 1")
+        lines, columns = cells.join(axis, ["report_id", "column_no"]), [*times, ("VALUE", displayed("value"))]
+    ordered = lines.sortWithinPartitions("nodename", "kpi_code")
+    write_csv(ordered, [("NODE", "nodename"), ("KPI", "kpi_code"), *columns], path)
+
+
+def metric_report(
+    spark: SparkSession, inputs: Inputs, *, utc_offset_minutes: int = 0, out_dir: str | None = None
+) -> DataFrame:
     """Run the saved metric reports: a line per node and slot, in time order, with KPIs and inventory details."""
     tables, folder = open_tables(spark, inputs), report_folder(spark, out_dir, "metric")
-    reports = load_reports(tables, "METRIC")
-    lines = project(
-        _rows(tables, reports, shown_name=metadata("ENTITY_NAME", "NAM", otherwise="nodename")),
-        *_LINE,
-        report_date=_DATE,
-        report_time=_TIME,
-        entity_name="upper(shown_name)",
-        kpi_values="kpi_values",
-    )
-    details = ("entity_name", "ne_type", "ne_status")
+    reports, details = load_reports(tables, METRIC), ("entity_name", "ne_type", "ne_status")
+    rows = _rows(tables, reports, utc_offset_minutes, shown=metadata("ENTITY_NAME", "NAM", otherwise="nodename"))
+    lines = project(rows, *_LINE, *_LABELS, "kpi_values", entity_name="upper(shown)")
     detailed = with_element_details(lines, tables, "nodename", "ne_type", "ne_status")
-    staged = _stage(detailed.select(*_LINE, "report_date", "report_time", *details, "kpi_values"), folder)
+    staged = _stage(detailed.select(*_LINE, *_LABELS, *details, "kpi_values"), folder)
+    _export(staged, reports, folder, partial(_write_lines, details=details))
+    return staged.withColumnsRenamed({"local_date": "report_date", "local_time": "report_time"})
 
-    def write(report: Report, rows: DataFrame, path: str) -> None:
-        columns = [*_LINE_COLUMNS, *((name.upper(), name) for name in details), *_kpi_columns(report)]
-        write_csv(rows.orderBy("slot_ts", "nodename"), columns, path)
 
-    _export(staged, reports, folder, write)
-    return staged
-
-
-def exception_report(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def exception_report(
+    spark: SparkSession, inputs: Inputs, *, utc_offset_minutes: int = 0, out_dir: str | None = None
+) -> DataFrame:
     """Run the saved exception reports: only the lines that meet their combined thresholds."""
     tables, folder = open_tables(spark, inputs), report_folder(spark, out_dir, "exception")
-    reports = load_reports(tables, "EXCEPTION")
-    staged = _stage(exceptions(_rows(tables, reports)).select(*_LINE, "kpi_values"), folder)
-
-    def write(report: Report, rows: DataFrame, path: str) -> None:
-        write_csv(rows.sortWithinPartitions("slot_ts", "nodename"), [*_LINE_COLUMNS, *_kpi_columns(report)], path)
-
-    _export(staged, reports, folder, write)
-    return staged
+    reports = load_reports(tables, EXCEPTION)
+    lines = exceptions(_rows(tables, reports, utc_offset_minutes))
+    staged = _stage(lines.select(*_LINE, *_LABELS, "kpi_values"), folder)
+    _export(staged, reports, folder, _write_lines)
+    return staged.drop(*_LABELS)
 
 
 def trend_report(
-    spark: SparkSession, inputs: Inputs, *, max_time_columns: int = MAX_TIME_COLUMNS, out_dir: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    layout: str = "wide",
+    utc_offset_minutes: int = 0,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Run the saved trend reports: a line per node and KPI, a column per time, cells masked by thresholds."""
+    """Run the saved trend reports: a line per node and KPI, a column per time, cells masked by thresholds.
+
+    The ``long`` layout writes a line per time instead, for trends that are too wide for a spreadsheet.
+    """
+    if layout not in ("wide", "long"):
+        raise ValueError("layout must be wide or long")
     tables, folder = open_tables(spark, inputs), report_folder(spark, out_dir, "trend")
-    reports = load_reports(tables, "TREND")
+    reports = load_reports(tables, TREND)
     selected = selected_rows(extend(tables.read("kpi_store"), region=_REGION), reports)
-    axes = materialize(extend(time_axes(selected), title=Period.QUARTER_HOUR.label("slot_ts")))
-    staged = _stage(along_time(shown_values(_rows(tables, reports)), axes), folder)
-    # One time beyond the limit is enough to tell that a report is too wide.
-    enough = max_time_columns + 1
-    headings = axes.where(f"column_no <= {enough}").select("report_id", "column_no", "title")
-    time_columns = defaultdict(list)
-    for report_id, column_no, title in sorted(collect_bounded(headings, "times", len(reports) * enough)):
-        time_columns[report_id].append((title, displayed(f"cells[{column_no - 1}]")))
-
-    def write(report: Report, lines: DataFrame, path: str) -> None:
-        columns = time_columns[report.report_id]
-        if len(columns) > max_time_columns:
-            cells = extend(lines.selectExpr("*", "posexplode(cells) AS (position, value)"), column_no="position + 1")
-            lines = cells.join(axes, ["report_id", "column_no"])
-            columns = [("TIME", "title"), ("VALUE", displayed("value"))]
-        ordered = lines.sortWithinPartitions("nodename", "kpi_code")
-        write_csv(ordered, [("NODE", "nodename"), ("KPI", "kpi_code"), *columns], path)
-
-    _export(staged, reports, folder, write)
+    axes = materialize(_labelled(time_axes(selected), utc_offset_minutes))
+    staged = _stage(along_time(shown_values(masked(_rows(tables, reports))), axes), folder)
+    _export(staged, reports, folder, partial(_write_trend, axes=axes, layout=layout))
     return staged
 
 
+def local_time_report_delivery(
+    spark: SparkSession, inputs: Inputs, *, utc_offset_minutes: int = 330, out_dir: str | None = None
+) -> DataFrame:
+    """Deliver every saved metric, trend and exception report in its own layout and in the reader's local time."""
+    tables, folder = open_tables(spark, inputs), report_folder(spark, out_dir, "delivery")
+    reports = load_reports(tables, METRIC, TREND, EXCEPTION)
+    rows = masked(exceptions(_rows(tables, reports, utc_offset_minutes)))
+    timed = extend(rows, local_time=f"IF(frequency = '{Period.DAY.frequency}', NULL, local_time)")
+    staged = _stage(timed.select(*_LINE, *_LABELS, "kpi_values", "codes"), folder)
+
+    def write(report: Report, own: DataFrame, path: str) -> None:
+        if report.report_type == TREND:
+            axes = materialize(_labelled(time_axes(own), utc_offset_minutes))
+            _write_trend(report, along_time(shown_values(own), axes), path, axes)
+        else:
+            _write_lines(report, own, path)
+
+    _export(staged, reports, folder, _survives(write))
+    return staged.drop("codes")
+
+
 def rag_report(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
     """Rate every cell of the saved reports red, amber or green: the first colour rule it meets decides."""
     tables = open_tables(spark, inputs)
@@ -146,22 +187,22 @@ def rag_report(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = Non
     return _stage(cells, report_folder(spark, out_dir, "rated"))
 
 
-def report_batch_run(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def report_batch_run(
+    spark: SparkSession, inputs: Inputs, *, utc_offset_minutes: int = 0, out_dir: str | None = None
+) -> DataFrame:
     """Export the data of all saved reports, KPIs grouped, and keep a ledger of their state and files.
 
     A report that cannot be read or written is entered as FAILED and does not stop the others.
     """
     tables, out = open_tables(spark, inputs), output_folder(spark, out_dir)
     reports, folder = load_reports(tables), report_folder(spark, out, "batch")
-    staged = _stage(_rows(tables, reports).select(*_LINE, "kpi_values"), folder)
+    staged = _stage(_rows(tables, reports, utc_offset_minutes).select(*_LINE, *_LABELS, "kpi_values"), folder)
 
-    def write(report: Report, rows: DataFrame, path: str) -> dict | None:
+    @_survives
+    def write(report: Report, rows: DataFrame, path: str) -> dict:
         order, columns = report.grouped_positions(), _kpi_columns(report)
-        try:
-            write_csv(rows, [*_LINE_COLUMNS, *(columns[position] for position in order)], path, quote_all=True)
-        except (PySparkException, Py4JJavaError):
-            log.exception("report %s could not be written", report.report_id)
-            return None
+        grouped = [columns[position] for position in order]
+        write_csv(rows, [*_time_columns(report), ("NODE", "nodename"), *grouped], path, quote_all=True)
         return {
             "report_id": report.report_id,
             "titles": [report.entries[position].title for position in order],

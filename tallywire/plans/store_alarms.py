@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.frames import extend, project
 from tallywire.functions.numbers import displayed, number, percent_change
-from tallywire.functions.periods import TimeRange
+from tallywire.functions.periods import ALL_TIME, Period, TimeRange
 from tallywire.functions.text import or_dash
 from tallywire.operators.alarm_records import clear_records, raise_records
 from tallywire.operators.rule_checks import Triggers, codes_read, consistent_rows, holding_rows, trending_rows
 from tallywire.operators.sequences import episodes
-from tallywire.session import collect_bounded, small_frame
-from tallywire.sinks.messages import publish
+from tallywire.plans.publishing import in_own_period, publish_periods
+from tallywire.session import collect_bounded, output_folder, small_frame
+from tallywire.sinks.kpi_store import stored_rows
+from tallywire.sinks.messages import publish, publish_once
 from tallywire.sources.inventory import GEOGRAPHY, with_element_details
 from tallywire.sources.kpi_store import metadata
 from tallywire.sources.rules import STATIC, STORE, TREND, Rules
@@ -26,11 +30,14 @@ _ENTITY = {
 _FIRST_TERM = ("kpi_code", "current_value", "baseline")
 
 
-def _store_with_history(tables: Tables, rules: Rules, triggers: Triggers, slots: TimeRange) -> DataFrame:
-    """The store rows of the range, and as many earlier ones as any rule looks back."""
+def _reach(rules: Rules, triggers: Triggers) -> int:
+    """How many seconds any of the rules looks back."""
     spans = ((triggers[rule.alert_id], rule.slot_seconds) for rule in rules)
-    reach = max((max(trigger.out_of_last, trigger.buffer_window) * seconds for trigger, seconds in spans), default=0)
-    return tables.spread("kpi_store", **_ENTITY).where(slots.with_history(reach).contains("slot_ts"))
+    return max((max(trigger.out_of_last, trigger.buffer_window) * seconds for trigger, seconds in spans), default=0)
+
+
+def _store_with_history(tables: Tables, rules: Rules, triggers: Triggers, slots: TimeRange) -> DataFrame:
+    return tables.spread("kpi_store", **_ENTITY).where(slots.with_history(_reach(rules, triggers)).contains("slot_ts"))
 
 
 def _findings(rows: DataFrame, slots: TimeRange, *details: str) -> DataFrame:
@@ -60,7 +67,7 @@ def threshold_alarm_open(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alarm for each row, of one slot or a range, that breaches a threshold in N of its last M slots."""
-    tables, slots = open_tables(spark, inputs), TimeRange.at(slot) if slot else TimeRange.of(start, end)
+    tables, slots = open_tables(spark, inputs), TimeRange.of(start, end, slot)
     rules = Rules.load(tables, STORE, STATIC)
     rows = consistent_rows(_store_with_history(tables, rules, rules.opening(), slots), rules, breach=rules.opening())
     records = raise_records(_findings(rows, slots, "breach_count"), rules)
@@ -104,6 +111,42 @@ def trend_alarm_clear(
     return sent.select("alert_id", "nodename", "clear_time", "severity", *_FIRST_TERM)
 
 
+def lake_to_store_alarms(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    frequencies: Sequence[str] = ("15 MIN", "PERHOUR", "PERDAY"),
+    slot: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the periods that one slot or a range touches, and run all threshold and trend rules on them.
+
+    Rules read the store, so the rows of earlier runs are their history. No alarm is sent twice.
+    """
+    tables, out, slots = open_tables(spark, inputs), output_folder(spark, out_dir), TimeRange.of(start, end, slot)
+    periods = list(dict.fromkeys(map(Period.named, frequencies)))
+    publish_periods(tables, periods, slots, f"{out}/kpi_store")
+
+    def history(rules: Rules) -> DataFrame:
+        needed = slots.whole(*periods).with_history(_reach(rules, rules.opening()))
+        return extend(stored_rows(spark, f"{out}/kpi_store", needed), **_ENTITY)
+
+    def records(findings: DataFrame, rules: Rules) -> DataFrame:
+        return raise_records(findings, rules).join(rules.frame("datalevel", "frequency"), "alert_id")
+
+    static, trend = (Rules.load(tables, STORE, rule_type) for rule_type in (STATIC, TREND))
+    touched = in_own_period(slots, periods)
+    breaches = consistent_rows(history(static), static, breach=static.opening()).where(touched)
+    moves = trending_rows(history(trend), trend, trend.opening()).where(touched)
+    raised = records(_findings(breaches, ALL_TIME, "breach_count"), static).unionByName(
+        records(_trend_findings(moves, ALL_TIME), trend), allowMissingColumns=True
+    )
+    sent = publish_once(raised, ["alert_id", "nodename"], out, "store_raises")
+    return sent.select("alert_id", "nodename", "open_time", "datalevel", "frequency", "severity")
+
+
 def _labelled_codes(tables: Tables, rules: Rules) -> DataFrame:
     """One row per rule with the ``terms`` of its expression: each code and the name it is shown under."""
     names = dict(collect_bounded(tables.read("kpi_formulas").select("kpi_code", "kpi_name").dropna(), "formulas"))
@@ -115,11 +158,14 @@ def _labelled_codes(tables: Tables, rules: Rules) -> DataFrame:
     return F.broadcast(small_frame(tables.spark, records, schema))
 
 
-def alarm_record_build(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
+def alarm_record_build(
+    spark: SparkSession, inputs: Inputs, *, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Build the full alarm record of every threshold breach, with place, position and the values behind it."""
     tables = open_tables(spark, inputs)
     rules = Rules.load(tables, STORE, STATIC)
-    breaches = holding_rows(tables.spread("kpi_store"), rules, breach=rules.opening())
+    in_range = tables.spread("kpi_store").where(TimeRange.of(start, end).contains("slot_ts"))
+    breaches = holding_rows(in_range, rules, breach=rules.opening())
     shown = or_dash(f"IF({number('kpijson[term.code]')} IS NULL, NULL, trim(kpijson[term.code]))")
     findings = project(
         breaches.join(_labelled_codes(tables, rules), "alert_id"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallywire.storage import temporary_root
+
 # Catalogs, rules and report definitions are written by people and become part of the plan.
 # A table beyond this size is refused instead of being collected or broadcast.
 MAX_DEFINITIONS = 100_000
@@ -44,43 +45,39 @@ SESSION_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# A cluster's stream state can outgrow the executors' memory, so there it is kept on disk.
-CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str = "tallywire", master: str | None = None, **settings: str) -> SparkSession:
     """Start or reuse a session that is ready for the jobs."""
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS | settings)
-    return prepare((builder.master(master) if master else builder).getOrCreate())
-
-
-def prepare(spark: SparkSession) -> SparkSession:
-    """Put the session on UTC, in which all slots are defined, and fill in the tuning defaults."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark = (builder.master(master) if master else builder).getOrCreate()
     local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for key, value in (SESSION_DEFAULTS | (local_defaults if _is_local(spark) else CLUSTER_DEFAULTS)).items():
+    for key, value in (SESSION_DEFAULTS | (local_defaults if _is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    return on_utc(spark)
+
+
+def on_utc(spark: SparkSession) -> SparkSession:
+    """Put the session on UTC, in which all slots are defined. It is the one setting that results depend on."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors can reach: ``spark.checkpoint.dir``. Only local mode may go without."""
+    """The folder all executors can reach: ``spark.checkpoint.dir``.
+
+    Only local mode may go without, and then gets a new folder on Spark's default file system.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallywire-")
+        folder = f"{temporary_root(spark)}/tallywire-{run_name()}"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -15,9 +15,9 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
-from tallywire.frames import aggregate, project
-from tallywire.functions.sql import choose, literal
-from tallywire.session import collect_bounded, reused
+from tallywire.frames import aggregate, extend, project
+from tallywire.functions.sql import literal
+from tallywire.session import reused
 from tallywire.storage import full_uri
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 # Executors receive these helpers with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SHARES = 256
+
 
 def _write_archives(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An archive gets its name only when it is complete, and a repeated attempt gives it the same name."""
@@ -52,12 +54,12 @@ def write_archives(lines: DataFrame, root: str, name: str, archive_size: int) ->
     """
     with reused(lines):
         folders = aggregate(lines, ["folder"], archives=f"ceil(count(*) / {archive_size:d})")
-        crowded = collect_bounded(folders.where("archives > 1"), "crowded folders")
-        archives = choose("folder", {folder: str(count) for folder, count in crowded}, otherwise="1")
+        # Joining by a part of the position too keeps a busy folder from being a hot key.
+        shares = extend(folders, share=f"explode(sequence(0, {_SHARES - 1}))")
         assigned = project(
-            lines,
+            extend(lines, share=f"pmod(position, {_SHARES})").join(shares, ["folder", "share"]),
             "folder",
-            archive=f"concat({literal(name)}, '-', pmod(position, {archives}), '.zip')",
+            archive=f"concat({literal(name)}, '-', pmod(position, archives), '.zip')",
             entry="entry",
             line=r"CAST(concat(line, '\n') AS BINARY)",
         )

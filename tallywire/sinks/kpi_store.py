@@ -1,18 +1,18 @@
-"""Tables in the layout of the KPI store."""
+"""Where KPIs are stored: the jobs' own tables of maps, and tables in the layout of the KPI store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from tallywire.functions.periods import Period, date_key
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallywire.functions.periods import ALL_TIME, Period, TimeRange, slot_folders
 from tallywire.sinks.tables import FolderTable
-from tallywire.sources.schemas import SERIES
+from tallywire.sources.schemas import SCHEMAS, SERIES
 
-# Daily rows are few, so a month of them shares a folder; finer rows get a folder per day.
-STORE_FOLDERS = {
-    "frequency": "frequency",
-    "period": f"left({date_key('slot_ts')}, IF(frequency = '{Period.DAY.frequency}', 6, 8))",
-}
+# A folder per slot, so that storing a slot rewrites nothing else.
+STORE_FOLDERS = {"frequency": "frequency", **slot_folders("slot_ts")}
 
 
 def copy_to_store(rows: DataFrame, path: str) -> DataFrame:
@@ -23,3 +23,28 @@ def copy_to_store(rows: DataFrame, path: str) -> DataFrame:
     table = FolderTable.like(rows, path, STORE_FOLDERS)
     table.upsert(rows, [*SERIES, "slot_ts"])
     return table.read()
+
+
+def stored_rows(spark: SparkSession, path: str, slots: TimeRange = ALL_TIME) -> DataFrame:
+    """The store at ``path`` as a ``kpi_store`` table. Only the folders of the range are opened."""
+    table = FolderTable(spark, path, StructType.fromDDL(SCHEMAS["kpi_store"]), STORE_FOLDERS)
+    return table.read(slots.contains_folders())
+
+
+def map_table(maps: DataFrame, period: Period, path: str) -> FolderTable:
+    """The table for rows with a ``period_start`` and a ``kpis`` map. Each period has its own folder."""
+    return FolderTable.like(maps, path, {"period_key": period.key("period_start")})
+
+
+def store_maps(maps: DataFrame, keys: Sequence[str], period: Period, path: str) -> DataFrame:
+    """Upsert ``kpis`` maps by key and ``period_start``, and read their periods back with one row per KPI.
+
+    A map without values is stored too, because it must replace the figures of an earlier run.
+    """
+    table = map_table(maps, period, path)
+    return per_kpi(table.read_folders(table.upsert(maps, [*keys, "period_start"])))
+
+
+def per_kpi(rows: DataFrame, value_map: str = "kpis") -> DataFrame:
+    """One row per ``kpi_code`` and ``value`` of a map."""
+    return rows.selectExpr("*", f"explode({value_map}) AS (kpi_code, value)")

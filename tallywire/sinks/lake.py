@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallywire.frames import extend
 from tallywire.functions.periods import ALL_TIME, Period, TimeRange, slot_folders, slot_key
-from tallywire.functions.sql import choose, literal
+from tallywire.functions.sql import choose, literal, record
 from tallywire.functions.text import NO_TEXT
 from tallywire.operators.lanes import Lanes
 from tallywire.session import materialize
 from tallywire.sinks.tables import FolderTable
-from tallywire.sources.schemas import LAKE_WIDTH, lake_schema
+from tallywire.sources.schemas import BASIC_CELLS, BY_COUNTER, lake_schema
+from tallywire.storage import mark, matching
 
 LAKE_FOLDERS = {
     "frequency": "frequency",
@@ -24,37 +26,73 @@ LAKE_FOLDERS = {
     "category": "category",
 }
 
+_READINGS = "MAP<STRING, DOUBLE>"
 
-def _lake_table(spark: SparkSession, out_dir: str, width: int) -> FolderTable:
-    return FolderTable(spark, f"{out_dir}/counter_lake", StructType.fromDDL(lake_schema(width)), LAKE_FOLDERS, "orc")
 
+def _lake_table(spark: SparkSession, out_dir: str, cells: Iterable[int]) -> FolderTable:
+    schema = StructType.fromDDL(f"{lake_schema(cells)}, {BY_COUNTER} {_READINGS}")
+    return FolderTable(spark, f"{out_dir}/counter_lake", schema, LAKE_FOLDERS, "orc")
 
-def loaded_lake(spark: SparkSession, out_dir: str, slots: TimeRange = ALL_TIME, width: int = LAKE_WIDTH) -> DataFrame:
-    """What the loads wrote below ``out_dir``, as a ``counter_lake`` table. Only the range's folders are opened."""
-    return _lake_table(spark, out_dir, width).read(slots.contains_key("concat(slot_date, slot_time)"))
 
+def _cell_marker(out_dir: str, cell: int | str) -> str:
+    """Every cell that was ever written has a marker, so the lake's width is known without opening its files."""
+    return f"{out_dir}/counter_lake/_cells/{cell}"
 
-def write_lake(values: DataFrame, lanes: Lanes, period: Period, out_dir: str) -> None:
+
+def _marked_cells(spark: SparkSession, out_dir: str) -> set[int]:
+    return {int(marker.rpartition("/")[2]) for marker in matching(spark, _cell_marker(out_dir, "[0-9]*"))}
+
+
+def loaded_lake(spark: SparkSession, out_dir: str, slots: TimeRange = ALL_TIME, folders: str = "TRUE") -> DataFrame:
+    """What the loads wrote below ``out_dir``, with all its cells, as a ``counter_lake`` table.
+
+    Only the folders of the range are opened, and of those only the ones whose levels pass ``folders``.
+    """
+    in_range = slots.contains_folders()
+    return _lake_table(spark, out_dir, _marked_cells(spark, out_dir)).read(f"{in_range} AND ({folders})")
+
+
+def write_lake(values: DataFrame, lanes: Lanes, period: Period, out_dir: str, by_counter: bool = False) -> None:
     """Store slot values with one column per sequence number, replacing the folders of their slots.
 
+    Whole rows are replaced, so the lanes must hold the whole catalog and the values their texts.
     ``ptime`` is the slot in which a row's first data arrived, which tells late loads from timely ones.
+    ``by_counter`` lists the values too, so that each is one reading of its counter whatever shares its cell.
     """
-    texts: dict[int | None, dict] = defaultdict(dict)
+    texts: dict[int, dict] = defaultdict(dict)
     for lane in lanes:
         text = f"coalesce(string({lane['value']}), {lane['text']})"
         for counter in lane.counters:
-            if counter.field:
+            if counter.field and (counter.sequence_no or 0) > 0:
                 texts[counter.sequence_no].setdefault(counter.category, text)
-    width = max([LAKE_WIDTH, *filter(None, texts)])
-    rows = extend(values, **{f"c{cell}": choose("category", texts[cell], NO_TEXT) for cell in range(1, width + 1)})
-    headed = extend(
+    cells = {cell: choose("category", texts[cell], NO_TEXT) for cell in texts}
+    _write_rows(values, cells, _listed(lanes) if by_counter else "NULL", period, out_dir)
+
+
+def write_rolled_up(values: DataFrame, lanes: Lanes, period: Period, out_dir: str) -> None:
+    """:func:`write_lake` for values that are only listed by counter, because those that shared a cell now differ."""
+    _write_rows(values, {}, _listed(lanes), period, out_dir)
+
+
+def _listed(lanes: Lanes) -> str:
+    entries = ", ".join(record(id=lane.counter_id, value=lane["value"]) for lane in lanes)
+    return f"map_from_entries(filter(array({entries}), entry -> entry.value IS NOT NULL))"
+
+
+def _write_rows(rows: DataFrame, cells: Mapping[int, str], readings: str, period: Period, out_dir: str) -> None:
+    spark = rows.sparkSession
+    for cell in cells.keys() - BASIC_CELLS - _marked_cells(spark, out_dir):
+        mark(spark, _cell_marker(out_dir, cell))
+    complete = extend(
         rows,
         interface_name="entity",
         frequency=literal(period.frequency),
         slot_key=slot_key("slot_ts"),
         ptime=slot_key(period.start("coalesce(arrived_at, slot_ts)")),
+        **{f"c{cell}": cells.get(cell, NO_TEXT) for cell in {*BASIC_CELLS, *cells}},
+        **{BY_COUNTER: f"CAST({readings} AS {_READINGS})"},
     )
-    _lake_table(values.sparkSession, out_dir, width).replace_folders(headed)
+    _lake_table(spark, out_dir, cells).replace_folders(complete)
 
 
 def write_by_slot(rows: DataFrame, path: str, *outer_folders: str) -> DataFrame:

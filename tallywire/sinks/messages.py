@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallywire.frames import extend, project
+from tallywire.functions.periods import date_key
 from tallywire.session import materialize, output_folder
+from tallywire.sinks.tables import FolderTable
 
 
 def _in_millis(rows: DataFrame) -> DataFrame:
@@ -25,6 +27,19 @@ def publish(rows: DataFrame, out_dir: str | None, topic: str) -> DataFrame:
     return rows
 
 
+def publish_once(rows: DataFrame, keys: Sequence[str], out_dir: str | None, topic: str) -> DataFrame:
+    """Like :func:`publish`, but leave out the rows whose keys and ``event_time`` were sent before.
+
+    The messages are their own record. They lie in a folder per day, and only the rows' days are read.
+    """
+    rows, folder = materialize(rows), f"{output_folder(rows.sparkSession, out_dir)}/outgoing/{topic}"
+    messages, day = _in_millis(rows), date_key("timestamp_millis(event_time)")
+    outbox = FolderTable.like(messages.select(*keys, "event_time"), folder, {"day": day}, "json")
+    unsent = messages.join(outbox.read_folders(outbox.folders_of(messages)), [*keys, "event_time"], "left_anti")
+    extend(unsent, day=day).write.partitionBy("day").json(folder, mode="append", ignoreNullFields=False)
+    return rows
+
+
 def topic_messages(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows as the ``key`` and ``value`` of Spark's Kafka sink. Equal keys go to one partition."""
     return project(_in_millis(rows), key=f"to_json(struct({', '.join(keys)}))", value="to_json(struct(*))")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallywire.frames import extend, project
-from tallywire.functions.sql import all_of, literal
-from tallywire.session import collect_bounded, empty_frame, materialize
+from tallywire.functions.sql import all_of, literal, one_of
+from tallywire.session import empty_frame, materialize
 from tallywire.storage import exists, mark
 
+# An upsert that touches more folders than this rewrites them in several writes.
+FOLDERS_PER_WRITE = 10_000
+
 _ALL_FOLDERS = ""
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _PLAIN_FOLDER = literal(r"^[A-Za-z0-9][A-Za-z0-9 _.-]*\z")
@@ -71,9 +75,13 @@ class FolderTable:
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that these rows belong in."""
-        levels = [f"concat('{name}=', coalesce({_encoded(name)}, '{_NULL_FOLDER}'))" for name in self.folders]
-        distinct = project(rows, **self.folders).distinct().selectExpr(f"concat_ws('/', {', '.join(levels)})")
-        return [folder for (folder,) in collect_bounded(distinct, "folders in one write")]
+        distinct = project(rows, **self.folders).distinct()
+        return sorted(folder for (folder,) in distinct.selectExpr(self._folder_name(self.folders)).collect())
+
+    def _folder_name(self, values: Iterable[str]) -> str:
+        named = zip(self.folders, map(_encoded, values), strict=True)
+        levels = (f"concat('{name}=', coalesce({value}, '{_NULL_FOLDER}'))" for name, value in named)
+        return f"concat_ws('/', {', '.join(levels)})"
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace exactly the folders that these rows belong in. A new table needs no swapping of folders."""
@@ -94,7 +102,9 @@ class FolderTable:
             return [_ALL_FOLDERS]
         rows = materialize(rows)
         folders = self.folders_of(rows)
-        self.replace_folders(overlay(self.read_folders(folders), rows, keys))
+        for group in batched(folders, FOLDERS_PER_WRITE):
+            own = rows.where(one_of(self._folder_name(self.folders.values()), group))
+            self.replace_folders(overlay(self.read_folders(group), own, keys))
         return folders
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -24,16 +24,17 @@ SENDER = canonical("sender_host")
 def decode_messages(records: DataFrame) -> DataFrame:
     """Topic records of JSON alarm events, such as the alarm jobs send, as an ``alarm_messages`` table.
 
-    A record's position gives its ``message_id`` and its key the sender. Other payloads are dropped.
+    A record's position gives its ``message_id``, and its key the sender unless the event names one.
+    Other payloads are dropped.
     """
-    fields = f"{text_columns(*ALARM_KEY, 'severity', 'additional_detail')}, event_time bigint"
+    fields = f"{text_columns(*ALARM_KEY, 'severity', 'sender_name', 'additional_detail')}, event_time bigint"
     return project(
         extend_once(records, event=json_object("payload", fields)).where("event IS NOT NULL"),
         message_id="xxhash64(topic, partition_no, offset_no)",
         **{name: f"event.{name}" for name in ALARM_KEY},
         event_time=f"timestamp_millis(IF(event.event_time BETWEEN 0 AND {LAST_SECOND * 1000}, event.event_time, NULL))",
         severity="event.severity",
-        sender_host="message_key",
+        sender_host="coalesce(event.sender_name, message_key)",
         additional_detail="event.additional_detail",
         received_at="arrived_at",
     )

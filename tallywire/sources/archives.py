@@ -15,6 +15,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 from typing import IO
 
 import pyarrow as pa
@@ -32,6 +33,9 @@ IGNORED_MEMBERS = "MACOSX"
 
 BLOCK_BYTES = 256 << 10
 
+# How much of an archive is kept in memory until its end proves it sound. The rest is inflated again.
+HELD_BYTES = 64 << 20
+
 _ENTRIES = "array<struct<entry_name string, byte_count bigint, content_sha256 string>>"
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -74,26 +78,43 @@ def _describe_all(archives: pa.Array) -> pa.Array:
     return pa.array([_describe(archive.as_py()) if archive.is_valid else None for archive in archives], pa.list_(entry))
 
 
-def _whole_line_blocks(archive: bytes) -> Iterator[bytes]:
-    """A damaged archive gives nothing, so it is checked to its end before the first block leaves."""
-    if _describe(archive):
+def _whole_line_blocks(content: IO[bytes]) -> Iterator[bytes]:
+    while block := content.read(BLOCK_BYTES):
+        yield block + content.readline()
+
+
+def _unpacked(archive: bytes) -> tuple[int, Iterator[bytes]]:
+    """The number of entries and their blocks. A damaged archive gives nothing, so it is first read to its end."""
+    held, size, entries = [], 0, 0
+    try:
         for _, content in _open_entries(archive):
-            while block := content.read(BLOCK_BYTES):
-                yield block + content.readline()
+            entries += 1
+            for block in _whole_line_blocks(content):
+                if (size := size + len(block)) <= HELD_BYTES:
+                    held.append(block)
+    except _DAMAGE:
+        return 0, iter(())
+    if size <= HELD_BYTES:
+        return entries, iter(held)
+    again = (block for _, content in _open_entries(archive) for block in _whole_line_blocks(content))
+    return entries, chain(held, islice(again, len(held), None))
 
 
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("file_path", pa.string()), ("block_no", pa.int64()), ("block", pa.binary())])
+    text, count = pa.string(), pa.int64()
+    schema = pa.schema({"file_path": text, "vendor": text, "entries": count, "block_no": count, "block": pa.binary()})
     for batch in batches:
-        blocks, size = [], 0
-        for path, archive in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
-            for block_no, block in enumerate(_whole_line_blocks(archive.as_py())):
-                blocks.append({"file_path": path, "block_no": block_no, "block": block})
+        rows, size = [], 0
+        for file, archive in zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True):
+            entries, blocks = _unpacked(archive.as_py())
+            rows.append(file | {"entries": entries})
+            for block_no, block in enumerate(blocks):
+                rows.append(file | {"block_no": block_no, "block": block})
                 size += len(block)
                 if size >= BLOCK_BYTES:
-                    yield pa.RecordBatch.from_pylist(blocks, schema)
-                    blocks, size = [], 0
-        yield pa.RecordBatch.from_pylist(blocks, schema)
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def with_entries(files: DataFrame) -> DataFrame:
@@ -102,12 +123,16 @@ def with_entries(files: DataFrame) -> DataFrame:
     return files.withColumn("entries", describe(F.expr(f"IF({IS_ARCHIVE}, content, NULL)")))
 
 
-def archive_lines(files: DataFrame) -> DataFrame:
-    """Every line of every entry of the readable archives, as ``file_path`` and ``payload``.
+def inflate(files: DataFrame) -> DataFrame:
+    """Per archive, a row with its number of ``entries``, and one for each ``block`` of whole lines in them."""
+    archives = files.where(IS_ARCHIVE).select("file_path", "vendor", "content")
+    return archives.mapInArrow(_inflate, "file_path string, vendor string, entries long, block_no long, block binary")
+
+
+def archive_lines(inflated: DataFrame) -> DataFrame:
+    """Every line of the archives that :func:`inflate` could read, as ``file_path`` and ``payload``.
 
     Inflating is far cheaper than what follows, so blocks are shared out and a huge archive holds up no task.
     """
-    archives = files.where(IS_ARCHIVE).select("file_path", "content")
-    blocks = archives.mapInArrow(_inflate, "file_path string, block_no bigint, block binary")
-    shared = blocks.repartition("file_path", "block_no")
+    shared = inflated.where("block IS NOT NULL").repartition("file_path", "block_no")
     return shared.selectExpr("file_path", r"explode(split(CAST(block AS STRING), '\n')) AS payload")

@@ -93,6 +93,15 @@ class Counters:
         wanted = set(counter_ids)
         return self.numeric().where(lambda counter: counter.counter_id in wanted)
 
+    def cells(self) -> set[int]:
+        """The numbers of the lake cells that hold these counters or gate them."""
+        named = {item.sequence_no for counter in self for item in (counter, *counter.gates)}
+        return {cell for cell in named if cell is not None and cell > 0}
+
+    def columns(self) -> list[str]:
+        """Their columns in wide frames."""
+        return [counter.column for counter in self]
+
     def column(self, counter_id: str) -> str | None:
         """The counter's column in wide frames, if it is one of these."""
         return self._by_id[counter_id].column if counter_id in self._by_id else None

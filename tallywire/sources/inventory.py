@@ -21,6 +21,9 @@ CUSTOM_AREA = "Custom"
 # From the region down to the cluster.
 GEOGRAPHY = ("l1", "l2", "l3", "l4")
 
+# Every area column in the form in which areas are matched.
+AREA_NAMES = {name: canonical(name) for name in (*GEOGRAPHY, "zone_name")}
+
 # The node that an element counts towards at each level of a roll-up.
 NODE_AT_LEVEL = {
     "ELEMENT": "entity",
@@ -44,8 +47,7 @@ def levels(*names: str) -> dict[str, str]:
 
 def live_elements(tables: Tables) -> DataFrame:
     """The rows that are not deleted, with their area names in canonical form."""
-    areas = {name: canonical(name) for name in (*GEOGRAPHY, "zone_name")}
-    return extend(tables.read("network_elements").where(IS_LIVE), **areas)
+    return extend(tables.read("network_elements").where(IS_LIVE), **AREA_NAMES)
 
 
 def with_parent(elements: DataFrame, tables: Tables) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,13 @@ from tallywire.frames import extend_once
 from tallywire.functions.periods import ALL_TIME, Period, TimeRange, compact_time
 from tallywire.functions.text import canonical
 from tallywire.session import empty_frame
+from tallywire.sources.counters import Counters
+from tallywire.sources.schemas import lake_schema
 from tallywire.sources.tables import Tables
-from tallywire.storage import exists
+from tallywire.storage import exists, matching
 
 _ORC_FILES = "*.orc"
+_SUBFOLDERS = "/*=*"
 
 
 def cell_numbers(lake: DataFrame) -> list[int]:
@@ -34,9 +37,23 @@ def rows_of_frequency(lake: DataFrame, period: Period = Period.QUARTER_HOUR, slo
     return usable_rows(lake.where(f"frequency = '{period.frequency}' AND {slots.contains_key('slot_key')}"))
 
 
-def quarter_hour_rows(tables: Tables, slots: TimeRange = ALL_TIME) -> DataFrame:
-    """The usable quarter-hour rows of the stored lake."""
-    return rows_of_frequency(tables.spread("counter_lake"), Period.QUARTER_HOUR, slots)
+def with_lake_for(tables: Tables, catalog: Counters) -> Tables:
+    """The tables, with the lake declared wide enough for every counter of the catalog."""
+    return tables.declaring(counter_lake=lake_schema(catalog.cells()))
+
+
+def lake_rows(
+    tables: Tables, catalog: Counters, slots: TimeRange = ALL_TIME, period: Period = Period.QUARTER_HOUR
+) -> DataFrame:
+    """The usable rows of the stored lake for one frequency, with all cells that the catalog names."""
+    return rows_of_frequency(with_lake_for(tables, catalog).spread("counter_lake"), period, slots)
+
+
+def lake_days(tables: Tables, slots: TimeRange = ALL_TIME) -> list[date]:
+    """The days of a range for which the lake has any row. Only the slot keys are read."""
+    keys = tables.read("counter_lake").where(slots.contains_key("slot_key")).select("slot_key").distinct()
+    days = keys.selectExpr(f"date({compact_time('slot_key')}) AS day").dropna().distinct()
+    return sorted(day for (day,) in days.collect())
 
 
 def read_lake_folders(spark: SparkSession, locations: Sequence[str], folders: Iterable[str], schema: str) -> DataFrame:
@@ -51,7 +68,7 @@ def read_lake_folders(spark: SparkSession, locations: Sequence[str], folders: It
     for location in locations:
         present = [folder for folder in missing if exists(spark, f"{location}/{folder}")]
         missing = [folder for folder in missing if folder not in present]
-        if leaves := _folders_with_orc(spark, [f"{location}/{folder}" for folder in present]):
+        if leaves := _leaf_patterns(spark, [f"{location}/{folder}" for folder in present]):
             reader = spark.read.schema(schema).options(basePath=location, pathGlobFilter=_ORC_FILES)
             found = found.unionByName(reader.orc(leaves))
     return found
@@ -66,9 +83,12 @@ def stream_lake(spark: SparkSession, locations: Sequence[str], schema: str, file
     return reader.orc(location)
 
 
-def _folders_with_orc(spark: SparkSession, roots: list[str]) -> list[str]:
+def _leaf_patterns(spark: SparkSession, roots: list[str]) -> list[str]:
     """Spark takes the folder layout from all files it sees, so a stray one higher up would fail the read."""
-    if not roots:
-        return []
-    listing = spark.read.load(roots, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=_ORC_FILES)
-    return sorted({unquote(file).rpartition("/")[0] for file in listing.inputFiles()})
+
+    def depth(folder: str) -> int:
+        below = matching(spark, folder + _SUBFOLDERS)
+        return 1 + depth(below[0]) if below else 0
+
+    levels = _SUBFOLDERS * max(map(depth, roots), default=0)
+    return [root + levels for root in roots if matching(spark, root + levels)]

@@ -6,16 +6,14 @@ the slot of its folder.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, extend_once, project
 from tallywire.functions.packed import csv_cells, csv_lines, unquoted
-from tallywire.functions.periods import compact_time
+from tallywire.functions.periods import TimeRange, compact_time
 from tallywire.functions.sql import literal
 from tallywire.functions.text import canonical, normalized
-from tallywire.sources.archives import archive_lines, with_entries
+from tallywire.sources.archives import archive_lines
 from tallywire.sources.polls import SAMPLE_HEAD, sample_fields, samples
 
 IS_CSV = "endswith(file_path, '.csv')"
@@ -37,25 +35,42 @@ WIDE_DEFAULT_CATEGORY = "N/A"
 AFTER_WEEKDAY = "^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (.*)"
 SPELLED_TIME = "MMM dd HH:mm:ss 'UTC' yyyy"
 
+# How much later than its folder's slot a sample may be timed: collectors name files by their start, and clocks drift.
+EARLY_SECONDS = 3600
+
 _RUN_LINES = 4096
 _FIELD_COLUMNS = (*SAMPLE_HEAD, "field_no", "field", "text")
 
 
 def read_landing_folder(spark: SparkSession, folder: str, file_pattern: str = "*") -> DataFrame:
-    """The files below a folder as a ``landing_files`` table. Content is only fetched if it is selected."""
+    """The files below a folder as a ``landing_files`` table.
+
+    Content is only fetched if it is selected, and only of the files that pass filters on their path or vendor.
+    """
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=file_pattern)
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     return project(
         files,
-        file_path="path",
-        vendor="try_element_at(split(path, '/'), -4)",
+        file_path=path,
+        vendor=f"try_element_at(split({path}, '/'), -4)",
         modified_at="modificationTime",
         content="content",
     )
 
 
-def archive_fields(files: DataFrame) -> DataFrame:
-    """The fields of the JSON lines inside zip archives."""
-    return sample_fields(extend(samples(archive_lines(files)), arrived_at=FOLDER_SLOT)).select(*_FIELD_COLUMNS)
+def files_in_folders(files: DataFrame, folders: TimeRange) -> DataFrame:
+    """The files whose folder slot lies in the range. Those without one belong to any range that has no end."""
+    return files.where(f"coalesce({folders.contains(FOLDER_SLOT)}, {literal(folders.end is None)})")
+
+
+def files_for_samples(files: DataFrame, times: TimeRange) -> DataFrame:
+    """The files that can hold samples of the range. A late file may lie in any later folder."""
+    return files_in_folders(files, TimeRange(times.with_history(EARLY_SECONDS).start))
+
+
+def archive_fields(inflated: DataFrame) -> DataFrame:
+    """The fields of the JSON lines inside inflated zip archives."""
+    return sample_fields(extend(samples(archive_lines(inflated)), arrived_at=FOLDER_SLOT)).select(*_FIELD_COLUMNS)
 
 
 def pipe_fields(files: DataFrame, vendor: str = PIPE_VENDOR) -> DataFrame:
@@ -99,16 +114,17 @@ def wide_fields(files: DataFrame, vendor: str = WIDE_VENDOR) -> DataFrame:
     return extend(counters, field_no="at - time_at - 1", text=unquoted("cells[at]")).select(*_FIELD_COLUMNS)
 
 
-def landed_fields(files: DataFrame) -> DataFrame:
-    """The fields of all files for whose vendor and ending there is a parser."""
-    return reduce(DataFrame.unionByName, (parser(files) for parser in (archive_fields, pipe_fields, wide_fields)))
+def landed_fields(files: DataFrame, inflated: DataFrame) -> DataFrame:
+    """The fields of all files for whose vendor and ending there is a parser, given their inflated archives."""
+    return archive_fields(inflated).unionByName(pipe_fields(files)).unionByName(wide_fields(files))
 
 
-def raw_file_counts(files: DataFrame) -> DataFrame:
+def raw_file_counts(files: DataFrame, inflated: DataFrame) -> DataFrame:
     """The ``raw_file_count`` per ``vendor`` and folder slot (``audit_time``): archive entries and CSV files."""
-    in_slots = extend(files, audit_time=FOLDER_SLOT).where("audit_time IS NOT NULL")
-    raw_files = f"IF({IS_CSV}, 1, coalesce(array_size(entries), 0))"
-    return aggregate(with_entries(in_slots), ["vendor", "audit_time"], raw_file_count=f"sum({raw_files})")
+    exports = project(files, "file_path", "vendor", entries=f"IF({IS_CSV}, 1L, 0L)")
+    counted = exports.union(inflated.where("entries > 0").select(*exports.columns))
+    in_slots = extend(counted, audit_time=FOLDER_SLOT).where("audit_time IS NOT NULL")
+    return aggregate(in_slots, ["vendor", "audit_time"], raw_file_count="sum(entries)")
 
 
 def _csv_files(files: DataFrame, vendor: str, separator: str) -> DataFrame:

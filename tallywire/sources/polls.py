@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallywire.frames import extend, extend_once, project
 from tallywire.functions.packed import json_object
+from tallywire.functions.periods import Period, TimeRange
 from tallywire.functions.sql import choose, literal
 from tallywire.functions.text import canonical
 
@@ -65,6 +66,13 @@ def samples(records: DataFrame) -> DataFrame:
     return parse_polls(records).where("defect IS NULL").drop("defect")
 
 
+def samples_in(records: DataFrame, times: TimeRange) -> DataFrame:
+    """The :func:`samples` of a range, however late they arrived. Of a landed topic, only its folders are opened."""
+    if "slot_time" in records.columns:
+        records = records.where(times.whole(Period.FIVE_MINUTES).contains_folders())
+    return samples(records).where(times.contains("sample_ts"))
+
+
 def sample_fields(parsed: DataFrame) -> DataFrame:
     """One row per field of each sample: the :data:`SAMPLE_HEAD`, ``field`` and ``text``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallywire.frames import project
 from tallywire.functions.numbers import parse_number
 from tallywire.functions.periods import Period
-from tallywire.functions.sql import literal
+from tallywire.functions.sql import one_of
 from tallywire.session import collect_bounded, small_frame
 from tallywire.sources.configuration import with_settings
 from tallywire.sources.schemas import FEED, SCOPE, text_columns
@@ -22,6 +22,8 @@ from tallywire.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+METRIC, TREND, EXCEPTION = "METRIC", "TREND", "EXCEPTION"
+
 DATE_FORMAT = "yyyy-MM-dd HH:mm"
 DEFAULT_TITLE = "N/A"
 DEFAULT_GROUP = "OTHER"
@@ -40,7 +42,8 @@ _SETTINGS = """
 
 _BANDS = "array<struct<low double, high double, inside boolean, entry int, colour string>>"
 _REPORT_FRAME = f"""
-    report_id bigint, {text_columns(*SCOPE)}, first_time timestamp, last_time timestamp, regions array<string>,
+    report_id bigint, {text_columns("report_type", *SCOPE)},
+    first_time timestamp, last_time timestamp, regions array<string>,
     codes array<string>, conditions {_BANDS}, alternatives array<{_BANDS}>, colours array<{_BANDS}>"""
 
 
@@ -138,6 +141,7 @@ class Report:
     """A readable report. Both times are included; ``regions`` are upper-cased, and none means all."""
 
     report_id: int
+    report_type: str | None
     domain: str | None
     vendor: str | None
     technology: str | None
@@ -166,14 +170,14 @@ class Report:
         return sorted(range(len(groups)), key=lambda position: groups.index(groups[position]))
 
 
-def load_reports(tables: Tables, report_type: str | None = None) -> list[Report]:
-    """The readable reports, of all types unless one is given. The others are logged and skipped."""
+def load_reports(tables: Tables, *report_types: str) -> list[Report]:
+    """The readable reports, of all types unless some are given. The others are logged and skipped."""
     saved = tables.read("report_configs")
-    if report_type:
-        saved = saved.where(f"report_type = {literal(report_type)}")
+    if report_types:
+        saved = saved.where(one_of("report_type", report_types))
     parsed = project(
         with_settings(saved, _SETTINGS),
-        *("report_id", *FEED, "datalevel"),
+        *("report_id", "report_type", *FEED, "datalevel"),
         frequency=f"coalesce(upper(get(settings.frequency, 0)), '{Period.QUARTER_HOUR.frequency}')",
         first_time=f"unix_seconds(try_to_timestamp(settings.fromDate, '{DATE_FORMAT}'))",
         last_time=f"unix_seconds(try_to_timestamp(settings.toDate, '{DATE_FORMAT}'))",

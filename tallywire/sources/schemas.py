@@ -1,5 +1,7 @@
 """The declared schemas of the input tables, and the keys that several modules share."""
 
+from collections.abc import Iterable
+
 # What a rule or report selects in the KPI store, and with the node name what identifies a series.
 SCOPE = ("domain", "vendor", "technology", "datalevel", "frequency")
 SERIES = ("nodename", *SCOPE)
@@ -11,7 +13,12 @@ ALARM_KEY = (*CLEAR_KEY, "domain", "vendor", "technology")
 FEED = ("domain", "vendor", "technology")
 
 LAKE_HEADER = ("interface_name", "host", "vendor", "category", "frequency", "slot_key", "ptime")
-LAKE_WIDTH = 12
+
+# The cells that every lake has. It has as many more as its counter catalog names.
+BASIC_CELLS = range(1, 13)
+
+# A column that only loaded lakes have: readings by counter id. Where it is filled, it overrules the cells.
+BY_COUNTER = "by_counter"
 
 
 def text_columns(*names: str) -> str:
@@ -19,9 +26,9 @@ def text_columns(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def lake_schema(width: int = LAKE_WIDTH) -> str:
-    """The declaration of a lake with the cells ``c1`` to ``c<width>``."""
-    return text_columns(*LAKE_HEADER, *(f"c{sequence_no}" for sequence_no in range(1, width + 1)))
+def lake_schema(cells: Iterable[int] = ()) -> str:
+    """The declaration of a lake with the basic cells and the given ones."""
+    return text_columns(*LAKE_HEADER, *(f"c{cell}" for cell in sorted({*BASIC_CELLS, *cells})))
 
 
 SCHEMAS = {
@@ -37,6 +44,10 @@ SCHEMAS = {
         {text_columns("ne_id", "pm_ems_id", "ne_name", "ne_type", "ne_status", "band", *FEED)},
         {text_columns("l1", "l2", "l3", "l4", "zone_name")},
         latitude double, longitude double, attributes string, created_at timestamp, deleted boolean""",
+    "element_history": f"""
+        change_id bigint, changed_at timestamp, element_id bigint, parent_id bigint,
+        {text_columns("ne_id", "pm_ems_id", "ne_name", "ne_type", "ne_status", "band", *FEED)},
+        {text_columns("l1", "l2", "l3", "l4", "zone_name", "attributes")}, deleted boolean""",
     "alarms": f"""
         alarm_id bigint, {text_columns(*ALARM_KEY)},
         open_time timestamp, change_time timestamp, closure_time timestamp,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from copy import copy
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.frames import extend, skew_tolerant
-from tallywire.session import prepare
+from tallywire.session import on_utc
 from tallywire.sources.schemas import SCHEMAS
 from tallywire.storage import file_sizes
 
@@ -41,9 +42,20 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame) -> None:
         if unknown := frames.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {sorted(unknown)}")
-        self.spark = prepare(spark)
+        self.spark = on_utc(spark)
         self.folder = folder
         self.frames = frames
+        self._schemas = SCHEMAS
+
+    def declaring(self, **schemas: str) -> Tables:
+        """The same tables, some of them read under other schemas."""
+        declared = copy(self)
+        declared._schemas = self._schemas | schemas
+        return declared
+
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """The same tables, some of them replaced by frames."""
+        return Tables(self.spark, self.folder, **self.frames | frames)
 
     def path(self, name: str) -> str:
         """Where the table is stored."""
@@ -55,7 +67,7 @@ class Tables:
         """The table under its declared schema."""
         if name in self.frames:
             return self.frames[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
     def spread(self, name: str, **computed: str) -> DataFrame:
         """The table, shared out over all cores if its few, small files would leave most of them idle.

@@ -59,3 +59,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches, in order."""
     files, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
+
+
+def temporary_root(spark: SparkSession) -> str:
+    """Where Spark's default file system is configured to keep temporary folders."""
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")

@@ -1,8 +1,7 @@
 """Alarms as their input streams in.
 
-The aggregations keep their state in Spark's state store and upsert what changed. By default no
-input is too late, so the state only grows. A ``horizon`` such as ``"2 days"`` bounds it instead:
-state that far behind the newest input is dropped, and so is input that arrives for it.
+No input is too late, and yet nothing is held in Spark's state store: a batch reads and writes only
+the folders that its own rows touch.
 """
 
 from __future__ import annotations
@@ -11,32 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywire.frames import aggregate, extend, extend_once, project
 from tallywire.functions.numbers import number
-from tallywire.functions.periods import date_key, hour_key, shifted, slot_seconds
+from tallywire.functions.periods import shifted, slot_seconds, slot_start
 from tallywire.functions.sql import literal
 from tallywire.functions.text import canonical
 from tallywire.plans.floods import FLOOD_THRESHOLD, WINDOW_SECONDS
-from tallywire.sinks.kpi_store import STORE_FOLDERS
-from tallywire.sinks.tables import FolderTable
+from tallywire.sinks.inbox import Inbox
 from tallywire.sources.alarm_messages import CLEARED, CLOSED, IS_CLEARING, OPEN, SENDER
 from tallywire.sources.inventory import GEOGRAPHY, with_element_details
 from tallywire.sources.kpi_store import rounded_value
 from tallywire.sources.schemas import ALARM_KEY, SERIES
 from tallywire.sources.tables import Inputs
+from tallywire.streaming.journal import ChangeLog, HourlyJournal
 from tallywire.streaming.runner import StreamJob
 
 # The severity of a raising event that states none.
 UNKNOWN_SEVERITY = "INDETERMINATE"
 
 
-def _within(rows: DataFrame, time: str, horizon: str | None) -> DataFrame:
-    return rows.withWatermark(time, horizon) if horizon else rows
-
-
-def _delivered_once(messages: DataFrame, horizon: str | None) -> DataFrame:
-    """Copies of a message share its arrival time, which lets a horizon expire the ids."""
-    return _within(messages, "received_at", horizon).dropDuplicates(["message_id", "received_at"])
-
-
 def stream_consistency_alarms(
     spark: SparkSession,
     inputs: Inputs,
@@ -45,7 +35,6 @@ def stream_consistency_alarms(
     limit: float = 80.0,
     instances: int = 2,
     out_of_last: int = 3,
-    horizon: str | None = None,
     interval: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -59,48 +48,47 @@ def stream_consistency_alarms(
     breaches = values.where(f"value > {literal(float(limit))}")
     ahead = project(breaches, *key, "value", ahead=f"explode(sequence(0L, {out_of_last - 1:d}))")
     votes = extend(ahead, slot_ts=shifted("slot_ts", f"ahead * {slot_seconds('frequency')}"))
-    slots = aggregate(
-        _within(votes, "slot_ts", horizon),
-        key,
-        value="max(IF(ahead = 0, value, NULL))",
-        breach_count="CAST(count(*) AS INT)",
-    )
-    alarms = slots.where(f"value IS NOT NULL AND breach_count >= {instances:d}")
-    table = FolderTable.like(alarms, f"{job.out}/consistency_alarms", STORE_FOLDERS)
-    job.for_each_batch(alarms, lambda batch, _: table.upsert(batch, key))
-    return table.read()
+    cast = project(votes, *key, "ahead", value="IF(ahead = 0, value, NULL)")
+
+    def finish(journaled: DataFrame) -> DataFrame:
+        slots = aggregate(journaled, key, value="max(value)", breach_count="size(collect_set(ahead))")
+        return slots.where(f"value IS NOT NULL AND breach_count >= {instances:d}")
+
+    journal = HourlyJournal(cast, finish, f"{job.out}/consistency_alarms")
+    job.for_each_batch(cast, journal.add)
+    return journal.results.read()
 
 
 def stream_alarm_state(
-    spark: SparkSession,
-    inputs: Inputs,
-    *,
-    horizon: str | None = None,
-    interval: str | None = None,
-    out_dir: str | None = None,
+    spark: SparkSession, inputs: Inputs, *, interval: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain the current state of every alarm. Event time decides, so a stale message overrides nothing."""
     job = StreamJob.open("alarm_state", spark, inputs, out_dir, interval)
-    timed = extend(job.read("alarm_messages").where("event_time IS NOT NULL"), clearing=IS_CLEARING)
-    histories = aggregate(
-        _delivered_once(timed.drop("sender_host", "additional_detail"), horizon),
-        ALARM_KEY,
-        latest="max(struct(event_time, message_id, clearing, severity))",
-        first_raised="min(IF(clearing, NULL, event_time))",
-        last_raised="max(IF(clearing, NULL, event_time))",
-        raise_count="count_if(NOT clearing)",
-        clear_count="count_if(clearing)",
+    changes = project(
+        extend(job.read("alarm_messages").where("event_time IS NOT NULL"), clearing=IS_CLEARING),
+        *("message_id", "received_at", *ALARM_KEY),
+        latest="struct(event_time, message_id, clearing, severity)",
+        first_raised="IF(clearing, NULL, event_time)",
+        last_raised="IF(clearing, NULL, event_time)",
+        raise_count="IF(clearing, 0L, 1L)",
+        clear_count="IF(clearing, 1L, 0L)",
     )
-    states = histories.where("raise_count > 0").selectExpr(
+
+    def merge(rows: DataFrame) -> DataFrame:
+        extremes = {"latest": "max(latest)", "first_raised": "min(first_raised)", "last_raised": "max(last_raised)"}
+        return aggregate(rows, ALARM_KEY, **extremes, raise_count="sum(raise_count)", clear_count="sum(clear_count)")
+
+    inbox = Inbox(changes, f"{job.out}/alarm_states_inbox")
+    states = ChangeLog(changes.drop("message_id", "received_at"), merge, f"{job.out}/alarm_states")
+    job.for_each_batch(changes, lambda batch, batch_id: states.add(inbox.admit(batch, batch_id), batch_id))
+    raised = states.read().where("raise_count > 0")
+    return raised.selectExpr(
         "latest.message_id AS last_message_id",
         *ALARM_KEY,
         f"IF(latest.clearing, '{CLOSED}', '{OPEN}') AS alarm_status",
         f"IF(latest.clearing, '{CLEARED.upper()}', latest.severity) AS severity",
         *("first_raised", "last_raised", "raise_count", "clear_count"),
     )
-    table = FolderTable.like(states, f"{job.out}/alarm_states", {"domain": "domain", "vendor": "vendor"})
-    job.for_each_batch(states, lambda batch, _: table.upsert(batch, ALARM_KEY))
-    return table.read()
 
 
 def stream_alarm_flood(
@@ -109,24 +97,29 @@ def stream_alarm_flood(
     *,
     window_seconds: int = WINDOW_SECONDS,
     threshold: int = FLOOD_THRESHOLD,
-    horizon: str | None = None,
     interval: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Detect senders that reach the threshold within a window that slides by the minute."""
     job = StreamJob.open("alarm_flood", spark, inputs, out_dir, interval)
     sent = project(job.read("alarm_messages"), "message_id", "received_at", sender=SENDER, clearing=IS_CLEARING)
-    windows = extend(
-        _delivered_once(sent.dropna(subset=["sender"]), horizon),
-        span=f"window(received_at, '{window_seconds:d} seconds', '1 minute')",
-    )
-    counts = aggregate(windows, ["sender", "span"], message_count="count(*)", clear_count="count_if(clearing)")
-    floods = counts.where(f"message_count >= {threshold:d}").selectExpr(
-        "sender", "span.start AS window_start", "message_count", "clear_count"
-    )
-    table = FolderTable.like(floods, f"{job.out}/alarm_floods", {"day": date_key("window_start")})
-    job.for_each_batch(floods, lambda batch, _: table.upsert(batch, ["sender", "window_start"]))
-    return table.read()
+    named, key = sent.dropna(subset=["sender"]), ["sender", "slot_ts"]
+    minutes_back = f"explode(sequence(0L, {(window_seconds - 1) // 60:d}))"
+
+    def count_windows(messages: DataFrame) -> DataFrame:
+        start = shifted(slot_start("received_at", 60), "-60 * back")
+        windows = extend(extend(messages, back=minutes_back), slot_ts=start)
+        inside = windows.where(f"received_at < {shifted('slot_ts', window_seconds)}")
+        return aggregate(inside, key, message_count="count(*)", clear_count="count_if(clearing)")
+
+    def finish(counts: DataFrame) -> DataFrame:
+        totals = aggregate(counts, key, message_count="sum(message_count)", clear_count="sum(clear_count)")
+        return totals.where(f"message_count >= {threshold:d}")
+
+    inbox = Inbox(named, f"{job.out}/alarm_floods_inbox")
+    journal = HourlyJournal(count_windows(named), finish, f"{job.out}/alarm_floods")
+    job.for_each_batch(named, lambda batch, number: journal.add(count_windows(inbox.admit(batch, number)), number))
+    return journal.results.read().withColumnRenamed("slot_ts", "window_start")
 
 
 def fault_event_parse_stream(
@@ -157,6 +150,6 @@ def fault_event_parse_stream(
         observed_value=figure("Observed"),
         limit_value=figure("Limit"),
     )
-    table = FolderTable.like(locate(events), f"{job.out}/fault_alarms", {"hour": hour_key("received_at")})
-    job.for_each_batch(events, lambda batch, _: table.upsert(locate(batch.distinct()), ["message_id"]))
-    return table.read()
+    stored = Inbox(locate(events), f"{job.out}/fault_alarms")
+    job.for_each_batch(events, lambda batch, batch_id: stored.admit(locate(batch), batch_id))
+    return stored.read()

@@ -1,21 +1,26 @@
-"""Streaming aggregation whose state lies in hourly folders."""
+"""Streaming aggregation whose state lies in folders, so that no input is ever too late."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tallywire.frames import extend
 from tallywire.functions.periods import hour_key
-from tallywire.session import reused
+from tallywire.session import empty_frame, reused
 from tallywire.sinks.tables import FolderTable
+from tallywire.storage import matching
+
+# This many neighbouring folders of a change log are merged into one.
+MERGE_FANOUT = 8
 
 
 class HourlyJournal:
     """Keeps a result table current from mergeable partial results that have a ``slot_ts``.
 
-    Where no sample is ever too late, Spark's state store could never forget a slot, and counters are
+    Where no sample is ever too late, Spark's state store could never forget a slot, and slots are
     far too many for that. Here each batch files its partial results under their hour and its own
     number. The hours it touched are then computed again from their folders, and all others cost
     nothing. Both writes replace whole folders, so a repeated batch changes nothing.
@@ -34,3 +39,51 @@ class HourlyJournal:
             self._journal.replace_folders(extend(partials, batch=f"'{batch_id:d}'"))
             hours = self.results.folders_of(partials)
         self.results.replace_folders(self._finish(self._journal.read_folders(hours)))
+
+
+class ChangeLog:
+    """A table per key that has no time to be filed under, kept as mergeable changes.
+
+    A batch writes one folder of its own changes, and reading merges the folders. Neighbouring folders
+    are merged level by level, so few are read and a change is rewritten only a logarithmic number of
+    times. A folder counts once its write has succeeded, until a wider one covers its batches.
+    """
+
+    def __init__(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], path: str) -> None:
+        """``changes`` shows the columns to come; ``merge`` turns any such rows into one per key."""
+        self._spark, self._schema = changes.sparkSession, changes.schema
+        self._merge, self._path = merge, path
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Take in one batch's changes, unless they are there already."""
+        self._write(range(batch_id, batch_id + 1), changes)
+        width = MERGE_FANOUT
+        while (batch_id + 1) % width == 0:
+            batches = range(batch_id + 1 - width, batch_id + 1)
+            self._write(batches, self._rows([live for live in self._live() if live.start in batches]))
+            width *= MERGE_FANOUT
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._merge(self._rows(self._live()))
+
+    def _live(self) -> list[range]:
+        names = (marker.split("/")[-2] for marker in matching(self._spark, f"{self._path}/batches-*/_SUCCESS"))
+        stored = (range(*map(int, re.findall("[0-9]+", name))) for name in names)
+        live: list[range] = []
+        for batches in sorted(stored, key=lambda batches: (batches.start, -batches.stop)):
+            if not live or batches.start >= live[-1].stop:
+                live.append(batches)
+        return live
+
+    def _folder(self, batches: range) -> str:
+        return f"{self._path}/batches-{batches.start}-until-{batches.stop}"
+
+    def _rows(self, folders: list[range]) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, folders))
+
+    def _write(self, batches: range, changes: DataFrame) -> None:
+        if not any(batches[0] in live and batches[-1] in live for live in self._live()):
+            self._merge(changes).write.parquet(self._folder(batches), mode="overwrite")

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywire.frames import aggregate, extend, project
 from tallywire.functions.periods import Period, slot_folders, slot_key
 from tallywire.sinks.bundles import write_archives
 from tallywire.sinks.tables import FolderTable
-from tallywire.sources.archives import archive_lines
+from tallywire.sources.archives import archive_lines, inflate
 from tallywire.sources.landing import read_landing_folder
 from tallywire.sources.polls import with_sample_time
+from tallywire.sources.schemas import SCHEMAS
 from tallywire.sources.tables import Inputs
 from tallywire.storage import mark
 from tallywire.streaming.runner import ProgressLog, StreamJob
@@ -20,6 +22,18 @@ _PROGRESS = """
     batch string, topic string, partition_no int, record_count bigint, timed_count bigint,
     first_offset bigint, last_offset bigint, last_arrival timestamp"""
 
+# A slot gets one file per batch for each run of this many offsets.
+_RUN_OFFSETS = 1 << 16
+
+
+def landed_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What :func:`raw_landing_stream` wrote below ``out_dir``, as a ``counter_messages`` table with its folders.
+
+    A job that is given this table and a range opens only the folders of that range.
+    """
+    schema = f"{SCHEMAS['counter_messages'].replace('payload', 'raw_data')}, slot_date string, slot_time string"
+    return spark.read.schema(schema).orc(f"{out_dir}/raw_landing").withColumnRenamed("raw_data", "payload")
+
 
 def raw_landing_stream(
     spark: SparkSession, inputs: Inputs, *, interval: str | None = None, out_dir: str | None = None
@@ -28,9 +42,10 @@ def raw_landing_stream(
     job = StreamJob.open("raw_landing", spark, inputs, out_dir, interval)
     folders, path = slot_folders(Period.FIVE_MINUTES.start("sample_ts")), f"{job.out}/raw_landing"
     timed = with_sample_time(job.read("counter_messages")).where("sample_ts IS NOT NULL")
-    landed = project(timed, "topic", "partition_no", "offset_no", **folders, raw_data="payload")
-    job.run(landed.writeStream.format("orc").partitionBy(*folders).options(path=path, compression="zstd"))
-    return spark.read.schema(landed.schema).orc(path).select(*landed.columns)
+    landed = extend(timed, **folders).drop("sample_ts").withColumnRenamed("payload", "raw_data")
+    gathered = landed.repartition(*folders, F.expr(f"offset_no DIV {_RUN_OFFSETS}"))
+    job.run(gathered.writeStream.format("orc").partitionBy(*folders).options(path=path, compression="zstd"))
+    return project(landed_messages(spark, job.out), "topic", "partition_no", "offset_no", *folders, raw_data="payload")
 
 
 def slot_bundle_stream(
@@ -57,7 +72,7 @@ def slot_bundle_stream(
     )
     mark(spark, f"{root}/_BUNDLES")
     job.for_each_batch(lines, lambda batch, batch_id: write_archives(batch, root, f"batch-{batch_id}", archive_size))
-    held = archive_lines(read_landing_folder(spark, root)).where("payload <> ''")
+    held = archive_lines(inflate(read_landing_folder(spark, root))).where("payload <> ''")
     archives = aggregate(held, ["file_path"], records="count(*)", bytes="sum(octet_length(payload))")
     named = extend(
         extend(archives, folders="slice(split(file_path, '/'), -4, 3)"),

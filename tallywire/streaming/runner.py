@@ -7,21 +7,21 @@ import math
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
-from tallywire.session import output_folder
+from tallywire.frames import extend
+from tallywire.session import materialize, output_folder
 from tallywire.sources.tables import Inputs, Tables, open_tables
-from tallywire.storage import exists, is_folder
+from tallywire.storage import exists, is_folder, stored_bytes
 
 log = logging.getLogger(__name__)
 
-# A backlog is consumed in at least this many batches, of at most this many files per core.
-MIN_BATCHES = 2
-MAX_FILES_PER_CORE = 4
+# A batch takes at most this many stored bytes per core, and at most this share of a backlog.
+BATCH_BYTES_PER_CORE = 256 << 20
+BACKLOG_SHARE = 0.6
 
 _LAST_EVENT_WAIT_SECONDS = 10
 
@@ -51,23 +51,22 @@ class StreamJob:
             folder = self.tables.path(table)
         else:
             folder = self._sliced(stored)
-        limit = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+        limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         if not self.interval:
-            backlog = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
-            limit = min(limit, max(1, math.ceil(backlog / MIN_BATCHES)))
-        return spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", limit).parquet(folder)
+            limit = min(limit, int(stored_bytes(spark, folder) * BACKLOG_SHARE) + 1)
+        return spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", limit).parquet(folder)
 
     def _sliced(self, rows: DataFrame) -> str:
-        """A file stream takes whole files from a folder, so a table that is not a folder is cut into one.
+        """A file stream takes new files from a folder, so a table that is not a folder is cut into one.
 
-        A resumed job finds its slices again. Those of an unfinished attempt are passed over.
+        Every start adds the rows that the table has gained or changed since the slices were cut.
         """
-        spark = self.tables.spark
-        attempts = (f"{self.out}/checkpoints/{self.name}-input-{attempt}" for attempt in count())
-        folder = next(path for path in attempts if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"))
-        if not exists(spark, folder):
-            rows_per_file = math.ceil(rows.count() / (MIN_BATCHES * spark.sparkContext.defaultParallelism))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        spark, folder = self.tables.spark, f"{self.out}/checkpoints/{self.name}-input"
+        if exists(spark, folder):
+            rows = materialize(_beyond(rows, spark.read.schema(rows.schema).parquet(folder)))
+        if (count := rows.count()) or not exists(spark, folder):
+            rows_per_file = math.ceil(count / (2 * spark.sparkContext.defaultParallelism))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
         return folder
 
     def run(self, writer: DataStreamWriter) -> None:
@@ -80,14 +79,22 @@ class StreamJob:
             query.stop()
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """:meth:`run` the stream into a function. For an aggregation, a batch holds the groups that changed."""
-        self.run(rows.writeStream.outputMode("update").foreachBatch(handle))
+        """:meth:`run` the stream into a function."""
+        self.run(rows.writeStream.foreachBatch(handle))
 
     def show(self, rows: DataFrame, output_mode: str = "append") -> None:
         """:meth:`run` the stream to the console, to see what a source delivers."""
         self.run(rows.writeStream.outputMode(output_mode).format("console").option("truncate", False))
 
 
+def _beyond(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows less the taken ones, repeats counted. Spark compares maps only as lists of entries."""
+    maps = [name for name, dtype in rows.dtypes if dtype.startswith("map")]
+    listed = {name: f"sort_array(map_entries({name}))" for name in maps}
+    rest = extend(rows, **listed).exceptAll(extend(taken, **listed))
+    return extend(rest, **{name: f"map_from_entries({name})" for name in maps})
+
+
 class ProgressLog(StreamingQueryListener):
     """Logs the start, every batch and the end of the session's streams while it is entered."""
 

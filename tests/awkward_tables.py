@@ -124,6 +124,7 @@ class _Maker(random.Random):
 
     def __init__(self, seed):
         super().__init__(seed)
+        self.seed_value = seed
         levels = ("INTERFACE_COMMON_IP", "L2_COMMON_IP", "L0")
         frequencies = ("15 MIN", "15 MIN", "PERHOUR", "PERHOUR", "PERDAY", "5 MIN", "WEEKLY", "")
         scopes = (("TRANSPORT", self.choice(VENDORS), "COMMON", self.choice(levels), each) for each in frequencies)
@@ -185,6 +186,14 @@ class _Maker(random.Random):
                 "deleted": self.mostly(False, True, True, None, share=0.25),
             }
 
+    def element_history(self):
+        """Drawn with a chance of its own, so that the other tables do not depend on it."""
+        own = _Maker(self.seed_value + 1)
+        rows = [row for _ in range(4) for row in own.network_elements()]
+        for change_id, row in enumerate(own.sample(rows, len(rows))):
+            changed_at = own.mostly(own.time(LAKE_START - timedelta(hours=47), 6 * 1440, 720), None, share=0.3)
+            yield from [row | {"change_id": change_id, "changed_at": changed_at}] * own.mostly(1, 2)
+
     def payload(self, time):
         seconds = int(time.replace(tzinfo=UTC).timestamp())
         rising = (seconds % 100_000) // 60

@@ -1,11 +1,12 @@
 """Alarm rules, the alarm table and floods."""
 
 import re
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from tests.model import formula
 from tests.model.basics import (
+    DAY,
     FIVE,
     QUARTER,
     exact,
@@ -307,3 +308,23 @@ def stream_alarm_flood(net):
         for back in range(5)
     )
     return [(*key, len(own), sum(own)) for key, own in windows.items() if len(own) >= 10]
+
+
+def alarm_duration_report(net):
+    now, pieces = datetime(2024, 12, 21, 6), []
+    for alarm in net.alarms:
+        end = {"OPEN": now, "CLOSED": alarm.closure_time}.get(alarm.alarm_status)
+        since = alarm.open_time
+        while name(alarm.entity_id) and since and end and since < min(end, now):
+            until = min(end, now, floor(since, DAY) + DAY)
+            pieces.append(((alarm.entity_id, since.date()), (since, until, since == alarm.open_time)))
+            since = until
+    for key, own in grouped(pieces).items():
+        stretches = []
+        for since, until, _ in sorted(own):
+            if stretches and since <= stretches[-1][1]:
+                stretches[-1][1] = max(stretches[-1][1], until)
+            else:
+                stretches.append([since, until])
+        seconds = [(until - since).total_seconds() for since, until in stretches]
+        yield *key, len(own), sum(opened for *_, opened in own), sum(seconds), max(seconds)

@@ -183,8 +183,11 @@ def data_integrity_job(net):
 
 
 def lake_completeness(net):
-    loads = grouped(((row.entity, row.slot), digits_time(row.ptime)) for row in net.usable if row.frequency == "15 MIN")
-    for hour, slots in grouped((floor(slot, HOUR), slot) for slot in {slot for _, slot in loads}).items():
+    timed = ((row, digits_time(row.ptime)) for row in net.usable if row.frequency == "15 MIN")
+    loads = grouped(((row.entity, floor(row.slot, QUARTER)), time and floor(time, QUARTER)) for row, time in timed)
+    hours = sorted(floor(slot, HOUR) for _, slot in loads)
+    for hour in (hours[0] + step * HOUR for step in range((hours[-1] - hours[0]) // HOUR + 1 if hours else 0)):
+        slots = [hour + step * QUARTER for step in range(4)]
         for entity, element in net.elements.items():
             if element.ne_type in ("ROUTER", "INTERFACE", "PORT", "CELL"):
                 loaded = (slot for slot in slots if (entity, slot) in loads)

@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
-from tests.model.basics import blank, grouped, name, present, trim
+from tests.model.basics import DAY, blank, grouped, name, present, trim
 from tests.model.network import attributes, columns
 
 _FEED = ("domain", "vendor", "technology")
@@ -79,3 +79,20 @@ def element_ancestry(net):
         chain, loops = net.ancestors(element)
         end = (None, None) if loops else ([element, *chain][-1].element_id, len(chain))
         yield element.element_id, *end, loops, next((item.element_id for item in chain if item.ne_type == "HUB"), None)
+
+
+def inventory_change_report(net):
+    def places(snapshot):
+        for row in snapshot.live:
+            parent = None if row.parent_id is None else str(row.parent_id)
+            yield row.element_id, {"PARENT": parent, "ZONE": name(row.zone_name)} | _areas(row)
+
+    for day in {row.changed_at.date() for row in net.element_history if row.changed_at}:
+        before, after = dict(places(net.on_day(day - DAY))), dict(places(today := net.on_day(day)))
+        for element_id, row in today.by_id.items():
+            old, new = before.get(element_id), after.get(element_id)
+            if old and new:
+                moved = (key for key in old if old[key] != new[key])
+                yield from ((day, element_id, key, row.ne_id, old[key], new[key]) for key in moved)
+            elif old or new:
+                yield day, element_id, "ADDED" if new else "REMOVED", row.ne_id, None, None

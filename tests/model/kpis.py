@@ -1,11 +1,12 @@
 """The KPI jobs, and the reports that compute KPIs from the lake."""
 
 import re
-from datetime import timedelta
+from datetime import datetime, timedelta
+from types import SimpleNamespace
 
-from tests.model import inventory, raw
+from tests.model import alarms, raw
 from tests.model.basics import DAY, HOUR, QUARTER, blank, first_of_month, floor, grouped, mean, monday, name
-from tests.model.network import attributes, named_codes, reached_codes
+from tests.model.network import SCOPE, attributes, columns, named_codes, reached_codes
 
 
 def _groups(net, readings, keys, over_time, element_at=None):
@@ -83,39 +84,115 @@ def weekly_monthly_kpi_job(net):
             yield from ((job_type, entity, time.date(), code, time.strftime(key), kpis[code]) for code in kpis)
 
 
-def kpi_store_publish(net):
-    """With the KPIs as unrounded numbers instead of text."""
-    headers = {header[:5]: header[5:] for header in inventory.kpi_store_headers(net)}
+def _store_nodes(element):
+    """The series keys of an element and its areas, each with its depth in the geography, if it is an area."""
+    kind = {"CELL": "MACRO", "SITE": "MACRO", "PORT": "OTN", "SHELF": "OTN"}.get(element.ne_type, "IP")
+    feed = columns(element, "domain", "vendor", "technology")
+    areas = enumerate(["ALL", *map(name, columns(element, "l1", "l2", "l3", "l4"))])
+    for depth, level, node in [(None, element.ne_type, element.ne_id), *((at, f"L{at}", area) for at, area in areas)]:
+        if not any(map(blank, (*feed, level, node))):
+            yield (node, *feed, f"{level}_{element.technology}_{kind}"), depth
+
+
+def _metadata(net, key, element, depth):
+    if depth is None:
+        entries = dict(zip(("NEID", "NAM", "NET"), columns(element, "ne_id", "ne_name", "ne_type")))
+        entries |= {"ENTITY_NAME": element.ne_name, "ENTITY_TYPE": element.ne_type}
+        entries |= {"PARENT_ENTITY_ID": net.of_parent(element, "ne_id")}
+        entries |= {shown: attributes(element).get(shown) for shown in ("M1", "M2")}
+    else:
+        entries = {"ENTITY_NAME": key[0], "ENTITY_TYPE": key[4].split("_")[-1]}
+    for at in (1, 2, 3, 4)[:depth]:
+        entries |= dict.fromkeys((f"L{at}", f"DL{at}"), name(getattr(element, f"l{at}")))
+    return {entry: text for entry, text in (entries | {"ENTITY_ID": key[0]}).items() if not blank(text)}
+
+
+def _published(net, frequency, length):
+    firsts = {key: (element, depth) for element in reversed(net.live) for key, depth in _store_nodes(element)}
     listed = ((row.kpi_code, alias) for row in net.kpi_formulas for alias in row.generic_codes or ())
-    aliases = sorted(pair for pair in listed if not blank(pair[1]))
+    aliases, codes = sorted(pair for pair in listed if not blank(pair[1])), {row.kpi_code for row in net.kpi_formulas}
 
     def keys(item):
-        element = net.elements[item.entity]
-        named = {member.ne_id: member for member in (net.by_id.get(element.parent_id), element) if member}
-        nodes = [((member.ne_type or "").upper().split("_")[0], ne_id) for ne_id, member in named.items()]
-        for level, node in nodes + net.nodes(item.entity, "L0", "L1", "L2", "L3", "L4"):
-            key = (element.domain, element.vendor, element.technology, f"{level}_{element.technology}_IP", node)
-            if key in headers:
-                yield key, floor(item.slot, HOUR)
-
-    for (key, hour), own in grouped((key, item) for item in _known(net, net.readings) for key in keys(item)).items():
-        metadata, source_id = headers[key]
-        element = None if metadata["ENTITY_TYPE"] == "IP" else net.by_id[source_id]
-        kpis = net.kpis(net.aggregate(own, over_time=True), element)
-        generic = {alias: kpis[code] for code, alias in reversed(aliases) if code in kpis}
-        shown = {f"D{area}": text for area, text in metadata.items() if area[0] == "L"}
-        yield key[4], *key[:4], "PERHOUR", hour, "IP", generic | kpis, metadata | shown
+        nodes = set(dict(_store_nodes(element := net.elements[item.entity])))
+        if (parent := net.by_id.get(element.parent_id)) and not parent.deleted:
+            nodes |= {key for key, depth in _store_nodes(parent) if depth is None}
+        return [(key, floor(item.slot, length)) for key in nodes]
 
+    for (key, start), own in grouped((key, item) for item in _known(net, net.readings) for key in keys(item)).items():
+        (element, depth), counters = firsts[key], net.aggregate(own, over_time=length > QUARTER)
+        kpis = net.kpis(counters, element if depth is None else None)
+        values = {alias: kpis[code] for code, alias in reversed(aliases) if code in kpis} | kpis
+        values |= {code: value for code, value in counters.items() if value is not None and code not in codes}
+        yield *key, frequency, start, key[4].split("_")[-1], values, _metadata(net, key, element, depth)
 
-def kpi_timeshift(net):
+
+def kpi_store_publish(net):
+    """With the values as numbers instead of text."""
+    return _published(net, "PERHOUR", HOUR)
+
+
+def lake_to_store_alarms(net):
+    store, rules = [], {rule.alert_id: rule for rule in net.active_rules}
+    for frequency, length in (("15 MIN", QUARTER), ("PERHOUR", HOUR), ("PERDAY", DAY)):
+        for *key, _, values, metadata in _published(net, frequency, length):
+            maps = {"kpijson": {code: repr(value) for code, value in values.items()}, "metajson": metadata}
+            store.append(SimpleNamespace(**dict(zip(("nodename", *SCOPE, "slot_ts"), key)), **maps))
+    published = net.having(kpi_store=store)
+    for row in (*alarms.threshold_alarm_open(published), *alarms.trend_alarm_open(published)):
+        yield *row[:3], *columns(rules[row[0]], "datalevel", "frequency", "severity")
+
+
+def _landed_kpis(net, files):
+    parsers = (raw.archive_samples, raw.pipe_samples, raw.wide_samples)
+    values = list(net.slot_values([sample for parser in parsers for sample in parser(files)], QUARTER))
+    for frequency, start in (("PERHOUR", lambda slot: floor(slot, HOUR)), ("PERDAY", lambda slot: floor(slot, DAY))):
+        for entity, element, time, kpis in _per_element(net, values, start, over_time=True):
+            yield from (((entity, frequency, time, code, element.vendor), value) for code, value in kpis.items())
+
+
+def landing_kpi_run(net):
+    return [(*key, value) for key, value in _landed_kpis(net, net.landing_files)]
+
+
+def landing_to_daily_kpis(net):
+    split = datetime(2025, 1, 5, 23, 45)
+    early = [file for file in net.landing_files if (raw.folder_slot(file.file_path) or split) < split]
+    before, after = dict(_landed_kpis(net, early)), dict(_landed_kpis(net, net.landing_files))
+    return [(*key, before.get(key), after.get(key)) for key in before | after]
+
+
+def snapshot_geo_report(net):
+    snapshots = {day: net.on_day(day) for day in {item.slot.date() for item in net.readings}}
+
+    def keys(item):
+        nodes = snapshots[item.slot.date()].nodes(item.entity, "PARENT", "L4", "L3", "L2", "L1", "L0")
+        return [(*node, floor(item.slot, HOUR)) for node in nodes]
+
+    for key, own, kpis in _groups(net, net.readings, keys, over_time=True):
+        yield *key, len({item.entity for item in own}), *map(kpis.get, ("1003", "1004", "1006", "4001", "5001"))
+
+
+def _with_time_shifts(net, series_of):
+    """All KPIs by series and slot."""
     known = {}
-    for (slot, entity), own in sorted(grouped(((item.slot, item.entity), item) for item in net.readings).items()):
+    for (slot, series), own in sorted(grouped(((item.slot, series_of(item)), item) for item in net.readings).items()):
+
+        def earlier(code, slots, series=series, slot=slot):
+            return known.get((series, slot - slots * QUARTER), {}).get(code)
+
+        known[series, slot] = net.kpis(net.aggregate(own, over_time=False), earlier=earlier)
+    return known
 
-        def earlier(code, slots, entity=entity, slot=slot):
-            return known.get((entity, slot - slots * QUARTER), {}).get(code)
 
-        known[entity, slot] = net.kpis(net.aggregate(own, over_time=False), earlier=earlier)
-    for key, kpis in known.items():
+def on_demand_timeshift_report(net):
+    for (host, slot), kpis in _with_time_shifts(net, lambda item: name(item.row.host) or "").items():
+        if host in net.elements and slot >= datetime(2024, 12, 29, 19):
+            breached = kpis.get("1031", 100) < 60.5 and kpis.get("1030", 0) < 0
+            yield host, slot, net.elements[host].ne_name, *map(kpis.get, ("1003", "1030", "1031", "1032")), breached
+
+
+def kpi_timeshift(net):
+    for key, kpis in _with_time_shifts(net, lambda item: item.entity).items():
         yield from ((*key, code, value) for code, value in kpis.items() if "TimeShift" in net.formulas[code])
 
 

@@ -61,6 +61,18 @@ class Network:
         setattr(self, table, rows)
         return rows
 
+    def having(self, **tables):
+        """The same folder with other rows in some tables."""
+        changed = Network(self.folder)
+        vars(changed).update(tables)
+        return changed
+
+    def on_day(self, day):
+        """The network with the inventory of a day's snapshot."""
+        versions = sorted(self.element_history, key=lambda row: (row.changed_at or datetime.min, row.change_id))
+        held = {row.element_id: row for row in versions if row.changed_at is None or row.changed_at.date() <= day}
+        return self.having(network_elements=list(held.values()))
+
     @cached_property
     def by_id(self):
         return {element.element_id: element for element in self.network_elements}

@@ -3,7 +3,7 @@
 import operator
 import re
 import statistics
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from tests.model.basics import (
@@ -209,6 +209,18 @@ def trend_report(net):
                 yield report.report_id, node, code, axis[0], axis[-1], list(map(shown.get, axis)), len(shown)
 
 
+def local_time_report_delivery(net):
+    exceptional = {line[:3] for line in exception_report(net)}
+    for report, row, key, values in _lines(net):
+        if report.report_type == "TREND":
+            tested = ((entry, row.shown.get(entry["kpicode"])) for entry in _conditions(report))
+            failed = {entry["kpicode"] for entry, value in tested if value is None or not _meets(entry, value)}
+            values = [None if entry["kpicode"] in failed else value for entry, value in zip(report.entries, values)]
+        if report.report_type in ("METRIC", "TREND") or key in exceptional:
+            local = row.slot_ts + timedelta(minutes=330)
+            yield *key, f"{local:%d/%m/%Y}", None if report.frequency == "PERDAY" else f"{local:%H:%M}", values
+
+
 def _colours(entry, value):
     for item in entry.get("colorInputRangeConfig") or ():
         test, limit = item.get("selectedCondition") or "", number(item.get("inputFilter"))

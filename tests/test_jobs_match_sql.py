@@ -5,12 +5,13 @@ from pathlib import Path
 import duckdb
 import pytest
 
-import tallywire
+from tallywire import plans, streaming
 from tallywire.cli import all_jobs
 from tallywire.sources.schemas import SCHEMAS
 from tests.support import assert_same_rows, plain_rows, tuples
 
-QUERIES = {path.stem: path for path in sorted(Path(tallywire.__file__).parent.glob("*/sql/*.sql"))}
+FILES = (path for package in (plans, streaming) for path in Path(package.__file__).parent.glob("sql/*.sql"))
+QUERIES = {path.stem: path for path in sorted(FILES)}
 
 
 @pytest.fixture(scope="module")

@@ -34,6 +34,10 @@ def _report(out, report_id):
     return _csv(folder)
 
 
+def _is_daily(network, report_id):
+    return any(report.report_id == report_id and report.frequency == "PERDAY" for report in network.reports)
+
+
 def _cells(values):
     return ["-" if value is None else f"{value:.4f}" for value in values]
 
@@ -43,8 +47,10 @@ def test_metric_files_are_titled_in_time_order_with_dashes(spark, sample_network
     for report_id, rows in grouped((row[0], row) for row in result).items():
         header, lines = _report(tmp_path, report_id)
         rows.sort(key=lambda row: (row[2], row[1]))
-        assert len(header) == 6 + len(rows[0][8])
-        assert [line[:3] + line[6:] for line in lines] == [[row[3], row[4], row[1], *_cells(row[8])] for row in rows]
+        times = 1 if _is_daily(sample_network, report_id) else 2
+        assert header[: times + 1] == [*["DATE", "TIME"][:times], "NODE"] and len(header) == times + 4 + len(rows[0][8])
+        expected = [[*row[3 : 3 + times], row[1], *_cells(row[8])] for row in rows]
+        assert [line[: times + 1] + line[times + 4 :] for line in lines] == expected
 
 
 @pytest.mark.parametrize("store_rows", ["TRUE", "FALSE"])
@@ -56,24 +62,51 @@ def test_every_exception_report_gets_a_header_with_or_without_matches(spark, awk
     for report in awkward_network.reports:
         if report.report_type == "EXCEPTION":
             header, lines = _report(tmp_path, report.report_id)
-            assert len(header) == 3 + len(report.entries)
+            assert len(header) == (2 if report.frequency == "PERDAY" else 3) + len(report.entries)
             assert len(lines) == sum(row[0] == report.report_id for row in result)
 
 
-def test_trend_files_have_a_column_per_time_unless_that_is_too_wide(spark, sample_network, tmp_path):
-    result = saved_reports.trend_report(spark, sample_network.folder, max_time_columns=25, out_dir=str(tmp_path))
-    layouts = set()
+def test_trend_files_have_a_column_per_time_or_on_request_a_line(spark, sample_network, tmp_path):
+    for layout in ("wide", "long"):
+        result = saved_reports.trend_report(spark, sample_network.folder, layout=layout, out_dir=str(tmp_path / layout))
     for report_id, rows in grouped((row[0], row) for row in tuples(result)).items():
-        header, lines = _report(tmp_path, report_id)
-        layouts.add(wide := len(rows[0][5]) <= 25)
-        if wide:
-            assert [header[2], header[-1]] == [f"{time:%d/%m/%Y %H:%M}" for time in rows[0][3:5]]
-            assert_same_rows(lines, [[*row[1:3], *_cells(row[5])] for row in rows])
-        else:
-            assert header == ["NODE", "KPI", "TIME", "VALUE"]
-            expected = [[*row[1:3], cell] for row in rows for cell in _cells(row[5])]
-            assert_same_rows([line[:2] + line[3:] for line in lines], expected)
-    assert layouts == {True, False}
+        daily = _is_daily(sample_network, report_id)
+        header, lines = _report(tmp_path / "wide", report_id)
+        assert [header[2], header[-1]] == [f"{time:%d/%m/%Y %H:%M}"[: 10 if daily else None] for time in rows[0][3:5]]
+        assert_same_rows(lines, [[*row[1:3], *_cells(row[5])] for row in rows])
+        header, lines = _report(tmp_path / "long", report_id)
+        assert header == ["NODE", "KPI", "DATE", *([] if daily else ["TIME"]), "VALUE"]
+        expected = [[*row[1:3], cell] for row in rows for cell in _cells(row[5])]
+        assert_same_rows([line[:2] + line[-1:] for line in lines], expected)
+
+
+def test_delivered_reports_are_in_local_time_and_their_own_layout(spark, tmp_path):
+    scope = {"domain": "D", "vendor": "V", "technology": "T", "datalevel": "L", "nodename": "n"}
+    kpi = "{'kpicode':'1','kpiName':'One','Threshold':true,'threshold_conditions':'> 1'}"
+    settings = "{{'frequency':['{}'],'fromDate':'1970-01-01 00:00','toDate':'1970-01-02 00:00','kpi':[{}]}}"
+    kinds = [(kind, frequency) for kind in ("METRIC", "TREND", "EXCEPTION") for frequency in ("PERHOUR", "PERDAY")]
+    reports = (
+        scope | {"report_id": number, "report_type": kind, "configuration": settings.format(frequency, kpi)}
+        for number, (kind, frequency) in enumerate(kinds)
+    )
+    rows = (
+        scope | {"frequency": frequency, "slot_ts": EPOCH + timedelta(days=day), "kpijson": {"1": str(day + 1)}}
+        for frequency in ("PERHOUR", "PERDAY")
+        for day in (0, 1)
+    )
+    inputs = Tables(
+        spark, kpi_store=table(spark, "kpi_store", *rows), report_configs=table(spark, "report_configs", *reports)
+    )
+    saved_reports.local_time_report_delivery(spark, inputs, utc_offset_minutes=-90, out_dir=str(tmp_path))
+    files = (_report(tmp_path, number) for number in range(6))
+    assert [[",".join(line) for line in (header, *lines)] for header, lines in files] == [
+        ["DATE,TIME,NODE,One", "31/12/1969,22:30,n,1.0000", "01/01/1970,22:30,n,2.0000"],
+        ["DATE,NODE,One", "31/12/1969,n,1.0000", "01/01/1970,n,2.0000"],
+        ["NODE,KPI,31/12/1969 22:30,01/01/1970 22:30", "n,1,-,2.0000"],
+        ["NODE,KPI,31/12/1969,01/01/1970", "n,1,-,2.0000"],
+        ["DATE,TIME,NODE,One", "01/01/1970,22:30,n,2.0000"],
+        ["DATE,NODE,One", "01/01/1970,n,2.0000"],
+    ]
 
 
 def test_the_ledger_describes_the_files_and_survives_a_failed_export(spark, awkward_network, tmp_path, monkeypatch):
@@ -90,7 +123,8 @@ def test_the_ledger_describes_the_files_and_survives_a_failed_export(spark, awkw
     assert {entry.report_id for entry in generated} == {report.report_id for report in awkward_network.reports[1:]}
     for entry in generated:
         header, lines = _csv(tmp_path / entry.file_path)
-        assert (header[3:], len(lines)) == (entry.titles, entry.row_count) and entry.file_size > 0
+        titles = header[header.index("NODE") + 1 :]
+        assert (titles, len(lines)) == (entry.titles, entry.row_count) and entry.file_size > 0
 
 
 def test_a_long_report_is_cut_into_quoted_files(spark, tmp_path):

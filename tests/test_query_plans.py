@@ -7,8 +7,9 @@ import pytest
 
 from tallywire.cli import all_jobs
 from tallywire.functions.periods import TimeRange
+from tallywire.sources.counters import Counters
 from tallywire.sources.inventory import elements_by_entity
-from tallywire.sources.lake import quarter_hour_rows
+from tallywire.sources.lake import lake_rows
 from tallywire.sources.tables import Tables
 
 JOBS = all_jobs()
@@ -32,12 +33,44 @@ def test_no_cross_join_no_single_partition_and_no_needless_python(spark, sample_
     assert len(re.findall(r"^\(\d+\) \w*(?:Python|Arrow|Pandas)", plan, re.MULTILINE)) == (job in UNPACK_ARCHIVES)
 
 
+def _writing_plans(spark, monkeypatch, capsys, run):
+    """The plans of everything that a job stores on its way."""
+    frame = spark.range(0)
+    checkpoint, write = type(frame).checkpoint, type(frame).write.fget
+    with monkeypatch.context() as patch:
+        patch.setattr(type(frame), "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
+        patch.setattr(type(frame), "write", property(lambda rows: rows.explain("formatted") or write(rows)))
+        run().explain("formatted")
+    return capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("job", "costly_step"),
+    [
+        ("on_demand_geo_report", "counter_lake.parquet"),
+        ("on_demand_custom_area_report", "counter_lake.parquet"),
+        ("on_demand_timeshift_report", "counter_lake.parquet"),
+        ("custom_area_alarm", "counter_lake.parquet"),
+        ("network_busy_hour_kpis", "counter_lake.parquet"),
+        ("hub_subtree_rollup", "counter_lake.parquet"),
+        ("lake_to_store_alarms", "counter_lake.parquet"),
+        ("daily_kpi_job", "counter_lake.parquet"),
+        ("quarter_hour_kpi_job", "counter_messages.parquet"),
+        ("multi_vendor_file_kpi_job", "_inflate("),
+    ],
+)
+def test_a_job_reads_its_large_input_once(spark, awkward_network, monkeypatch, capsys, job, costly_step):
+    plans = _writing_plans(spark, monkeypatch, capsys, lambda: JOBS[job](spark, awkward_network.folder))
+    assert plans.count(costly_step) == 1
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plans)
+
+
 def test_each_payload_is_parsed_once(spark, sample_network, plan_of):
     assert plan_of(JOBS["counter_reset_audit"](spark, sample_network.folder)).count("from_json(") == 1
 
 
 def test_frequency_and_time_range_reach_the_lake_scan(spark, sample_network, plan_of):
-    plan = plan_of(quarter_hour_rows(Tables(spark, sample_network.folder), TimeRange.of("2025-01-01", None)))
+    plan = plan_of(lake_rows(Tables(spark, sample_network.folder), Counters([]), TimeRange.of("2025-01-01", None)))
     assert "EqualTo(frequency,15 MIN)" in plan and "GreaterThanOrEqual(slot_key,202501010000)" in plan
 
 

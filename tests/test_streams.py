@@ -5,6 +5,7 @@ import random
 import time
 import zipfile
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallywire.cli import all_jobs
 from tallywire.plans.loads import archive_counter_load
-from tallywire.session import CLUSTER_DEFAULTS
 from tallywire.sources.lake import stream_lake
 from tallywire.sources.landing import read_landing_folder
 from tallywire.sources.schemas import SCHEMAS
 from tallywire.sources.tables import Tables
+from tallywire.streaming import journal
 from tallywire.streaming.runner import StreamJob
 from tests.model import EXPECTED
 from tests.support import assert_same_rows, files_of, table, tuples
@@ -63,19 +64,47 @@ def test_a_stream_resumes_after_a_crash_and_takes_in_late_input(spark, awkward_n
     assert_same_rows(tuples(resumed), EXPECTED[job](awkward_network))
 
 
-@pytest.fixture
-def cluster_settings(spark):
-    for key, value in CLUSTER_DEFAULTS.items():
-        spark.conf.set(key, value)
-    yield
-    for key in CLUSTER_DEFAULTS:
-        spark.conf.unset(key)
+@pytest.mark.parametrize("job", ["stream_progress_audit", "stream_consistency_alarms", "stream_lake_region_kpis"])
+def test_a_resumed_stream_takes_in_what_a_single_file_has_gained(spark, awkward_network, tmp_path, job):
+    streamed = f"{STREAMED_TABLES[job]}.parquet"
+    for name in {f"{name}.parquet" for name in SCHEMAS} - {streamed}:
+        (tmp_path / name).symlink_to(f"{awkward_network.folder}/{name}")
+    rows = pq.read_table(f"{awkward_network.folder}/{streamed}")
+    for present in (rows[::2], rows):
+        pq.write_table(present, tmp_path / streamed)
+        result = JOBS[job](spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert_same_rows(tuples(result), EXPECTED[job](awkward_network))
 
 
-@pytest.mark.parametrize("job", ["stream_consistency_alarms", "stream_alarm_state", "stream_alarm_flood"])
-def test_state_on_disk_and_a_wide_horizon_change_no_result(spark, awkward_network, cluster_settings, job):
-    result = JOBS[job](spark, awkward_network.folder, horizon="100 days")
-    assert_same_rows(tuples(result), EXPECTED[job](awkward_network))
+@pytest.mark.parametrize("job", ["stream_alarm_state", "stream_alarm_flood", "fault_event_parse_stream"])
+def test_one_very_late_message_counts_and_leaves_all_stored_files_alone(spark, awkward_network, tmp_path, job):
+    def run(messages):
+        inputs = Tables(spark, awkward_network.folder, alarm_messages=messages)
+        options = {"threshold": 1} if job == "stream_alarm_flood" else {}
+        return JOBS[job](spark, inputs, out_dir=str(tmp_path), **options).count()
+
+    messages = Tables(spark, awkward_network.folder).read("alarm_messages")
+    before, files = run(messages), set(tmp_path.rglob("*.parquet"))
+    times = dict.fromkeys(["event_time", "received_at"], datetime(2001, 1, 1))
+    after = run(messages.union(table(spark, "alarm_messages", {"message_id": -1, "sender_host": "old", **times})))
+    assert after - before == (5 if job == "stream_alarm_flood" else 1)
+    assert files < set(tmp_path.rglob("*.parquet"))
+
+
+def test_a_change_log_is_merged_level_by_level_and_ignores_repeated_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "MERGE_FANOUT", 2)
+    changes = spark.range(2).selectExpr("id", "1L AS total")
+    log = journal.ChangeLog(changes, lambda rows: rows.groupBy("id").sum("total").toDF("id", "total"), str(tmp_path))
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        log.add(changes, batch_id)
+    assert_same_rows(tuples(log.read()), [(0, 5), (1, 5)])
+    assert {file.split("/")[-2] for file in log.read().inputFiles()} == {"batches-0-until-4", "batches-4-until-5"}
+
+
+def test_a_batch_lands_one_file_per_slot(spark, sample_network, tmp_path):
+    JOBS["raw_landing_stream"](spark, sample_network.folder, out_dir=str(tmp_path))
+    batches = len(files_of(tmp_path / "checkpoints" / "raw_landing" / "commits"))
+    assert max(len(files_of(slot)) for slot in tmp_path.glob("raw_landing/slot_date=*/*")) <= batches
 
 
 def test_progress_is_logged_and_recorded_per_batch_and_a_rerun_adds_nothing(spark, awkward_network, tmp_path, caplog):

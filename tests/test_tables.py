@@ -41,7 +41,9 @@ def test_any_folder_value_is_read_back_unchanged(spark, tmp_path):
     assert_same_rows(tuples(stored.read_folders(stored.folders_of(rows))), tuples(rows))
 
 
-def test_upsert_replaces_by_key_and_leaves_other_folders_alone(spark, tmp_path):
+@pytest.mark.parametrize("folders_per_write", [1, 100])
+def test_upsert_replaces_by_key_and_leaves_other_folders_alone(spark, tmp_path, monkeypatch, folders_per_write):
+    monkeypatch.setattr("tallywire.sinks.tables.FOLDERS_PER_WRITE", folders_per_write)
     first = _rows(spark, ("a", 1, 1), ("a", None, 1), ("a", 2, 1), ("b", 3, 1))
     stored = FolderTable.like(first, str(tmp_path / "t"), {"folder": "folder"})
     stored.upsert(first, ["key"])
@@ -96,11 +98,13 @@ def test_a_real_folder_can_stand_in_for_the_landing_table(spark, tmp_path):
     assert tuples(counts) == [("BIRCH", 2, 1, 2)]
 
 
-def test_large_entries_are_inflated_in_blocks_without_cutting_a_line(spark, monkeypatch):
+@pytest.mark.parametrize("held_bytes", [700, 1 << 20])
+def test_large_entries_are_inflated_in_blocks_without_cutting_a_line(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(archives, "HELD_BYTES", held_bytes)
     monkeypatch.setattr(archives, "BLOCK_BYTES", 50)
     lines = [f"line {number} " + "é" * number for number in range(80)]
     files = table(spark, "landing_files", {"file_path": "a.zip", "content": zipped([("a", "\n".join(lines).encode())])})
-    assert_same_rows([line for _, line in tuples(archives.archive_lines(files)) if line], lines)
+    assert_same_rows([line for _, line in tuples(archives.archive_lines(archives.inflate(files))) if line], lines)
 
 
 def test_the_inventory_is_only_marked_for_broadcast_while_it_is_small(spark, awkward_network, monkeypatch, capsys):
@@ -129,6 +133,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         output_folder(cluster, None)
 
 
+def test_opening_tables_changes_no_setting_but_the_time_zone(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Tables(session)
+    assert session.conf.getAll == before | {"spark.sql.session.timeZone": "UTC"}
+
+
 def test_unknown_table_names_are_refused(spark):
     with pytest.raises(ValueError, match="elements"):
         Tables(spark, elements=spark.range(1))
