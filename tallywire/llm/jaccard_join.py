@@ -1,8 +1,10 @@
 """An exact Jaccard self-join of documents on word shingles, by prefix trees.
 
 1. Documents with the same set form a class, and only its smallest id, the representative, goes on.
-2. Similar sets share one of their first few tokens. The holders of such a token meet in the cell of
-   the smallest of them, so a group of near copies travels a few times, not once per token.
+2. Similar sets share a known number of their first tokens. A set ignores one less than that many of
+   the most widely held, which rules out documents that only have passages in common. The holders
+   of a remaining token meet in the cell of the smallest of them, so near copies travel a few times,
+   not once per token.
 3. The sets of a cell are stored in a trie and joined there.
 4. A crowded cell is cut into blocks. Blocks are joined with each other only where that can still
    connect something, so the cost of a huge group of near copies grows with its size, not its square.
@@ -41,6 +43,7 @@ THRESHOLD = 0.8
 BLOCK_SETS = 1024
 _SET_TOKENS = 512
 
+_SIGNATURE = "n_shingles long, print_a long, print_b long, prefix array<long>, needed long"
 _FINGERPRINT = ["print_a", "print_b"]
 _LINK_COLUMNS = ["left_id", "right_id", "shared", "total"]
 _LINKS_PER_BATCH = 10_000
@@ -61,8 +64,8 @@ class JaccardJoin:
         self._texts = docs.select(F.col("doc_id").cast("long"), "text")
         self._capacity = block_sets * _SET_TOKENS
         self._matcher = _Matcher(ShingleOrder.of(docs, width), Fraction(threshold).limit_denominator(10**6))
-        signature = over_texts(self._matcher.sign, "n_shingles long, print_a long, print_b long, prefix array<long>")
-        self._signed = materialize(self._texts.select("doc_id", signature.alias("s")).select("doc_id", "s.*"))
+        signature = over_texts(self._matcher.sign, _SIGNATURE).alias("signature")
+        self._signed = materialize(self._texts.select("doc_id", signature).select("doc_id", "signature.*"))
 
         sets = self._signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         classes = sets.groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
@@ -113,16 +116,17 @@ class JaccardJoin:
     def _cells(self, representatives: DataFrame) -> DataFrame:
         """Who meets whom: ``leader``, ``doc_id``, its ``load``, and the number of ``blocks`` if there are several."""
         load = F.greatest("n_shingles", F.lit(_SET_TOKENS)).alias("load")
-        postings = representatives.select("doc_id", load, F.explode("prefix").alias("token"))
+        postings = representatives.select("doc_id", "needed", load, F.explode("prefix").alias("token"))
         leader, holders = F.min("doc_id"), F.count("*")
         by_token = Window.partitionBy("token")
         rare = postings.where(F.col("token") < FREQUENT)
         rare = rare.withColumns({"leader": leader.over(by_token), "holders": holders.over(by_token)})
-        frequent = postings.where(F.col("token") >= FREQUENT)
+        frequent = postings.where(F.col("token") >= FREQUENT).distinct()
         leaders = materialize(frequent.groupBy("token").agg(leader.alias("leader"), holders.alias("holders")))
         frequent = look_up(frequent, leaders, ["token"], weight="holders", spread=F.col("doc_id"))
-        shared = rare.unionByName(frequent).where(F.col("holders") > 1)
-        members = materialize(shared.select("leader", "doc_id", "load").distinct())
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("token")))
+        shared = rare.unionByName(frequent).where(F.col("holders") > 1).withColumn("place", place)
+        members = materialize(shared.where("place >= needed").select("leader", "doc_id", "load").distinct())
 
         cells = members.groupBy("leader").agg(self._blocks_for(F.sum("load")).alias("blocks"))
         crowded = materialize(cells.where(F.col("blocks") > 1))
@@ -132,10 +136,10 @@ class JaccardJoin:
         return F.ceil(load / self._capacity)
 
     def _within_blocks(self) -> DataFrame:
-        """A tile per block. The leader joins all blocks of its cell, which connects those of a group of copies."""
-        blocks = F.coalesce("blocks", F.lit(1))
-        everywhere, own = F.sequence(F.lit(0), blocks - 1), F.array(F.pmod(F.xxhash64("doc_id"), blocks))
-        tiles = F.when(F.col("doc_id") == F.col("leader"), everywhere).otherwise(own)
+        """A tile per block. A quarter of block i also joins block i / 2, which connects a group of near copies."""
+        own = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
+        visits = (own > 0) & (F.pmod(F.hash("doc_id"), 4) == 0)
+        tiles = F.when(visits, F.array(own, F.shiftright(own, 1))).otherwise(F.array(own))
         return self._members.select("doc_id", "leader", F.explode(tiles).alias("tile"))
 
     def _between_blocks(self, members: DataFrame) -> DataFrame:
@@ -182,15 +186,26 @@ class _Matcher:
     threshold: Fraction
 
     def sign(self, texts: pa.Array) -> pa.Array:
-        """Per text: the size of its set, a 128-bit fingerprint, and the prefix of which a partner shares a token."""
+        """Per text: the size of its set, a 128-bit fingerprint, a prefix, and how much of it a partner's prefix holds.
+
+        A prefix is as long as the tokens that a partner may lack, plus a margin. So the prefixes of two
+        similar sets share at least the smaller of their margins.
+        """
         tokens, bounds = self.order.sets(texts)
         sizes = np.diff(bounds)
         sums = (bounds_of(hash_columns([tokens, tokens], seed).view(np.int64)) for seed in (1, 2))
         print_a, print_b = (np.diff(running[bounds]) for running in sums)
         above, below = self.threshold.as_integer_ratio()
-        lengths = np.minimum(sizes * (below - above) // below + 1, sizes)
+
+        def may_lack(size: np.ndarray) -> np.ndarray:
+            return size * (below - above) // below
+
+        def margin(size: np.ndarray) -> np.ndarray:
+            return np.minimum(may_lack(size) // 2 + 1, size - may_lack(size))
+
+        lengths, needed = may_lack(sizes) + margin(sizes), margin(sizes - may_lack(sizes))
         prefixes = lists(bounds_of(lengths), tokens[spell_out(bounds[:-1], bounds[:-1] + lengths)[0]])
-        return structs(n_shingles=sizes, print_a=print_a, print_b=print_b, prefix=prefixes)
+        return structs(n_shingles=sizes, print_a=print_a, print_b=print_b, prefix=prefixes, needed=needed)
 
     def link(self, batches: Iterator[pa.RecordBatch], spanning: bool) -> Iterator[pa.RecordBatch]:
         """The links of each tile: all of them, or if ``spanning`` one per document, without sizes."""

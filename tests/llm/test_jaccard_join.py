@@ -89,7 +89,12 @@ def test_a_large_group_of_near_copies_is_never_joined_block_against_block(spark,
     monkeypatch.setattr(JaccardJoin, "_join", count_rows)
     docs = documents(spark, [(i, f"{prose(0, 80)} tail{i}") for i in range(600)])
     assert {row[2] for row in tuples(JaccardJoin(docs, block_sets=20).components())} == {0}
-    assert sum(joined) < 700
+    assert len(joined) == 1 and joined[0] < 600 * 1.3
+
+
+def test_documents_that_only_share_passages_are_never_shipped(spark):
+    texts = (f"{prose(i % 7, 30)} {prose(i, 400)} {prose(i % 5 + 10, 30)}" for i in range(100, 160))
+    assert JaccardJoin(documents(spark, enumerate(texts)))._members.isEmpty()
 
 
 def test_one_row_of_each_group_stays_with_all_columns(spark):
