@@ -48,8 +48,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, weight: s
     values = [name for name in table.columns if name not in keys]
     heaviest = table.orderBy(F.desc(weight), *keys).limit(min(_HOT_KEYS, BROADCAST_ROWS))
     hot = heaviest.select(*keys, F.struct(*values).alias("_hot"))
-    cold = table.select(*keys, F.lit(0).alias("_salt"), F.struct(*values).alias("_cold"))
-    salt = F.when(F.col("_hot").isNull(), 0).otherwise(F.hash(spread))
+    # The optimizer would take a constant salt out of the join's keys.
+    cold = table.select(*keys, F.hash(*keys).alias("_salt"), F.struct(*values).alias("_cold"))
+    salt = F.when(F.col("_hot").isNull(), F.hash(*keys)).otherwise(F.hash(spread))
     return (
         rows.join(F.broadcast(hot), list(keys), "left")
         .withColumn("_salt", salt)
