@@ -98,8 +98,8 @@ def fit_language_identifier(
 
     The languages share ``sample_bytes`` of whole texts equally; each may exceed its part by one text.
     Every fifth sampled text calibrates instead of training. The limit for rejection lies halfway to
-    what a text costs when its own language is unknown, but never rejects more than a share of
-    ``false_rejections`` of those texts. With fewer than 20 of them, no text with letters is rejected.
+    what three in four of them would cost if their own language were unknown, but never rejects more than
+    a share of ``false_rejections``. With fewer than 20 such texts, no text with letters is rejected.
     """
     sample = materialize(_sample(docs, sample_bytes))
     counted = sample.where("NOT calibrates").mapInArrow(
@@ -154,7 +154,7 @@ def _calibrate(identifier: LanguageIdentifier, held_out: DataFrame, false_reject
     limit = np.quantile(_excess(bits, lengths, typical), 1 - false_rejections, method="higher")
     # With one language there is no stranger to measure; one is assumed to cost three times as much.
     strangers = np.where(own, np.inf, bits) if len(known) > 1 else 3 * bits
-    limit = max(limit, np.median(_excess(strangers, lengths, typical)) / 2)
+    limit = max(limit, np.quantile(_excess(strangers, lengths, typical), 0.25) / 2)
 
     def log_loss(temperature: float) -> float:
         """Against labels that are doubted by one part in their number, so that no score claims more."""
