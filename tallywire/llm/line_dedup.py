@@ -40,7 +40,7 @@ def repeated_lines(
     runs = LineRuns(docs.sparkSession, scratch_folder(docs.sparkSession, "line-runs"))
     for number in range(batches):
         runs.add(number, tallies.where(F.col("batch") == number))
-    return _losses(lines, runs, min_docs)
+    return _losses(lines, runs.entries(), min_docs)
 
 
 def repeated_lines_of_batch(
@@ -52,8 +52,9 @@ def repeated_lines_of_batch(
     and gives the same result, so this can be called from ``foreachBatch``.
     """
     lines = materialize(_hashed_lines(docs, min_chars))
-    runs.add(number, _tally(lines))
-    return _losses(lines, runs, min_docs)
+    tallies = materialize(_tally(lines))
+    runs.add(number, tallies)
+    return _losses(lines, runs.entries(tallies), min_docs)
 
 
 def drop_lines(docs: DataFrame, losses: DataFrame) -> DataFrame:
@@ -96,8 +97,8 @@ def _tally(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.groupBy(*LINE_HASH, *keys).agg(*holders)
 
 
-def _losses(lines: DataFrame, runs: LineRuns, min_docs: int) -> DataFrame:
-    common = materialize(runs.entries().where(F.col("n_docs") >= min_docs))
+def _losses(lines: DataFrame, entries: DataFrame, min_docs: int) -> DataFrame:
+    common = materialize(entries.where(F.col("n_docs") >= min_docs))
     judged = look_up(lines, common, LINE_HASH, weight="n_docs", spread=F.col("doc_id"))
     lost = judged.where(F.col("doc_id") != F.col("keeper"))
     return materialize(lost.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("lines")))

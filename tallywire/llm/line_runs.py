@@ -1,7 +1,7 @@
 """The lines seen so far, as levelled runs of sorted hashes.
 
-A run is a Parquet table, bucketed and sorted by line hash, that covers consecutive batches. Only a
-new batch is ever shuffled: joins with the runs, and their compaction, go bucket by bucket.
+A run is a Parquet table, bucketed and sorted by line hash, that covers consecutive batches. A batch
+is joined with the runs bucket by bucket, so they are shuffled only when they are compacted.
 """
 
 from __future__ import annotations
@@ -66,13 +66,17 @@ class LineRuns:
             batch = unseen = lines.select(*LINE_HASH, "n_docs", "keeper").repartition(self._buckets, *LINE_HASH)
             for run in self.live:
                 unseen = unseen.join(self._read(run).hint("merge"), LINE_HASH, "left_anti")
-            own = _merge([unseen.withColumn("n_docs", F.lit(0)), batch.withColumn("keeper", F.lit(None))])
+            own = self._merge([unseen.withColumn("n_docs", F.lit(0)), batch.withColumn("keeper", F.lit(None))])
             self.live.append(self._write(Run(number, number, 0, self._buckets), own))
         self._compact()
 
-    def entries(self) -> DataFrame:
-        """Every hash of at least one added batch, with its ``n_docs`` in all batches and its ``keeper``."""
-        return _merge(map(self._read, self.live))
+    def entries(self, lines: DataFrame | None = None) -> DataFrame:
+        """The hashes of ``lines``, or all that were added, with their ``n_docs`` in all batches and ``keeper``."""
+        runs = map(self._read, self.live)
+        if lines is not None:
+            wanted = lines.select(*LINE_HASH).repartition(self._buckets, *LINE_HASH).hint("merge")
+            runs = (run.join(wanted, LINE_HASH, "left_semi") for run in runs)
+        return self._merge(runs)
 
     def superseded(self) -> list[str]:
         """The folders of runs that were merged into others."""
@@ -81,7 +85,13 @@ class LineRuns:
     def _compact(self) -> None:
         while len(tail := self.live[-self._fanout :]) == self._fanout and tail[0].level == tail[-1].level:
             merged = Run(tail[0].first_batch, tail[-1].last_batch, tail[0].level + 1, self._buckets)
-            self.live[-self._fanout :] = [self._write(merged, _merge(map(self._read, tail)))]
+            self.live[-self._fanout :] = [self._write(merged, self._merge(map(self._read, tail)))]
+
+    def _merge(self, parts: Iterable[DataFrame]) -> DataFrame:
+        # The computed column matters: Spark 4.1 can mistake a union of bare columnar scans for a bucketed one.
+        rows = reduce(DataFrame.unionByName, (part.withColumn("n_docs", F.zeroifnull("n_docs")) for part in parts))
+        by_hash = rows.repartition(self._buckets, *LINE_HASH).groupBy(*LINE_HASH)
+        return by_hash.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
     def _stored(self) -> list[Run]:
         markers = matching(self._spark, f"{self._folder}/batches-*/_SUCCESS")
@@ -113,9 +123,3 @@ class LineRuns:
             yield name
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def _merge(parts: Iterable[DataFrame]) -> DataFrame:
-    # The computed column matters: Spark 4.1 takes a union of bare columnar scans for bucketed although it is not.
-    rows = reduce(DataFrame.unionByName, (part.withColumn("n_docs", F.zeroifnull("n_docs")) for part in parts))
-    return rows.groupBy(*LINE_HASH).agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))

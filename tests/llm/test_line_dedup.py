@@ -61,8 +61,9 @@ def test_batches_build_on_reopened_runs_that_are_compacted_level_by_level(spark,
         assert_same_rows(tuples(report), _expected(*batches[: number + 1]))
     assert runs.live == [(0, 3, 2, 2), (4, 4, 0, 2)]
     assert len(runs.superseded()) == 6 and not spark.catalog.listTables(pattern="line_run*")
-    runs.entries().explain()
-    assert "Exchange" not in capsys.readouterr().out
+    runs.entries(spark.range(1).selectExpr("id AS hash_a", "id AS hash_b")).explain()
+    unshuffled_runs = re.findall("SortMergeJoin(?:(?!Exchange).)*?FileScan", capsys.readouterr().out, re.DOTALL)
+    assert len(unshuffled_runs) == 2
     with pytest.raises(ValueError, match="batch 5"):
         repeated_lines_of_batch(docs, runs, 6)
 
