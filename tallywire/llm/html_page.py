@@ -6,7 +6,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-from itertools import groupby
+from itertools import groupby, takewhile
+from operator import attrgetter
 
 from xxhash import xxh3_64_intdigest
 
@@ -58,10 +59,15 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?<![A-Za-z0-9])\d+|\d{3,}")
 
-# What a wrapper passes on to the one around it, and how much more a marked or titled one counts.
-_DECAY = 0.5
+# What a wrapper passes on to the one around it, and how much more each sign of an article makes it count.
+_DECAY = 0.4
 _BONUS = 2.0
 
+# A shorter text after a title is taken for a date or byline.
+_PARAGRAPH_CHARS = 40
+
+_LINK_SEPARATORS = " \t\r\n|·•»/"
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -77,13 +83,20 @@ class Element:
     chars: int = 0  # outside links and furniture
     links: int = 0
     titled: bool = False
+    leads: bool = False  # it holds the first paragraph after a title
+    has_blocks: bool = False
     holds_main: bool = False
     weight: float = 0.0
 
+    @property
+    def is_container(self) -> bool:
+        """Whether it could hold the article. A plain ``div`` around text alone is just a paragraph."""
+        return self.tag in _WRAPPERS and (self.tag != "div" or self.has_blocks or self.marked)
+
     @property
     def score(self) -> float:
         """How much the element looks like the container of the article."""
-        return self.weight * _BONUS ** (self.marked + self.titled)
+        return self.weight * _BONUS ** (self.marked + self.leads)
 
     @property
     def step(self) -> str:
@@ -115,37 +128,53 @@ class Page:
 
     def best_container(self, path_hashes: list[int] | None = None) -> Element:
         """The best-scoring container on the first of the paths that the page has, or else the best of all."""
-        containers = [element for element in self._readable({self._elements[0]}) if element.tag in _WRAPPERS]
         for wanted in path_hashes or ():
-            if on_path := [container for container in containers if container.path_hash == wanted]:
-                return max(on_path, key=lambda container: container.score)
-        return _with_title(max(containers, key=lambda container: container.score))
+            if on_path := [element for element in self._elements if element.path_hash == wanted]:
+                return max((element for element in on_path if element.tag in _WRAPPERS), key=attrgetter("score"))
+        containers = (element for element in self._readable({self._elements[0]}) if element.is_container)
+        best = around = max(containers, key=attrgetter("score"))
+        while around and around.tag != "article":
+            around = around.parent
+        return around or best
 
     def text_of(self, container: Element) -> str:
-        """A line per block of the container, and of its siblings with the same names, without their furniture."""
-        kind = (container.parent, container.tag, container.names)
-        parts = {part for part in self._elements if part.names and (part.parent, part.tag, part.names) == kind}
-        inside = self._readable(parts | {container})
+        """A line per block of the container, of its siblings of the same kind and of its title, without furniture."""
+        parts = {container}
+        if container.names or container.tag == "section":
+            siblings = (part for part in self._elements if part.parent is container.parent and not part.furniture)
+            parts |= {part for part in siblings if (part.tag, part.names) == (container.tag, container.names)}
+        inside = self._readable(parts if container.titled else parts | self._title_before(container))
         blocks = groupby((run for run in self._runs if run[1] in inside), key=lambda run: run[0])
         lines = (" ".join("".join(unescape(text) for _, _, text in runs).split()) for _, runs in blocks)
         return "\n".join(filter(None, lines))
 
+    def _title_before(self, container: Element) -> set[Element]:
+        """The last main heading before the container within its parent. In the page body, only a sibling counts."""
+        parent = container.parent
+        before = takewhile(lambda element: element is not container, self._readable({parent}))
+        titles = [title for title in before if title.tag == "h1" and (parent.tag != "body" or title.parent is parent)]
+        return set(titles[-1:])
+
     def _readable(self, roots: set[Element]) -> dict[Element, None]:
-        """The elements that are reached from the roots without passing through furniture, in order."""
+        """The roots and the elements that are reached from them without passing through furniture, in order."""
         reached: dict[Element, None] = {}
         for element in self._elements:
-            if not element.furniture and (element in roots or element.parent in reached):
+            if element in roots or (element.parent in reached and not element.furniture):
                 reached[element] = None
         return reached
 
     def _read(self, html: str) -> None:
-        block = 0
+        block, after_title = 0, False
         for token in _TOKEN.finditer(html):
             _, closing, tag, attributes, text = token.groups()
             if text:
                 self._runs.append((block, self._open, text))
                 if not self._open_tags["a"]:
-                    self._open.chars += len(text.strip(" \t\r\n|·•»/"))
+                    self._open.chars += len(text.strip(_LINK_SEPARATORS))
+                if self._open_tags["h1"]:
+                    after_title = True
+                elif after_title and self._open.chars >= _PARAGRAPH_CHARS:
+                    self._open.leads, after_title = True, False
             elif tag:
                 tag = tag.lower()
                 block += tag in _BLOCKS
@@ -153,6 +182,8 @@ class Page:
                     self._end(tag)
                 elif tag not in _VOID:
                     self._start(tag, attributes)
+                elif tag in _BLOCKS:
+                    self._open.has_blocks = True
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -191,8 +222,10 @@ class Page:
                 parent.chars += element.chars
                 parent.links += element.links
                 parent.titled |= element.titled
+                parent.leads |= element.leads
+                parent.has_blocks |= element.has_blocks or element.tag in _BLOCKS
                 parent.holds_main |= element.holds_main
-                parent.weight += element.weight * (_DECAY if element.tag in _WRAPPERS else 1)
+                parent.weight += element.weight * (_DECAY if element.is_container else 1)
 
 
 def _describe(tag: str, attributes: str, parent: Element, in_code: bool) -> Element:
@@ -229,15 +262,3 @@ def _is_furniture(element: Element, page_chars: int) -> bool:
         return not (element.titled and (heads_article or wraps_page))
     only_links = element.links > 1 and not element.chars
     return only_links and (element.tag in _LISTS or element.tag in ("div", "section"))
-
-
-def _with_title(best: Element) -> Element:
-    """The article around the best container, or else the nearest wrapper that adds a title and little more."""
-    titled, around = best if best.titled else None, best
-    while around.parent:
-        if around.tag == "article":
-            return around
-        if not titled and around.titled and around.tag in _WRAPPERS - {"body", "html"}:
-            titled = around if around.chars <= 2 * best.chars else best
-        around = around.parent
-    return titled or best

@@ -18,6 +18,9 @@ LAYOUTS = {
     "</h1><div class=entry-content>{body}<div class='ad-slot'>Buy</div></div></div><div class=sidebar>{noise}</div>"
     "<div class=cookie-notice>We use cookies</div></div>",
     "unnamed": "<div class=q1>{links}</div><div class=q2><h2>{title}</h2>{body}</div><div class=q3>{noise}</div>",
+    "apart": "<div class=k1><h1>Site</h1>{links}</div><div class=k2><h1>{title}</h1><div class=k3>{body}</div>"
+    "<div class=k4>{noise}</div></div>",
+    "misnamed": "<div class=ad-free><h1>{title}</h1>{body}</div><div>{noise}</div>",
     "table": "<form><table><tr><td class=l>{links}<td class=m><h1>{title}</h1>{body}<tr><td>Imprint</table></form>",
 }
 
@@ -56,6 +59,7 @@ def _site(host):
         ("<article><section><p>a</section><section><ul><li>b<li>c</ul></section></article>", "a\nb\nc"),
         ("<div><div class=story>one</div><div class=x>no</div><div class=story>two</div></div>", "one\ntwo"),
         (f"<nav>{LINKS}</nav><footer>only furniture</footer>", ""),
+        ("<div><div>a far longer paragraph</div><h2>and</h2><div>b</div></div>", "a far longer paragraph\nand\nb"),
         ("cut<script>never closed", "cut"),
         ("cut<a href='never closed", "cut"),
     ],
@@ -79,7 +83,8 @@ def test_the_vote_of_a_host_corrects_a_page_that_alone_would_go_wrong(spark, eit
 
 def test_paths_leave_out_serial_numbers(spark):
     paths = winning_paths(_pages(spark, [row for row, _ in _site("named")]))
-    assert tuples(paths.drop("path_hash")) == [("named.example", 1, "html > body > div.page > div.post.post-*", 5)]
+    path = "html > body > div.page > div.post.post-* > div.entry-content"
+    assert tuples(paths.drop("path_hash")) == [("named.example", 1, path, 5)]
 
 
 def test_odd_pages(spark):
