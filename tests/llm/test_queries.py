@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from tallywire.llm import queries
+from tallywire.llm.__main__ import main
 from tests.support import assert_same_rows, plain_rows, tuples
 
 SQL = {path.stem: path for path in sorted(Path(queries.__file__).parent.glob("sql/*.sql"))}
@@ -47,5 +48,7 @@ def test_page_texts_hold_no_markup_or_footer(spark, folder):
     assert all(size == len(text) > 0 and "<p>" not in text and "©" not in text for _, _, text, size in pages)
 
 
-def test_packed_batches_are_mostly_tokens(spark, folder):
-    assert queries.packed_batches(spark, folder).selectExpr("sum(n_tokens) / sum(padded_length)").first()[0] > 0.9
+def test_the_command_line_writes_batches_that_are_mostly_tokens(spark, folder, tmp_path):
+    main(["packed_batches", folder, str(tmp_path / "batches")])
+    batches = spark.read.parquet(str(tmp_path / "batches"))
+    assert batches.selectExpr("sum(n_tokens) / sum(padded_length)").first()[0] > 0.9
