@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywire.storage import full_uri, matching
+from tallywire.storage import exists, full_uri, matching
 
 LINE_HASH = ["hash_a", "hash_b"]
 
@@ -28,6 +28,7 @@ class Run(NamedTuple):
     last_batch: int
     level: int
     buckets: int
+    attempt: int = 0
 
 
 class LineRuns:
@@ -98,12 +99,14 @@ class LineRuns:
         return [Run(*map(int, re.findall(r"\d+", marker.split("/")[-2]))) for marker in markers]
 
     def _path(self, run: Run) -> str:
-        return f"{self._folder}/batches-{run.first_batch}-{run.last_batch}-level-{run.level}-buckets-{run.buckets}"
+        return "{}/batches-{}-{}-level-{}-buckets-{}-attempt-{}".format(self._folder, *run)
 
     def _write(self, run: Run, entries: DataFrame) -> Run:
+        while exists(self._spark, self._path(run)):
+            run = run._replace(attempt=run.attempt + 1)
         with self._table_name() as name:
             writer = entries.write.bucketBy(run.buckets, *LINE_HASH).sortBy(*LINE_HASH)
-            writer.saveAsTable(name, "parquet", "overwrite", path=self._path(run))
+            writer.saveAsTable(name, "parquet", path=self._path(run))
         return run
 
     def _read(self, run: Run) -> DataFrame:

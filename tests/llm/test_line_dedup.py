@@ -59,7 +59,7 @@ def test_batches_build_on_reopened_runs_that_are_compacted_level_by_level(spark,
         runs, docs = LineRuns(spark, str(tmp_path), fanout=2, buckets=2 + number), documents(spark, batches[number])
         report = line_report(docs, repeated_lines_of_batch(docs, runs, number))
         assert_same_rows(tuples(report), _expected(*batches[: number + 1]))
-    assert runs.live == [(0, 3, 2, 2), (4, 4, 0, 2)]
+    assert runs.live == [(0, 3, 2, 2, 0), (4, 4, 0, 2, 0)]
     assert len(runs.superseded()) == 6 and not spark.catalog.listTables(pattern="line_run*")
     runs.entries(spark.range(1).selectExpr("id AS hash_a", "id AS hash_b")).explain()
     unshuffled_runs = re.findall("SortMergeJoin(?:(?!Exchange).)*?FileScan", capsys.readouterr().out, re.DOTALL)
@@ -68,9 +68,9 @@ def test_batches_build_on_reopened_runs_that_are_compacted_level_by_level(spark,
         repeated_lines_of_batch(docs, runs, 6)
 
 
-def test_an_unfinished_run_is_written_again(spark, tmp_path):
+def test_an_unfinished_run_is_passed_over(spark, tmp_path):
     # A made-up leftover of a write that was stopped.
-    (leftover := tmp_path / "batches-0-0-level-0-buckets-2").mkdir()
+    (leftover := tmp_path / "batches-0-0-level-0-buckets-2-attempt-0").mkdir()
     (leftover / "part-0_00000.parquet").write_text("cut off")
     rows, runs = _corpus()[:40], LineRuns(spark, str(tmp_path), buckets=2)
     docs = documents(spark, rows)

@@ -28,7 +28,7 @@ def _store(spark, folder, rows):
 def test_each_stage_acts_on_its_case_and_leaves_clean_documents_alone(spark, tmp_path):
     docs, out = _store(spark, tmp_path, with_odd_rows(CLEAN + PLANTED)), tmp_path / "out"
     batches = corpus_pipeline.run(spark, str(tmp_path), out_dir=str(out))
-    stages = [spark.read.parquet(str(out / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [spark.read.parquet(str(out / name / "*")) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes and stage.where("n_chars <> length(text)").isEmpty() for stage in stages)
 
     known, lines, distinct, cut = (dict(tuples(stage.select("doc_id", "text"))) for stage in stages)
