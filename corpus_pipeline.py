@@ -17,7 +17,8 @@ from tallywire.llm.line_dedup import drop_lines, repeated_lines
 from tallywire.llm.packing import plan_batches
 from tallywire.llm.queries import read_table
 from tallywire.llm.tokenizer import Tokenizer
-from tallywire.storage import exists
+from tallywire.session import run_name
+from tallywire.storage import matching
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,16 +59,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` table in ``sf_dir``, and store each result in a folder of its name.
+    """Apply the stages to the ``documents`` table in ``sf_dir``, and store each result below a folder of its name.
 
     Those lie in ``out_dir``, by default a new folder under ``spark.checkpoint.dir``. A second run with
-    the same ``out_dir`` goes on after the last stage that was finished.
+    the same ``out_dir`` goes on after the last stage that was finished; an unfinished attempt is passed over.
     """
     folder, docs = out_dir or scratch_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not exists(spark, f"{folder}/{name}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        finished = matching(spark, f"{folder}/{name}/*/_SUCCESS")
+        path = finished[0].removesuffix("/_SUCCESS") if finished else f"{folder}/{name}/{run_name()}"
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
