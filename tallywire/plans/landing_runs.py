@@ -69,7 +69,7 @@ def _refresh_periods(maps: DataFrame, touched: DataFrame, period: Period, out: s
 def _run(tables: Tables, kpis: Kpis, files: DataFrame, out: str) -> DataFrame:
     touched = _reload_slots(materialize(landed_fields(files, inflate(files))), tables, Lanes(kpis.catalog), out)
     days = [day for (day,) in touched.selectExpr(date_key("slot_ts")).distinct().collect()]
-    lake = tables.replacing(counter_lake=loaded_lake(tables.spark, out, folders=one_of("slot_date", days)))
+    lake = tables.replacing(counter_lake=loaded_lake(tables.spark, out).where(one_of("left(slot_key, 8)", days)))
     counters = per_period(lake_counters(lake, kpis), kpis.counters, ["entity"], *_KPI_TABLES)
     maps = materialize(element_maps(counters, tables, kpis, "frequency"))
     refreshes = [partial(_refresh_periods, maps, touched, period, out) for period in _KPI_TABLES]

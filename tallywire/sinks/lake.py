@@ -43,13 +43,13 @@ def _marked_cells(spark: SparkSession, out_dir: str) -> set[int]:
     return {int(marker.rpartition("/")[2]) for marker in matching(spark, _cell_marker(out_dir, "[0-9]*"))}
 
 
-def loaded_lake(spark: SparkSession, out_dir: str, slots: TimeRange = ALL_TIME, folders: str = "TRUE") -> DataFrame:
+def loaded_lake(spark: SparkSession, out_dir: str, slots: TimeRange = ALL_TIME) -> DataFrame:
     """What the loads wrote below ``out_dir``, with all its cells, as a ``counter_lake`` table.
 
-    Only the folders of the range are opened, and of those only the ones whose levels pass ``folders``.
+    The range, like any later filter on ``slot_key``, decides which folders are opened.
     """
-    in_range = slots.contains_folders()
-    return _lake_table(spark, out_dir, _marked_cells(spark, out_dir)).read(f"{in_range} AND ({folders})")
+    table = _lake_table(spark, out_dir, _marked_cells(spark, out_dir))
+    return table.read(slots.contains_folders(), slot_key="concat(slot_date, slot_time)")
 
 
 def write_lake(values: DataFrame, lanes: Lanes, period: Period, out_dir: str, by_counter: bool = False) -> None:

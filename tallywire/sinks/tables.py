@@ -59,19 +59,22 @@ class FolderTable:
         """Whether a folder such as ``day=20250101`` was written."""
         return exists(self.spark, f"{self.path}/{folder}")
 
-    def read(self, folder_filter: str = "TRUE") -> DataFrame:
-        """The rows of all folders, or of those whose levels pass a filter; none before the first write."""
-        return self.read_folders([_ALL_FOLDERS], folder_filter)
+    def read(self, folder_filter: str = "TRUE", **from_folders: str) -> DataFrame:
+        """The rows of all folders, or of those whose levels pass a filter; none before the first write.
 
-    def read_folders(self, folders: Sequence[str], folder_filter: str = "TRUE") -> DataFrame:
-        """The rows of some folders, without listing the others."""
+        A column that is spelled ``from_folders`` lets any later filter on it skip whole folders too.
+        """
+        return self.read_folders([_ALL_FOLDERS], folder_filter, **from_folders)
+
+    def read_folders(self, folders: Sequence[str], folder_filter: str = "TRUE", **from_folders: str) -> DataFrame:
+        """:meth:`read` for some folders, without listing the others."""
         paths = [f"{self.path}/{folder}" for folder in folders if self.has_folder(folder)]
         if not paths:
             return empty_frame(self.spark, self.schema)
         derived = [StructField(name, StringType()) for name in self.folders if name not in self.schema.names]
         rows = self.spark.read.load(paths, self.file_format, StructType([*self.schema, *derived]), basePath=self.path)
         decoded = extend(rows, **{name: _decoded(name) for name in self.folders})
-        return decoded.where(folder_filter).select(*self.schema.names)
+        return extend(decoded.where(folder_filter), **from_folders).select(*self.schema.names)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that these rows belong in."""

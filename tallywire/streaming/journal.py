@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallywire.frames import extend
 from tallywire.functions.periods import hour_key
-from tallywire.session import empty_frame, reused
+from tallywire.session import empty_frame, reused, run_name
 from tallywire.sinks.tables import FolderTable
 from tallywire.storage import matching
 
@@ -60,30 +60,28 @@ class ChangeLog:
         width = MERGE_FANOUT
         while (batch_id + 1) % width == 0:
             batches = range(batch_id + 1 - width, batch_id + 1)
-            self._write(batches, self._rows([live for live in self._live() if live.start in batches]))
+            self._write(batches, self._rows([path for held, path in self._live() if held.start in batches]))
             width *= MERGE_FANOUT
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return self._merge(self._rows(self._live()))
-
-    def _live(self) -> list[range]:
-        names = (marker.split("/")[-2] for marker in matching(self._spark, f"{self._path}/batches-*/_SUCCESS"))
-        stored = (range(*map(int, re.findall("[0-9]+", name))) for name in names)
-        live: list[range] = []
-        for batches in sorted(stored, key=lambda batches: (batches.start, -batches.stop)):
-            if not live or batches.start >= live[-1].stop:
-                live.append(batches)
+        return self._merge(self._rows([path for _, path in self._live()]))
+
+    def _live(self) -> list[tuple[range, str]]:
+        paths = (marker.rpartition("/")[0] for marker in matching(self._spark, f"{self._path}/batches-*/*/_SUCCESS"))
+        stored = ((range(*map(int, re.findall("[0-9]+", path.split("/")[-2]))), path) for path in paths)
+        live: list[tuple[range, str]] = []
+        for batches, path in sorted(stored, key=lambda found: (found[0].start, -found[0].stop)):
+            if not live or batches.start >= live[-1][0].stop:
+                live.append((batches, path))
         return live
 
-    def _folder(self, batches: range) -> str:
-        return f"{self._path}/batches-{batches.start}-until-{batches.stop}"
-
-    def _rows(self, folders: list[range]) -> DataFrame:
-        if not folders:
+    def _rows(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, folders))
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, batches: range, changes: DataFrame) -> None:
-        if not any(batches[0] in live and batches[-1] in live for live in self._live()):
-            self._merge(changes).write.parquet(self._folder(batches), mode="overwrite")
+        if not any(batches[0] in held and batches[-1] in held for held, _ in self._live()):
+            folder = f"{self._path}/batches-{batches.start}-until-{batches.stop}"
+            self._merge(changes).write.parquet(f"{folder}/{run_name()}")

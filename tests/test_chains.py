@@ -80,6 +80,12 @@ class Site:
             options["out_dir"] = str(self.out)
         return sorted(tuples(JOBS[job](self.spark, inputs, **options).selectExpr(*columns or ["1"])))
 
+    def damage(self, *slot_times):
+        """Made-up damage to the ORC files of some slots, which would fail any read of them."""
+        for slot_time in slot_times:
+            (path,) = self.out.rglob(f"slot_time={slot_time}/**/*.orc")
+            path.write_text("not ORC")
+
     def messages(self):
         return [line for path in files_of(self.out / "outgoing") for line in path.read_text().splitlines()]
 
@@ -143,14 +149,18 @@ def test_the_hourly_job_sees_rolled_up_five_minutes_and_wide_exports(site):
 def test_a_run_on_the_landed_topic_opens_only_its_folders_and_counts_late_samples(site):
     site.write(counter_messages=_records(*(_poll(minutes, octets=minutes**2) for minutes in (0, 15, 30, 45))))
     site.run("raw_landing_stream")
-    for slot in ("1200", "1245"):
-        for path in files_of(site.out / "raw_landing" / "slot_date=20250303" / f"slot_time={slot}"):
-            # Made-up damage that would fail any read of the file.
-            path.write_text("not ORC")
+    site.damage("1200", "1245")
     loaded = site.run("quarter_hour_lake_load", "slot_ts", "num_value", start=str(_at(30)), end=str(_at(45)))
     assert loaded == [(_at(30), 900 - 225)]
 
 
+def test_a_run_on_the_loaded_lake_opens_only_its_folders(site):
+    site.write(counter_messages=_records(_poll(0, drops=3), _poll(60, drops=4)))
+    site.run("quarter_hour_lake_load")
+    site.damage("1200")
+    assert site.run("hourly_kpi_job", "value", start=str(_at(60))) == [(8,)]
+
+
 def test_landing_runs_open_only_their_folder_and_a_late_file_takes_a_value_away(spark, site):
     deliveries = {"1145": _poll(-15, octets=10), "1200": _poll(0, octets=25), "1400": _poll(-15, octets=90)}
     for folder, poll in deliveries.items():

@@ -98,7 +98,7 @@ def test_a_change_log_is_merged_level_by_level_and_ignores_repeated_batches(spar
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         log.add(changes, batch_id)
     assert_same_rows(tuples(log.read()), [(0, 5), (1, 5)])
-    assert {file.split("/")[-2] for file in log.read().inputFiles()} == {"batches-0-until-4", "batches-4-until-5"}
+    assert {file.split("/")[-3] for file in log.read().inputFiles()} == {"batches-0-until-4", "batches-4-until-5"}
 
 
 def test_a_batch_lands_one_file_per_slot(spark, sample_network, tmp_path):
