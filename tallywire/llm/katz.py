@@ -10,8 +10,9 @@ words are told apart by a 63-bit hash. A null or empty text is that end token al
 are read whole. Repeated rows count again, rows without an id are treated like any other, and other
 columns are ignored.
 
-No task ever holds the model. Texts are cut into blocks, and a block exchanges one compressed parcel
-of its distinct n-grams with each shard, so a frequent n-gram travels once per block.
+No task ever holds the model. Texts are cut into blocks, which send their distinct n-grams to the
+shards in compressed parcels and get the values back, so a frequent n-gram travels once per block.
+A parcel's kind is the length of its n-grams.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,13 @@ from pyspark.sql import functions as F
 from tallywire.llm.arrays import bounds_of, lists
 from tallywire.llm.frames import scratch_folder
 from tallywire.llm.ngram_shards import GramIndex, Layout, TokenBlock, add_up, hashed_tokens
-from tallywire.llm.parcels import pack, unpack
+from tallywire.llm.parcels import FANOUT, PARCELS, Route, gathered, pack, rows_of, unpack
 from tallywire.llm.text import chunks
 from tallywire.session import materialize
 
 COMMON_WORDS = 1 << 20
 SHARD_TOKENS = 2_000_000
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 12 << 20
 
 # Counts up to here are discounted by Good-Turing.
 CUTOFF = 5
@@ -44,9 +45,7 @@ CUTOFF = 5
 # What a greater count gives up, so that no context is left without probability for unseen words.
 RESERVE = 0.1
 
-# A parcel holds n-grams of one length, and below their word ids their values.
-_PARCELS = "shard long, length long, parcel binary"
-_COUNTS = f"{_PARCELS}, histogram array<long>"
+_COUNTS = f"{PARCELS}, histogram array<long>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -100,14 +99,15 @@ def fit_katz(
     common_words: int = COMMON_WORDS,
     shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
+    fanout: int = FANOUT,
 ) -> KatzModel:
     """Count every n-gram of up to ``order`` tokens in ``docs`` and store the model in a new ``folder``.
 
-    Nothing is pruned. ``common_words`` bounds the one list that is broadcast and, like the two sizes,
+    Nothing is pruned. ``common_words`` bounds the one list that is broadcast and, like the other sizes,
     does not change any score. A model of no documents gives every token probability 1.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or fanout < 2:
+        raise ValueError("order must be at least 1 and fanout at least 2")
     spark, texts = docs.sparkSession, docs.select("text")
     folder = folder or scratch_folder(spark, "katz")
 
@@ -120,7 +120,7 @@ def fit_katz(
     settings = F.lit(order).alias("order"), F.lit(shards).alias("shards"), F.lit(tokens).alias("tokens")
     spark.range(1, numPartitions=1).select(*settings).write.parquet(f"{folder}/settings")
 
-    model = KatzModel(spark, folder)
+    model = KatzModel(spark, folder, fanout)
     model._store_counts(texts, block_bytes)
     model._store_contexts()
     return model
@@ -133,12 +133,13 @@ class KatzModel:
     backoff weights. Both have a row per shard and length.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, fanout: int = FANOUT) -> None:
         self._spark, self.folder = spark, folder
         self.order, self.shards, self.tokens = spark.read.parquet(f"{folder}/settings").first()
         common = spark.read.parquet(f"{folder}/common_words").toArrow()
         layout = Layout.of(self.shards, common["hash"].to_numpy(), common["count"].to_numpy())
         self._layout = spark.sparkContext.broadcast(vars(layout))
+        self._to_shards = Route(self.shards, fanout)
 
     def score(self, docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
@@ -150,92 +151,95 @@ class KatzModel:
             partial(_encode, layout=self._layout, block_bytes=block_bytes),
             "doc_ids array<long>, vocabulary binary, codes binary",
         )
-        # Once stored, a block keeps its number whatever is recomputed.
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        questions = blocks.drop("doc_ids").mapInArrow(
-            partial(_ask, layout=self._layout, order=self.order), f"{_PARCELS}, block long"
-        )
-        tables = self._table("counts").where(F.col("length") == self.order).union(self._table("contexts"))
-        answers = (
-            self._by_shard(tables.unionByName(questions, allowMissingColumns=True))
-            .sortWithinPartitions("block")
-            .mapInArrow(_answer, f"{_PARCELS}, block long")
-        )
-        evaluate = partial(_evaluate, layout=self._layout, discounts=self._discounts())
+        blocks, count = _numbered(blocks)
+        to_blocks = Route(count, self._to_shards.fanout)
+        ask = partial(_ask, layout=self._layout, route=self._to_shards, order=self.order)
+        questions = self._to_shards.relayed(blocks.drop("doc_ids").mapInArrow(ask, PARCELS))
+        tables = self._table("counts").where(F.col("kind") == self.order).union(self._table("contexts"))
+        asked = self._by_shard(tables, questions).sortWithinPartitions("incoming", "kind")
+        answers = to_blocks.relayed(asked.mapInArrow(partial(_answer, route=to_blocks, order=self.order), PARCELS))
+        evaluate = partial(_evaluate, layout=self._layout, route=self._to_shards, discounts=self._discounts())
         both = blocks.unionByName(answers, allowMissingColumns=True)
-        return both.groupBy("block").applyInArrow(lambda rows: evaluate(rows), _SCORES)
+        return both.groupBy("address").applyInArrow(lambda rows: evaluate(rows), _SCORES)
 
-    def _table(self, name: str, schema: str = _PARCELS) -> DataFrame:
+    def _table(self, name: str, schema: str = PARCELS) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
-    def _by_shard(self, parcels: DataFrame) -> DataFrame:
-        return parcels.repartitionById(self.shards, F.col("shard").cast("int"))
+    def _by_shard(self, parcels: DataFrame, incoming: DataFrame | None = None) -> DataFrame:
+        """One task per shard, with its parcels and any ``incoming`` ones, which are marked as such."""
+        if incoming is not None:
+            parcels = parcels.withColumn("incoming", F.lit(False)).union(incoming.withColumn("incoming", F.lit(True)))
+        return parcels.repartitionById(self.shards, F.col("address").cast("int"))
 
     def _discounts(self) -> Discounts:
-        bins = self._table("counts", _COUNTS).select("length", F.posexplode("histogram"))
+        bins = self._table("counts", _COUNTS).select("kind", F.posexplode("histogram"))
         histograms = np.zeros((self.order, CUTOFF + 3), np.int64)
-        for length, count, grams in bins.groupBy("length", "pos").sum("col").collect():
+        for length, count, grams in bins.groupBy("kind", "pos").sum("col").collect():
             histograms[length - 1, count] = grams
         return Discounts.of(self.tokens, histograms)
 
     def _store_counts(self, texts: DataFrame, block_bytes: int) -> None:
-        count = partial(_count_ngrams, layout=self._layout, order=self.order, block_bytes=block_bytes)
-        counts = self._by_shard(texts.mapInArrow(count, _PARCELS)).mapInArrow(_add_counts, _COUNTS)
+        route = self._to_shards
+        count = partial(_count_ngrams, layout=self._layout, route=route, order=self.order, block_bytes=block_bytes)
+        counts = self._by_shard(route.relayed(texts.mapInArrow(count, PARCELS))).mapInArrow(_add_counts, _COUNTS)
         counts.write.parquet(f"{self.folder}/counts", compression="none")
 
     def _store_contexts(self) -> None:
         counts, shared = self._table("counts"), {"layout": self._layout, "discounts": self._discounts()}
-        masses = self._by_shard(counts).mapInArrow(partial(_context_masses, **shared), _PARCELS)
-        shorter = counts.where(F.col("length") < self.order)
-        both = shorter.withColumn("masses", F.lit(False)).union(masses.withColumn("masses", F.lit(True)))
-        contexts = self._by_shard(both).mapInArrow(partial(_backoff_weights, **shared), _PARCELS)
+        masses = self._by_shard(counts).mapInArrow(partial(_context_masses, route=self._to_shards, **shared), PARCELS)
+        both = self._by_shard(counts.where(F.col("kind") < self.order), self._to_shards.relayed(masses))
+        contexts = both.mapInArrow(partial(_backoff_weights, **shared), PARCELS)
         contexts.write.parquet(f"{self.folder}/contexts", compression="none")
 
 
+def _numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The blocks, stored with a small, unique ``address`` that outlasts any executor, and a bound on those."""
+    stored = materialize(blocks.selectExpr("*", "spark_partition_id() AS task", "monotonically_increasing_id() AS id"))
+    within_task = F.col("id") % (1 << 33)
+    tasks, per_task = (1 + (last or 0) for last in stored.select(F.max("task"), F.max(within_task)).first())
+    return stored.withColumn("address", within_task * tasks + F.col("task")).drop("task", "id"), tasks * per_task
+
+
 def _count_words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, block_bytes):
         hashes, tokens = hashed_tokens(chunk["text"])
         yield pa.record_batch({"hash": hashes, "count": np.bincount(tokens)})
 
 
-def _post(layout: Layout, grams: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """A parcel for each shard that gets any of the n-grams, of which there must be some."""
-    matrix = np.vstack([grams, *(column.view(np.int64) for column in values)])
-    shards, parcels = zip(*((shard, pack(matrix[:, positions])) for shard, positions in layout.deal(grams)))
-    return pa.record_batch({"shard": list(shards), "length": [len(grams)] * len(shards), "parcel": list(parcels)})
+def _post(route: Route, layout: Layout, grams: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    records = np.vstack([layout.shards_of(grams), grams, *(field.view(np.int64) for field in values)])
+    return route.post(len(grams), 1 + len(grams), records)
 
 
-def _opened(rows: Iterable[dict]) -> dict[int, np.ndarray]:
-    """The contents of parcels side by side, by length."""
-    parts: dict[int, list[bytes]] = {}
-    for row in rows:
-        parts.setdefault(row["length"], []).append(row["parcel"])
-    return {length: np.hstack([unpack(parcel) for parcel in parcels]) for length, parcels in parts.items()}
+def _table_row(shard: int, length: int, matrix: np.ndarray, **more: list) -> pa.RecordBatch:
+    parcel = pack(np.insert(matrix, 0, shard, axis=0), 1 + length)
+    return pa.record_batch({"address": [shard], "kind": [length], "parcel": [parcel], **more})
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _opened(rows: Iterable[dict]) -> dict[int, np.ndarray]:
+    """By length, the n-grams in the parcels of one shard, and below their word ids their values."""
+    parts: dict[int, list[np.ndarray]] = {}
+    for row in rows:
+        parts.setdefault(row["kind"], []).append(unpack(row["parcel"])[1:])
+    return {length: np.hstack(matrices) for length, matrices in parts.items()}
 
 
 def _count_ngrams(
-    batches: Iterator[pa.RecordBatch], layout: Broadcast, order: int, block_bytes: int
+    batches: Iterator[pa.RecordBatch], layout: Broadcast, route: Route, order: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     words = Layout(**layout.value)
     for chunk in chunks(batches, block_bytes):
         for grams, numbers in TokenBlock.of(chunk["text"], words).ngrams(order):
             if grams.size:
-                yield _post(words, grams, np.bincount(numbers[1:] + 1)[1:])
+                yield _post(route, words, grams, np.bincount(numbers[1:] + 1)[1:])
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = list(_rows(batches))
+    rows = list(rows_of(batches))
     for length, matrix in _opened(rows).items():
         grams, counts = add_up(matrix[:-1], matrix[-1])
-        parcel = pack(np.vstack((grams, counts))[:, np.argsort(grams[0])])
-        histogram = np.bincount(np.minimum(counts, CUTOFF + 2))
-        yield pa.record_batch(
-            {"shard": [rows[0]["shard"]], "length": [length], "parcel": [parcel], "histogram": [histogram]}
-        )
+        table, histogram = np.vstack((grams, counts)), np.bincount(np.minimum(counts, CUTOFF + 2))
+        yield _table_row(rows[0]["address"], length, table[:, np.lexsort(grams[::-1])], histogram=[histogram])
 
 
 def _suffix_counts(grams: np.ndarray, shard: dict[int, np.ndarray], layout: Layout, tokens: int) -> np.ndarray:
@@ -252,22 +256,22 @@ def _suffix_counts(grams: np.ndarray, shard: dict[int, np.ndarray], layout: Layo
 
 
 def _context_masses(
-    batches: Iterator[pa.RecordBatch], layout: Broadcast, discounts: Discounts
+    batches: Iterator[pa.RecordBatch], layout: Broadcast, route: Route, discounts: Discounts
 ) -> Iterator[pa.RecordBatch]:
     """One shard's part of what each context frees, and of what its seen successors hold one level down."""
-    words, shard = Layout(**layout.value), _opened(_rows(batches))
+    words, shard = Layout(**layout.value), _opened(rows_of(batches))
     for length, matrix in shard.items():
         if length > 1:
             grams, counts = matrix[:-1], matrix[-1]
             below = discounts.kept(length - 1, _suffix_counts(grams, shard, words, discounts.tokens))
-            yield _post(words, *add_up(grams[:-1], discounts.lost(length, counts), below))
+            yield _post(route, words, *add_up(grams[:-1], discounts.lost(length, counts), below))
 
 
 def _backoff_weights(
     batches: Iterator[pa.RecordBatch], layout: Broadcast, discounts: Discounts
 ) -> Iterator[pa.RecordBatch]:
-    words, rows = Layout(**layout.value), list(_rows(batches))
-    shard, masses = (_opened(row for row in rows if row["masses"] == wanted) for wanted in (False, True))
+    words, rows = Layout(**layout.value), list(rows_of(batches))
+    shard, masses = (_opened(row for row in rows if row["incoming"] == wanted) for wanted in (False, True))
     for length, matrix in shard.items():
         weights = np.ones(matrix.shape[1])
         if length in masses:
@@ -275,15 +279,14 @@ def _backoff_weights(
             at = GramIndex(matrix[:-1]).find(contexts)
             below = _suffix_counts(contexts, shard, words, discounts.tokens)
             weights[at] = freed / matrix[-1, at] * below / (below - taken)
-        parcel = pack(np.vstack((matrix, weights.view(np.int64))))
-        yield pa.record_batch({"shard": [rows[0]["shard"]], "length": [length], "parcel": [parcel]})
+        yield _table_row(rows[0]["address"], length, np.vstack((matrix, weights.view(np.int64))))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], layout: Broadcast, block_bytes: int) -> Iterator[pa.RecordBatch]:
     words = Layout(**layout.value)
     for chunk in chunks(batches, block_bytes):
         block, ids = TokenBlock.of(chunk["text"], words), lists(bounds_of([len(chunk)]), chunk["doc_id"])
-        vocabulary, codes = pack(block.vocabulary[None]), pack(block.codes[None])
+        vocabulary, codes = pack(block.vocabulary[None], 1), pack(block.codes[None])
         yield pa.record_batch({"doc_ids": ids, "vocabulary": [vocabulary], "codes": [codes]})
 
 
@@ -291,27 +294,27 @@ def _decode(row: dict) -> TokenBlock:
     return TokenBlock(unpack(row["vocabulary"])[0], unpack(row["codes"])[0])
 
 
-def _ask(batches: Iterator[pa.RecordBatch], layout: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], layout: Broadcast, route: Route, order: int) -> Iterator[pa.RecordBatch]:
+    """Questions: a shard, the block that asks, and an n-gram."""
     words = Layout(**layout.value)
-    for row in _rows(batches):
+    for row in rows_of(batches):
         for grams, _ in _decode(row).ngrams(order):
             if grams.size:
-                parcels = _post(words, grams)
-                yield parcels.append_column("block", pa.repeat(row["block"], len(parcels)))
+                records = np.vstack((words.shards_of(grams), np.full_like(grams[0], row["address"]), grams))
+                yield route.post(len(grams), len(records), records)
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The values of the n-grams in each question, zero if unseen. The shard's own tables arrive first."""
-    tables = {}
-    for batch in batches:
-        for length, matrix in _opened(batch.filter(batch["block"].is_null()).to_pylist()).items():
-            tables[length] = GramIndex(matrix[:length]), np.pad(matrix[length:], ((0, 0), (0, 1)))
-        questions, answers = batch.filter(batch["block"].is_valid()), []
-        for row in questions.to_pylist():
-            grams = unpack(row["parcel"])
-            index, values = tables.get(len(grams)) or (GramIndex(grams[:, :0]), np.zeros((1, 1), np.int64))
-            answers.append(pack(values[:, index.find(grams)]))
-        yield questions.set_column(2, "parcel", pa.array(answers, questions["parcel"].type))
+def _answer(batches: Iterator[pa.RecordBatch], route: Route, order: int) -> Iterator[pa.RecordBatch]:
+    """Answers: the block, the shard, and the n-gram's values, zero if unseen. The shard's own tables arrive first."""
+    tables = {length: np.empty((length + 1 + (length < order), 0), np.int64) for length in range(1, order + 1)}
+    for incoming, rows in groupby(rows_of(batches), key=lambda row: row["incoming"]):
+        if not incoming:
+            tables |= _opened(rows)
+            continue
+        indexes = {length: GramIndex(table[:length]) for length, table in tables.items()}
+        for length, _, questions in gathered(rows):
+            values = np.pad(tables[length][length:], ((0, 0), (0, 1)))[:, indexes[length].find(questions[2:])]
+            yield route.post(length, 2, np.vstack((questions[1], questions[0], values)))
 
 
 @dataclass(frozen=True)
@@ -323,15 +326,15 @@ class _Level:
     weights: np.ndarray
 
 
-def _evaluate(rows: pa.Table, layout: Broadcast, discounts: Discounts) -> pa.Table:
-    words, (own,) = Layout(**layout.value), rows.filter(pc.field("codes").is_valid()).to_pylist()
-    answers = {(row["length"], row["shard"]): row["parcel"] for row in rows.drop_columns("doc_ids").to_pylist()}
+def _evaluate(rows: pa.Table, layout: Broadcast, route: Route, discounts: Discounts) -> pa.Table:
+    words, (own,) = Layout(**layout.value), rows.filter(rows["codes"].is_valid()).to_pylist()
+    answers = _opened(rows.filter(rows["parcel"].is_valid()).to_pylist())
     block, levels = _decode(own), []
     for grams, numbers in block.ngrams(len(discounts.losses)):
         values = np.zeros((2, grams.shape[1] + 1), np.int64)
-        for shard, positions in words.deal(grams):
-            answer = unpack(answers[len(grams), shard])
-            values[: len(answer), positions] = answer
+        if grams.size:
+            answer = answers.pop(len(grams))
+            values[: len(answer) - 1, route.order(words.shards_of(grams))] = answer[1:, route.order(answer[0])]
         weights = np.where(values[0] > 0, values[1].view(np.float64), 1.0)
         levels.append(_Level(numbers >= 0, values[0, numbers], weights[numbers]))
 

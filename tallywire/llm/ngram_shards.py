@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tallywire.llm.arrays import find_sorted, hash_columns, run_starts
+from tallywire.llm.arrays import find_sorted, hash_columns
 from tallywire.llm.text import hash_pieces, split_words
 
 # Stands in for the hash of the token that ends a text, which is also the context of the first word.
@@ -54,13 +54,10 @@ class Layout:
         ids[found >= 0] = self.sorted_ids[found[found >= 0]]
         return ids
 
-    def deal(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that gets any of the n-grams, in order, with their positions."""
+    def shards_of(self, grams: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram."""
         before = np.where(grams[-1] >= 0, grams[-2], 0) if len(grams) > 1 else np.zeros_like(grams[-1])
-        shards = (hash_columns([before, grams[-1]]) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        firsts = np.flatnonzero(run_starts(shards[order]))
-        return zip(shards[order[firsts]].tolist(), np.split(order, firsts[1:]))
+        return (hash_columns([before, grams[-1]]) % np.uint64(self.shards)).view(np.int64)
 
 
 @dataclass(frozen=True)

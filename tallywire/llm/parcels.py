@@ -1,26 +1,122 @@
-"""Whole arrays as single compressed values, for shuffles in which a row per number would cost several times more."""
+"""Whole arrays as single compressed values, for shuffles in which a row per number would cost several times more.
+
+Records are the columns of a matrix of 64-bit integers, which has a row per field.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+
 import numpy as np
+import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+
+from tallywire.llm.arrays import run_starts
+
+PARCELS = "address long, kind long, parcel binary"
+
+# The most parcels that one batch of records is cut into.
+FANOUT = 512
+
+_BATCH_RECORDS = 1 << 20
 
 
-def pack(columns: np.ndarray) -> bytes:
-    """Compress a matrix of 64-bit integers, given column by column.
+def pack(records: np.ndarray, ordered: int = 0) -> bytes:
+    """Compress records. Bytes of equal significance are stored together, so small numbers take little room.
 
-    Bytes of equal significance are stored together, so small and sorted numbers take little room.
+    If the records are sorted by their first ``ordered`` fields, those shrink to the gaps between neighbours.
     """
-    compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [bytes([len(columns)])]
-    for column in np.ascontiguousarray(columns, "<i8"):
-        for plane in column.view(np.uint8).reshape(-1, 8).T:
+    compressor, tied = zstandard.ZstdCompressor(level=1).compressobj(), np.arange(records.shape[1]) > 0
+    widths, parts = [], []
+    for position, field in enumerate(np.ascontiguousarray(records, "<i8")):
+        if position < ordered:
+            field = np.where(tied, np.diff(field, prepend=0), field)
+            tied &= field == 0
+        widths.append(max((int(field.view("<u8").max(initial=0)).bit_length() + 7) // 8, 1))
+        for plane in field.view(np.uint8).reshape(-1, 8).T[: widths[-1]]:
             parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, compressor.flush()])
+    return b"".join([bytes([ordered, len(widths), *widths]), *parts, compressor.flush()])
 
 
 def unpack(parcel: bytes) -> np.ndarray:
-    """The matrix that ``pack`` was given."""
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(parcel[1:])
-    planes = np.frombuffer(data, np.uint8).reshape(parcel[0], 8, -1)
-    return np.stack([planes[:, byte] for byte in range(8)], axis=2).view("<i8")[:, :, 0]
+    """The records that ``pack`` was given."""
+    ordered, fields = parcel[:2]
+    widths, data = parcel[2 : 2 + fields], zstandard.ZstdDecompressor().decompressobj().decompress(parcel[2 + fields :])
+    planes = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), -1))
+    spelled = np.zeros((fields, len(data) // sum(widths), 8), np.uint8)
+    for field, width in zip(spelled, widths):
+        for byte in range(width):
+            field[:, byte] = next(planes)
+    records = spelled.view("<i8")[:, :, 0]
+    tied = np.arange(records.shape[1]) > 0
+    for field in records[:ordered]:
+        starts, running = np.flatnonzero(~tied), np.cumsum(field)
+        tied &= field == 0
+        field[:] = running - np.repeat(running[starts] - field[starts], np.diff(starts, append=len(field)))
+    return records
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of Arrow batches."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def gathered(rows: Iterable[dict]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Neighbouring parcels of one address and kind, opened and joined in bounded batches: kind, ordered, records."""
+    for (_, kind, ordered), parcels in groupby(rows, key=lambda row: (row["address"], row["kind"], row["parcel"][0])):
+        held, count = [], 0
+        for row in parcels:
+            if count >= _BATCH_RECORDS:
+                yield kind, ordered, np.hstack(held)
+                held, count = [], 0
+            held.append(unpack(row["parcel"]))
+            count += held[-1].shape[1]
+        yield kind, ordered, np.hstack(held)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records to the destination, from 0 to below ``destinations``, that their first field names.
+
+    If every sender wrote to each of very many destinations, parcels would shrink to single records.
+    So no batch is cut into more than ``fanout`` parcels, and relays sort them further, one shuffle per
+    factor of ``fanout``. Records that were posted together for one destination stay together and in order.
+    """
+
+    destinations: int
+    fanout: int = FANOUT
+
+    def post(self, kind: int, ordered: int, records: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``PARCELS`` for one or more records. Those of one ``kind`` must all have the same fields."""
+        return self._cut(kind, ordered, records, self._strides()[0])
+
+    def relayed(self, parcels: DataFrame) -> DataFrame:
+        """The posted records in parcels whose ``address`` is their destination."""
+        for stride in self._strides()[1:]:
+            met = parcels.hint("rebalance", "address").sortWithinPartitions("address", "kind")
+            parcels = met.mapInArrow(partial(self._relay, stride=stride), PARCELS)
+        return parcels
+
+    def order(self, destinations: np.ndarray) -> np.ndarray:
+        """The positions of records, stably sorted by destination."""
+        return np.argsort(destinations.astype(np.min_scalar_type(self.destinations)), kind="stable")
+
+    def _strides(self) -> list[int]:
+        strides = [1]
+        while strides[0] * self.fanout < self.destinations:
+            strides.insert(0, strides[0] * self.fanout)
+        return strides
+
+    def _relay(self, batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+        return (self._cut(*opened, stride) for opened in gathered(rows_of(batches)))
+
+    def _cut(self, kind: int, ordered: int, records: np.ndarray, stride: int) -> pa.RecordBatch:
+        order = self.order(records[0])
+        addresses = records[0, order] // stride
+        firsts = np.flatnonzero(run_starts(addresses))
+        parcels = [pack(records.take(own, axis=1), ordered) for own in np.split(order, firsts[1:])]
+        return pa.record_batch({"address": addresses[firsts], "kind": [kind] * len(firsts), "parcel": parcels})

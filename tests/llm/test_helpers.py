@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywire.llm import frames
 from tallywire.llm.components import connected_components
-from tallywire.llm.parcels import pack, unpack
+from tallywire.llm.parcels import Route, pack, unpack
 from tallywire.llm.text import chunks, split_words
 from tests.llm.corpus import frame, spaced_words
 from tests.support import assert_same_rows, tuples
@@ -33,10 +33,18 @@ def test_words_are_those_of_each_text_alone(texts):
     assert found == list(map(spaced_words, texts))
 
 
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 9))))
-def test_a_parcel_gives_back_what_was_packed(rows):
-    matrix = np.array(rows, np.int64).reshape(-1, 2).T
-    assert np.array_equal(unpack(pack(matrix)), matrix)
+@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1) | st.integers(0, 1)] * 3)), st.integers(0, 3))
+def test_a_parcel_gives_back_what_was_packed(rows, ordered):
+    for matrix in (np.array(listed, np.int64).reshape(-1, 3).T for listed in (rows, sorted(rows))):
+        assert np.array_equal(unpack(pack(matrix, ordered)), matrix)
+
+
+def test_records_reach_many_destinations_in_order_through_few_parcels(spark):
+    route, records = Route(1000, fanout=10), np.array([np.arange(5000) * 7 % 1000, np.arange(5000)])
+    posted = route.post(0, 1, records)
+    arrived = tuples(route.relayed(spark.createDataFrame(pa.Table.from_batches([posted]))))
+    assert len(posted) == 10 and len(arrived) == 1000
+    assert all(np.array_equal(unpack(parcel), records[:, records[0] == address]) for address, _, parcel in arrived)
 
 
 def test_a_look_up_scatters_its_hot_key(spark, monkeypatch, many_partitions):

@@ -69,9 +69,9 @@ def test_unusable_counts_of_counts_lower_the_cutoff_or_fall_back():
     assert good_turing_losses(np.array([0, 0, 3, 0, 0, 0, 0, 1])).tolist() == [0, *[0.5] * CUTOFF, RESERVE, RESERVE]
 
 
-@pytest.mark.parametrize(("order", "common_words"), [(1, 5), (2, 10_000), (3, 5), (4, 0)])
-def test_scores_match_the_recursion_whatever_the_shards_and_blocks(spark, order, common_words):
-    sizes = {"common_words": common_words, "shard_tokens": 400, "block_bytes": 3000}
+@pytest.mark.parametrize(("order", "common_words", "fanout"), [(1, 5, 99), (2, 10_000, 99), (3, 5, 3), (4, 0, 99)])
+def test_scores_match_the_recursion_whatever_the_shards_blocks_and_relays(spark, order, common_words, fanout):
+    sizes = {"common_words": common_words, "shard_tokens": 400, "block_bytes": 3000, "fanout": fanout}
     model = fit_katz(documents(spark, TRAINING), order=order, **sizes)
     found = model.score(documents(spark, TRAINING + UNSEEN), block_bytes=2000)
     assert_same_rows(tuples(found), _expected(TRAINING, TRAINING + UNSEEN, order), tolerance=1e-7)
