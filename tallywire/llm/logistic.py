@@ -40,7 +40,7 @@ class SparseMatrix:
 
 
 def fit_logistic(matrix: SparseMatrix, labels: np.ndarray, row_weights: np.ndarray, ridge: float) -> np.ndarray:
-    """The coefficients with the least weighted log loss plus ridge penalty, by Newton steps that are halved as needed."""
+    """The coefficients with the least weighted log loss plus ridge penalty, by damped Newton steps."""
 
     def loss(coefficients: np.ndarray) -> float:
         odds = matrix.times(coefficients)

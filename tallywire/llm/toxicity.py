@@ -46,6 +46,9 @@ _STEM_BYTES = (4, 5, 6, 7)
 # A link uses the terms whose chi-squared statistic reaches this. Few of a million do by chance.
 _MIN_EVIDENCE = 24.0
 
+# They must also multiply the odds of its label by this, which words that merely mark a language or topic do not.
+_MIN_LIFT = 4.0
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int = ROWS_PER_CLASS) -> DataFrame:
     """``text``, the columns of ``labels`` and a ``weight``, for at most ``rows_per_class`` rows of each class.
@@ -180,11 +183,16 @@ def _evidence[T: (Column, np.ndarray)](hits: T, holders: T, positives: int, tota
     return surplus * (surplus**2) ** 0.5 / (variance + 0.5)
 
 
+def _raises_odds[T: (Column, np.ndarray)](hits: T, holders: T, positives: int, total: int) -> T:
+    return hits * (total - positives) >= _MIN_LIFT * (holders - hits) * positives
+
+
 def _candidate_terms(rows: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
     targets = [F.col("targets")[i] for i in range(n_categories)]
     tallies = [F.struct(F.count_if(t == 1).alias("hits"), F.count_if(t >= 0).alias("holders")) for t in targets]
     sizes = rows.select(F.array(*tallies)).first()[0]
-    evidence = F.array_max(F.array(*(_evidence(t.hits, t.holders, *size) for t, size in zip(tallies, sizes))))
+    tables = [(tally.hits, tally.holders, *size) for tally, size in zip(tallies, sizes)]
+    evidence = F.array_max(F.array(*(F.when(_raises_odds(*table), _evidence(*table)) for table in tables)))
     held = rows.select("targets", over_texts(_distinct_terms, "array<long>", max_bytes=1 << 20).alias("terms"))
     terms = held.select("targets", F.explode("terms").alias("term")).groupBy("term").agg(evidence.alias("evidence"))
     best = terms.where(F.col("evidence") >= _MIN_EVIDENCE / 2).orderBy(F.desc("evidence"), "term").limit(max_terms)
@@ -194,6 +202,7 @@ def _candidate_terms(rows: DataFrame, n_categories: int, max_terms: int) -> np.n
 def _fit_link(matrix: SparseMatrix, n_terms: int, labels: np.ndarray, weights: np.ndarray, ridge: float) -> np.ndarray:
     used, positive = weights > 0, (weights > 0) & (labels == 1)
     hits, holders = (np.bincount(matrix.columns, rows[matrix.rows], matrix.shape[1]) for rows in (positive, used))
-    chosen = _evidence(hits, holders, positive.sum(), used.sum()) >= _MIN_EVIDENCE
+    table = hits, holders, positive.sum(), used.sum()
+    chosen = _raises_odds(*table) & (_evidence(*table) >= _MIN_EVIDENCE)
     chosen[n_terms:] = True
     return fit_logistic(matrix.only_columns(chosen), positive, weights, ridge)
