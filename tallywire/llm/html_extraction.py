@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     keyed = pages.select("page_id", "url", "html", F.xxhash64(host_or_own_key).alias("host_hash"))
     rows = look_up(keyed, winners, ["host_hash"], weight="votes", spread=F.struct("page_id", "url"))
     schema = pages.select("page_id", "url", F.col("html").alias("text")).schema
-    return rows.select("page_id", "url", "html", "paths").mapInArrow(_extract, schema)
+    return rows.select("page_id", "url", F.make_valid_utf8("html").alias("html"), "paths").mapInArrow(_extract, schema)
 
 
 def _host() -> Column:

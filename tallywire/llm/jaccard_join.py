@@ -61,9 +61,9 @@ class JaccardJoin:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be at least 1 and threshold above 0 and at most 1")
         self._docs = docs
-        self._texts = docs.select(F.col("doc_id").cast("long"), "text")
+        self._texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         self._capacity = block_sets * _SET_TOKENS
-        self._matcher = _Matcher(ShingleOrder.of(docs, width), Fraction(threshold).limit_denominator(10**6))
+        self._matcher = _Matcher(ShingleOrder.of(self._texts, width), Fraction(threshold).limit_denominator(10**6))
         signature = over_texts(self._matcher.sign, _SIGNATURE).alias("signature")
         self._signed = materialize(self._texts.select("doc_id", signature).select("doc_id", "signature.*"))
 

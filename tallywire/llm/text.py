@@ -48,7 +48,10 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
 def over_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text", max_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """The column that ``function`` computes from chunks of a text column. Other columns stay in the JVM."""
+    """The column that ``function`` computes from chunks of a text column. Other columns stay in the JVM.
+
+    Bytes that are no UTF-8 arrive as the replacement character.
+    """
 
     def apply(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in chunks((pa.record_batch({"text": array}) for array in texts), max_bytes):
@@ -56,7 +59,7 @@ def over_texts(
 
     apply.__name__ = getattr(function, "func", function).__name__
     # Declared nondeterministic only so that a filter on the result does not evaluate it a second time.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(column)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(column))
 
 
 def join_texts(texts: pa.Array) -> tuple[bytes, np.ndarray]:

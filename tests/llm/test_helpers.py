@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallywire.llm import frames
 from tallywire.llm.components import connected_components
 from tallywire.llm.parcels import Route, pack, unpack
-from tallywire.llm.text import chunks, split_words
+from tallywire.llm.text import chunks, over_texts, split_words
 from tests.llm.corpus import frame, spaced_words
 from tests.support import assert_same_rows, tuples
 
@@ -39,6 +39,12 @@ def test_a_parcel_gives_back_what_was_packed(rows, ordered):
         assert np.array_equal(unpack(pack(matrix, ordered)), matrix)
 
 
+def test_broken_utf8_reaches_tasks_as_valid_text(spark):
+    # A made-up text that ends in the middle of a character.
+    broken = spark.sql("SELECT CAST(X'61C3' AS STRING) AS text")
+    assert tuples(broken.select(over_texts(lambda texts: pa.array(texts.to_pylist()), "string"))) == [("a\ufffd",)]
+
+
 def test_records_reach_many_destinations_in_order_through_few_parcels(spark):
     route, records = Route(1000, fanout=10), np.array([np.arange(5000) * 7 % 1000, np.arange(5000)])
     posted = route.post(0, 1, records)
