@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywire.llm.arrays import bounds_of, lists
-from tallywire.llm.frames import scratch_folder
+from tallywire.llm.frames import releasing_shuffles, scratch_folder
 from tallywire.llm.ngram_shards import GramIndex, Layout, TokenBlock, add_up, hashed_tokens
 from tallywire.llm.parcels import FANOUT, PARCELS, Route, gathered, pack, rows_of, unpack
 from tallywire.llm.text import chunks
@@ -37,7 +37,7 @@ from tallywire.session import materialize
 
 COMMON_WORDS = 1 << 20
 SHARD_TOKENS = 2_000_000
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 # Counts up to here are discounted by Good-Turing.
 CUTOFF = 5
@@ -110,20 +110,25 @@ def fit_katz(
         raise ValueError("order must be at least 1 and fanout at least 2")
     spark, texts = docs.sparkSession, docs.select("text")
     folder = folder or scratch_folder(spark, "katz")
+    with releasing_shuffles(spark):
+        tokens = _store_common_words(texts, f"{folder}/common_words", common_words, block_bytes)
+        shards = max(tokens // shard_tokens + 1, spark.sparkContext.defaultParallelism)
+        settings = F.lit(order).alias("order"), F.lit(shards).alias("shards"), F.lit(tokens).alias("tokens")
+        spark.range(1, numPartitions=1).select(*settings).write.parquet(f"{folder}/settings")
+        model = KatzModel(spark, folder, fanout)
+        model._store_counts(texts, block_bytes)
+        model._store_contexts()
+    return model
+
 
+def _store_common_words(texts: DataFrame, path: str, limit: int, block_bytes: int) -> int:
+    """Store the most frequent words with their counts, and return the number of all tokens."""
     words = texts.mapInArrow(partial(_count_words, block_bytes=block_bytes), "hash long, count long")
     words = materialize(words.groupBy("hash").agg(F.sum("count").alias("count")))
     tokens = words.select(F.sum("count")).first()[0] or 0
-    common = words.where(F.col("count") > tokens // (100 * common_words + 1)).orderBy(F.desc("count"), "hash")
-    common.limit(common_words).write.parquet(f"{folder}/common_words")
-    shards = max(tokens // shard_tokens + 1, spark.sparkContext.defaultParallelism)
-    settings = F.lit(order).alias("order"), F.lit(shards).alias("shards"), F.lit(tokens).alias("tokens")
-    spark.range(1, numPartitions=1).select(*settings).write.parquet(f"{folder}/settings")
-
-    model = KatzModel(spark, folder, fanout)
-    model._store_counts(texts, block_bytes)
-    model._store_contexts()
-    return model
+    contenders = words.where(F.col("count") > tokens // (100 * limit + 1))
+    contenders.orderBy(F.desc("count"), "hash").limit(limit).write.parquet(path)
+    return tokens
 
 
 class KatzModel:
