@@ -27,7 +27,7 @@ from tallywire.llm.text import NOT_ALPHANUMERIC, Words, over_texts, split_words
 from tallywire.session import materialize
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
 _SPANS = "array<struct<start: long, stop: long, first_word: long, stop_word: long>>"

@@ -26,7 +26,6 @@ UNDETERMINED = "und"
 SAMPLE_BYTES = 16 << 20
 MAX_LANGUAGES = 1_000
 
-_CHUNK_BYTES = 2 << 20
 _CALIBRATE_EVERY = 5
 _MIN_CALIBRATION_TEXTS = 20
 
@@ -64,7 +63,7 @@ class LanguageIdentifier:
 
     def _verdict(self) -> Column:
         result_type = "lang_pred string, score double, bits_per_char double, rejected boolean"
-        return over_texts(self._judge, result_type, max_bytes=_CHUNK_BYTES)
+        return over_texts(self._judge, result_type)
 
     def _cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character, with a row per text and a column per language, and each text's length."""
@@ -132,7 +131,7 @@ def _sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, _CHUNK_BYTES):
+    for chunk in chunks(batches):
         for language in chunk["lang"].unique():
             grams = CharacterGrams.of(chunk["text"].filter(pc.equal(chunk["lang"], language)), order)
             counts, distinct = np.bincount(grams.codes), matrix_rows(grams.distinct.T.astype(np.int32))
@@ -140,7 +139,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 
 def _calibrate(identifier: LanguageIdentifier, held_out: DataFrame, false_rejections: float) -> LanguageIdentifier:
-    measured = over_texts(identifier._measure, "bits array<double>, length long", max_bytes=_CHUNK_BYTES)
+    measured = over_texts(identifier._measure, "bits array<double>, length long")
     table = held_out.select("lang", measured.alias("measured")).select("lang", "measured.*").toArrow()
     known = pa.array(identifier.languages, table["lang"].type)
     table = table.filter(pc.field("lang").isin(known) & (pc.field("length") > 0))

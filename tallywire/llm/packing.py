@@ -22,7 +22,7 @@ MAX_LENGTH = 2048
 BUCKETS = 16
 BATCH_TOKENS = 65_536
 
-_COUNT_BYTES = 12 << 20
+_COUNT_BYTES = 2 << 20
 _LANE_SEQUENCES = 256
 _MAX_LANES = 100_000
 

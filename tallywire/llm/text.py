@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 from tallywire.llm.arrays import bounds_of, owners_of
 
 # Task memory is a small multiple of this, or of the longest text if that is longer.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
@@ -43,6 +43,8 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
                 held, room = [], max_bytes
     if held:
         yield pa.concat_batches(held)
+    # Workers outlive their task, and an idle one should not sit on freed memory.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(

@@ -193,7 +193,7 @@ def _candidate_terms(rows: DataFrame, n_categories: int, max_terms: int) -> np.n
     sizes = rows.select(F.array(*tallies)).first()[0]
     tables = [(tally.hits, tally.holders, *size) for tally, size in zip(tallies, sizes)]
     evidence = F.array_max(F.array(*(F.when(_raises_odds(*table), _evidence(*table)) for table in tables)))
-    held = rows.select("targets", over_texts(_distinct_terms, "array<long>", max_bytes=1 << 20).alias("terms"))
+    held = rows.select("targets", over_texts(_distinct_terms, "array<long>").alias("terms"))
     terms = held.select("targets", F.explode("terms").alias("term")).groupBy("term").agg(evidence.alias("evidence"))
     best = terms.where(F.col("evidence") >= _MIN_EVIDENCE / 2).orderBy(F.desc("evidence"), "term").limit(max_terms)
     return np.sort(best.toArrow()["term"].to_numpy())
