@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -15,24 +16,26 @@ from tallywire.llm.text import encode_pieces
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-# The split pattern that the byte-level rank files were made for.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern that the byte-level rank files were made for, without its rule that the last of
+# several white space characters stands apart. As a look-ahead, that rule overflows on a very long run.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
-# Merging takes the square of a word's length, so a longer run without spaces is encoded in parts.
-_RUN_CHARS = 20_000
+# Unicode's white space characters, and the places where that rule splits.
+_SPACES = r"\t-\r \x85\xa0  -     　"
+_BEFORE_LAST_SPACE = re.compile(f"(?<=[{_SPACES}])(?=[{_SPACES}][^{_SPACES}])")
 
 
 class Tokenizer:
     """A vocabulary from a rank file, by default the one in the folder that ``TOKENIZER_DIR`` names.
 
     The file is read where the job is submitted and travels with the tasks. Every text, null as an
-    empty one, gets one ``end`` token after its own.
+    empty one, gets one ``end`` token after its own. Texts and words of any length are encoded exactly.
     """
 
     def __init__(self, path: str | Path | None = None) -> None:
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes().splitlines()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = max(ranks.values()) + 1
 
     def count(self, texts: pa.Array) -> pa.Array:
@@ -49,10 +52,7 @@ class Tokenizer:
         return lists(bounds + np.arange(len(bounds)), np.insert(tokens.flatten().to_numpy(), bounds[1:], self.end))
 
     def _encode_piece(self, piece: str) -> list[int]:
-        if len(piece) <= _RUN_CHARS:
-            return self.encoding.encode_ordinary(piece)
-        parts = (piece[start : start + _RUN_CHARS] for start in range(0, len(piece), _RUN_CHARS))
-        return [token for part in parts for token in self.encoding.encode_ordinary(part)]
+        return [token for part in _BEFORE_LAST_SPACE.split(piece) for token in self.encoding.encode_ordinary(part)]
 
 
 def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,7 +5,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+import tiktoken
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallywire.llm.packing import optimal_boundaries, plan_batches, token_batches
@@ -23,6 +24,14 @@ def tokenizer():
     return Tokenizer()
 
 
+@pytest.fixture(scope="module")
+def whole_text_encoding(tokenizer):
+    """The same vocabulary with the complete split pattern."""
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    ranks = {tokenizer.encoding.decode_single_token_bytes(rank): rank for rank in range(tokenizer.end)}
+    return tiktoken.Encoding("whole", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def _padded_size(histogram, boundaries):
     return sum(count * min(edge for edge in boundaries if edge >= length) for length, count in histogram.items())
 
@@ -36,13 +45,26 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
     assert _padded_size(histogram, found) == min(_padded_size(histogram, other) for other in others)
 
 
-@given(st.lists(st.none() | st.text("as'1 é 　\n\t.😀"), min_size=1))
-def test_encoding_by_pieces_gives_the_tokens_of_whole_texts(tokenizer, texts):
-    expected = [[*tokenizer.encoding.encode_ordinary(text or ""), tokenizer.end] for text in texts]
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("as'1 é 　\n\t\x1c\x85 .😀"), min_size=1))
+def test_encoding_by_pieces_gives_the_tokens_of_whole_texts(tokenizer, whole_text_encoding, texts):
+    expected = [[*whole_text_encoding.encode_ordinary(text or ""), tokenizer.end] for text in texts]
     assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == expected
     assert tokenizer.count(pa.array(texts, pa.string())).to_pylist() == list(map(len, expected))
 
 
+def test_long_texts_without_ascii_words_or_without_spaces_are_encoded_exactly(tokenizer, whole_text_encoding):
+    texts = [prose(1, 30_000, "east"), prose(1, 30_000).replace(" ", ","), prose(1, 30_000).replace(" ", "")]
+    expected = [[*whole_text_encoding.encode_ordinary(text), tokenizer.end] for text in texts]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("character", "x\n")
+def test_a_run_of_over_a_million_characters_makes_the_round_trip(tokenizer, character):
+    text = character * 1_200_000 + "é"
+    assert tokenizer.encoding.decode(tokenizer.encode(pa.array([text]))[0].as_py()[:-1]) == text
+
+
 def test_a_very_long_word_survives_encoding(tokenizer):
     (tokens,) = tokenizer.encode(pa.array(["aé" * 100_000])).to_pylist()
     assert tokenizer.encoding.decode(tokens[:-1]) == "aé" * 100_000
