@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,7 @@ def find_contamination(
     rows without an id are answered like any other, and other columns are ignored. Items that share
     an id count as one; an item without an id hits words but is not listed. An empty benchmark hits nothing.
     """
-    rows = _with_hits(docs.select("doc_id", "text"), "hits", benchmark, window, shard_bytes, block_bytes)
+    rows = _with_hits(docs.select("doc_id", "text"), "hits", _Blocks(benchmark, window, block_bytes), shard_bytes)
     n_hit = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda n, span: n + span.stop_word - span.first_word)
     item_ids = F.sort_array("hits.item_ids")
     return rows.select("doc_id", "hits.n_words", n_hit.alias("n_hit"), item_ids.alias("item_ids"), "hits.spans")
@@ -69,7 +69,10 @@ def remove_contamination(
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """``docs`` with the spans of ``find_contamination`` cut out of ``text``.
+    """``docs`` with the spans of ``find_contamination`` cut out of ``text``, so that no window is left in it.
+
+    The words that meet at a cut can form a window of their own, as when one passage was pasted into
+    another. That is cut too, and so on.
 
     All rows and all other columns stay, whatever their names. A text without a span, null too, is unchanged.
     """
@@ -77,16 +80,24 @@ def remove_contamination(
     text, spans = F.col("text"), F.col(name).spans
     starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.length(text))
     remainder = F.array_join(F.zip_with(starts, stops, lambda start, stop: text.substr(start + 1, stop - start)), "")
-    rows = _with_hits(docs, name, benchmark, window, shard_bytes, block_bytes)
-    return rows.withColumn("text", F.when(F.size(spans) > 0, remainder).otherwise(text)).drop(name)
+    blocks, is_hit = _Blocks(benchmark, window, block_bytes), F.size(spans) > 0
+    if len(blocks) == 1:
+        rows = _with_hits(docs, name, blocks, shard_bytes, across_cuts=True)
+        return rows.withColumn("text", F.when(is_hit, remainder).otherwise(text)).drop(name)
 
+    # A task knows the cuts of one block only, so the texts that were cut go through all blocks again.
+    clean = []
+    while not (clean and docs.isEmpty()):
+        rows = _with_hits(docs, name, blocks, shard_bytes)
+        clean.append(rows.where(~is_hit).drop(name))
+        docs = rows.where(is_hit).withColumn("text", remainder).drop(name)
+    return reduce(DataFrame.union, clean)
 
-def _with_hits(
-    docs: DataFrame, name: str, benchmark: DataFrame, window: int, shard_bytes: int, block_bytes: int
-) -> DataFrame:
+
+def _with_hits(docs: DataFrame, name: str, blocks: _Blocks, shard_bytes: int, across_cuts: bool = False) -> DataFrame:
     rows = None
-    for items in _blocks(benchmark, block_bytes):
-        hits = over_texts(partial(_search_shard, _Windows.of(items, window)), _HITS, max_bytes=shard_bytes)
+    for windows in blocks:
+        hits = over_texts(partial(_search_shard, windows, across_cuts), _HITS, max_bytes=shard_bytes)
         if rows is None:
             rows = docs.withColumn(name, hits)
         else:
@@ -95,12 +106,21 @@ def _with_hits(
     return rows
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
-    total = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    blocks = total // block_bytes + 1
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
+class _Blocks:
+    """The windows of a benchmark in blocks of about ``block_bytes``, which are fetched one at a time."""
+
+    def __init__(self, benchmark: DataFrame, window: int, block_bytes: int) -> None:
+        items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
+        total = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+        self._items, self._window, self._count = items, window, total // block_bytes + 1
+
+    def __len__(self) -> int:
+        return self._count
+
+    def __iter__(self) -> Iterator[_Windows]:
+        for block in range(self._count):
+            items = self._items.where(F.pmod(F.xxhash64("item_id", "text"), self._count) == block)
+            yield _Windows.of(items.toArrow(), self._window)
 
 
 def _merge_hits(passes: Column) -> Column:
@@ -147,19 +167,18 @@ class _Windows:
         return cls(words.vocabulary, distinct, item_bounds, owners, ids.dictionary)
 
 
-def _search_shard(windows: _Windows, texts: pa.Array) -> pa.Array:
+def _search_shard(windows: _Windows, across_cuts: bool, texts: pa.Array) -> pa.Array:
     words = split_words(texts, NOT_ALPHANUMERIC)
-    index = FMIndex(np.insert(words.codes + 1, words.bounds[1:], END))
-
+    symbols = np.insert(words.codes + 1, words.bounds[1:], END)
     in_shard = pc.index_in(windows.vocabulary, words.vocabulary).fill_null(-2).to_numpy() + 1
     phrases = np.insert(in_shard, 0, END)[windows.words]
-    possible = np.flatnonzero((phrases >= 0).all(axis=1))
-    suffixes, matched = spell_out(*index.search(phrases[possible]))
-    positions, found = index.locate(suffixes), possible[matched]
+    starts, stops, found = _occurrences(symbols, phrases)
 
     every_text = np.arange(len(texts) + 1)
-    owners = np.searchsorted(words.bounds + every_text, positions, side="right") - 1
-    spans = _merged_spans(words, positions, (phrases != END).sum(axis=1)[found])
+    owners = np.searchsorted(words.bounds + every_text, starts, side="right") - 1
+    if across_cuts:
+        starts, stops = _across_cuts(symbols, phrases, starts, stops)
+    spans = _merged_spans(words, starts, stops)
 
     owners, found, _ = count_pairs(owners, found)
     entries, pairs = spell_out(windows.item_bounds[found], windows.item_bounds[found + 1])
@@ -168,10 +187,35 @@ def _search_shard(windows: _Windows, texts: pa.Array) -> pa.Array:
     return structs(n_words=words.counts, item_ids=item_ids, spans=spans)
 
 
-def _merged_spans(words: Words, positions: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def _occurrences(symbols: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each occurrence of a phrase starts and stops, and which phrase it is."""
+    index, possible = FMIndex(symbols), np.flatnonzero(np.isin(phrases, symbols, kind="table").all(axis=1))
+    suffixes, matched = spell_out(*index.search(phrases[possible]))
+    starts, found = index.locate(suffixes), possible[matched]
+    return starts, starts + (phrases != END).sum(axis=1)[found], found
+
+
+def _across_cuts(
+    symbols: np.ndarray, phrases: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences, and those that arise as they are cut out. Only the words around the cuts are indexed again."""
+    reach, firsts = phrases.shape[1] - 1, starts
+    while len(firsts):
+        steps = np.bincount(starts, minlength=len(symbols)) - np.bincount(stops, minlength=len(symbols))
+        kept = np.flatnonzero(steps.cumsum() == 0)
+        cuts = np.flatnonzero(np.diff(kept, prepend=-1) > 1)
+        lows, highs = np.maximum(cuts - reach, 0), np.minimum(cuts + reach, len(kept))
+        # The shard's last symbol is an END, which here closes the words around each cut.
+        around = np.insert(kept[spell_out(lows, highs)[0]], np.cumsum(highs - lows), len(symbols) - 1)
+        firsts, ends, _ = _occurrences(symbols[around], phrases)
+        starts, stops = np.append(starts, around[firsts]), np.append(stops, around[ends - 1] + 1)
+    return starts, stops
+
+
+def _merged_spans(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """Per text, the unions of occurrences that overlap or touch. Positions count each text's ``END`` too."""
-    order = np.argsort(positions)
-    starts, reach = positions[order], np.maximum.accumulate((positions + lengths)[order])
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(stops[order])
     opens = starts > np.append(-1, reach)[:-1]
     starts, stops = starts[opens], reach[np.roll(opens, -1)]
 

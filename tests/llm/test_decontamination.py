@@ -90,6 +90,22 @@ def test_removal_cuts_exactly_the_spans_and_keeps_other_columns(spark):
     assert_same_rows(tuples(cleaned.select("doc_id", "text", "hits")), [remainder(*row) for row in ROWS])
 
 
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 250}])
+def test_a_passage_that_closes_up_around_a_cut_is_cut_too(spark, sizes):
+    words = prose("long", 10).split()
+    rows = [
+        (1, f"start ({words[0]} Ölfarbe nameless byte item süß {' '.join(words[1:])}) end"),
+        (2, f"({' '.join(words[:9])} byte {words[9]})"),
+        (3, f"({' byte '.join(words)})"),
+        (4, "byte, a nameless byte"),
+        (5, "byte item"),
+        (6, None),
+    ]
+    cleaned = remove_contamination(documents(spark, rows).coalesce(1), _benchmark(spark), **sizes)
+    expected = [(1, "start () end"), (2, "()"), (3, "()"), (4, ", a nameless "), (5, " item"), (6, None)]
+    assert_same_rows(tuples(cleaned.select("doc_id", "text")), expected)
+
+
 def test_empty_tables(spark):
     assert tuples(find_contamination(documents(spark, []), _benchmark(spark))) == []
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), _benchmark(spark, []))) == [(1, 2, 0, [], [])]
