@@ -32,8 +32,10 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(_HEADINGS, {"p", *_HEADINGS}),
 }
 
-# Elements, and words in class, id and role attributes, that mark page furniture or the article.
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
+# Elements, and words in class, id, role and itemprop attributes, that mark page furniture or the article.
+_FURNITURE_TAGS = set(
+    "aside audio button canvas datalist dialog footer form header menu nav object select svg template video".split()
+)
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog discussion foot footer gdpr header masthead menu modal "
@@ -43,7 +45,10 @@ _FURNITURE_WORDS = set(
 _CONTENT_WORDS = set("article content entry main post story".split())
 
 # Class names with one of these words tell the state or topic of an element, as "has-sidebar" does.
-_QUALIFIERS = set("category has is no tag with without".split())
+_QUALIFIERS = set("category closed disabled enabled has is no open tag with without".split())
+
+# The signs of furniture that are also found on the frame around a whole page, as in "sidebar-left".
+_FRAME_SIGNS = set("form menu nav sidebar".split())
 
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -54,7 +59,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING_ATTRIBUTE = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile(r"class|id|role|itemprop|hidden|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?<![A-Za-z0-9])\d+|\d{3,}")
@@ -79,9 +84,13 @@ class Element:
     furniture: bool = False
     marked: bool = False  # its tag or names say that it holds the article
     header: bool = False
+    framed: bool = False  # it or an element around it has signs of furniture
+    excluded: bool = False  # and those rule out that it is the page's frame
     path_hash: int = 0
     chars: int = 0  # outside links and furniture
+    heading_chars: int = 0
     links: int = 0
+    listed_links: int = 0  # in those of its children that are lists of links alone
     titled: bool = False
     leads: bool = False  # it holds the first paragraph after a title
     has_blocks: bool = False
@@ -124,6 +133,7 @@ class Page:
         self._open_blocks = [self._open]
         self._open_tags: Counter[str] = Counter()
         self._read(html)
+        self._open_frame()
         self._add_up()
 
     def best_container(self, path_hashes: list[int] | None = None) -> Element:
@@ -211,15 +221,42 @@ class Page:
             if closed.tag == tag:
                 return
 
+    def _open_frame(self) -> None:
+        """Stop taking the wrappers of the article for furniture.
+
+        A marked element within a possible frame is the article if it has a heading and more text than
+        the page outside all furniture, and that has no title with a paragraph of its own.
+        """
+        homes: dict[Element, Element] = {}
+        chars, headed, outside = Counter(), set(), 0
+        for element in (element for element in self._elements if not element.excluded):
+            if not element.framed:
+                if element.leads:
+                    return
+                outside += element.chars
+            elif not element.furniture and (element.marked or element.parent in homes):
+                home = homes[element] = homes.get(element.parent, element)
+                chars[home] += element.chars
+                if element.tag in _HEADINGS:
+                    headed.add(home)
+        around = next((home for home, size in chars.most_common() if home in headed and size > outside), None)
+        while around:
+            around.furniture, around = False, around.parent
+
     def _add_up(self) -> None:
         page_chars = sum(element.chars for element in self._elements)
         for element in self._elements:
             element.weight = element.chars
         for element in reversed(self._elements[1:]):
             parent = element.parent
+            if element.tag in _HEADINGS:
+                element.heading_chars = element.chars
+            if element.tag in _LISTS and not element.furniture and not element.chars:
+                parent.listed_links += element.links
             element.furniture = _is_furniture(element, page_chars)
             if not element.furniture:
                 parent.chars += element.chars
+                parent.heading_chars += element.heading_chars
                 parent.links += element.links
                 parent.titled |= element.titled
                 parent.leads |= element.leads
@@ -231,21 +268,24 @@ class Page:
 def _describe(tag: str, attributes: str, parent: Element, in_code: bool) -> Element:
     element = Element(tag, parent, furniture=tag in _FURNITURE_TAGS, marked=tag in ("article", "main"))
     element.header, element.titled, element.holds_main = tag == "header", tag == "h1", tag == "main"
-    element.links = int(tag == "a")
+    element.links, signs = int(tag == "a"), _FURNITURE_TAGS & {tag}
     if tag not in ("html", "body") and not in_code and _TELLING_ATTRIBUTE.search(attributes):
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = [f".{name}" for name in sorted(given.get("class", "").split())]
-        words = {given.get("role")}
+        words = {given.get("role"), *map(str.lower, _NAME_WORD.findall(given.get("itemprop", "")))}
         for name in [*names, *(f"#{name}" for name in given.get("id", "").split())]:
             if _QUALIFIERS.isdisjoint(parts := [part.lower() for part in _NAME_WORD.findall(name)]):
                 element.names += name
                 words.update(parts)
         if tag not in _HEADINGS:
-            element.furniture |= not _FURNITURE_WORDS.isdisjoint(words)
+            signs |= _FURNITURE_WORDS & words
             element.marked |= not _CONTENT_WORDS.isdisjoint(words)
             element.header |= _FURNITURE_WORDS & words == {"header"}
         if "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", "")):
-            element.furniture = True
+            signs.add("hidden")
+    element.furniture = bool(signs)
+    element.framed = parent.framed or element.furniture
+    element.excluded = parent.excluded or (element.furniture and not (tag in _WRAPPERS and signs <= _FRAME_SIGNS))
     element.path_hash = parent.path_hash
     if tag in _WRAPPERS:
         element.path_hash = xxh3_64_intdigest(element.step.encode(), parent.path_hash) >> 1
@@ -254,11 +294,13 @@ def _describe(tag: str, attributes: str, parent: Element, in_code: bool) -> Elem
 
 def _is_furniture(element: Element, page_chars: int) -> bool:
     """The verdict on an element whose content is known, which can overrule its tag and names."""
-    if element.holds_main:
+    if element.holds_main or (element.header and element.heading_chars and element.parent.tag == "article"):
         return False
     if element.furniture:
         heads_article = element.header and element.parent.marked
         wraps_page = not element.header and 2 * element.chars > page_chars
         return not (element.titled and (heads_article or wraps_page))
     only_links = element.links > 1 and not element.chars
-    return only_links and (element.tag in _LISTS or element.tag in ("div", "section"))
+    only_headings = element.chars == element.heading_chars and not (element.titled or element.marked)
+    captioned_links = element.listed_links > 1 and only_headings
+    return (only_links or captioned_links) and (element.tag in _LISTS or element.tag in ("div", "section"))

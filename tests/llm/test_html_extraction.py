@@ -68,6 +68,26 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert _own_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='layout sidebar-left'><div class=sidebar>{noise}</div><article><h2>T</h2>{body}</article></div>",
+        "<form id=page><div class=content><h2>T</h2>{body}</div></form><div>Imprint</div>",
+        "<div class=sidebar-right><article><h1>T</h1>{body}</article><div class=comments>{noise}</div></div>",
+        "<div class=a><h1>T</h1>{body}</div><div class=sidebar><div class=content><h3>Teaser</h3>{noise}</div></div>",
+        "<div class=a><h2>T</h2>{body}</div><div class=comments><article><h3>Reader</h3>{noise}</article></div>",
+        "<article class='post comments-open'><h2>T</h2>{body}</article><div class=x>Imprint</div>",
+        "<article><header><h2>T</h2></header>{body}</article>",
+        "<article><h1>T</h1>{body}<div class=z><h3>Read more</h3>{links}</div></article>",
+        "<article><h1>T</h1>{body}<video><p>No player</video><object>No plug-in</object></article>",
+        "<div class=a><h1>T</h1>{body}</div><div itemprop=comment>{noise}</div>",
+    ],
+)
+def test_one_page_alone_tells_its_frame_from_its_furniture(layout):
+    body, noise = f"<p>{prose(1, 12)}</p><p>{prose(2, 12)}</p>", f"<p>{prose(3, 300)}</p>"
+    assert _own_text(layout.format(body=body, noise=noise, links=LINKS)) == f"T\n{prose(1, 12)}\n{prose(2, 12)}"
+
+
 @given(st.lists(st.sampled_from("< > / p div a li td script <p> </p> <div> </div> <a> </a> <td> = ' & <!-- x".split())))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     assert all(line and line == line.strip() for line in _own_text("".join(pieces)).splitlines())
