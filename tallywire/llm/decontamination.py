@@ -75,29 +75,39 @@ def remove_contamination(
     another. That is cut too, and so on.
 
     All rows and all other columns stay, whatever their names. A text without a span, null too, is unchanged.
+    In one that is cut, bytes that are no UTF-8 become the replacement character.
     """
     name = unused_name(docs, "hits")
     text, spans = F.col("text"), F.col(name).spans
-    starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.length(text))
-    remainder = F.array_join(F.zip_with(starts, stops, lambda start, stop: text.substr(start + 1, stop - start)), "")
-    blocks, is_hit = _Blocks(benchmark, window, block_bytes), F.size(spans) > 0
+    blocks, is_hit, remainder = _Blocks(benchmark, window, block_bytes), F.size(spans) > 0, _outside(text, spans)
     if len(blocks) == 1:
-        rows = _with_hits(docs, name, blocks, shard_bytes, across_cuts=True)
+        rows = _with_hits(docs, name, blocks, shard_bytes, in_bytes=True, across_cuts=True)
         return rows.withColumn("text", F.when(is_hit, remainder).otherwise(text)).drop(name)
 
     # A task knows the cuts of one block only, so the texts that were cut go through all blocks again.
     clean = []
     while not (clean and docs.isEmpty()):
-        rows = _with_hits(docs, name, blocks, shard_bytes)
+        rows = _with_hits(docs, name, blocks, shard_bytes, in_bytes=True)
         clean.append(rows.where(~is_hit).drop(name))
         docs = rows.where(is_hit).withColumn("text", remainder).drop(name)
     return reduce(DataFrame.union, clean)
 
 
-def _with_hits(docs: DataFrame, name: str, blocks: _Blocks, shard_bytes: int, across_cuts: bool = False) -> DataFrame:
+def _outside(text: Column, spans: Column) -> Column:
+    """The text around spans of bytes. Spans of code points would each have to be counted off from its start."""
+
+    def stretches(data: Column) -> Column:
+        starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.length(data))
+        return F.zip_with(starts, stops, lambda start, stop: data.substr(start + 1, stop - start).cast("string"))
+
+    # Passing the bytes as the only element of an array converts the text once, not once per stretch.
+    return F.array_join(F.transform(F.array(F.make_valid_utf8(text).cast("binary")), stretches)[0], "")
+
+
+def _with_hits(docs: DataFrame, name: str, blocks: _Blocks, shard_bytes: int, **options: bool) -> DataFrame:
     rows = None
     for windows in blocks:
-        hits = over_texts(partial(_search_shard, windows, across_cuts), _HITS, max_bytes=shard_bytes)
+        hits = over_texts(partial(_search_shard, windows, **options), _HITS, max_bytes=shard_bytes)
         if rows is None:
             rows = docs.withColumn(name, hits)
         else:
@@ -167,7 +177,7 @@ class _Windows:
         return cls(words.vocabulary, distinct, item_bounds, owners, ids.dictionary)
 
 
-def _search_shard(windows: _Windows, across_cuts: bool, texts: pa.Array) -> pa.Array:
+def _search_shard(windows: _Windows, texts: pa.Array, in_bytes: bool = False, across_cuts: bool = False) -> pa.Array:
     words = split_words(texts, NOT_ALPHANUMERIC)
     symbols = np.insert(words.codes + 1, words.bounds[1:], END)
     in_shard = pc.index_in(windows.vocabulary, words.vocabulary).fill_null(-2).to_numpy() + 1
@@ -178,7 +188,7 @@ def _search_shard(windows: _Windows, across_cuts: bool, texts: pa.Array) -> pa.A
     owners = np.searchsorted(words.bounds + every_text, starts, side="right") - 1
     if across_cuts:
         starts, stops = _across_cuts(symbols, phrases, starts, stops)
-    spans = _merged_spans(words, starts, stops)
+    spans = _merged_spans(words, starts, stops, in_bytes)
 
     owners, found, _ = count_pairs(owners, found)
     entries, pairs = spell_out(windows.item_bounds[found], windows.item_bounds[found + 1])
@@ -212,7 +222,7 @@ def _across_cuts(
     return starts, stops
 
 
-def _merged_spans(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+def _merged_spans(words: Words, starts: np.ndarray, stops: np.ndarray, in_bytes: bool) -> pa.Array:
     """Per text, the unions of occurrences that overlap or touch. Positions count each text's ``END`` too."""
     order = np.argsort(starts)
     starts, reach = starts[order], np.maximum.accumulate(stops[order])
@@ -222,15 +232,15 @@ def _merged_spans(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Arr
     every_text = np.arange(len(words.bounds))
     owners = np.searchsorted(words.bounds + every_text, starts, side="right") - 1
     firsts, stops = starts - owners, stops - owners
-    continuations = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 0b10)
+    uncounted = [] if in_bytes else np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 0b10)
 
-    def code_points(offsets: np.ndarray) -> np.ndarray:
-        return offsets - np.searchsorted(continuations, offsets)
+    def counted(offsets: np.ndarray) -> np.ndarray:
+        return offsets - np.searchsorted(uncounted, offsets)
 
-    origins = code_points(words.text_starts[owners])
+    origins = counted(words.text_starts[owners])
     spans = structs(
-        start=code_points(words.starts[firsts]) - origins,
-        stop=code_points(words.stops[stops - 1]) - origins,
+        start=counted(words.starts[firsts]) - origins,
+        stop=counted(words.stops[stops - 1]) - origins,
         first_word=firsts - words.bounds[owners],
         stop_word=stops - words.bounds[owners],
     )

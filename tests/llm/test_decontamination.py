@@ -106,6 +106,14 @@ def test_a_passage_that_closes_up_around_a_cut_is_cut_too(spark, sizes):
     assert_same_rows(tuples(cleaned.select("doc_id", "text")), expected)
 
 
+def test_a_text_with_very_many_spans_and_one_with_broken_bytes_are_cut_in_the_right_places(spark):
+    # The second text is corrupted on purpose for the test: it starts with the first byte of a four-byte character.
+    docs = documents(spark, [(1, "é byte " * 200_000)]).select("doc_id", "text")
+    broken = spark.sql("SELECT 2L, concat(CAST(X'F0' AS STRING), ' one byte more')")
+    cleaned = remove_contamination(docs.union(broken), _benchmark(spark))
+    assert_same_rows(tuples(cleaned), [(1, "é  " * 200_000), (2, "\ufffd one  more")])
+
+
 def test_empty_tables(spark):
     assert tuples(find_contamination(documents(spark, []), _benchmark(spark))) == []
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), _benchmark(spark, []))) == [(1, 2, 0, [], [])]
