@@ -13,8 +13,8 @@ from tallywire.session import on_utc
 from tallywire.sources.schemas import SCHEMAS
 from tallywire.storage import file_sizes
 
-# As stored; for the inventory that is about 300,000 elements.
-MAX_LOOKUP_BYTES = 16 << 20
+# Of a table's values written out as text, however well its files compress them.
+MAX_LOOKUP_BYTES = 64 << 20
 
 _MAX_LOOKUP_FILES = 64
 _SPLIT_BYTES = 128 << 20
@@ -46,6 +46,7 @@ class Tables:
         self.folder = folder
         self.frames = frames
         self._schemas = SCHEMAS
+        self._measured: dict[str, int] = {}
 
     def declaring(self, **schemas: str) -> Tables:
         """The same tables, some of them read under other schemas."""
@@ -85,10 +86,22 @@ class Tables:
     def lookup(self, rows: DataFrame, name: str = "network_elements") -> DataFrame:
         """Mark rows that are drawn from a table for a broadcast join, if that table is small enough.
 
-        Otherwise the join shuffles, and Spark splits the partitions of hot keys.
+        Otherwise the join shuffles, and Spark splits the partitions of hot keys. Small files prove
+        nothing, since long repeated values shrink to almost nothing, so their values are measured too.
         """
         size = self._size_if_few_files(name, _MAX_LOOKUP_FILES)
-        return skew_tolerant(rows) if size is None or size > MAX_LOOKUP_BYTES else F.broadcast(rows)
+        if size is None or size > MAX_LOOKUP_BYTES:
+            return skew_tolerant(rows)
+        if self._value_bytes(name) > MAX_LOOKUP_BYTES:
+            # Spark's own estimate goes by the files too, and would broadcast it.
+            return skew_tolerant(rows).hint("merge")
+        return F.broadcast(rows)
+
+    def _value_bytes(self, name: str) -> int:
+        if name not in self._measured:
+            total = self.read(name).selectExpr("sum(octet_length(CAST(struct(*) AS STRING)))")
+            self._measured[name] = total.first()[0] or 0
+        return self._measured[name]
 
     def _size_if_few_files(self, name: str, max_files: int) -> int | None:
         if name in self.frames:

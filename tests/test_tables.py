@@ -24,6 +24,7 @@ from tallywire.sources.connectors import (
 from tallywire.sources.lake import read_lake_folders
 from tallywire.sources.landing import read_landing_folder
 from tallywire.sources.tables import Tables
+from tallywire.storage import stored_bytes
 from tests.awkward_tables import zipped
 from tests.support import assert_same_rows, files_of, table, tuples
 
@@ -117,6 +118,14 @@ def test_the_inventory_is_only_marked_for_broadcast_while_it_is_small(spark, awk
     assert not is_marked()
 
 
+def test_small_files_of_long_repeated_values_are_not_broadcast(spark, tmp_path, capsys):
+    path = str(tmp_path / "network_elements.parquet")
+    spark.range(0, 1000, 1, 1).selectExpr("id AS element_id", "repeat('K@v##', 20000) attributes").write.parquet(path)
+    inputs = tables.Tables(spark, str(tmp_path))
+    spark.range(10**9).toDF("element_id").join(inputs.lookup(inputs.read("network_elements")), "element_id").explain()
+    assert stored_bytes(spark, path) < 1 << 20 and "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_catalog_beyond_its_bound_is_refused_and_not_cut(spark):
     assert len(collect_bounded(spark.range(3), "rows", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
