@@ -94,3 +94,14 @@ def test_a_hot_entity_is_split_when_the_inventory_is_not_broadcast(spark, sample
     joined = rows.join(elements_by_entity(Tables(session, sample_network.folder)), "entity").select("id", "ne_id")
     assert len(joined.collect()) == 19_999
     assert "skew=true" in plan_of(joined)
+
+
+def _inputs_of(plans, operator):
+    return re.findall(rf"^\(\d+\) {operator}\b.*\nInput (.*)", plans, re.MULTILINE)
+
+
+@pytest.mark.parametrize("job", ["kpi_store_publish", "lake_to_store_alarms"])
+def test_the_maps_of_published_rows_are_never_shuffled_or_sorted(spark, awkward_network, monkeypatch, capsys, job):
+    plans = _writing_plans(spark, monkeypatch, capsys, lambda: JOBS[job](spark, awkward_network.folder))
+    moved = _inputs_of(plans, "(?:Exchange|Sort)")
+    assert moved and not [columns for columns in moved if re.search("kpijson|metajson", columns)]

@@ -198,3 +198,19 @@ def test_rows_survive_the_kafka_message_layout(spark):
     records = topic_records(topic_messages(alarm, ["alarm_id"]).selectExpr("*", *position))
     assert records.dtypes == table(spark, "counter_messages").dtypes
     assert json.loads(records.first().payload) == {"alarm_id": 7, "open_time": 2000}
+
+
+def test_drafts_are_completed_and_the_stored_rows_beside_them_stay_as_they_are(spark, tmp_path):
+    schema = spark.createDataFrame([], "key int, area string, text string").schema
+
+    def upsert(prefix, *drafts):
+        def complete(rows):
+            return rows.selectExpr("*", f"concat_ws('', '{prefix}', value) AS text")
+
+        stored = FolderTable(spark, str(tmp_path / "table"), schema, {"area": "area"}, complete=complete)
+        stored.upsert(spark.createDataFrame(drafts, "key int, area string, value int"), ["key"])
+        return sorted(tuples(stored.read()))
+
+    upsert("old", (1, "a", 1), (2, "a", 2), (3, None, 3), (4, "", 4))
+    expected = [(1, "a", "old1"), (2, "a", "new7"), (3, None, "old3"), (4, "", "old4"), (5, None, "new8")]
+    assert upsert("new", (2, "a", 7), (5, None, 8)) == expected
