@@ -11,6 +11,7 @@ from tallywire.sources.counters import Counters
 from tallywire.sources.inventory import elements_by_entity
 from tallywire.sources.lake import lake_rows
 from tallywire.sources.tables import Tables
+from tests.support import table
 
 JOBS = all_jobs()
 READ_ONLY = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
@@ -105,3 +106,17 @@ def test_the_maps_of_published_rows_are_never_shuffled_or_sorted(spark, awkward_
     plans = _writing_plans(spark, monkeypatch, capsys, lambda: JOBS[job](spark, awkward_network.folder))
     moved = _inputs_of(plans, "(?:Exchange|Sort)")
     assert moved and not [columns for columns in moved if re.search("kpijson|metajson", columns)]
+
+
+def _partition_counts(plans):
+    return [int(count) for count in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plans)]
+
+
+def test_publishing_takes_more_tasks_for_more_lake_rows(spark, awkward_network, monkeypatch, capsys):
+    monkeypatch.setattr("tallywire.plans.publishing.LAKE_ROWS_PER_TASK", 5)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    row = {"interface_name": "a_b", "host": "a", "category": "X", "frequency": "15 MIN", "slot_key": "202501010000"}
+    tables = Tables(spark, awkward_network.folder, counter_lake=table(spark, "counter_lake", *[row] * 5 * tasks))
+    plans = _writing_plans(spark, monkeypatch, capsys, lambda: JOBS["kpi_store_publish"](spark, tables))
+    assert _partition_counts(plans) == [tasks] * 4
+    assert not [columns for columns in _inputs_of(plans, "BroadcastExchange") if "entity#" in columns]
