@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, extend_once, project, skew_tolerant
+from tallywire.frames import aggregate, extend, extend_once, project, skew_tolerant, task_count
 from tallywire.functions.numbers import percent_change, rounded, rounded_result
 from tallywire.functions.periods import Period, shifted, slot_seconds, utc_time
 from tallywire.functions.sql import literal
@@ -21,13 +21,18 @@ PERCENTILE_ACCURACY = 2000
 # How narrowly a forecast blends hours: the next hour weighs 0.6 of the own one, the one after it 0.13.
 BLEND_SHARPNESS = 15
 
+# Every value is sorted with its series' key, which takes little room in a shuffle and much in memory.
+VALUES_PER_TASK = 400_000
+
 
 def trend_baseline(spark: SparkSession, inputs: Inputs, *, buffer_slots: int = 4) -> DataFrame:
     """Give every stored value the mean of the slots just before it, and its change against that in percent."""
+    tables = open_tables(spark, inputs)
     values = look_back(
-        stored_values(open_tables(spark, inputs).spread("kpi_store")),
+        stored_values(tables.spread("kpi_store")),
         [*SERIES, "kpi_code"],
         slot_seconds("frequency"),
+        task_count(tables.read("kpi_store"), VALUES_PER_TASK, "greatest(size(kpijson), 0)"),
         buffer_count=Earlier("count(*)", buffer_slots, 1),
         baseline=Earlier("avg(value)", buffer_slots, 1),
     )

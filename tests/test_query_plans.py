@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from datetime import datetime
 
 import pytest
 
@@ -11,7 +12,7 @@ from tallywire.sources.counters import Counters
 from tallywire.sources.inventory import elements_by_entity
 from tallywire.sources.lake import lake_rows
 from tallywire.sources.tables import Tables
-from tests.support import table
+from tests.support import table, tuples
 
 JOBS = all_jobs()
 READ_ONLY = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
@@ -120,3 +121,14 @@ def test_publishing_takes_more_tasks_for_more_lake_rows(spark, awkward_network,
     plans = _writing_plans(spark, monkeypatch, capsys, lambda: JOBS["kpi_store_publish"](spark, tables))
     assert _partition_counts(plans) == [tasks] * 4
     assert not [columns for columns in _inputs_of(plans, "BroadcastExchange") if "entity#" in columns]
+
+
+def test_baselines_take_more_tasks_for_more_values_and_still_one_shuffle(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("tallywire.plans.baselines.VALUES_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    row = {"nodename": "a", "frequency": "PERHOUR", "kpijson": {str(code): "4" for code in range(tasks)}}
+    store = table(spark, "kpi_store", *(row | {"slot_ts": datetime(2025, 1, 1, hour)} for hour in (1, 2)))
+    baselines = JOBS["trend_baseline"](spark, Tables(spark, kpi_store=store))
+    plan = plan_of(baselines)
+    assert _partition_counts(plan) == [tasks] and len(_inputs_of(plan, "Exchange")) == 1
+    assert sorted(tuples(baselines.select("buffer_count", "baseline"))) == [(0, None)] * tasks + [(1, 4)] * tasks
