@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywire.frames import aggregate, extend, fan_out, project
+from tallywire.frames import aggregate, extend, fan_out, project, task_count
 from tallywire.functions.periods import Period, date_key, hour_key
 from tallywire.functions.sql import literal
 from tallywire.functions.text import canonical, sorted_list
@@ -21,6 +21,12 @@ from tallywire.sources.tables import Inputs, open_tables
 # 2**14 registers per sketch give a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+# A task sorts one row for every field of its samples.
+SAMPLES_PER_TASK = 60_000
+
+# Records this far apart in the topic are first merged separately, so that a flood from one entity is shared out.
+_RUN_OFFSETS = 16_384
+
 
 def message_quarantine(spark: SparkSession, inputs: Inputs, *, out_dir: str | None = None) -> DataFrame:
     """Set aside each record of the raw topic that the loads would drop, with the first reason why."""
@@ -34,15 +40,28 @@ def message_quarantine(spark: SparkSession, inputs: Inputs, *, out_dir: str | No
 
 
 def slot_sample_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Merge each entity's samples of a quarter-hour into maps of numbers and texts, unknown fields included."""
-    key = ("category", "entity", "slot_ts")
-    fields = sample_fields(samples(open_tables(spark, inputs).spread("counter_messages")))
+    """Merge each entity's samples of a quarter-hour into maps of numbers and texts, unknown fields included.
+
+    Samples are shared out whole, and only then taken apart, so a task's work does not depend on the size of files.
+    """
+    tables, key = open_tables(spark, inputs), ("category", "entity", "slot_ts")
+    tasks = task_count(tables.read("counter_messages"), SAMPLES_PER_TASK)
+    run = f"hash({Period.QUARTER_HOUR.start('sample_ts')}, partition_no, offset_no DIV {_RUN_OFFSETS})"
+    shared = extend(samples(tables.spread("counter_messages")), run=run).repartition(tasks, "entity", "run")
+    runs = aggregate(
+        extend(numbered(sample_fields(shared, "run"), Period.QUARTER_HOUR), word=WORD),
+        ["run", *key, "field"],
+        sample_count="count_if(field_no = 0)",
+        total="sum(value)",
+        readings="count(value)",
+        latest="max(struct(sample_ts, word)) FILTER (WHERE word IS NOT NULL)",
+    )
     merged = aggregate(
-        extend(numbered(fields, Period.QUARTER_HOUR), word=WORD),
+        runs.repartition(tasks, *key),
         [*key, "field"],
-        sample_count="count_if(field_no = 0)",
-        value="avg(value)",
-        text="(max(struct(sample_ts, word)) FILTER (WHERE word IS NOT NULL)).word",
+        sample_count="sum(sample_count)",
+        value="try_divide(sum(total), sum(readings))",
+        text="max(latest).word",
     )
     return aggregate(
         merged,

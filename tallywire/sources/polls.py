@@ -73,10 +73,10 @@ def samples_in(records: DataFrame, times: TimeRange) -> DataFrame:
     return samples(records).where(times.contains("sample_ts"))
 
 
-def sample_fields(parsed: DataFrame) -> DataFrame:
-    """One row per field of each sample: the :data:`SAMPLE_HEAD`, ``field`` and ``text``.
+def sample_fields(parsed: DataFrame, *kept: str) -> DataFrame:
+    """One row per field of each sample: the :data:`SAMPLE_HEAD`, any ``kept`` columns, ``field`` and ``text``.
 
     ``field_no`` is 0 for exactly one field of each sample, so samples can still be counted.
     """
-    fields = parsed.selectExpr(*SAMPLE_HEAD, "posexplode(fields) AS (field_no, field, text)")
-    return project(fields, *SAMPLE_HEAD, "field_no", "text", field="upper(trim(field))")
+    fields = parsed.selectExpr(*SAMPLE_HEAD, *kept, "posexplode(fields) AS (field_no, field, text)")
+    return project(fields, *SAMPLE_HEAD, *kept, "field_no", "text", field="upper(trim(field))")

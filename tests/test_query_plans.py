@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import inspect
+import json
 import re
 from datetime import datetime
 
@@ -132,3 +133,19 @@ def test_baselines_take_more_tasks_for_more_values_and_still_one_shuffle(spark,
     plan = plan_of(baselines)
     assert _partition_counts(plan) == [tasks] and len(_inputs_of(plan, "Exchange")) == 1
     assert sorted(tuples(baselines.select("buffer_count", "baseline"))) == [(0, None)] * tasks + [(1, 4)] * tasks
+
+
+def test_merging_takes_more_tasks_for_more_samples_and_pools_distant_records(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("tallywire.plans.intake.SAMPLES_PER_TASK", 3)
+    tasks = spark.sparkContext.defaultParallelism + 9
+
+    def record(offset_no, second, **fields):
+        poll = {"name": "x", "tags": {"agent_host": "a"}, "fields": fields, "timestamp": second}
+        return {"partition_no": 0, "offset_no": offset_no, "payload": json.dumps(poll)}
+
+    polls = [record(0, 9, load=1, state="down"), record(1, 1, load=2), record(10**9, 5, load=9, state="up")]
+    tables = Tables(spark, counter_messages=table(spark, "counter_messages", *polls * tasks))
+    merged = JOBS["slot_sample_merge"](spark, tables)
+    plan = plan_of(merged)
+    assert _partition_counts(plan) == [tasks] * 2 and len(_inputs_of(plan, "Exchange")) == 2
+    assert tuples(merged) == [("X", "A", datetime(1970, 1, 1), 3 * tasks, {"LOAD": 4}, {"STATE": "down"})]
