@@ -52,6 +52,26 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[firsts] >> 32, keys[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(keys))
 
 
+def rank_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of 64-bit integers, in order, and the position of each key among them.
+
+    Keys that leave room for it carry their own place in their low bits: a plain sort is much faster than an argsort.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.view(np.uint64).max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    packed, places = keys << bits, np.arange(len(keys))
+    packed |= places
+    packed.sort()
+    np.bitwise_and(packed, (1 << bits) - 1, out=places)
+    packed >>= bits
+    firsts = run_starts(packed)
+    distinct = packed.compress(firsts)
+    firsts[:1] = False
+    packed[places] = firsts.cumsum()
+    return distinct, packed
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value among sorted keys, or -1."""
     if not len(keys):

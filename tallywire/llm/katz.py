@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tallywire.llm.arrays import bounds_of, lists
 from tallywire.llm.frames import releasing_shuffles, scratch_folder
-from tallywire.llm.ngram_shards import GramIndex, Layout, TokenBlock, add_up, hashed_tokens
+from tallywire.llm.ngram_shards import GramIndex, Layout, TokenBlock, add_up, hashed_tokens, sort_order
 from tallywire.llm.parcels import FANOUT, PARCELS, Route, gathered, pack, rows_of, unpack
 from tallywire.llm.text import chunks
 from tallywire.session import materialize
@@ -234,9 +234,9 @@ def _count_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     words = Layout(**layout.value)
     for chunk in chunks(batches, block_bytes):
-        for grams, numbers in TokenBlock.of(chunk["text"], words).ngrams(order):
+        for grams, counts in TokenBlock.of(chunk["text"], words).counted(order):
             if grams.size:
-                yield _post(route, words, grams, np.bincount(numbers[1:] + 1)[1:])
+                yield _post(route, words, grams, counts)
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +244,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for length, matrix in _opened(rows).items():
         grams, counts = add_up(matrix[:-1], matrix[-1])
         table, histogram = np.vstack((grams, counts)), np.bincount(np.minimum(counts, CUTOFF + 2))
-        yield _table_row(rows[0]["address"], length, table[:, np.lexsort(grams[::-1])], histogram=[histogram])
+        yield _table_row(rows[0]["address"], length, table.take(sort_order(grams), axis=1), histogram=[histogram])
 
 
 def _suffix_counts(grams: np.ndarray, shard: dict[int, np.ndarray], layout: Layout, tokens: int) -> np.ndarray:
@@ -303,7 +303,7 @@ def _ask(batches: Iterator[pa.RecordBatch], layout: Broadcast, route: Route, ord
     """Questions: a shard, the block that asks, and an n-gram."""
     words = Layout(**layout.value)
     for row in rows_of(batches):
-        for grams, _ in _decode(row).ngrams(order):
+        for grams, _ in _decode(row).counted(order):
             if grams.size:
                 records = np.vstack((words.shards_of(grams), np.full_like(grams[0], row["address"]), grams))
                 yield route.post(len(grams), len(records), records)
@@ -318,7 +318,8 @@ def _answer(batches: Iterator[pa.RecordBatch], route: Route, order: int) -> Iter
             continue
         indexes = {length: GramIndex(table[:length]) for length, table in tables.items()}
         for length, _, questions in gathered(rows):
-            values = np.pad(tables[length][length:], ((0, 0), (0, 1)))[:, indexes[length].find(questions[2:])]
+            found = indexes[length].find(questions[2:])
+            values = np.pad(tables[length][length:], ((0, 0), (0, 1))).take(found, axis=1)
             yield route.post(length, 2, np.vstack((questions[1], questions[0], values)))
 
 
@@ -339,9 +340,11 @@ def _evaluate(rows: pa.Table, layout: Broadcast, route: Route, discounts: Discou
         values = np.zeros((2, grams.shape[1] + 1), np.int64)
         if grams.size:
             answer = answers.pop(len(grams))
-            values[: len(answer) - 1, route.order(words.shards_of(grams))] = answer[1:, route.order(answer[0])]
+            asked, answered = route.order(words.shards_of(grams)), route.order(answer[0])
+            for field, arrived in zip(values, answer[1:]):
+                field[asked] = arrived.take(answered)
         weights = np.where(values[0] > 0, values[1].view(np.float64), 1.0)
-        levels.append(_Level(numbers >= 0, values[0, numbers], weights[numbers]))
+        levels.append(_Level(numbers >= 0, values[0].take(numbers), weights.take(numbers)))
 
     starts, counts = block.ends()[:-1], levels[0].counts[1:]
     base = np.log10((counts + 0.5) / (discounts.tokens + 0.5 * (discounts.types + 1)))

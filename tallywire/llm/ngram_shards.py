@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tallywire.llm.arrays import find_sorted, hash_columns
+from tallywire.llm.arrays import count_pairs, find_sorted, hash_columns, rank_keys
 from tallywire.llm.text import hash_pieces, split_words
 
 # Stands in for the hash of the token that ends a text, which is also the context of the first word.
@@ -49,9 +49,10 @@ class Layout:
         return cls(shards, counts[ranked], hashes[ranked][ids], ids)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """The ids of words."""
-        found, ids = find_sorted(self.sorted_hashes, hashes), hashes | np.int64(-(2**63))
-        ids[found >= 0] = self.sorted_ids[found[found >= 0]]
+        """The ids of words. Looked up in order, neighbours share most of their way through the list."""
+        order = np.argsort(hashes)
+        found, ids = find_sorted(self.sorted_hashes, hashes[order]), hashes | np.int64(-(2**63))
+        ids[order[found >= 0]] = self.sorted_ids[found[found >= 0]]
         return ids
 
     def shards_of(self, grams: np.ndarray) -> np.ndarray:
@@ -85,14 +86,45 @@ class TokenBlock:
         """
         grams, numbers, size = self.vocabulary[None], self.codes, len(self.vocabulary)
         yield grams, numbers
-        at = np.arange(1, len(self.codes))
         for length in range(2, order + 1):
-            keys, distinct = np.unique(numbers[at - 1] * size + self.codes[at], return_inverse=True)
-            grams = np.vstack((grams[:, keys // size], self.vocabulary[keys % size]))
+            fits = self._fitting(length)
+            keys, distinct = rank_keys(numbers[:-1][fits] * size + self.codes[1:][fits])
+            grams = self._extended(grams, *np.divmod(keys, size))
             numbers = np.full(len(self.codes), -1)
-            numbers[at] = distinct
+            numbers[1:][fits] = distinct
             yield grams, numbers
-            at = at[self.codes[at - length + 1] != self.codes[0]]
+
+    def counted(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same n-grams as :meth:`ngrams` with their counts, which for the longest need no positions."""
+        for grams, numbers in self.ngrams(order - 1):
+            yield grams, np.bincount(numbers[1:] + 1)[1:]
+        if order > 1:
+            fits = self._fitting(order)
+            contexts, words, counts = count_pairs(numbers[:-1][fits], self.codes[1:][fits])
+            yield self._extended(grams, contexts, words), counts
+
+    def _fitting(self, length: int) -> np.ndarray | slice:
+        """The tokens, without the extra one, at which an n-gram of two or more tokens ends."""
+        if length == 2:
+            return slice(None)
+        at = np.arange(len(self.codes) - 1)
+        for back in range(length - 2):
+            at = at[self.codes[at - back] != self.codes[0]]
+        return at
+
+    def _extended(self, grams: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return np.vstack((grams.take(contexts, axis=1), self.vocabulary.take(words)))
+
+
+def sort_order(grams: np.ndarray) -> np.ndarray:
+    """The positions of distinct n-grams, sorted by their first word, then by their second, and so on."""
+    ranks = rank_keys(grams[0])[1]
+    for words in grams[1:]:
+        distinct, numbers = rank_keys(words)
+        ranks = rank_keys(ranks * len(distinct) + numbers)[1]
+    order = np.empty_like(ranks)
+    order[ranks] = np.arange(len(ranks))
+    return order
 
 
 def add_up(grams: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:

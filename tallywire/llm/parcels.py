@@ -30,15 +30,16 @@ def pack(records: np.ndarray, ordered: int = 0) -> bytes:
 
     If the records are sorted by their first ``ordered`` fields, those shrink to the gaps between neighbours.
     """
-    compressor, tied = zstandard.ZstdCompressor(level=1).compressobj(), np.arange(records.shape[1]) > 0
+    compressor, tied = zstandard.ZstdCompressor(level=1).compressobj(), True
     widths, parts = [], []
     for position, field in enumerate(np.ascontiguousarray(records, "<i8")):
         if position < ordered:
-            field = np.where(tied, np.diff(field, prepend=0), field)
-            tied &= field == 0
+            before, field = field[:-1] * tied, field.copy()
+            field[1:] -= before
+            tied &= field[1:] == 0
         widths.append(max((int(field.view("<u8").max(initial=0)).bit_length() + 7) // 8, 1))
-        for plane in field.view(np.uint8).reshape(-1, 8).T[: widths[-1]]:
-            parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for plane in np.ascontiguousarray(field.view(np.uint8).reshape(-1, 8).T[: widths[-1]]):
+            parts += compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([bytes([ordered, len(widths), *widths]), *parts, compressor.flush()])
 
 
@@ -54,9 +55,11 @@ def unpack(parcel: bytes) -> np.ndarray:
     records = spelled.view("<i8")[:, :, 0]
     tied = np.arange(records.shape[1]) > 0
     for field in records[:ordered]:
-        starts, running = np.flatnonzero(~tied), np.cumsum(field)
+        starts = np.flatnonzero(~tied)
         tied &= field == 0
-        field[:] = running - np.repeat(running[starts] - field[starts], np.diff(starts, append=len(field)))
+        # Taking each run's total from the start of the next makes the running sum begin anew there.
+        field[starts[1:]] -= np.add.reduceat(field, starts)[:-1]
+        field.cumsum(out=field)
     return records
 
 
@@ -116,7 +119,8 @@ class Route:
 
     def _cut(self, kind: int, ordered: int, records: np.ndarray, stride: int) -> pa.RecordBatch:
         order = self.order(records[0])
-        addresses = records[0, order] // stride
+        addresses = records[0].take(order)
+        addresses //= stride
         firsts = np.flatnonzero(run_starts(addresses))
         parcels = [pack(records.take(own, axis=1), ordered) for own in np.split(order, firsts[1:])]
         return pa.record_batch({"address": addresses[firsts], "kind": [kind] * len(firsts), "parcel": parcels})

@@ -4,12 +4,15 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallywire.llm import frames
+from tallywire.llm.arrays import rank_keys
 from tallywire.llm.components import connected_components
+from tallywire.llm.ngram_shards import TokenBlock
 from tallywire.llm.parcels import Route, pack, unpack
 from tallywire.llm.text import chunks, over_texts, split_words
 from tests.llm.corpus import frame, spaced_words
@@ -69,3 +72,19 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark, either_join):
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 130)), (500, 500), (None, 7)]
     found = connected_components(frame(spark, links * 2, "left_id long, right_id long"))
     assert_same_rows(tuples(found), [*((i, 0) for i in range(1, 40)), *((i, 100) for i in (*range(101, 130), 150))])
+
+
+@pytest.mark.parametrize("keys", [[], [0], [5, 3, 5, 0, 3], [2**61 - 1, 1, 1], [2**61, 1, 1], [-1, 2**63 - 1, -1]])
+def test_keys_are_ranked_whether_or_not_they_leave_room_for_their_places(keys):
+    distinct, ranks = rank_keys(np.array(keys, np.int64))
+    assert distinct.tolist() == sorted(set(keys)) and distinct[ranks].tolist() == keys
+
+
+def test_ngrams_are_numbered_and_counted_without_an_indirect_sort(monkeypatch):
+    monkeypatch.delattr(np, "unique")
+    block = TokenBlock(np.array([10, 11, 12]), np.array([0, 1, 2, 1, 2, 0, 0]))
+    _, (pairs, numbers), (triples, _) = block.ngrams(3)
+    assert pairs.T[numbers[1:]].tolist() == [[10, 11], [11, 12], [12, 11], [11, 12], [12, 10], [10, 10]]
+    assert triples.T.tolist() == [[10, 11, 12], [11, 12, 10], [11, 12, 11], [12, 11, 12]]
+    (_, singles), (counted, counts) = block.counted(2)
+    assert (singles.tolist(), counted.tolist(), counts.tolist()) == ([2, 2, 2], pairs.tolist(), [1, 1, 2, 1, 1])
