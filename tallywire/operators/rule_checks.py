Stop lake_to_store_alarms from reading the same rows twice

Symptom: lake_to_store_alarms read 4,125,992 rows for a lake of 801,700, most of them from the store it had just written.
Evidence: Threshold and trend rules each scanned all 1,193,579 store rows and decoded their maps. The inventory's entities were ranked twice, and a global sort that nothing relies on computed the node headers twice.
Fix: Scan the store once and checkpoint only the watched rows, with the numbers that rules read in place of the maps; both kinds of rule test those. Rank the entities once and number the headers unsorted, which kpi_store_publish shares.
Effect: at 1 GB of input CPU 2960 -> 2119 s, shuffle 5.02 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.82 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 12174 -> 11408 s, shuffle 30.70 -> 32.21 GB, spill 0.72 -> 0.33 GB, read 22.60 -> 12.48 GB, longest task 59 -> 59 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2800 -> 3008 s, shuffle 4.90 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.81 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -36,19 +36,33 @@ class _StoreValues:
     """The values of store rows that some formulas read, each parsed and rounded once per row."""
 
     def __init__(self, triggers: Iterable[Trigger]) -> None:
-        self.exact = {code: f"_exact_{position}" for position, code in enumerate(codes_read(triggers))}
+        self.exact = {code: f"_exact_{code.encode().hex()}" for code in codes_read(triggers)}
         self.shown = {code: f"_shown_{position}" for position, code in enumerate(self.exact)}
 
+    def parse(self, store: DataFrame) -> DataFrame:
+        """A column is named after its code alone, so values that the rows bring along are not parsed again."""
+        missing = {column: stored_value(code) for code, column in self.exact.items() if column not in store.columns}
+        return extend_once(store, **missing) if missing else store
+
     def add_to(self, store: DataFrame) -> DataFrame:
         if not self.exact:
             return store
-        parsed = extend_once(store, **{column: stored_value(code) for code, column in self.exact.items()})
+        parsed = self.parse(store)
         return extend_once(parsed, **{self.shown[code]: rounded(column) for code, column in self.exact.items()})
 
     def bind(self, operand: Operand) -> str | None:
         return self.shown[operand.code] if isinstance(operand, KpiValue | CounterValue) else None
 
 
+def watched_rows(store: DataFrame, rules: Rules) -> DataFrame:
+    """The store rows that any rule watches, with the numbers of the opening formulas in place of ``kpijson``.
+
+    They can stand in for the store when any of these formulas is tested, and are a small part of its size.
+    """
+    in_scope = near_scopes(store, rules).join(rules.frame(*SCOPE), list(SCOPE), "left_semi")
+    return _StoreValues(rule.opening for rule in rules).parse(in_scope).drop("kpijson")
+
+
 def holding_rows(store: DataFrame, rules: Rules, /, **tests: Triggers) -> DataFrame:
     """Each rule's store rows on which one of its formulas holds, with the ``alert_id`` and a flag per test."""
     values = _StoreValues([trigger for triggers in tests.values() for trigger in triggers.values()])

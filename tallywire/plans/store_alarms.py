@@ -12,10 +12,17 @@ from tallywire.functions.numbers import displayed, number, percent_change
 from tallywire.functions.periods import ALL_TIME, Period, TimeRange
 from tallywire.functions.text import or_dash
 from tallywire.operators.alarm_records import clear_records, raise_records
-from tallywire.operators.rule_checks import Triggers, codes_read, consistent_rows, holding_rows, trending_rows
+from tallywire.operators.rule_checks import (
+    Triggers,
+    codes_read,
+    consistent_rows,
+    holding_rows,
+    trending_rows,
+    watched_rows,
+)
 from tallywire.operators.sequences import episodes
 from tallywire.plans.publishing import in_own_period, publish_periods
-from tallywire.session import collect_bounded, output_folder, small_frame
+from tallywire.session import collect_bounded, materialize, output_folder, small_frame
 from tallywire.sinks.kpi_store import stored_rows
 from tallywire.sinks.messages import publish, publish_once
 from tallywire.sources.inventory import GEOGRAPHY, with_element_details
@@ -123,20 +130,26 @@ def lake_to_store_alarms(
 ) -> DataFrame:
     """Publish the periods that one slot or a range touches, and run all threshold and trend rules on them.
 
-    Rules read the store, so the rows of earlier runs are their history. No alarm is sent twice.
+    Rules read the store, all in one scan, so the rows of earlier runs are their history. No alarm is sent twice.
     """
     tables, out, slots = open_tables(spark, inputs), output_folder(spark, out_dir), TimeRange.of(start, end, slot)
     periods = list(dict.fromkeys(map(Period.named, frequencies)))
     publish_periods(tables, periods, slots, f"{out}/kpi_store")
 
+    def needed(rules: Rules) -> TimeRange:
+        return slots.whole(*periods).with_history(_reach(rules, rules.opening()))
+
+    static, trend = (Rules.load(tables, STORE, rule_type) for rule_type in (STATIC, TREND))
+    furthest = max(static, trend, key=lambda rules: _reach(rules, rules.opening()))
+    store = extend(stored_rows(spark, f"{out}/kpi_store", needed(furthest)), **_ENTITY)
+    watched = materialize(watched_rows(store, Rules(spark, [*static, *trend])).drop("metajson", "networktype"))
+
     def history(rules: Rules) -> DataFrame:
-        needed = slots.whole(*periods).with_history(_reach(rules, rules.opening()))
-        return extend(stored_rows(spark, f"{out}/kpi_store", needed), **_ENTITY)
+        return watched.where(needed(rules).contains("slot_ts"))
 
     def records(findings: DataFrame, rules: Rules) -> DataFrame:
         return raise_records(findings, rules).join(rules.frame("datalevel", "frequency"), "alert_id")
 
-    static, trend = (Rules.load(tables, STORE, rule_type) for rule_type in (STATIC, TREND))
     touched = in_own_period(slots, periods)
     breaches = consistent_rows(history(static), static, breach=static.opening()).where(touched)
     moves = trending_rows(history(trend), trend, trend.opening()).where(touched)

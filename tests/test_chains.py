@@ -195,6 +195,21 @@ def test_a_counter_rule_on_cells_fires_slot_by_slot_with_history_and_sends_once(
     assert [json.loads(line)["entity_id"] for line in site.messages()] == ["cell"]
 
 
+@pytest.mark.parametrize(("out_of_last", "buffer_window", "baseline"), [(3, 1, 8), (2, 2, 5)])
+def test_threshold_and_trend_rules_keep_their_own_scope_and_history(site, out_of_last, buffer_window, baseline):
+    static = _rule("COUNTER#105 > 0", Consistency=dict.fromkeys(["Instances", "outOfLast"], str(out_of_last)))
+    trend = _rule("IF(((KPI#1))+ 20%, 1, 0)", ruleType="Percentage", startBufferWindow=str(buffer_window))
+    on_site = trend | {"alert_id": "B", "datalevel": "SITE_LTE_MACRO"}
+    odd = [_lake_row(15, 2), _lake_row(30, "n/a"), _lake_row(30, 7) | {"interface_name": None}]
+    site.write(counter_lake=[_lake_row(0, 1), _lake_row(15, 2), _lake_row(30, 9), *odd])
+    site.write(alert_rules=[static, on_site, static | {"alert_id": "C", "vendor": None}], network_elements=ELEMENTS * 2)
+    site.run("kpi_store_publish", frequencies=["15 MIN"], end=str(_at(30)))
+    raised = site.run("lake_to_store_alarms", "alert_id", "nodename", frequencies=["15 MIN"], slot=str(_at(30)))
+    assert raised == [("A", "cell"), ("B", "site")]
+    sent = {message["alert_id"]: message for message in map(json.loads, site.messages())}
+    assert (sent["A"]["breach_count"], sent["B"]["current_value"], sent["B"]["baseline"]) == (out_of_last, 18, baseline)
+
+
 def test_an_alarm_goes_from_its_raise_through_the_table_to_a_closure_by_the_sweep(spark, site):
     rule = _rule("KPI#1 > 5", closureexpression="KPI#1 < 1")
     site.write(counter_lake=[_lake_row(0, 4), _lake_row(15, 1), _lake_row(30, 0)], alert_rules=[rule])

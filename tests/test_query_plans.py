@@ -110,6 +110,14 @@ def test_the_maps_of_published_rows_are_never_shuffled_or_sorted(spark, awkward_
     assert moved and not [columns for columns in moved if re.search("kpijson|metajson", columns)]
 
 
+def test_alarms_from_the_lake_scan_the_store_once_and_repeat_no_ranking(spark, awkward_network, monkeypatch, capsys):
+    job = JOBS["lake_to_store_alarms"]
+    plans = _writing_plans(spark, monkeypatch, capsys, lambda: job(spark, awkward_network.folder))
+    assert len(re.findall("^ReadSchema: .*kpijson", plans, re.MULTILINE)) == 1
+    assert len(re.findall(r"row_number\(\) windowspecdefinition\(entity#", plans)) == 1
+    assert "rangepartitioning" not in plans
+
+
 def _partition_counts(plans):
     return [int(count) for count in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plans)]
 
