Stop stream_counter_delta from reading back and re-merging each batch

Symptom: stream_counter_delta read 10,561,958 rows and shuffled 502 MB for 936,242 messages.
Evidence: Each batch wrote its sums to the hourly journal, dropped them from the cache, read them back from the files and grouped them again, even for hours that no other batch had touched. Of 6,128,300 journal rows read, 4,085,275 were the batch's own.
Fix: Compute the results from the batch's already cached sums and read only other batches' folders, in all streams that keep an hourly journal. The deltas are merged only for hours that batches share. Stored layouts are unchanged, so running streams resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1427 -> 874 s, shuffle 5.51 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 7.02 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 7331 -> 4822 s, shuffle 32.41 -> 28.33 GB, spill 12.20 -> 9.68 GB, read 34.82 -> 41.56 GB, longest task 97 -> 60 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1173 -> 904 s, shuffle 5.46 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 6.96 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -88,13 +88,16 @@ def stream_counter_delta(
             previous_readings="count_if(NOT own)",
         )
 
-    def finish(partials: DataFrame) -> DataFrame:
+    def merge(partials: DataFrame) -> DataFrame:
+        return aggregate(partials, _KEY, **{name: f"sum({name})" for name in partials.columns if name not in _KEY})
+
+    def finish(slots: DataFrame) -> DataFrame:
         """A reset stays in the table without a delta, to replace a delta that it has made void."""
-        change = "try_divide(sum(total), sum(readings)) - try_divide(sum(previous_total), sum(previous_readings))"
-        changes = aggregate(partials, _KEY, delta=change).where("delta IS NOT NULL")
+        change = "try_divide(total, readings) - try_divide(previous_total, previous_readings)"
+        changes = project(slots, *_KEY, delta=change).where("delta IS NOT NULL")
         return extend(changes, delta="IF(delta >= 0, delta, NULL)")
 
-    journal = HourlyJournal(summarize(polls), finish, f"{job.out}/counter_deltas")
+    journal = HourlyJournal(summarize(polls), finish, f"{job.out}/counter_deltas", merge)
     job.for_each_batch(polls, lambda batch, batch_id: journal.add(summarize(batch), batch_id))
     return journal.results.read().where("delta IS NOT NULL")
 

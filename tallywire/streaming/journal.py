@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallywire.frames import extend
 from tallywire.functions.periods import hour_key
+from tallywire.functions.sql import one_of
 from tallywire.session import empty_frame, reused, run_name
 from tallywire.sinks.tables import FolderTable
 from tallywire.storage import matching
@@ -22,23 +23,44 @@ class HourlyJournal:
 
     Where no sample is ever too late, Spark's state store could never forget a slot, and slots are
     far too many for that. Here each batch files its partial results under their hour and its own
-    number. The hours it touched are then computed again from their folders, and all others cost
-    nothing. Both writes replace whole folders, so a repeated batch changes nothing.
+    number. The hours it touched are then computed from these and the folders of other batches, and all
+    other hours cost nothing. Both writes replace whole folders, so a repeated batch changes nothing.
     """
 
-    def __init__(self, partials: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str) -> None:
-        """``partials`` shows the columns to come; ``finish`` turns all of some hours into result rows."""
+    def __init__(
+        self,
+        partials: DataFrame,
+        finish: Callable[[DataFrame], DataFrame],
+        path: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """``partials`` shows the columns to come; ``finish`` turns all of some hours into result rows.
+
+        Where a batch has one row per key, ``merge`` can turn those of several batches into one again.
+        ``finish`` then gets one row per key, and an hour that only one batch has touched is not merged.
+        """
         hour = {"hour": hour_key("slot_ts")}
-        self._finish = finish
+        self._finish, self._merge = finish, merge
         self._journal = FolderTable.like(extend(partials, batch="''"), f"{path}_journal", hour | {"batch": "batch"})
         self.results = FolderTable.like(finish(self._journal.read_folders([])), path, hour)
 
     def add(self, partials: DataFrame, batch_id: int) -> None:
         """Take in one batch's partial results."""
+        batch = f"'{batch_id:d}'"
         with reused(partials):
-            self._journal.replace_folders(extend(partials, batch=f"'{batch_id:d}'"))
             hours = self.results.folders_of(partials)
-        self.results.replace_folders(self._finish(self._journal.read_folders(hours)))
+            new_hours = [hour for hour in hours if not self._journal.has_folder(hour)]
+            self._journal.replace_folders(extend(partials, batch=batch))
+            earlier = self._journal.read_folders(hours, f"batch <> {batch}").drop("batch")
+            if self._merge is None:
+                rows = earlier.unionByName(partials)
+            elif new_hours == hours:
+                rows = partials
+            else:
+                is_new = one_of(f"concat_ws('=', 'hour', {hour_key('slot_ts')})", new_hours)
+                merged = self._merge(earlier.unionByName(partials.where(f"NOT {is_new}")))
+                rows = merged.unionByName(partials.where(is_new))
+            self.results.replace_folders(self._finish(rows))
 
 
 class ChangeLog:

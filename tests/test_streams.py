@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut, across restarts and repeated batches."""
 
+import json
 import logging
 import random
 import time
@@ -13,6 +14,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallywire.cli import all_jobs
 from tallywire.plans.loads import archive_counter_load
+from tallywire.session import small_frame
+from tallywire.sinks.tables import FolderTable
 from tallywire.sources.lake import stream_lake
 from tallywire.sources.landing import read_landing_folder
 from tallywire.sources.schemas import SCHEMAS
@@ -101,6 +104,50 @@ def test_a_change_log_is_merged_level_by_level_and_ignores_repeated_batches(spar
     assert {file.split("/")[-3] for file in log.read().inputFiles()} == {"batches-0-until-4", "batches-4-until-5"}
 
 
+def test_a_journal_never_reads_a_batch_back_and_merges_only_the_hours_that_batches_share(spark, tmp_path, monkeypatch):
+    def partials(*hours):
+        times = [None if hour is None else datetime(2025, 1, 1, hour) for hour in hours]
+        return small_frame(spark, ({"slot_ts": at, "total": 1} for at in times), "slot_ts timestamp, total long")
+
+    def merge(rows):
+        return rows.groupBy("slot_ts").sum("total").selectExpr("slot_ts", "10 * `sum(total)` AS total")
+
+    hourly = journal.HourlyJournal(partials(), lambda rows: rows.select("slot_ts", "total"), f"{tmp_path}/sums", merge)
+    hourly.add(partials(1, 2, None), 0)
+    write = FolderTable.replace_folders
+
+    def write_and_damage(self, rows):
+        write(self, rows)
+        for path in tmp_path.glob("sums_journal/*/batch=1/*.parquet"):
+            # Made-up damage, which would fail any read of the file.
+            path.write_text("not Parquet")
+
+    monkeypatch.setattr(FolderTable, "replace_folders", write_and_damage)
+    hourly.add(partials(2, 3, None), 1)
+    totals = hourly.results.read().selectExpr("hour(slot_ts)", "total")
+    assert_same_rows(tuples(totals), [(1, 1), (2, 20), (3, 1), (None, 20)])
+
+
+def test_deltas_cross_hours_and_batches_despite_repeated_and_odd_records(spark, tmp_path):
+    def poll(minute, octets, host="a"):
+        line = {"name": "x", "tags": {"agent_host": host}, "fields": {"octets": octets}, "timestamp": minute * 60}
+        return {"payload": json.dumps(line)}
+
+    def run(*records):
+        arrived = table(spark, "counter_messages", *records).coalesce(1)
+        arrived.write.parquet(str(tmp_path / "counter_messages.parquet"), mode="append")
+        deltas = JOBS["stream_counter_delta"](spark, tables, out_dir=str(tmp_path / "out"))
+        return sorted(tuples(deltas.selectExpr("unix_seconds(slot_ts) DIV 60", "delta")))
+
+    counter = {"counter_id": "1", "category": "X", "counter_name": "octets", "is_delta": True}
+    tables = Tables(spark, str(tmp_path), counter_catalog=table(spark, "counter_catalog", counter))
+    # The polls, the broken ones too, are made up for this test.
+    assert run({"payload": None}, poll(45, 1, host=None), poll(45, "n/a")) == []
+    assert run(poll(50, 10), poll(55, 20), poll(55, 20)) == [(55, 10)]
+    assert run(poll(55, 50), poll(60, 45), poll(120, 7), poll(125, 9), poll(130, 1)) == [(55, 20), (60, 15), (125, 2)]
+    assert run(poll(120, 99)) == [(55, 20), (60, 15)]
+
+
 def test_a_batch_lands_one_file_per_slot(spark, sample_network, tmp_path):
     JOBS["raw_landing_stream"](spark, sample_network.folder, out_dir=str(tmp_path))
     batches = len(files_of(tmp_path / "checkpoints" / "raw_landing" / "commits"))
