Shuffle only the figures that five_minute_lake_load keeps

Symptom: five_minute_lake_load wrote and read 318 MB of shuffle for 0.04 GB of input.
Evidence: The two merge shuffles took 127 and 112 MB. They carried what the load later discards: counts that the checkpoint kept Spark from pruning, cumulative readings beside the deltas that replace them, and exact arrival and sample times.
Fix: Drop unused figures before the checkpoint, keep a mean only where there is no delta, cut arrival times to their slot before merging, and track the latest sample time only for texts. Nothing new is broadcast, and both merges still combine rows before they shuffle.
Effect: at 1 GB of input CPU 1518 -> 1265 s, shuffle 3.41 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 7152 -> 4599 s, shuffle 27.42 -> 21.03 GB, spill 5.38 -> 4.81 GB, read 2.42 -> 2.42 GB, longest task 93 -> 91 s, peak JVM execution memory of a task 1544 -> 1510 MB; with hot keys, at 1 GB of input CPU 1335 -> 993 s, shuffle 3.41 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -61,7 +61,8 @@ def merge_samples(fields: DataFrame, lanes: Lanes, period: Period, with_texts: b
 
     A row has its ``host``, its ``sample_count`` and the time its first sample ``arrived_at``. A lane has
     the ``mean`` of its ``readings`` numbers and, for a cumulative counter, the ``change`` since the slot
-    directly before. With texts it also has its latest ``text`` that is no number, on ties the greatest.
+    directly before. With texts it also has its latest ``text`` that is no number, on ties the greatest,
+    and its ``mean`` only where it has no ``change``, which is all that slot values need.
     """
     rows = with_next_slot(feed_counters(fields, lanes, period), period)
     samples = {"sample_count": "count_if(own AND opens_sample)", "arrived_at": "min(arrived_at) FILTER (WHERE own)"}
@@ -78,12 +79,17 @@ def merge_samples(fields: DataFrame, lanes: Lanes, period: Period, with_texts: b
 
 
 def _merge_with_texts(rows: DataFrame, lanes: Lanes, samples: dict[str, str], figures: dict[str, str]) -> DataFrame:
-    """Texts first serve as keys, which keeps the large aggregation in a hash table and all numbers in one row."""
+    """Texts first serve as keys, which keeps the large aggregation in a hash table and all numbers in one row.
+
+    That row is shuffled once more to meet its texts. Means that a change replaces hardly compress, and stay behind.
+    """
     worded = extend(rows, word=WORD, word_lane="IF(value IS NULL, lane, NULL)")
-    words = aggregate(worded, [*SLOT_KEY, "word_lane", "word"], **samples, **figures, latest="max(sample_ts)")
+    latest = "max(sample_ts) FILTER (WHERE value IS NULL)"
+    words = aggregate(worded, [*SLOT_KEY, "word_lane", "word"], **samples, **figures, latest=latest)
+    needed_means = lanes.each(mean=lambda lane: f"IF({lane['change']} IS NULL, {lane['mean']}, NULL)")
     latest_word = "(max(struct(latest, word)) FILTER (WHERE word IS NOT NULL AND word_lane = {})).word"
     return aggregate(
-        words,
+        extend(words, **needed_means),
         SLOT_KEY,
         sample_count="sum(sample_count)",
         arrived_at="min(arrived_at)",
@@ -101,15 +107,16 @@ def with_slot_values(merged: DataFrame, lanes: Lanes, keep_first: bool = False,
     """
     results = {}
     for lane in lanes:
-        mean, change, text = lane["mean"], lane["change"], lane["text"]
+        change, text = lane["change"], lane["text"]
+        value = f"coalesce({change}, {lane['mean']})"
         cumulative = lane.holds(attrgetter("cumulative"))
         counted = lane.holds(lambda counter: counter.node_aggregation is Aggregation.COUNT)
         dropped = f"{cumulative} AND NOT coalesce({change} >= 0, {literal(keep_first)})"
         results[lane["value"]] = f"""CASE
-            WHEN {dropped} OR {mean} IS NULL AND {text if count_texts else NO_TEXT} IS NULL THEN NULL
+            WHEN {dropped} OR {value} IS NULL AND {text if count_texts else NO_TEXT} IS NULL THEN NULL
             WHEN {counted} THEN 1D
-            ELSE coalesce({change}, {mean}) END"""
-        results[text] = f"IF({dropped} OR {counted} OR {mean} IS NOT NULL, NULL, {text})"
+            ELSE {value} END"""
+        results[text] = f"IF({dropped} OR {counted} OR {value} IS NOT NULL, NULL, {text})"
     return extend(merged, **results)
 
 

@@ -8,7 +8,7 @@ from tallywire.frames import aggregate, extend, project
 from tallywire.functions.periods import Period, TimeRange, slot_key
 from tallywire.functions.sql import one_of
 from tallywire.operators.lanes import Lanes
-from tallywire.operators.slot_values import merge_samples, numbered, slot_values
+from tallywire.operators.slot_values import SLOT_KEY, merge_samples, numbered, slot_values
 from tallywire.session import materialize, output_folder
 from tallywire.sinks.lake import write_by_slot, write_lake
 from tallywire.sources.archives import inflate
@@ -43,24 +43,33 @@ def merged_rows(fields: DataFrame, lanes: Lanes, period: Period, slots: TimeRang
     return merge_samples(fields, lanes, period, with_texts=True).where(slots.contains("slot_ts"))
 
 
-def _load(values: DataFrame, tables: Tables, lanes: Lanes, period: Period, out_dir: str | None) -> DataFrame:
-    """Store the slot values of the entities that are in the inventory, and return them with a row per counter."""
-    known = materialize(values.join(elements_by_entity(tables).select("entity", "ne_id", "vendor"), "entity"))
+def _load(values: DataFrame, tables: Tables, lanes: Lanes, period: Period, out_dir: str | None, also: str) -> DataFrame:
+    """Store the slot values of the entities that are in the inventory, and return them with a row per counter.
+
+    A row has its ``value``, its ``text`` and the figure named by ``also``. Spark prunes no columns
+    through a checkpoint, so the others are dropped before it and are then never shuffled.
+    """
+    figures = ("value", "text", also)
+    needed = values.select(*SLOT_KEY, "host", "arrived_at", *(lane[name] for name in figures for lane in lanes))
+    known = materialize(needed.join(elements_by_entity(tables).select("entity", "ne_id", "vendor"), "entity"))
     write_lake(known, lanes, period, output_folder(tables.spark, out_dir))
-    return lanes.unpack(known, "value", "text", "readings", "change").where("value IS NOT NULL OR text IS NOT NULL")
+    return lanes.unpack(known, *figures).where("value IS NOT NULL OR text IS NOT NULL")
 
 
 def _load_polls(tables: Tables, period: Period, slots: TimeRange, out_dir: str | None, keep_first: bool) -> DataFrame:
+    """The lake keeps only the slot in which a poll arrived, so the exact time is not shuffled."""
     lanes, slots = Lanes(Counters.load(tables)), slots.whole(period)
-    merged = merged_rows(polled_fields(tables, period, slots), lanes, period, slots)
-    return _load(slot_values(merged, lanes, keep_first, count_texts=True), tables, lanes, period, out_dir)
+    fields = extend(polled_fields(tables, period, slots), arrived_at=period.start("arrived_at"))
+    merged = merged_rows(fields, lanes, period, slots)
+    return _load(slot_values(merged, lanes, keep_first, count_texts=True), tables, lanes, period, out_dir, "change")
 
 
 def _load_files(fields: DataFrame, tables: Tables, slots: TimeRange, out_dir: str | None) -> DataFrame:
     """Whole rows are stored, but only the values of numeric counters are returned."""
     catalog, period = Counters.load(tables), Period.QUARTER_HOUR
     lanes, is_numeric = Lanes(catalog), one_of("counter_id", (counter.counter_id for counter in catalog.numeric()))
-    loaded = _load(slot_values(merged_rows(fields, lanes, period, slots), lanes), tables, lanes, period, out_dir)
+    values = slot_values(merged_rows(fields, lanes, period, slots), lanes)
+    loaded = _load(values, tables, lanes, period, out_dir, "readings")
     return loaded.where(f"value IS NOT NULL AND {is_numeric}")
 
 

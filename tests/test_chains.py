@@ -120,6 +120,33 @@ def test_a_sum_of_400_counters_stops_no_other_formula_or_rule(site):
     assert site.run("lake_to_store_alarms", "alert_id") == [("A",)]
 
 
+def test_five_minute_lake_rows_survive_resent_polls_resets_junk_and_null_keys(spark, site):
+    arrivals = [
+        (_poll(0, octets=10, state="up"), _at(4.9)),
+        (_poll(5, octets=20, state="up"), _at(16)),
+        (_poll(5, octets=20, state="up"), _at(12.5)),
+        (_poll(6, octets=50, state="down"), None),
+        (_poll(7, octets="n/a", drops="-"), None),
+        (_poll(10, octets=5, drops=2), None),
+        (_poll(20, octets=7), _at(20)),
+        (_poll(25, octets="n/a", state=None), _at(25)),
+        (None, None),
+    ]
+    site.write(counter_messages=[{"payload": payload, "arrived_at": at} for payload, at in arrivals])
+    site.write(network_elements=[element | {"vendor": None} for element in ELEMENTS * 2])
+    loaded = site.run("five_minute_lake_load", "minute(slot_ts)", "counter_id", "differenced")
+    assert len(loaded) == 7 and [row for row in loaded if row[2]] == [(5, "101", True)]
+    lake = loaded_lake(spark, str(site.out))
+    assert set(tuples(lake.select("interface_name", "host", "vendor", "frequency"))) == {("S_C", "S", None, "5 MIN")}
+    assert sorted(tuples(lake.selectExpr("right(slot_key, 4)", "right(ptime, 4)", "c1", "c2", "c3"))) == [
+        ("1200", "1200", None, "10.0", "up"),
+        ("1205", "1210", None, "20.0", "down"),
+        ("1210", "1210", "2.0", None, None),
+        ("1220", "1220", None, "7.0", None),
+        ("1225", "1225", None, "n/a", None),
+    ]
+
+
 def test_every_writer_stores_the_whole_lake_row(spark, site):
     poll = _poll(0, drops=3, state="up")
     landed = {"file_path": "raw/ROWAN/20250303/1200/a.zip", "content": zipped([("a.json", poll)])}

@@ -118,6 +118,14 @@ def test_alarms_from_the_lake_scan_the_store_once_and_repeat_no_ranking(spark, a
     assert "rangepartitioning" not in plans
 
 
+def test_a_load_shuffles_no_figures_that_it_drops(spark, awkward_network, monkeypatch, capsys):
+    job = JOBS["five_minute_lake_load"]
+    plans = _writing_plans(spark, monkeypatch, capsys, lambda: job(spark, awkward_network.folder))
+    moved = _inputs_of(plans, "(?:Exchange|Sort)")
+    assert moved and not [columns for columns in moved if re.search("_readings#|sample_count#", columns)]
+    assert plans.count("counter_messages.parquet") == 1
+
+
 def _partition_counts(plans):
     return [int(count) for count in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plans)]
 
